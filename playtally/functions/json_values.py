@@ -23,6 +23,9 @@ JSON_TYPES = ("null", "boolean", "integer", "number", "string", "array", "object
 _TAG = " "
 # How Spark prints numbers beyond the range of a double, and a JSON number that reads the same.
 _OVERFLOWS = {'"Infinity"': "1e999", '"-Infinity"': "-1e999"}
+# The escapes for a backslash and a quote, and the same spelled as code points.
+_HIDE_ESCAPES = {"\\\\": "\\u005c", '\\"': "\\u0022"}
+_SHOW_ESCAPES = {hidden: escape for escape, hidden in reversed(_HIDE_ESCAPES.items())}
 
 
 def _replace(text: Column, replacements: dict[str, str]) -> Column:
@@ -31,15 +34,13 @@ def _replace(text: Column, replacements: dict[str, str]) -> Column:
     return text
 
 
-def _only_delimiting_quotes(text: Column) -> Column:
-    """The same JSON, with escaped backslashes and quotes spelled as code points."""
-    respelled = _replace(text, {"\\\\": "\\u005c", '\\"': "\\u0022"})
-    return F.when(text.contains("\\"), respelled).otherwise(text)
-
-
 def tag(json_text: Column) -> Column:
-    """Tag every string and key. After a closing quote the added space is mere white space."""
-    return _replace(_only_delimiting_quotes(json_text), {'"': '"' + _TAG})
+    """Tag every string and key.
+
+    With escapes hidden, each quote opens or closes a string, and after a closing one a space does no harm.
+    """
+    plain = F.when(json_text.contains("\\"), _replace(json_text, _HIDE_ESCAPES)).otherwise(json_text)
+    return _replace(plain, {'"': '"' + _TAG})
 
 
 def tagged_key(key: str) -> str:
@@ -131,7 +132,7 @@ class JsonValue:
 
     @property
     def _untagged(self) -> Column:
-        restored = _replace(_only_delimiting_quotes(self.tagged), {**_OVERFLOWS, '"' + _TAG: '"'})
+        restored = _replace(self.tagged, _HIDE_ESCAPES | _OVERFLOWS | {'"' + _TAG: '"'} | _SHOW_ESCAPES)
         return F.when(self.tagged.contains('"'), restored).otherwise(self.tagged)
 
     def replace_where(self, condition: Column, other: JsonValue) -> JsonValue:

@@ -1,15 +1,23 @@
 """The plans' results stated a second time, as plain DuckDB SQL over the same tables, to test them against.
 
-A statement may use the named subqueries in this folder's .sql files as if they were tables.
+A statement may use the subqueries in this folder's own .sql files by name, as if they were tables.
 """
 
 import re
 from collections.abc import Callable
 from importlib import resources
 
-# Each may use those listed before it.
-_SHARED = ("raw_events", "clean_events", "cleaned_events", "timely_events", "match_sides", "actions",
-           "decided_matches", "latest_countries", "saved_countries", "failed_checks", "ruled_fields")
+# Each may use the two decoded topics and those listed before it.
+_SUBQUERIES = (
+    "cleaned_events",
+    "timely_events",
+    "match_sides",
+    "failed_checks",
+    "actions",
+    "decided_matches",
+    "latest_countries",
+    "saved_countries",
+)
 
 
 def _read(package: str, name: str) -> str | None:
@@ -17,15 +25,19 @@ def _read(package: str, name: str) -> str | None:
     return file.read_text("utf-8").strip() if file.is_file() else None
 
 
+def with_subqueries(statement: str) -> str:
+    """The statement together with the definitions of the subqueries that it uses."""
+    decoded = _read(__package__, "decoded_messages")
+    available = {f"{topic}_events": decoded.replace(":topic", f"{topic}_messages") for topic in ("raw", "clean")}
+    available |= {name: _read(__package__, name) for name in _SUBQUERIES}
+    used: list[str] = []
+    for name, text in reversed(available.items()):
+        if re.search(rf"(FROM|JOIN) {name}\b", " ".join([statement, *used])):
+            used.insert(0, f"{name} AS (\n{text}\n)")
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{statement}\n)" if used else statement
+
+
 def expected_sql(plan: Callable) -> str | None:
     """One self-contained statement that gives the plan's result; None if SQL can't state it."""
     statement = _read(plan.__module__, plan.__name__)
-    if statement is None:
-        return None
-    subqueries: list[str] = []
-    for name in reversed(_SHARED):
-        if re.search(rf"\b{name}\b", " ".join([statement, *subqueries])):
-            topic = re.fullmatch(r"(raw|clean)_events", name)
-            text = _read(__package__, "decoded_messages" if topic else name)
-            subqueries.insert(0, f"{name} AS (\n{text.replace(':topic', f'{topic[1]}_messages') if topic else text}\n)")
-    return f"WITH {', '.join(subqueries)}\nFROM (\n{statement}\n)" if subqueries else statement
+    return statement and with_subqueries(statement)

@@ -30,6 +30,12 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(path: str) -> str:
+    values = (level.split("=", 1) for level in path.split("/"))
+    terms = (f"{column} = {'NULL' if text == _NULL_PARTITION else _sql_text(unquote(text))}" for column, text in values)
+    return f"PARTITION ({', '.join(terms)})"
+
+
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     place = f"LOCATION {_sql_text(Folder(spark, location).qualified_path())}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(name)} {place}")
@@ -129,30 +135,37 @@ class ParquetTable:
         current = {unquote(file).rsplit("/", 1)[0] for file in self.read().inputFiles()}
         current = {Folder(self.spark, path).qualified_path() for path in current}
         roots = [self._home, *self._versions()] if self.partition_by else self._versions()
-        folders = (folder.qualified_path() for root in roots for _, folder in self._leaves(root))
+        folders = ((root / path).qualified_path() for root in roots for path in self._partitions_in(root))
         return [path for path in folders if path not in current]
 
     def _versions(self) -> list[Folder]:
         versions = self._home / "_versions"
         return [versions / name for name in versions.names()]
 
-    def _leaves(self, folder: Folder, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, Folder]]:
-        """Each partition's folder below `folder`, with its PARTITION clause."""
-        if len(parents) == len(self.partition_by):
-            yield (f"PARTITION ({', '.join(parents)})" if parents else ""), folder
-            return
-        for name in folder.names():
-            column, _, value = name.partition("=")
-            literal = "NULL" if value == _NULL_PARTITION else _sql_text(unquote(value))
-            yield from self._leaves(folder / name, (*parents, f"{column} = {literal}"))
+    def _partitions_in(self, folder: Folder) -> list[str]:
+        """The partition folders below `folder`, as paths like `a=1/b=2`."""
+        found = [""]
+        for _ in self.partition_by:
+            found = [f"{parent}/{name}".lstrip("/") for parent in found for name in (folder / parent).names()]
+        return found
 
     def _point_at(self, version: Folder) -> None:
-        alter = f"ALTER TABLE {quoted_name(self.name)}"
-        places = [(clause, _sql_text(folder.qualified_path())) for clause, folder in self._leaves(version)]
-        if self.partition_by and places:
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS " + " ".join(f"{c} LOCATION {p}" for c, p in places))
-        for clause, path in places:
-            self.spark.sql(f"{alter} {clause} SET LOCATION {path}")
+        table, root = quoted_name(self.name), version.qualified_path()
+        if not self.partition_by:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(root)}")
+            return
+        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        additions, statements = [], []
+        for path in self._partitions_in(version):
+            partition, location = _partition_clause(path), f"LOCATION {_sql_text(f'{root}/{path}')}"
+            if path in known:
+                statements.append(f"ALTER TABLE {table} {partition} SET {location}")
+            else:
+                additions.append(f"{partition} {location}")
+        if additions:
+            statements.append(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+        for statement in statements:
+            self.spark.sql(statement)
 
 
 def save_table(rows: DataFrame, name: str, location: str | None = None) -> ParquetTable:
