@@ -1,30 +1,30 @@
-"""The command line: one command per job.
+"""Clean, load and analyse game telemetry: one command per job.
 
 Every setting can also be given in the environment, as PLAYTALLY_SOURCE, PLAYTALLY_CHECKPOINT and so on.
 """
 
 import argparse
+import importlib
 import inspect
+import logging
 import os
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.analytics import table_sql
+from playtally import commands
+from playtally.analytics.catalog import EVENT_REPORTS, POSTMATCH_REPORTS, TOPIC_REPORTS
 from playtally.analytics.daily_users import DailyUsersStore, report_daily_users
 from playtally.operators.attribution import saved_countries
-from playtally.operators.decoding import decode
-from playtally.operators.maintenance import compact, merge_missing, reclean
-from playtally.operators.rules import Rule, read_rules
-from playtally.operators.validation import read_contracts
-from playtally.plans.catalog import Plan, all_plans
+from playtally.operators.rules import read_rules
+from playtally.operators.validation import Contracts, read_contracts
+from playtally.plans.catalog import all_plans
 from playtally.session import build_session
-from playtally.sources.event_table import EventTable, ParquetEventTable, iceberg_catalog_settings, open_event_table
-from playtally.sources.outputs import show
+from playtally.sources.event_table import EventTable, iceberg_catalog_settings, open_event_table
 from playtally.sources.topics import Topic, open_topic
-from playtally.streaming.cleaner import Cleaner
+from playtally.streaming.cleaner import Cleaner, Repairer
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
 from playtally.streaming.job import Route, StreamJob, wait_for
@@ -35,24 +35,54 @@ from playtally.streaming.routes import raw_to_metrics, raw_to_table
 from playtally.streaming.user_tables import DailyUsers, PlayerState, UserCountries
 
 
+class Setting(NamedTuple):
+    """An option of one or more commands, and how its text becomes the value that their jobs take."""
+
+    help: str
+    parse: Callable[[str], Any] = str
+
+
+class Command(NamedTuple):
+    """A function to call or a streaming job to run, and the names of its settings, separated by spaces."""
+
+    action: Callable[..., Any]
+    required: str
+    optional: str = ""
+
+
 def _topic(address: str) -> Topic:
     return open_topic(SparkSession.active(), address)
 
 
+def _event_table(name: str) -> EventTable:
+    return open_event_table(SparkSession.active(), name)
+
+
+def _report_store(name: str) -> DailyUsersStore:
+    return DailyUsersStore(SparkSession.active(), name)
+
+
+def _countries(path: str) -> DataFrame:
+    return saved_countries(SparkSession.active().read.parquet(path))
+
+
+def _contracts(folder: str) -> Contracts:
+    return read_contracts(None if folder == "standard" else folder)
+
+
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
-def _plan(name: str) -> Plan:
-    plans = all_plans()
-    if name not in plans:
-        raise ValueError(f"No plan is called {name!r}; choose from {', '.join(plans)}.")
-    return plans[name]
+def _one_of(choices: Mapping[str, Any]) -> Setting:
+    names = ", ".join(choices)
 
+    def choose(name: str) -> Any:
+        if name not in choices:
+            raise ValueError(f"Nothing is called {name!r}; choose from {names}.")
+        return choices[name]
 
-class Setting(NamedTuple):
-    help: str
-    parse: Callable[[str], Any] = str
+    return Setting(f"one of: {names}", choose)
 
 
 SETTINGS = {
@@ -65,104 +95,64 @@ SETTINGS = {
     "side_output": Setting("folder for messages that are too late, too early or untimed"),
     "interval": Setting("time between triggers, such as '30 seconds'"),
     "rules": Setting("YAML file of cleaning rules, in place of the standard ones", read_rules),
-    "contracts": Setting(
-        "switch validation on: 'standard', or a folder of JSON Schema files",
-        lambda folder: read_contracts(None if folder == "standard" else folder),
-    ),
-    "table": Setting(
-        "event table: namespace.table, or catalog.namespace.table",
-        lambda name: open_event_table(SparkSession.active(), name),
-    ),
+    "plugins": Setting("Python modules that register rule types of your own, separated by commas"),
+    "contracts": Setting("what to validate against: 'standard', or a folder of JSON Schema files", _contracts),
+    "table": Setting("event table: namespace.table, or catalog.namespace.table", _event_table),
     "catalog_uri": Setting("address of an Iceberg REST catalog; the table's catalog is bound to it"),
     "warehouse": Setting("where the catalog keeps its tables"),
     "s3_endpoint": Setting("address of a self-hosted S3 store under the Iceberg catalog"),
-    "store": Setting("report table: namespace.table", lambda name: DailyUsersStore(SparkSession.active(), name)),
-    "countries": Setting(
-        "Parquet lookup of user_id and country",
-        lambda path: saved_countries(SparkSession.active().read.parquet(path)),
-    ),
+    "store": Setting("report table: namespace.table", _report_store),
+    "countries": Setting("Parquet lookup of user_id and country", _countries),
     "allowance": Setting("minutes by which an event may arrive late or early", _minutes),
     "gap": Setting("longest pause within a session, in minutes", _minutes),
     "memory": Setting("minutes for which a payload is remembered", _minutes),
-    "complete_until": Setting(
-        "catch up, close all results up to this UTC time of arrival, and stop", datetime.fromisoformat
-    ),
+    "complete_until": Setting("catch up, close all results up to this UTC arrival time, stop", datetime.fromisoformat),
+    "since": Setting("first UTC event time to include", datetime.fromisoformat),
+    "until": Setting("first UTC event time to leave out", datetime.fromisoformat),
+    "cutoff": Setting("first UTC day that the model must not learn from", date.fromisoformat),
     "statement": Setting("SQL text"),
-    "plan": Setting("name of a plan; see the command 'plans'", _plan),
     "data": Setting("folder of exported tables"),
+    "report": _one_of(EVENT_REPORTS),
+    "check": _one_of(TOPIC_REPORTS),
+    "subject": _one_of(POSTMATCH_REPORTS),
+    "model": _one_of(commands.MODELS),
+    "plan": _one_of(all_plans()),
 }
 
-
-def _parquet_table(table: EventTable) -> ParquetEventTable:
-    if not isinstance(table, ParquetEventTable):
-        raise ValueError("An Iceberg table is maintained with Iceberg's own procedures.")
-    table.create()
-    return table
-
-
-def _sql(table: EventTable, statement: str) -> None:
-    """Answer SQL text. The event table is first made known to the catalog if need be."""
-    table.create()
-    show(statement, table_sql.ask(table.spark, statement, table.name))
-
-
-def _compact(table: EventTable) -> None:
-    """Merge the event table's small files, and list the folders that it no longer uses."""
-    print(f"Rewrote {compact(_parquet_table(table))} partitions. No longer in use:")
-    print(*table.superseded_folders(), sep="\n")
-
-
-def _merge(source: Topic, table: EventTable) -> None:
-    """Replay a topic and add only the rows that the event table lacks."""
-    merge_missing(_parquet_table(table), decode(source.read()))
-
-
-def _reclean(table: EventTable, rules: Sequence[Rule]) -> None:
-    """Apply cleaning rules to the history in the event table."""
-    show("Changed values", reclean(_parquet_table(table), rules))
-
-
-def _run(plan: Plan, data: str, output: str | None = None) -> None:
-    """Run a plan over exported tables. Its result is shown, or written as Parquet to a new folder."""
-    result: DataFrame = plan(SparkSession.active(), data)
-    if output:
-        result.write.parquet(output)
-    else:
-        show(plan.__name__, result)
-
-
-class Command(NamedTuple):
-    action: Callable[..., Any]
-    required: str
-    optional: str = ""
-
-
 _STREAM = "source checkpoint"
+_RULES = "rules plugins"
 _CATALOG = "catalog_uri warehouse s3_endpoint"
-_EVENT_TIME = "interval allowance complete_until"
+_CLOCK = "interval complete_until"
 
 COMMANDS = {
-    "clean": Command(Cleaner, f"{_STREAM} sink quarantine", "interval rules contracts"),
+    "clean": Command(Cleaner, f"{_STREAM} sink quarantine", f"interval {_RULES} contracts"),
+    "repair": Command(Repairer, f"{_STREAM} sink quarantine rules", "interval plugins contracts"),
     "daily-users": Command(report_daily_users, "source", "output"),
-    "metrics": Command(MinuteBatchMetrics, f"{_STREAM} output", "interval complete_until"),
+    "metrics": Command(MinuteBatchMetrics, f"{_STREAM} output", _CLOCK),
     "trigger-metrics": Command(TriggerMetrics, f"{_STREAM} output", "interval"),
     "load": Command(TableLoader, f"{_STREAM} table", f"interval {_CATALOG}"),
-    "raw-to-table": Command(raw_to_table, f"{_STREAM} clean quarantine table", f"interval rules {_CATALOG}"),
-    "raw-to-metrics": Command(raw_to_metrics, f"{_STREAM} clean quarantine output", "interval rules complete_until"),
+    "raw-to-table": Command(raw_to_table, f"{_STREAM} clean quarantine table", f"interval {_RULES} {_CATALOG}"),
+    "raw-to-metrics": Command(raw_to_metrics, f"{_STREAM} clean quarantine output", f"{_CLOCK} {_RULES}"),
     "dedup": Command(Deduplicator, f"{_STREAM} sink", "interval memory"),
     "user-countries": Command(UserCountries, f"{_STREAM} output", "interval"),
     "player-state": Command(PlayerState, f"{_STREAM} output", "interval"),
     "live-daily-users": Command(DailyUsers, f"{_STREAM} store", "interval warehouse"),
-    "minute-totals": Command(MinuteTotals, f"{_STREAM} output side_output", _EVENT_TIME),
-    "minute-countries": Command(MinuteCountries, f"{_STREAM} output countries", _EVENT_TIME),
-    "sliding-revenue": Command(SlidingRevenue, f"{_STREAM} output", _EVENT_TIME),
-    "sessions": Command(Sessions, f"{_STREAM} output", f"{_EVENT_TIME} gap"),
-    "purchase-links": Command(PurchaseLinks, f"{_STREAM} output", _EVENT_TIME),
-    "sql": Command(_sql, "table statement", _CATALOG),
-    "compact": Command(_compact, "table", "warehouse"),
-    "merge": Command(_merge, "source table", "warehouse"),
-    "reclean": Command(_reclean, "table rules", "warehouse"),
-    "run": Command(_run, "plan data", "output"),
+    "minute-totals": Command(MinuteTotals, f"{_STREAM} output side_output", f"{_CLOCK} allowance"),
+    "minute-countries": Command(MinuteCountries, f"{_STREAM} output countries", f"{_CLOCK} allowance"),
+    "sliding-revenue": Command(SlidingRevenue, f"{_STREAM} output", f"{_CLOCK} allowance"),
+    "sessions": Command(Sessions, f"{_STREAM} output", f"{_CLOCK} allowance gap"),
+    "purchase-links": Command(PurchaseLinks, f"{_STREAM} output", f"{_CLOCK} allowance"),
+    "sql": Command(commands.answer_sql, "table statement", f"output {_CATALOG}"),
+    "report": Command(commands.report_on_table, "report table", f"since until output {_CATALOG}"),
+    "predict": Command(commands.predict, "model table cutoff", f"output {_CATALOG}"),
+    "postmatch": Command(commands.report_on_postmatch, "subject source", "output"),
+    "audit": Command(commands.audit_topic, "check source", "output"),
+    "validate": Command(commands.count_violations, "source", "contracts output"),
+    "try-rules": Command(commands.try_rules, "source rules", "plugins"),
+    "compact": Command(commands.compact, "table", "warehouse"),
+    "merge": Command(commands.merge, "source table", "warehouse"),
+    "reclean": Command(commands.reclean, "table rules", "plugins warehouse"),
+    "run": Command(commands.run_plan, "plan data", "output"),
 }
 
 
@@ -172,11 +162,11 @@ def _summary(function: Callable) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playtally", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("plans", help="List the plans that 'run' knows.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    subparsers.add_parser("plans", help="Lists the plans that 'run' knows.")
     for name, command in COMMANDS.items():
         summary = _summary(command.action)
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
         required = command.required.split()
         for setting in required + command.optional.split():
             default = os.environ.get(f"PLAYTALLY_{setting.upper()}")
@@ -201,8 +191,17 @@ def take_session_settings(given: dict[str, str]) -> dict[str, str]:
     return iceberg_catalog_settings(given["table"].split(".")[0], uri, warehouse, s3_endpoint)
 
 
+def _prepare(command: str, given: dict[str, str]) -> dict[str, Any]:
+    """Load the plugins, start the session, and turn the remaining settings into the job's arguments."""
+    for module in filter(None, given.pop("plugins", "").split(",")):
+        importlib.import_module(module.strip())
+    build_session(f"playtally {command}", take_session_settings(given))
+    return {name: SETTINGS[name].parse(text) for name, text in given.items()}
+
+
 def _run_stream(job: StreamJob | Route, once: bool, complete_until: datetime | None) -> None:
     if complete_until:
+        # The promise must come after the backlog, which a rate limit may spread over many batches.
         job.catch_up()
         job.mark_complete(complete_until)
     if once or complete_until:
@@ -218,10 +217,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "plans":
         print(*(f"{name:32}{_summary(plan)}" for name, plan in all_plans().items()), sep="\n")
         return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playtally").setLevel(logging.INFO)
     try:
-        build_session(f"playtally {command}", take_session_settings(given))
-        settings = {name: SETTINGS[name].parse(text) for name, text in given.items()}
-    except (ValueError, OSError) as error:
+        settings = _prepare(command, given)
+    except (ValueError, OSError, ImportError) as error:
         parser.error(str(error))
     complete_until = settings.pop("complete_until", None)
     outcome = COMMANDS[command].action(**settings)

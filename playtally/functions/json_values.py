@@ -9,7 +9,9 @@ its type, and `JsonValue` hides that detail from everything else.
 from __future__ import annotations
 
 import json
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import MapType, StringType
 # Spark's JSON reader is lenient unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MEMBERS_TYPE = MapType(StringType(), StringType())
-JSON_TYPES = ("null", "boolean", "integer", "number", "string", "array", "object")
+JSON_TYPES = ("null", "string", "object", "array", "boolean", "integer", "number")
 
 _TAG = " "
 # How Spark prints numbers beyond the range of a double, and a JSON number that reads the same.
@@ -64,8 +66,10 @@ class JsonValue:
 
     @classmethod
     def constant(cls, value: object) -> JsonValue:
-        if value is None or isinstance(value, str):
-            return cls.of_text(F.lit(value).cast("string"))
+        if value is None:
+            return cls(F.lit(None).cast("string"))
+        if isinstance(value, str):
+            return cls(F.lit(_TAG + value))
         return cls(tag(F.lit(json.dumps(value, separators=(",", ":"), allow_nan=False))))
 
     @classmethod
@@ -73,64 +77,92 @@ class JsonValue:
         """The value of `key` in a map of tagged members."""
         return cls(F.try_element_at(members, F.lit(tagged_key(key))))
 
-    @property
+    @cached_property
     def is_null(self) -> Column:
-        return self.tagged.isNull()
+        return F.isnull(self.tagged)
 
-    @property
+    @cached_property
+    def is_present(self) -> Column:
+        return F.isnotnull(self.tagged)
+
+    @cached_property
     def is_string(self) -> Column:
         return self.tagged.startswith(_TAG)
 
-    @property
+    @cached_property
     def is_integer(self) -> Column:
         """Whether this is a number written without fraction or exponent."""
         return self.tagged.rlike(r"^-?\d+$")
 
-    @property
+    def _is(self, json_type: str) -> Column:
+        match json_type:
+            case "null":
+                return self.is_null
+            case "string":
+                return self.is_string
+            case "object":
+                return self.tagged.startswith("{")
+            case "array":
+                return self.tagged.startswith("[")
+            case "boolean":
+                return self.tagged.isin("true", "false")
+            case "integer":
+                return self.is_integer
+            case "number":
+                return F.isnotnull(self.number)
+        raise ValueError(f"JSON has no type {json_type!r}.")
+
+    def has_type(self, json_types: Collection[str]) -> Column:
+        """Whether the value is of one of these `JSON_TYPES`. An integer is a number too."""
+        tests = (F.when(self._is(json_type), True) for json_type in JSON_TYPES if json_type in json_types)
+        return F.coalesce(*tests, F.lit(False))
+
+    @cached_property
     def json_type(self) -> Column:
-        """One of `JSON_TYPES`."""
-        return (
-            F.when(self.is_null, "null")
-            .when(self.is_string, "string")
-            .when(self.tagged.startswith("{"), "object")
-            .when(self.tagged.startswith("["), "array")
-            .when(self.is_integer, "integer")
-            .when(self.tagged.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-
-    @property
+        """The first of `JSON_TYPES` that fits."""
+        return F.coalesce(*(F.when(self._is(json_type), json_type) for json_type in JSON_TYPES))
+
+    @cached_property
     def string(self) -> Column:
         """The content of a string; null for other types."""
         return F.when(self.is_string, F.substr(self.tagged, F.lit(len(_TAG) + 1)))
 
-    @property
+    @cached_property
+    def length(self) -> Column:
+        """The number of code points in a string; null for other types."""
+        return F.when(self.is_string, F.length(self.tagged) - len(_TAG))
+
+    @cached_property
     def integer(self) -> Column:
         """The value of an integer that fits 64 bits; null for anything else."""
         return F.when(self.is_integer, self.tagged.try_cast("bigint"))
 
-    @property
+    @cached_property
     def number(self) -> Column:
         """The value of any number as a double; null for other types."""
         return F.when(~self.is_string, F.btrim(self.tagged, F.lit('"')).try_cast("double"))
 
-    @property
+    @cached_property
     def members(self) -> Column:
         """The tagged members of an object; null for other types."""
-        return F.when(self.tagged.startswith("{"), F.from_json(self.tagged, MEMBERS_TYPE, STRICT_JSON))
+        return F.when(self._is("object"), F.from_json(self.tagged, MEMBERS_TYPE, STRICT_JSON))
 
-    @property
+    @cached_property
     def text(self) -> Column:
         """A string as it is and any other value as its JSON text."""
-        return F.when(self.is_string, self.string).when(~self.is_null, self._untagged)
+        return F.coalesce(self.string, self._untagged)
+
+    @cached_property
+    def quoted(self) -> Column:
+        """A string as JSON text, in quotes and escaped."""
+        return F.btrim(F.to_json(F.array(self.string)), F.lit("[]"))
 
-    @property
+    @cached_property
     def json(self) -> Column:
-        """The value as JSON text, `null` included."""
-        quoted = F.btrim(F.to_json(F.array(self.string)), F.lit("[]"))
-        return F.when(self.is_null, "null").when(self.is_string, quoted).otherwise(self._untagged)
+        """Any value as JSON text, `null` included."""
+        return F.coalesce(F.when(self.is_string, self.quoted), self._untagged, F.lit("null"))
 
-    @property
+    @cached_property
     def _untagged(self) -> Column:
         restored = _replace(self.tagged, _HIDE_ESCAPES | _OVERFLOWS | {'"' + _TAG: '"'} | _SHOW_ESCAPES)
         return F.when(self.tagged.contains('"'), restored).otherwise(self.tagged)
@@ -140,14 +172,14 @@ class JsonValue:
         return JsonValue(F.when(condition, other.tagged).otherwise(self.tagged))
 
 
-def with_members(object_text: Column, values: dict[str, JsonValue]) -> Column:
+def with_values(object_text: Column, values: Mapping[str, JsonValue]) -> Column:
     """A JSON object with new values for some top-level keys. Absent keys stay absent; key order is kept."""
 
     def member_text(member: Column) -> Column:
-        value = JsonValue(member["value"])
-        for key, replacement in values.items():
-            value = value.replace_where(member["key"] == tagged_key(key), replacement)
-        return F.concat(JsonValue(member["key"]).json, F.lit(":"), value.json)
+        key, value_text = JsonValue(member["key"]), JsonValue(member["value"]).json
+        for replaced, value in values.items():
+            value_text = F.when(key.tagged == tagged_key(replaced), value.json).otherwise(value_text)
+        return F.concat(key.quoted, F.lit(":"), value_text)
 
     members = F.map_entries(F.from_json(tag(object_text), MEMBERS_TYPE, STRICT_JSON))
     return F.concat(F.lit("{"), F.array_join(F.transform(members, member_text), ","), F.lit("}"))

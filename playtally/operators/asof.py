@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import utc
-from playtally.operators.lookup import LookupJoin, hot_key_hashes
+from playtally.operators.lookup import LookupJoin
 
 
 def latest_within(rows: DataFrame, facts: DataFrame, key: str, time: str, within: timedelta, name: str) -> DataFrame:
@@ -29,4 +29,4 @@ def latest_within(rows: DataFrame, facts: DataFrame, key: str, time: str, within
         .where(F.col("_fact").isNull() & F.col(name).isNotNull())
         .select(key, time, name)
     )
-    return LookupJoin(False, hot_key_hashes(rows.select(key, time))).join(rows, answers, key, time)
+    return LookupJoin.salted_for(rows.select(key, time)).join(rows, answers, key, time)

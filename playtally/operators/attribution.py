@@ -6,12 +6,12 @@ event. Wherever equal times leave a tie, the greatest country wins, so row order
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.functions import money
-from playtally.functions.events import EVENT_TYPES, INIT, MATCH, PURCHASE, actor, amount_paid, is_type
-from playtally.operators.ordered import following, latest, previous, running_total, scan_instants
+from playtally.functions import money, utc
+from playtally.functions.events import INIT, MATCH, PURCHASE, actor, amount_paid, is_type
+from playtally.operators.ordered import following, previous, running_total, scan_instants
 from playtally.sources.folders import materialize
 from playtally.sources.tables import ParquetTable
 
@@ -116,18 +116,33 @@ def activity_by_country(events: DataFrame, countries: DataFrame) -> DataFrame:
     return located.groupBy(or_unknown()).agg(*added_activity())
 
 
-def activity_by_country_asof(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES[1:]) -> DataFrame:
-    """`activity` of the given types per country that the actor was in at the time of each event."""
+def activity_by_country_asof(events: DataFrame, event_types: Sequence[str] = (MATCH, PURCHASE)) -> DataFrame:
+    """`activity` of the given types per country that the actor was in at the time of each event.
+
+    No step sees all of a user's events. They are added up per second, and each week of those is swept alone.
+    That leaves a few stays per user and week; the one before a week's first init takes the country of the stay
+    that ended last before it.
+    """
+    # An event without a user or a time gets neither, so that no init can come before it.
     placeable = actor().isNotNull() & F.col("event_time").isNotNull()
-    # Events without a user or a time are gathered at an instant that comes before every init.
     instants = (
         events.where(is_type(*event_types) | (locates_user() & placeable))
         .groupBy(
-            F.coalesce(F.when(placeable, actor()), F.lit("")).alias("user_id"),
-            F.when(placeable, F.col("event_time")).alias("event_time"),
+            F.when(placeable, actor()).alias("user_id"),
+            F.when(placeable, F.col("event_time")).alias("time"),
+            F.when(is_type(INIT), F.col("country")).alias("country"),
         )
-        .agg(F.max(F.when(is_type(INIT), F.col("country"))).alias("stated"), F.struct(*activity()).alias("did"))
+        .agg(*activity())
+        .withColumn("week", utc.period_number("time", utc.WEEK))
+    )
+    last_stated = F.last("country", ignorenulls=True)
+    # Within a second the inits come first, the greatest country being the last of them.
+    week_so_far = Window.partitionBy("user_id", "week").orderBy("time", F.asc_nulls_last("country"))
+    stays_so_far = Window.partitionBy("user_id").orderBy("until", "country")
+    stays = (
+        instants.withColumn("country", last_stated.over(week_so_far))
+        .groupBy("user_id", "week", "country")
+        .agg(F.max("time").alias("until"), *added_activity())
+        .withColumn("country", last_stated.over(stays_so_far))
     )
-    located = scan_instants(instants, ["user_id"], "event_time", country=latest("stated"))
-    active = located.select("country", "did.*").where("purchase_count + match_count > 0")
-    return active.groupBy(or_unknown()).agg(*added_activity())
+    return stays.where("purchase_count + match_count > 0").groupBy(or_unknown()).agg(*added_activity())

@@ -5,66 +5,82 @@ written anew only if a rule changed it; all others pass through byte for byte.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from playtally.functions.json_values import JsonValue, tag, tagged_key, with_members
+from playtally.functions import utc
+from playtally.functions.json_values import JsonValue, tag, tagged_key, with_values
 from playtally.operators.decoding import payload_text, with_object
 from playtally.operators.lookup import lookup
 from playtally.operators.rules import INLINE_MAPPING_LIMIT, Rule
-from playtally.schemas import EVENT_FIELDS, TYPE_KEY, USER_KEY
+from playtally.schemas import EVENT_COLUMNS, EVENT_FIELDS, TYPE_KEY, USER_KEY
 from playtally.sources.folders import no_rows
 
+# Clients send the user id as a number or as text. It becomes text before any configured rule runs.
+_USER_ID_AS_TEXT = Rule("to_text", USER_KEY)
 _TEXT_COLUMNS = {field.key: name for name, field in EVENT_FIELDS.items() if field.wire_type == StringType()}
 
 
-class _Fields:
-    """The working columns that hold the current values of the fields a rule chain uses."""
+def _text_struct(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
-    def __init__(self, rules: Iterable[Rule]):
-        keys = dict.fromkeys([TYPE_KEY, *(rule.field for rule in rules)])
-        self.columns = {key: f"_field_{position}" for position, key in enumerate(keys)}
 
-    def __getitem__(self, key: str) -> JsonValue:
-        return JsonValue(F.col(self.columns[key]))
+class _Chain:
+    """Rules in order, and the working columns that hold the current values of their fields and of `more_keys`."""
+
+    def __init__(self, rules: Sequence[Rule], more_keys: Iterable[str] = ()):
+        self.rules = rules
+        keys = dict.fromkeys([TYPE_KEY, *(rule.field for rule in rules), *more_keys])
+        self.columns = {key: f"_field_{position}" for position, key in enumerate(keys)}
+        self.values = {key: JsonValue(F.col(name)) for key, name in self.columns.items()}
 
-    def from_payloads(self, messages: DataFrame) -> DataFrame:
+    def parse(self, messages: DataFrame) -> DataFrame:
         """Add the working columns, and `_sent`: the same fields as they came, null if unreadable."""
-        schema = StructType([StructField(tagged_key(key), StringType()) for key in self.columns])
-        parsed = with_object(messages, "_sent", tag(payload_text()), schema)
+        parsed = with_object(messages, "_sent", tag(payload_text()), _text_struct(map(tagged_key, self.columns)))
         # Keys may differ only in case, which field names can't, so the fields are renamed by position.
-        names = [*self.columns.values(), "_end"]
-        renamed = F.col("_sent").cast(StructType([StructField(name, StringType()) for name in names]))
-        working = {column: F.col("_sent")[column] for column in self.columns.values()}
+        renamed = F.col("_sent").cast(_text_struct([*self.columns.values(), "_end"]))
+        working = {name: F.col(f"_sent.{name}") for name in self.columns.values()}
         return parsed.withColumn("_sent", renamed).withColumns(working)
 
     def in_scope(self, rule: Rule) -> Column:
-        return self[TYPE_KEY].string.isin(*rule.event_types) if rule.event_types else F.lit(True)
+        return self.values[TYPE_KEY].string.isin(*rule.event_types) if rule.event_types else F.lit(True)
 
-    def apply(self, rows: DataFrame, rule: Rule) -> DataFrame:
-        value = self[rule.field]
-        fires = self.in_scope(rule) & ~value.is_null
-        entries = _mapping_table(rows, rule)
+    def step(self, rows: DataFrame, rule: Rule) -> DataFrame:
+        """Apply one rule to its working column."""
+        column, value = self.columns[rule.field], self.values[rule.field]
+        fires = self.in_scope(rule) & value.is_present
+        entries = _mapping_table(rows.sparkSession, rule)
         if entries is None:
-            return rows.withColumn(self.columns[rule.field], value.replace_where(fires, rule.apply(value)).tagged)
+            return rows.withColumn(column, value.replace_where(fires, rule.apply(value)).tagged)
         joined = lookup(rows.withColumn("_old", F.when(fires, value.text)), entries, "_old")
-        result = value.replace_where(F.col("_found"), JsonValue(F.col("_new")))
-        return joined.withColumn(self.columns[rule.field], result.tagged).drop(*entries.columns)
+        mapped = value.replace_where(F.col("_found"), JsonValue(F.col("_new")))
+        return joined.withColumn(column, mapped.tagged).drop(*entries.columns)
 
+    def run(self, rows: DataFrame) -> DataFrame:
+        return reduce(self.step, self.rules, rows)
 
-def _mapping_table(rows: DataFrame, rule: Rule) -> DataFrame | None:
+    def payload(self) -> Column:
+        """After `parse` and `run`: the payload with the fields' current values; null if it is unreadable."""
+        touched = {rule.field: self.values[rule.field] for rule in self.rules}
+        changes = (F.expr(f"{name} IS DISTINCT FROM _sent.{name}") for name in map(self.columns.get, touched))
+        sent = F.col("payload").cast("string")
+        return F.when(reduce(or_, changes), with_values(sent, touched)).when(F.isnotnull("_sent"), sent)
+
+
+def _mapping_table(spark: SparkSession, rule: Rule) -> DataFrame | None:
     """The entries of a map_id rule as a table, if there are too many to put in the query plan."""
     mapping = rule.options["mapping"] if rule.type == "map_id" else {}
     if isinstance(mapping, DataFrame):
-        entries, new = mapping.toDF("old", "new"), JsonValue.of_text(F.col("new").cast("string"))
+        entries = mapping.toDF("old", "new")
+        new = JsonValue.of_text(F.col("new").cast("string"))
     elif len(mapping) > INLINE_MAPPING_LIMIT:
         pairs = {str(old): json.dumps({"value": new}) for old, new in mapping.items()}
-        entries = rows.sparkSession.createDataFrame(list(pairs.items()), "old string, new string")
+        entries = spark.createDataFrame(list(pairs.items()), "old string, new string")
         new = JsonValue.member(JsonValue(tag(F.col("new"))).members, "value")
     else:
         return None
@@ -74,45 +90,62 @@ def _mapping_table(rows: DataFrame, rule: Rule) -> DataFrame | None:
 
 
 def try_clean(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `cleaned`: the payload after the rules, or null if it isn't one JSON object.
+    """Add `readable`, and `cleaned`: the payload after the rules, or null if it isn't one JSON object.
 
     The user id always becomes a string first. Every key that no rule names keeps its value.
     """
-    chain = [Rule("to_text", USER_KEY), *rules]
-    fields = _Fields(chain)
-    rows = reduce(fields.apply, chain, fields.from_payloads(messages))
-    changed = reduce(or_, (~F.col(name).eqNullSafe(F.col("_sent")[name]) for name in fields.columns.values()))
-    payload = F.col("payload").cast("string")
-    rewritten = with_members(payload, {rule.field: fields[rule.field] for rule in chain})
-    cleaned = F.when(changed, rewritten).when(F.col("_sent").isNotNull(), payload)
-    return rows.select(*messages.columns, F.col("_sent").isNotNull().alias("readable"), cleaned.alias("cleaned"))
+    chain = _Chain([_USER_ID_AS_TEXT, *rules])
+    rows = chain.run(chain.parse(messages))
+    return rows.select(*messages.columns, F.isnotnull("_sent").alias("readable"), chain.payload().alias("cleaned"))
+
+
+def clean(messages: DataFrame, rules: Sequence[Rule], texts: Mapping[str, str] | None = None) -> DataFrame:
+    """The readable messages, with the rules applied to their payloads.
+
+    `texts` maps the names of further columns to top-level keys, whose cleaned values they hold as text.
+    """
+    texts = texts or {}
+    chain = _Chain([_USER_ID_AS_TEXT, *rules], texts.values())
+    rows = chain.run(chain.parse(messages).where("_sent IS NOT NULL")).withColumn("payload", chain.payload())
+    return rows.select(*messages.columns, *(chain.values[key].text.alias(name) for name, key in texts.items()))
+
+
+def _as_event_column(value: JsonValue, column: str) -> Column:
+    wire_type = EVENT_FIELDS[column].wire_type
+    if wire_type == StringType():
+        return value.text
+    if wire_type == DoubleType():
+        return value.number
+    return utc.from_seconds(value.integer) if column == "event_time" else value.integer
 
 
-def clean(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The readable messages, with the rules applied to their payloads."""
-    readable = try_clean(messages, rules).where("readable")
-    return readable.withColumn("payload", F.col("cleaned")).select(*messages.columns)
+def clean_and_decode(messages: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The same as `decode(clean(messages, rules), columns)`, with one parse and no JSON written in between."""
+    keys = {column: EVENT_FIELDS[column].key for column in columns}
+    chain = _Chain([_USER_ID_AS_TEXT, *rules], keys.values())
+    rows = chain.run(chain.parse(messages).where("_sent IS NOT NULL"))
+    decoded = (_as_event_column(chain.values[key], column).alias(column) for column, key in keys.items())
+    return rows.select(*(name for name in messages.columns if name != "payload"), *decoded)
 
 
 def rule_impact(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A dry run: per rule, the readable messages in its scope, those with a value, and those it changes."""
     if not rules:
-        schema = "rule_no bigint, in_scope bigint, with_value bigint, changed bigint"
-        return no_rows(messages.sparkSession, schema)
-    fields = _Fields(rules)
-    rows = fields.from_payloads(messages).where(F.col("_sent").isNotNull())
+        return no_rows(messages.sparkSession, "rule_no bigint, in_scope bigint, with_value bigint, changed bigint")
+    chain = _Chain(rules)
+    rows = chain.parse(messages).where("_sent IS NOT NULL")
     counts = []
     for position, rule in enumerate(rules, start=1):
-        value = fields[rule.field]
+        text = chain.values[rule.field].text
         scope, before, after = (f"_{name}_{position}" for name in ("scope", "before", "after"))
-        rows = rows.withColumns({scope: fields.in_scope(rule), before: value.text})
-        rows = fields.apply(rows, rule).withColumn(after, value.text)
+        rows = rows.withColumns({scope: chain.in_scope(rule), before: text})
+        rows = chain.step(rows, rule).withColumn(after, text)
         counts.append(
             F.struct(
-                F.lit(position if rule.number is None else rule.number).cast("bigint").alias("rule_no"),
-                F.count_if(scope).alias("in_scope"),
-                F.count_if(F.col(scope) & F.col(before).isNotNull()).alias("with_value"),
-                F.count_if(~F.col(before).eqNullSafe(F.col(after))).alias("changed"),
+                F.expr(f"{position if rule.number is None else rule.number}L AS rule_no"),
+                F.expr(f"count_if({scope}) AS in_scope"),
+                F.expr(f"count_if({scope} AND {before} IS NOT NULL) AS with_value"),
+                F.expr(f"count_if({before} IS DISTINCT FROM {after}) AS changed"),
             )
         )
     return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
@@ -127,7 +160,7 @@ def stored_column(rule: Rule) -> str:
 
 def clean_columns(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply rules to decoded events. Each rule must name a field that has a text column."""
-    fields = _Fields(rules)
-    results = {stored_column(rule): fields[rule.field].text for rule in rules}
-    working = {name: JsonValue.of_text(F.col(_TEXT_COLUMNS[key])).tagged for key, name in fields.columns.items()}
-    return reduce(fields.apply, rules, events.withColumns(working)).withColumns(results).drop(*working)
+    chain = _Chain(rules)
+    results = {stored_column(rule): chain.values[rule.field].text for rule in rules}
+    working = {name: JsonValue.of_text(F.col(_TEXT_COLUMNS[key])).tagged for key, name in chain.columns.items()}
+    return chain.run(events.withColumns(working)).withColumns(results).drop(*working)

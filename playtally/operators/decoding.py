@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from playtally.functions import utc
 from playtally.functions.events import MATCH, is_type
 from playtally.functions.json_values import MEMBERS_TYPE, STRICT_JSON, tag
-from playtally.schemas import EVENT_COLUMNS, POSTMATCH_FIELDS, WIRE_FIELDS
+from playtally.schemas import EVENT_COLUMNS, POSTMATCH_FIELDS, SIDES, WIRE_FIELDS
 
 _END_KEY = "__end_of_payload__"
 _END_FIELD = StructField(_END_KEY, StringType())
@@ -34,17 +34,21 @@ def _is_one_object(parsed: Column) -> Column:
     return parsed["error"].isNull() & F.get(items, 0).isNotNull() & ends_there
 
 
+def _once(value: Column) -> Column:
+    """`value` as a generator of one row, which the optimizer won't copy into every filter on its result."""
+    return F.explode_outer(F.array(value))
+
+
 def with_object(rows: DataFrame, name: str, text: Column, object_type: StructType | MapType) -> DataFrame:
     """Add `text` parsed as `object_type`; null unless it is exactly one well-formed JSON object."""
     if isinstance(object_type, StructType):
         object_type = StructType([*object_type.fields, _END_FIELD])
-    # A generator keeps the optimizer from copying the parse into every filter on its result.
-    rows = rows.withColumn(name, F.explode_outer(F.array(_parse_with_end_marker(text, object_type))))
+    rows = rows.withColumn(name, _once(_parse_with_end_marker(text, object_type)))
     parsed = F.col(name)
     # Spark reports a mistyped field and broken syntax alike. A second look without fields tells them apart.
     syntax_only = F.array(_parse_with_end_marker(text, StructType([_END_FIELD])))
     readable = F.when(_is_one_object(parsed), True).otherwise(F.exists(syntax_only, _is_one_object))
-    return rows.withColumn(name, F.explode_outer(F.when(readable, F.slice(parsed["__items__"], 1, 1))))
+    return rows.withColumn(name, _once(F.when(readable, F.get(parsed["__items__"], 0))))
 
 
 def payload_text() -> Column:
@@ -114,6 +118,8 @@ def match_sides(messages: DataFrame, fields: Sequence[str] = tuple(POSTMATCH_FIE
         )
 
     columns = ["user_a", "user_b", "winner", "game_tier", "event_time"]
-    matches = decode_only(messages, [MATCH], columns + [f"{s}_{field}" for s in "ab" for field in fields])
-    sides = matches.select("seq", "game_tier", "event_time", F.inline(F.array(side("a", "b"), side("b", "a"))))
+    columns += [f"{own}_{field}" for own in SIDES for field in fields]
+    matches = decode_only(messages, [MATCH], columns)
+    both_sides = F.inline(F.array(side("a", "b"), side("b", "a")))
+    sides = matches.select("seq", "game_tier", "event_time", both_sides)
     return sides.select("seq", "side", "user_id", "opponent_id", "won", "game_tier", *fields, "event_time")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.lookup import LookupJoin, lookup
+from playtally.operators.lookup import LookupJoin, values_of
 from playtally.sources.folders import Iterate, materialize
 
 _STEPS_PER_SAVE = 5
@@ -16,6 +16,20 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, as its `component`, the one among itself and its neighbours with the least hash."""
+    candidates = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "neighbour"))
+    return both_ways(edges).groupBy("node").agg(F.min(F.least(*candidates))["id"].alias("component"))
+
+
+def _contract(edges: DataFrame, targets: DataFrame, strategy: LookupJoin) -> DataFrame:
+    """The edges that remain between different nodes once every node is replaced by its target."""
+    for end in ("low", "high"):
+        located = strategy.join(edges.withColumnRenamed(end, "node"), targets, "node")
+        edges = located.drop("node").withColumnRenamed("component", end)
+    return edges.where("low <> high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` of the undirected edges (low, high).
 
@@ -23,29 +37,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per pass shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic
     number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
-    remaining = Iterate(edges)
+    passes: list[tuple[DataFrame, LookupJoin]] = []
+    remaining, strategy = Iterate(edges), LookupJoin(broadcast=False)
     for seed in count():
-        arcs = both_ways(remaining.rows)
-        candidates = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in arcs.columns)
-        merged = materialize(arcs.groupBy("node").agg(F.min(F.least(*candidates))["id"].alias("component")))
-        merges.append(merged)
-
-        strategy = LookupJoin.choose(arcs.select("node"), merged)
-        contracted = remaining.rows
-        for end in ("low", "high"):
-            renamed = strategy.join(contracted.withColumnRenamed(end, "node"), merged, "node")
-            contracted = renamed.drop("node").withColumnRenamed("component", end)
-        between = contracted.where("low <> high")
-        remaining.advance(between.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct())
+        targets = materialize(_merge_targets(remaining.rows, seed))
+        # The graph only shrinks, so once its nodes were measured to be few they stay so.
+        if not strategy.broadcast:
+            strategy = LookupJoin.choose(values_of(remaining.rows, ["low", "high"]), targets)
+        passes.append((targets, strategy))
+        remaining.advance(_contract(remaining.rows, targets, strategy))
         if remaining.rows.isEmpty():
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        onward = lookup(merged, labels.toDF("component", "final"), "component")
-        labels = materialize(onward.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+    # Hand the final labels back through the passes, from the last to the first.
+    labels, strategy = passes.pop()
+    for targets, earlier_strategy in reversed(passes):
+        if not strategy.broadcast:
+            strategy = LookupJoin.salted_for(targets.select("component"))
+        onward = strategy.join(targets, labels.toDF("component", "final"), "component")
+        labels, strategy = onward.selectExpr("node", "coalesce(final, component) AS component"), earlier_strategy
+    return materialize(labels)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from playtally.session import size_setting
+from playtally.sources.folders import materialize
+
 HOT_KEY_LIMIT = 1000  # a key is hot if it has at least one in this many rows, so no more can be hot
 SALTS = 1024
 _BYTES_PER_FIELD = 16
@@ -16,7 +19,7 @@ _BYTES_PER_FIELD = 16
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns against `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
@@ -45,9 +48,15 @@ class LookupJoin:
     @classmethod
     def choose(cls, keys: DataFrame, table: DataFrame) -> LookupJoin:
         """Choose for looking up the rows of `keys`, which has only the key columns, in `table`."""
-        return cls(True) if fits_broadcast(table) else cls(False, hot_key_hashes(keys))
+        return cls(broadcast=True) if fits_broadcast(table) else cls.salted_for(keys)
+
+    @classmethod
+    def salted_for(cls, keys: DataFrame) -> LookupJoin:
+        """A shuffle join that spreads the hot ones among `keys`."""
+        return cls(broadcast=False, hot_hashes=hot_key_hashes(keys))
 
     def join(self, rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+        """Left-join `table` to `rows` on columns that both have."""
         if self.broadcast:
             return rows.join(F.broadcast(table), list(on), "left")
         if not self.hot_hashes:
@@ -75,7 +84,12 @@ def translate_ids(rows: DataFrame, columns: Sequence[str], mapping: DataFrame) -
     `mapping` has two columns, a unique id and its name. An id that isn't listed stays as it is.
     """
     entries = mapping.toDF("_id", "_name").withColumn("_found", F.lit(True))
-    strategy = LookupJoin.choose(values_of(rows, columns), entries)
+    if fits_broadcast(entries):
+        strategy = LookupJoin(broadcast=True)
+    else:
+        # Finding the hot ids takes a pass of its own, and rows decoded from JSON are dear to compute twice.
+        rows = materialize(rows)
+        strategy = LookupJoin.salted_for(values_of(rows, columns))
     result = rows.withColumn("hits", F.lit(0))
     for column in columns:
         found = F.col("_found").isNotNull()

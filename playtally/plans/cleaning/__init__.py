@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.json_values import JsonValue
-from playtally.operators.cleaning import clean, rule_impact
-from playtally.operators.decoding import decode, with_members
+from playtally.operators.cleaning import clean, clean_and_decode, rule_impact
+from playtally.operators.decoding import decode
 from playtally.operators.lookup import translate_ids
 from playtally.operators.rules import Rule, parse_rules, rule_type, rules_from_tables
 from playtally.operators.validation import Contracts, malformed, read_contracts
 from playtally.plans.workspace import Workspace
 from playtally.schemas import WIRE_FIELDS
 from playtally.sources.dataset import Dataset
-from playtally.streaming.cleaner import Cleaner
+from playtally.sources.topics import FolderTopic
+from playtally.streaming.cleaner import Cleaner, Repairer
 
 _SUMMARY = ("event_type", "user_id", "country", "platform")
 
@@ -51,7 +52,7 @@ def _both_outputs(cleaner: Cleaner, rejected_as: Column) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as typed columns, with both players' post-match fields."""
-    return decode(Dataset(spark, data_dir)["raw_messages"].drop("arrived_at"), ["readable", *WIRE_FIELDS])
+    return decode(Dataset(spark, data_dir).messages("raw_messages").drop("arrived_at"), ["readable", *WIRE_FIELDS])
 
 
 def clean_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,26 +67,41 @@ def stream_validated_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.withColumn("original_payload", F.when(F.col("outcome") != "clean", F.col("text"))).drop("text")
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend quarantined messages with the rule set kept in tables, and count the recovered ones per failed check."""
+    cleaner, space = _run_cleaner(spark, data_dir, read_contracts()), Workspace(spark)
+    repairer = Repairer(
+        source=FolderTopic(spark, cleaner.quarantine),
+        sink=space.topic("repaired"),
+        quarantine=space.path("quarantine"),
+        checkpoint=space.path("checkpoint"),
+        rules=_configured_rules(Dataset(spark, data_dir)),
+    )
+    repairer.catch_up()
+    outcomes = cleaner.quarantined().join(repairer.sink.read().selectExpr("seq", "true AS repaired"), "seq", "left")
+    failures = outcomes.select(F.inline("violations"), "repaired").groupBy("field", "check_name")
+    return failures.agg(F.count("*").alias("quarantined"), F.count("repaired").alias("repaired"))
+
+
 def rule_chain_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable raw messages after the rule set kept in tables, with the fields that it touches."""
     data = Dataset(spark, data_dir)
-    cleaned = with_members(clean(data["raw_messages"], _configured_rules(data)))
     keys = ("event-type", "user-id", "country", "platform", "product-id", "campaign")
-    texts = (JsonValue.member(F.col("members"), key).text.alias(key.replace("-", "_")) for key in keys)
-    return cleaned.select("seq", *texts, "payload")
+    texts = {key.replace("-", "_"): key for key in keys}
+    return clean(data.messages("raw_messages"), _configured_rules(data), texts).select("seq", *texts, "payload")
 
 
 def rule_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the rule set kept in tables: what each rule would reach and change."""
     data = Dataset(spark, data_dir)
-    return rule_impact(data["raw_messages"], _configured_rules(data))
+    return rule_impact(data.messages("raw_messages"), _configured_rules(data))
 
 
 def rule_large_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ids in all four user fields by account names, from a mapping as large as the player base."""
     data = Dataset(spark, data_dir)
     users = ("user_id", "user_a", "user_b", "winner")
-    readable = decode(data["raw_messages"], ["readable", *users]).where("readable")
+    readable = decode(data.messages("raw_messages"), ["readable", *users]).where("readable")
     return translate_ids(readable.select("seq", *users), users, data["account_names"])
 
 
@@ -98,5 +114,6 @@ def clamp(value: JsonValue, low: int, high: int) -> JsonValue:
 def rule_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register `clamp` and run it over the raw topic in a chain with a built-in rule."""
     rule_type("clamp")(clamp)
-    cleaned = clean(Dataset(spark, data_dir)["raw_messages"], parse_rules(MATCH_LIMIT_RULES))
-    return decode(cleaned.drop("arrived_at"), ["event_type", "duration", "game_tier", "platform"])
+    messages = Dataset(spark, data_dir).messages("raw_messages").drop("arrived_at")
+    columns = ["event_type", "duration", "game_tier", "platform"]
+    return clean_and_decode(messages, parse_rules(MATCH_LIMIT_RULES), columns)

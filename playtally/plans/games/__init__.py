@@ -49,15 +49,15 @@ def player_elo_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins gained and lost between matches, by day and tier."""
-    return postmatch.coin_flow(match_sides(Dataset(spark, data_dir)["clean_messages"], ["coin_balance"]))
+    return postmatch.coin_flow(match_sides(Dataset(spark, data_dir).messages("clean_messages"), ["coin_balance"]))
 
 
 def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players reach each level, and how long they take to pass it."""
-    return postmatch.level_progression(match_sides(Dataset(spark, data_dir)["clean_messages"], ["level"]))
+    return postmatch.level_progression(match_sides(Dataset(spark, data_dir).messages("clean_messages"), ["level"]))
 
 
 def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that matches are played on, per platform."""
-    sides = match_sides(Dataset(spark, data_dir)["clean_messages"], ["device", "platform"])
+    sides = match_sides(Dataset(spark, data_dir).messages("clean_messages"), ["device", "platform"])
     return postmatch.device_usage(sides)

@@ -6,8 +6,8 @@ from playtally.analytics import metrics
 from playtally.analytics.daily_users import DailyUsersStore, report_daily_users
 from playtally.functions.events import INIT
 from playtally.operators import attribution
-from playtally.operators.cleaning import clean
-from playtally.operators.decoding import decode, decode_only, may_be_type
+from playtally.operators.cleaning import clean_and_decode
+from playtally.operators.decoding import decode_only, may_be_type
 from playtally.operators.distributions import side_by_side
 from playtally.operators.rules import standard_rules
 from playtally.plans.workspace import Workspace
@@ -25,7 +25,7 @@ def daily_users_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users by country name and upper-case platform, cleaning the raw topic on the way."""
     # The standard rules never change an event's type, so other events can be left out before cleaning.
     candidates = Dataset(spark, data_dir)["raw_messages"].where(may_be_type(INIT))
-    return metrics.daily_users(decode(clean(candidates, standard_rules()), ["event_type", *metrics.INIT_COLUMNS]))
+    return metrics.daily_users(clean_and_decode(candidates, standard_rules(), ["event_type", *metrics.INIT_COLUMNS]))
 
 
 def daily_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def user_country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the purchases and matches that were reported live under Unknown their users' later countries."""
-    return restate_unknown(Dataset(spark, data_dir)["clean_messages"])
+    return restate_unknown(Dataset(spark, data_dir).messages("clean_messages"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.analytics import engagement, revenue, sketches
+from playtally.analytics import engagement, revenue, sessions, sketches
 from playtally.plans.workspace import Workspace
 from playtally.sources.dataset import Dataset
 from playtally.sources.tables import save_table
@@ -34,6 +34,11 @@ def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(profiles, Workspace(spark).table_name("player_profiles")).read()
 
 
+def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's play sessions over the whole history, in the same form as the stream reports them."""
+    return sessions.play_sessions(Dataset(spark, data_dir)["stored_events"])
+
+
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per user for each weekly cohort."""
     return revenue.cohort_revenue(Dataset(spark, data_dir)["stored_events"])

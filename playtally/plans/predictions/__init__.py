@@ -46,6 +46,6 @@ def suspicious_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's signs of botting or cheating, over the history and the clean topic together."""
     data = Dataset(spark, data_dir)
     columns = ["user_a", "user_b", "winner", "event_time"]
-    recent = materialize(decode_only(data["clean_messages"].select("payload"), [MATCH], columns))
+    recent = materialize(decode_only(data.messages("clean_messages").select("payload"), [MATCH], columns))
     events = data["stored_events"].select(*recent.columns).union(recent)
-    return flag_suspicious(events, match_sides(data["clean_messages"], ["coin_balance"]))
+    return flag_suspicious(events, match_sides(data.messages("clean_messages"), ["coin_balance"]))

@@ -10,29 +10,29 @@ from playtally.sources.dataset import Dataset
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check that a raw message fails."""
-    return quality.violations(Dataset(spark, data_dir)["raw_messages"], read_contracts())
+    return quality.violations(Dataset(spark, data_dir).messages("raw_messages"), read_contracts())
 
 
 def violation_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks fail on each day, and for what share of the raw traffic."""
-    return quality.daily_violations(Dataset(spark, data_dir)["raw_messages"], read_contracts())
+    return quality.daily_violations(Dataset(spark, data_dir).messages("raw_messages"), read_contracts())
 
 
 def unmapped_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of raw inits that the standard rules have no name for."""
-    mappings = (rule.options["mapping"] for rule in standard_rules() if (rule.type, rule.field) == ("map_id", "country"))
-    codes = [code for mapping in mappings for code in mapping]
+    country_rules = [rule for rule in standard_rules() if (rule.type, rule.field) == ("map_id", "country")]
+    codes = [code for rule in country_rules for code in rule.options["mapping"]]
     return quality.unmapped_countries(Dataset(spark, data_dir)["raw_messages"], codes)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the raw topic breaks what the game guarantees about users and matches."""
-    return quality.integrity_audit(Dataset(spark, data_dir)["raw_messages"])
+    return quality.integrity_audit(Dataset(spark, data_dir).messages("raw_messages"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and JSON type in the raw topic, to detect schema drift."""
-    return quality.field_census(Dataset(spark, data_dir)["raw_messages"])
+    return quality.field_census(Dataset(spark, data_dir).messages("raw_messages"))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the clean topic, hour by hour."""
-    return quality.arrival_lag(Dataset(spark, data_dir)["clean_messages"])
+    return quality.arrival_lag(Dataset(spark, data_dir).messages("clean_messages"))
+
+
+def arrival_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic's hourly traffic against the same hour of the days before, to spot outages and bursts."""
+    return quality.arrival_volume(Dataset(spark, data_dir)["raw_messages"])
 
 
 def table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def postmatch_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both sides of every match into a table partitioned by day, and read it back."""
     table = PostmatchTable(spark, Workspace(spark).table_name("postmatch"))
     table.create()
-    table.load(match_sides(Dataset(spark, data_dir)["clean_messages"]))
+    table.load(match_sides(Dataset(spark, data_dir).messages("clean_messages")))
     return table.sides()
 
 

@@ -1,5 +1,6 @@
 """Spark sessions for the command line, and settings that apply to one job only."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,21 +10,38 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A backlog opens all of its windows in one batch, which may be more state than the executors' heaps hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Recording the Python line behind every expression makes plans ten times slower to build, in every micro-batch.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """The running session, or a new one, with the library's defaults and the given settings."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unless_set(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which nobody has chosen a value in this session."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as '10MB', in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * _SIZE_UNITS[unit]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block. A stream started inside keeps them for its whole life."""

@@ -20,6 +20,8 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of `TABLE_SCHEMAS` by name, as in `Dataset(spark, folder)["stored_events"]`."""
+
     spark: SparkSession
     folder: str
 
@@ -32,3 +34,7 @@ class Dataset:
     def topic(self, name: str) -> FolderTopic:
         """One of the message tables as a topic, read in place."""
         return FolderTopic(self.spark, self._path(name))
+
+    def messages(self, name: str) -> DataFrame:
+        """One of the message tables, read as a job reads a topic that it is going to parse."""
+        return self.topic(name).read()

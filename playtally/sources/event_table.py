@@ -27,9 +27,22 @@ def with_partition(events: DataFrame) -> DataFrame:
     return events.withColumns({"type_partition": type_partition(F.col("event_type")), "event_date": event_date()})
 
 
-def _in_range(event_type: str, start: datetime, end: datetime) -> Column:
-    time = F.col("event_time")
-    return (F.col("event_type") == event_type) & (time >= utc.instant(start)) & (time < utc.instant(end))
+def _in_range(event_type: str | None, start: datetime | None, end: datetime | None) -> Column:
+    wanted = F.lit(True) if event_type is None else F.col("event_type") == event_type
+    if start:
+        wanted &= F.col("event_time") >= utc.instant(start)
+    if end:
+        wanted &= F.col("event_time") < utc.instant(end)
+    return wanted
+
+
+def _in_partitions_of(event_type: str | None, start: datetime | None, end: datetime | None) -> Column:
+    wanted = F.lit(True) if event_type is None else F.col("type_partition") == type_partition(F.lit(event_type))
+    if start:
+        wanted &= F.col("event_date") >= utc.day(utc.instant(start))
+    if end:
+        wanted &= F.col("event_date") <= utc.day(utc.instant(end - timedelta(microseconds=1)))
+    return wanted
 
 
 class ParquetEventTable(ParquetTable):
@@ -42,11 +55,14 @@ class ParquetEventTable(ParquetTable):
     def events(self) -> DataFrame:
         return self.read().select(*EVENT_COLUMNS)
 
-    def events_between(self, event_type: str, start: datetime, end: datetime) -> DataFrame:
-        """Events of one type from `start` up to but not including `end`, read from their partitions only."""
-        first_day, last_day = (utc.day(utc.instant(time)) for time in (start, end - timedelta(microseconds=1)))
-        of_type = F.col("type_partition") == type_partition(F.lit(event_type))
-        partitions = self.read().where(of_type & F.col("event_date").between(first_day, last_day))
+    def events_between(
+        self, event_type: str | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """Events of a type from `start` up to but not including `end`, read from their partitions only.
+
+        Each of the three conditions may be left out.
+        """
+        partitions = self.read().where(_in_partitions_of(event_type, start, end))
         return partitions.where(_in_range(event_type, start, end)).select(*EVENT_COLUMNS)
 
     def add_events(self, events: DataFrame, load_id: str | None = None) -> None:
@@ -89,7 +105,9 @@ class IcebergEventTable:
     def events(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def events_between(self, event_type: str, start: datetime, end: datetime) -> DataFrame:
+    def events_between(
+        self, event_type: str | None = None, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
         return self.events().where(_in_range(event_type, start, end))
 
     def commits(self) -> DataFrame:

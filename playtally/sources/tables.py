@@ -6,19 +6,22 @@ Superseded files are never deleted, so queries under way can finish; `superseded
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import and_, or_
+from datetime import date
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.folders import Folder
 
-Partition = tuple
+PartitionValue = str | date | None
+Partition = tuple[PartitionValue, ...]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CATALOG_CONNECTIONS = 8
 
 
 def quoted_name(name: str) -> str:
@@ -26,29 +29,49 @@ def quoted_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: PartitionValue) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _is_among(column: str, values: Collection[PartitionValue]) -> str:
+    """A condition that a metastore can prune by, and that finds null if null is listed."""
+    listed = ", ".join(_literal(value) for value in values if value is not None)
+    conditions = [f"{column} IN ({listed})"] if listed else []
+    if None in values:
+        conditions.append(f"{column} IS NULL")
+    return f"({' OR '.join(conditions)})"
 
 
 def _partition_clause(path: str) -> str:
-    values = (level.split("=", 1) for level in path.split("/"))
-    terms = (f"{column} = {'NULL' if text == _NULL_PARTITION else _sql_text(unquote(text))}" for column, text in values)
+    """The SQL for a partition's folder path: `a=1/b=2` gives `PARTITION (a = '1', b = '2')`."""
+    terms = []
+    for level in path.split("/"):
+        column, text = level.split("=", 1)
+        terms.append(f"{column} = {_literal(None if text == _NULL_PARTITION else unquote(text))}")
     return f"PARTITION ({', '.join(terms)})"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    place = f"LOCATION {_sql_text(Folder(spark, location).qualified_path())}" if location else ""
+    place = f"LOCATION {_literal(Folder(spark, location).qualified_path())}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(name)} {place}")
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     """The names of a namespace's permanent tables."""
-    return sorted(table.name for table in spark.catalog.listTables(namespace) if table.tableType not in ("TEMPORARY", "VIEW"))
+    listed = spark.catalog.listTables(namespace)
+    return sorted(table.name for table in listed if table.tableType not in ("TEMPORARY", "VIEW"))
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table named `namespace.table`, with one writer at a time. Partition columns come last in `schema`."""
+    """A table named `namespace.table`, with one writer at a time.
+
+    Partition columns hold text or dates, and come last in `schema`.
+    """
 
     spark: SparkSession
     name: str
@@ -60,16 +83,6 @@ class ParquetTable:
     def namespace(self) -> str:
         return self.name.rpartition(".")[0] or self.spark.catalog.currentDatabase()
 
-    @cached_property
-    def _home(self) -> Folder:
-        """The folder in which the table was created."""
-        if self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql(f"DESCRIBE EXTENDED {quoted_name(self.name)}").collect()
-            location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
-            return Folder(self.spark, location.split("/_versions/")[0])
-        default = f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{self.name.split('.')[-1]}"
-        return Folder(self.spark, self.location or default)
-
     def create(self) -> None:
         """Create the namespace and the table if they are missing. Files already there are taken in."""
         if self.spark.catalog.tableExists(self.name):
@@ -79,7 +92,7 @@ class ParquetTable:
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quoted_name(self.name)} ({self.schema}) USING parquet "
-            f"{partitioning} LOCATION {_sql_text(self._home.create().qualified_path())}"
+            f"{partitioning} LOCATION {_literal(self._home.create().qualified_path())}"
         )
         if had_files:
             if self.partition_by:
@@ -95,27 +108,20 @@ class ParquetTable:
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
     def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
-        *leading, last = map(F.col, self.partition_by)
-        groups = defaultdict(list)
-        for *prefix, value in partitions:
-            groups[tuple(prefix)].append(value)
-
-        def selects(prefix: Partition, values: list) -> Column:
-            listed = last.isin([value for value in values if value is not None])
-            wanted = listed | last.isNull() if None in values else listed
-            return reduce(and_, (column.eqNullSafe(value) for column, value in zip(leading, prefix)), wanted)
-
-        return self.read().where(reduce(or_, (selects(*group) for group in groups.items()), F.lit(False)))
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few files per partition. Spark splits a large partition among tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.read().schema))
+        """The rows of these partitions. No other partition is listed or read."""
+        *leading, last = self.partition_by
+        last_values = defaultdict(list)
+        for partition in partitions:
+            last_values[partition[:-1]].append(partition[-1])
+        alternatives = []
+        for prefix, values in last_values.items():
+            conditions = [_is_among(column, [value]) for column, value in zip(leading, prefix)]
+            alternatives.append(" AND ".join([*conditions, _is_among(last, values)]))
+        return self.read().where(" OR ".join(alternatives) or "false")
 
     def append(self, rows: DataFrame) -> None:
-        self.clustered(self._in_table_order(rows)).write.insertInto(self.name)
+        self._clustered(self._in_table_order(rows)).write.insertInto(self.name)
+        # Inside a stream the write runs in a copy of the session, and this one would keep its list of files.
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
@@ -126,18 +132,36 @@ class ParquetTable:
         rows = self._in_table_order(rows)
         versions = self._home / "_versions"
         version = versions / f"{max(map(int, versions.names()), default=0) + 1:09d}"
-        if not version.publish(self.clustered(rows) if cluster else rows, self.partition_by):
+        if not version.publish(self._clustered(rows) if cluster else rows, self.partition_by):
             raise OSError(f"Another job is replacing rows of {self.name}.")
         self._point_at(version)
 
     def superseded_folders(self) -> list[str]:
         """Folders with none of the table's current files. They may be deleted once no query reads them."""
-        current = {unquote(file).rsplit("/", 1)[0] for file in self.read().inputFiles()}
-        current = {Folder(self.spark, path).qualified_path() for path in current}
+        parents = {unquote(file).rsplit("/", 1)[0] for file in self.read().inputFiles()}
+        current = {Folder(self.spark, path).qualified_path() for path in parents}
         roots = [self._home, *self._versions()] if self.partition_by else self._versions()
         folders = ((root / path).qualified_path() for root in roots for path in self._partitions_in(root))
         return [path for path in folders if path not in current]
 
+    @cached_property
+    def _home(self) -> Folder:
+        """The folder in which the table was created."""
+        if self.spark.catalog.tableExists(self.name):
+            details = self.spark.sql(f"DESCRIBE EXTENDED {quoted_name(self.name)}").collect()
+            location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
+            return Folder(self.spark, location.split("/_versions/")[0])
+        default = f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{self.name.split('.')[-1]}"
+        return Folder(self.spark, self.location or default)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for few files per partition. Spark splits a large partition among tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        columns = {quoted_name(name): data_type for name, data_type in self.read().dtypes}
+        return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
+
     def _versions(self) -> list[Folder]:
         versions = self._home / "_versions"
         return [versions / name for name in versions.names()]
@@ -150,22 +174,24 @@ class ParquetTable:
         return found
 
     def _point_at(self, version: Folder) -> None:
-        table, root = quoted_name(self.name), version.qualified_path()
+        """Make the catalog use the version's files for the whole table, or for each partition that it has."""
+        alter, root = f"ALTER TABLE {quoted_name(self.name)}", version.qualified_path()
         if not self.partition_by:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(root)}")
+            self.spark.sql(f"{alter} SET LOCATION {_literal(root)}")
             return
-        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        additions, statements = [], []
+        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {quoted_name(self.name)}").collect()}
+        additions, moves = [], []
         for path in self._partitions_in(version):
-            partition, location = _partition_clause(path), f"LOCATION {_sql_text(f'{root}/{path}')}"
+            partition, location = _partition_clause(path), _literal(f"{root}/{path}")
             if path in known:
-                statements.append(f"ALTER TABLE {table} {partition} SET {location}")
+                moves.append(f"{alter} {partition} SET LOCATION {location}")
             else:
-                additions.append(f"{partition} {location}")
+                additions.append(f"{partition} LOCATION {location}")
         if additions:
-            statements.append(f"ALTER TABLE {table} ADD {' '.join(additions)}")
-        for statement in statements:
-            self.spark.sql(statement)
+            self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+        # A partition can only be moved by a statement of its own, and each is a round trip to the catalog.
+        with ThreadPoolExecutor(_CATALOG_CONNECTIONS) as pool:
+            list(pool.map(self.spark.sql, moves))
 
 
 def save_table(rows: DataFrame, name: str, location: str | None = None) -> ParquetTable:

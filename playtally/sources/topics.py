@@ -13,9 +13,23 @@ from playtally.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from playtally.sources.folders import Folder
 
 KAFKA_PARTITION_BITS = 16
+# Read from the start, and cut a long backlog or a busy Kafka partition into many tasks.
+KAFKA_READER_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Share out messages, as just read, among the cores if most of them would otherwise be idle.
+
+    Payloads compress so well that one small file can keep a task parsing for long. Large inputs have enough
+    partitions and aren't shuffled. Spark merges small ones again, so a trickle doesn't become many tasks and files.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition("seq") if 2 * messages.rdd.getNumPartitions() < cores else messages
 
 
 class Topic(Protocol):
+    """A log of messages that can be read whole, followed, and added to."""
+
     spark: SparkSession
 
     def read(self) -> DataFrame:
@@ -40,7 +54,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return Folder(self.spark, self.path).read(MESSAGE_SCHEMA)
+        return spread(Folder(self.spark, self.path).read(MESSAGE_SCHEMA))
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **self.options)
@@ -75,8 +89,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**subscription, **KAFKA_READER_DEFAULTS, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}

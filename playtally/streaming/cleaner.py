@@ -1,4 +1,4 @@
-"""From the raw topic to the clean one."""
+"""From the raw topic to the clean one, and from the quarantine back to it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -9,18 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.operators.cleaning import try_clean
 from playtally.operators.rules import Rule, standard_rules
-from playtally.operators.validation import VIOLATIONS_TYPE, Contracts, malformed, validate
+from playtally.operators.validation import (
+    VIOLATIONS_TYPE,
+    Contracts,
+    malformed,
+    no_violations,
+    read_contracts,
+    validate,
+)
 from playtally.schemas import MESSAGE_SCHEMA
 from playtally.sources.folders import Folder, cached
-from playtally.sources.topics import Topic
+from playtally.sources.topics import Topic, spread
 from playtally.streaming.job import StreamJob, each_batch
 
 
 @dataclass(kw_only=True)
 class Cleaner(StreamJob):
-    """Sends each message either, cleaned, to `sink`, or, unchanged and with reasons, to the `quarantine` folder.
+    """Cleans a topic by rules, and quarantines the messages that can't be used.
 
-    Unreadable messages are always quarantined; with `contracts`, so are those that break theirs before
+    Each message goes either, cleaned, to `sink`, or, unchanged and with its violations, to the `quarantine`
+    folder. Unreadable messages are always quarantined; with `contracts`, so are those that break theirs before
     cleaning. Progress is recorded only once both outputs are written.
     """
 
@@ -30,25 +38,41 @@ class Cleaner(StreamJob):
     contracts: Contracts | None = None
     interval: str = "1 second"
 
+    def quarantined(self) -> DataFrame:
+        return Folder(self.spark, self.quarantine).read(f"{MESSAGE_SCHEMA}, violations {VIOLATIONS_TYPE}")
+
     def _writers(self) -> dict[str, DataStreamWriter]:
         Folder(self.spark, self.quarantine).create()
         return {"clean": each_batch(self.source.stream(), self._deliver)}
 
-    def _sorted_out(self, messages: DataFrame) -> DataFrame:
-        """Each message with its outgoing payload, and `violations`, which is null if it is accepted."""
+    def _judge(self, messages: DataFrame) -> DataFrame:
+        """Add the `cleaned` payload, and the `violations` for which a message is rejected."""
         if self.contracts:
-            rows = try_clean(validate(messages, self.contracts), self.rules)
-            reasons = F.when(F.size("violations") > 0, F.col("violations"))
-        else:
-            rows = try_clean(messages, self.rules)
-            reasons = F.when(~F.col("readable"), malformed())
-        payload = F.when(reasons.isNull(), F.col("cleaned")).otherwise(F.col("payload"))
-        return rows.select("seq", "arrived_at", payload.alias("payload"), reasons.alias("violations"))
+            return try_clean(validate(messages, self.contracts), self.rules)
+        violations = F.when(F.col("readable"), no_violations()).otherwise(malformed())
+        return try_clean(messages, self.rules).withColumn("violations", violations)
 
     def _deliver(self, messages: DataFrame, label: str) -> None:
-        with cached(self._sorted_out(messages)) as rows:
-            (Folder(self.spark, self.quarantine) / label).publish(rows.where("violations IS NOT NULL"))
-            self.sink.send(rows.where("violations IS NULL"), label)
+        accepted = F.size("violations") == 0
+        outgoing = F.when(accepted, F.col("cleaned")).otherwise(F.col("payload")).alias("payload")
+        with cached(self._judge(spread(messages)).select("seq", "arrived_at", outgoing, "violations")) as rows:
+            self.sink.send(rows.where(accepted), label)
+            rejected = rows.where(~accepted)
+            if not rejected.isEmpty():
+                (Folder(self.spark, self.quarantine) / label).publish(rejected)
 
-    def quarantined(self) -> DataFrame:
-        return Folder(self.spark, self.quarantine).read(f"{MESSAGE_SCHEMA}, violations {VIOLATIONS_TYPE}")
+
+@dataclass(kw_only=True)
+class Repairer(Cleaner):
+    """Gives quarantined messages a second chance, under rules that mend what was wrong with them.
+
+    Its `source` is a cleaner's quarantine folder. Here the rules come first and the result is validated, so
+    they should include the cleaner's own. What still fails goes, unchanged, to this job's own `quarantine`.
+    """
+
+    contracts: Contracts = field(default_factory=read_contracts)
+    interval: str = "1 minute"
+
+    def _judge(self, messages: DataFrame) -> DataFrame:
+        mended = try_clean(messages, self.rules).withColumns({"sent": F.col("payload"), "payload": F.col("cleaned")})
+        return validate(mended, self.contracts).withColumn("payload", F.col("sent"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.analytics.metrics import revenue_or_zero
+from playtally.analytics.sessions import SESSION_GAP, session_figures
 from playtally.functions import money
-from playtally.functions.events import EVENT_TYPES, MATCH, PURCHASE, actor, amount_paid, is_type
+from playtally.functions.events import EVENT_TYPES, MATCH, PURCHASE, actor, is_type
 from playtally.operators.attribution import activity, added_activity, or_unknown
 from playtally.operators.decoding import decode, may_be_type
 from playtally.schemas import MESSAGE_SCHEMA
@@ -66,8 +67,7 @@ class _WindowJob(EventTimeJob):
 
     def _settings(self) -> dict[str, str]:
         # State partitions are fixed at the first start and never merged; unless set, there is one per core.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": self.spark.conf.get("spark.sql.shuffle.partitions", cores)}
+        return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         return {"windows": self._windows().writeStream.format("parquet").option("path", self.output)}
@@ -150,7 +150,7 @@ class SlidingRevenue(_WindowJob):
 class Sessions(_WindowJob):
     """Each actor's play sessions: runs of events with pauses of at most `gap`."""
 
-    gap: timedelta = timedelta(minutes=30)
+    gap: timedelta = SESSION_GAP
 
     def _settings(self) -> dict[str, str]:
         # Each task merges its own events into sessions first, so a shared account shuffles only a few rows.
@@ -160,14 +160,7 @@ class Sessions(_WindowJob):
         return (
             self._watermarked(EVENT_TYPES, ["user_id", "user_a", "purchase_value"])
             .groupBy(actor().alias("user_id"), F.session_window("event_time", _interval(self.gap)))
-            .agg(
-                F.min("event_time").alias("session_start"),
-                F.max("event_time").alias("session_end"),
-                F.count("*").alias("events"),
-                F.count_if(is_type(MATCH)).alias("match_count"),
-                F.count_if(is_type(PURCHASE)).alias("purchase_count"),
-                money.total_or_zero(amount_paid()).alias("revenue"),
-            )
+            .agg(*session_figures())
             # Ticks have no actor. Tested through an aggregate, they still reach the watermark first.
             .where(F.when(F.col("user_id").isNotNull(), F.col("events")) > 0)
             .drop("session_window")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, catching up, naming batches, and closing the last results."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -11,16 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.functions import utc
-from playtally.session import temporary_settings
+from playtally.session import temporary_settings, unless_set
 from playtally.sources.folders import Folder
 from playtally.sources.topics import FolderTopic, Topic
 
+_log = logging.getLogger(__name__)
+
+
+def _log_progress(query: StreamingQuery, logged: dict[str, int]) -> None:
+    """Log the query's newest batch, unless `logged` has it as the last one that was."""
+    progress = query.lastProgress if _log.isEnabledFor(logging.INFO) else None
+    if progress and progress.numInputRows and logged.get(query.id) != progress.batchId:
+        logged[query.id] = progress.batchId
+        figures = (query.id, progress.batchId, progress.numInputRows, progress.batchDuration / 1000)
+        _log.info("Query %s, batch %d: %d messages in %.1f s", *figures)
+
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended, logging their progress. If one fails, stop the rest and raise its error."""
+    logged: dict[str, int] = {}
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+            for query in queries:
+                _log_progress(query, logged)
     finally:
         for query in queries:
             query.stop()
@@ -61,12 +77,14 @@ class StreamJob(ABC):
         return Folder(self.spark, self.checkpoint) / name
 
     def _settings(self) -> dict[str, str]:
-        return {}
+        """Spark settings that suit this job. They apply where the session has no value of its own."""
+        # Lets Spark merge the small partitions of a cached batch, which would otherwise each become a file.
+        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
     def start(self, until_caught_up: bool = False) -> list[StreamingQuery]:
         """Run a batch every `interval`, or only work off what the topic holds now."""
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": self.interval}
-        with temporary_settings(self.spark, self._settings()):
+        with temporary_settings(self.spark, unless_set(self.spark, self._settings())):
             return [
                 self._launch(writer.trigger(**trigger).option("checkpointLocation", self._own_folder(name).path))
                 for name, writer in self._writers().items()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.analytics.metrics import revenue_or_zero
 from playtally.functions import utc
-from playtally.functions.events import actor
+from playtally.functions.events import MATCH, PURCHASE, actor, amount_paid, is_type
 from playtally.operators.attribution import activity, added_activity, country_claim, or_unknown
 from playtally.operators.decoding import decode
 from playtally.sources.folders import Folder, cached
@@ -38,18 +38,42 @@ _TALLY_SCHEMA = (
 )
 
 
-def tally(messages: DataFrame, batch_minute: Column) -> DataFrame:
-    """Per batch and actor (user_id): messages, purchases, revenue, matches and the winning country claim."""
+def _single_tallies(messages: DataFrame, batch_minute: Column) -> DataFrame:
+    """Each message as a tally of its own. A tick of the clock has no seq and counts as no message."""
     events = decode(messages, ["event_type", "user_id", "user_a", "country", "purchase_value", "event_time"])
-    return events.groupBy(batch_minute.alias("batch_minute"), actor().alias("user_id")).agg(
-        F.count("seq").alias("messages"), *activity(), F.max(country_claim()).alias("claim")
+
+    def one_if(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
+    return events.select(
+        batch_minute.alias("batch_minute"),
+        actor().alias("user_id"),
+        one_if(F.isnotnull("seq")).alias("messages"),
+        one_if(is_type(PURCHASE)).alias("purchase_count"),
+        amount_paid().alias("revenue"),
+        one_if(is_type(MATCH)).alias("match_count"),
+        country_claim().alias("claim"),
+    )
+
+
+def tally(messages: DataFrame, batch_minute: Column, carried: DataFrame | None = None) -> DataFrame:
+    """Per batch and actor (user_id): messages, purchases, revenue, matches and the winning country claim.
+
+    Tallies `carried` over from earlier messages are added in.
+    """
+    tallies = _single_tallies(messages, batch_minute)
+    if carried is not None:
+        tallies = tallies.unionByName(carried)
+    return tallies.groupBy("batch_minute", "user_id").agg(
+        F.sum("messages").alias("messages"), *added_activity(), F.max("claim").alias("claim")
     )
 
 
 def _report_row(name: str, **values: Column) -> Column:
-    columns = ("country", "purchase_count", "revenue", "distinct_users", "match_count")
-    filled = {column: values.get(column, F.col(column)) for column in REPORTS[name]}
-    return F.struct(F.lit(name).alias("report"), *(filled.get(column, F.lit(None)).alias(column) for column in columns))
+    """A row of the named report: its own columns, taken from `values` or the figures, and nulls in the rest."""
+    cells = dict.fromkeys(("country", "purchase_count", "revenue", "distinct_users", "match_count"), F.lit(None))
+    cells |= {column: values.get(column, F.col(column)) for column in REPORTS[name]}
+    return F.struct(F.lit(name).alias("report"), *(cell.alias(column) for column, cell in cells.items()))
 
 
 def batch_figures(tallies: DataFrame, countries: DataFrame) -> DataFrame:
@@ -137,10 +161,8 @@ class MinuteBatchMetrics(_MetricsJob, ClockedJob):
 
     def _process(self, messages: DataFrame, label: str) -> None:
         carried = self._open_minute.read(before=label)
-        arrived = tally(messages, F.greatest(utc.minute("arrived_at"), utc.latest_of(carried, "batch_minute")))
-        merged = arrived.unionByName(carried).groupBy("batch_minute", "user_id")
-        sums = [F.sum("messages").alias("messages"), *added_activity(), F.max("claim").alias("claim")]
-        with cached(merged.agg(*sums)) as tallies:
+        batch_minute = F.greatest(utc.minute("arrived_at"), utc.latest_of(carried, "batch_minute"))
+        with cached(tally(messages, batch_minute, carried)) as tallies:
             is_open = F.col("batch_minute") == utc.latest_of(tallies, "batch_minute")
             self._report(tallies.where(~is_open & (F.col("messages") > 0)), label)
             self._open_minute.replace(label, tallies.where(is_open))

@@ -3,38 +3,47 @@
 from collections.abc import Sequence
 
 from playtally.operators.rules import Rule, standard_rules
+from playtally.sources.event_table import EventTable
 from playtally.sources.topics import Topic
 from playtally.streaming.cleaner import Cleaner
-from playtally.streaming.job import Route, StreamJob
+from playtally.streaming.job import Route
 from playtally.streaming.live_metrics import MinuteBatchMetrics
 from playtally.streaming.loader import TableLoader
 
 
-def _after_cleaning(
-    job_type: type[StreamJob],
+def _cleaner(source: Topic, sink: Topic, quarantine: str, checkpoint: str, rules: Sequence[Rule] | None) -> Cleaner:
+    rules = standard_rules() if rules is None else rules
+    return Cleaner(source=source, sink=sink, quarantine=quarantine, rules=rules, checkpoint=f"{checkpoint}/cleaner")
+
+
+def raw_to_table(
     *,
     source: Topic,
     clean: Topic,
     quarantine: str,
     checkpoint: str,
+    table: EventTable,
     rules: Sequence[Rule] | None = None,
-    **settings,
+    interval: str = TableLoader.interval,
 ) -> Route:
-    cleaner = Cleaner(
-        source=source,
-        sink=clean,
-        quarantine=quarantine,
-        rules=standard_rules() if rules is None else rules,
-        checkpoint=f"{checkpoint}/cleaner",
-    )
-    return Route([cleaner, job_type(source=clean, checkpoint=f"{checkpoint}/consumer", **settings)])
-
+    """Cleans the raw topic into the clean one, and loads that into the event table."""
+    loader = TableLoader(source=clean, table=table, interval=interval, checkpoint=f"{checkpoint}/loader")
+    return Route([_cleaner(source, clean, quarantine, checkpoint, rules), loader])
 
-def raw_to_table(**settings) -> Route:
-    """Clean `source` into the `clean` topic and load that. Further settings are those of `TableLoader`."""
-    return _after_cleaning(TableLoader, **settings)
 
-
-def raw_to_metrics(**settings) -> Route:
-    """Clean `source` into the `clean` topic and report on it. Further settings are `MinuteBatchMetrics`'s."""
-    return _after_cleaning(MinuteBatchMetrics, **settings)
+def raw_to_metrics(
+    *,
+    source: Topic,
+    clean: Topic,
+    quarantine: str,
+    checkpoint: str,
+    output: str,
+    rules: Sequence[Rule] | None = None,
+    interval: str = MinuteBatchMetrics.interval,
+    shown_rows: int = MinuteBatchMetrics.shown_rows,
+) -> Route:
+    """Cleans the raw topic into the clean one, and reports each minute of that."""
+    metrics = MinuteBatchMetrics(
+        source=clean, output=output, interval=interval, shown_rows=shown_rows, checkpoint=f"{checkpoint}/metrics"
+    )
+    return Route([_cleaner(source, clean, quarantine, checkpoint, rules), metrics])
