@@ -53,5 +53,6 @@ class DailyUsersStore:
             if not days:
                 return
             self.users_table.append(seen.subtract(self.users_table.read_partitions(days).select(*seen.columns)))
-        users = self.users_table.read_partitions(days)
-        self.report_table.replace(users.groupBy(*DAILY_GROUP).agg(F.count("user_id").alias("distinct_users")))
+        # Counted distinctly, since a killed append and its retry may both have stored a user.
+        groups = self.users_table.read_partitions(days).groupBy(*DAILY_GROUP)
+        self.report_table.replace(groups.agg(F.count_distinct("user_id").alias("distinct_users")))

@@ -9,9 +9,11 @@ from playtally.operators.attribution import latest_countries, or_unknown
 from playtally.operators.distributions import exact_percentiles, side_by_side
 from playtally.operators.graphs import both_ways, connected_components
 from playtally.operators.lookup import LookupJoin, lookup, values_of
-from playtally.operators.ordered import running_total, scan_instants
 from playtally.sources.folders import materialize
 
+# The parts of a player's week of results, in order.
+_OPENING, _IN_BETWEEN, _CLOSING = range(3)
+
 
 def _wins_of(player: str) -> Column:
     return F.count_if(is_decided_match() & (F.col("winner") == F.col(player)))
@@ -52,36 +54,62 @@ def results(events: DataFrame) -> DataFrame:
     return events.where(is_decided_match()).select(F.inline(F.array(*sides)), "event_time")
 
 
-def win_streaks(events: DataFrame) -> DataFrame:
-    """Each player's record, longest streaks and current streak. At equal times losses come first.
+def _if_won(won: bool, measure: str) -> Column:
+    return F.when(F.col("won") == won, F.col(measure)).otherwise(0)
+
 
-    The wins of one streak all have the same number of losses before them, and the other way about.
+def _weekly_streak_parts(events: DataFrame) -> DataFrame:
+    """Each player's weeks in up to four parts, each with its number of `results` and its `longest` streak.
+
+    The parts are the streak that opens the week, the one that closes it, and the wins and the losses in between.
     """
     instants = (
         results(events)
-        .where("user_id IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy("user_id", "event_time")
-        .agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"))
+        .where("event_time IS NOT NULL")
+        .groupBy("user_id", "event_time", "won")
+        .count()
+        .withColumn("week", utc.period_number("event_time", utc.WEEK))
+    )
+    week = Window.partitionBy("user_id", "week").orderBy("event_time", "won")
+
+    def opposite_results(up_to: int) -> Column:
+        frame = week.rowsBetween(Window.unboundedPreceding, up_to)
+        losses, wins = (F.sum(_if_won(won, "count")).over(frame) for won in (False, True))
+        return F.when(F.col("won"), losses).otherwise(wins)
+
+    # The wins of one streak all have the same number of losses before them, and the other way about.
+    streak = F.col("streak")
+    part = F.when(streak == 0, _OPENING).when(streak == F.col("last_streak"), _CLOSING).otherwise(_IN_BETWEEN)
+    before, in_all = opposite_results(Window.currentRow), opposite_results(Window.unboundedFollowing)
+    return (
+        instants.withColumns({"streak": before, "last_streak": in_all})
+        .groupBy("user_id", "week", part.alias("part"), "won", "streak")
+        .agg(F.sum("count").alias("length"))
+        .groupBy("user_id", "week", "part", "won")
+        .agg(F.sum("length").alias("results"), F.max("length").alias("longest"))
     )
+
+
+def win_streaks(events: DataFrame) -> DataFrame:
+    """Each player's record, longest streaks and current streak. At equal times losses come first.
+
+    Each of a player's weeks is worked out alone, and streaks that run across weeks are joined afterwards.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("week", "part", "won")
+    continues = (F.col("part") == _OPENING) & F.col("won").eqNullSafe(F.lag("won").over(in_order))
     streaks = (
-        scan_instants(instants, ["user_id"], "event_time", won=running_total("wins"), lost=running_total("losses"))
-        .selectExpr(
-            "user_id",
-            "stack(2, true, lost, wins, won + lost, false, won - wins, losses, won - wins + lost)"
-            " AS (winning, streak, results, played)",
-        )
-        .where("results > 0")
-        .groupBy("user_id", "winning", "streak")
-        .agg(F.sum("results").alias("length"), F.max("played").alias("played"))
+        _weekly_streak_parts(events)
+        .withColumn("starts", ~continues)
+        .withColumn("streak", F.count_if("starts").over(in_order))
+        .groupBy("user_id", "streak", "won")
+        .agg(F.sum("results").alias("results"), F.sum("longest").alias("length"))
     )
-    wins = F.when(F.col("winning"), F.col("length")).otherwise(0)
-    losses = F.col("length") - wins
     return streaks.groupBy("user_id").agg(
-        F.sum(wins).alias("wins"),
-        F.sum(losses).alias("losses"),
-        F.max(wins).alias("longest_win_streak"),
-        F.max(losses).alias("longest_loss_streak"),
-        F.max_by(wins - losses, "played").alias("current_streak"),
+        F.sum(_if_won(True, "results")).alias("wins"),
+        F.sum(_if_won(False, "results")).alias("losses"),
+        F.max(_if_won(True, "length")).alias("longest_win_streak"),
+        F.max(_if_won(False, "length")).alias("longest_loss_streak"),
+        F.max_by(_if_won(True, "length") - _if_won(False, "length"), "streak").alias("current_streak"),
     )
 
 
@@ -122,10 +150,11 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     """
     end = F.unix_micros("event_time")
     start, hour = end - F.col("duration") * 1_000_000, utc.HOUR * 1_000_000
+    overlapped_hours = F.expr(f"sequence(start - pmod(start, {hour}), end - 1, {hour})")
     steps = (
         events.where(is_type(MATCH) & F.col("duration").between(1, utc.DAY) & end.isNotNull())
         .select(start.alias("start"), end.alias("end"))
-        .withColumn("hour", F.explode(F.sequence(F.expr(f"start - pmod(start, {hour})"), F.col("end") - 1, F.lit(hour))))
+        .withColumn("hour", F.explode(overlapped_hours))
         .selectExpr("hour", "stack(2, greatest(start, hour), 1, start >= hour, end, -1, false) AS (at, step, starts)")
         .where(F.col("at") < F.col("hour") + hour)
         .groupBy("hour", "at")

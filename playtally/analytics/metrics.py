@@ -22,14 +22,15 @@ def daily_users(events: DataFrame) -> DataFrame:
 
 
 def daily_users_cube(events: DataFrame) -> DataFrame:
-    """Daily users with all subtotals. `rolled_up` adds 4, 2 and 1 for a missing date, country and platform."""
-    return (
-        launches(events)
-        .distinct()
-        .cube(*DAILY_GROUP)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("user_id").alias("distinct_users"))
-        .select("rolled_up", *DAILY_GROUP, "distinct_users")
-    )
+    """Daily users with all subtotals. `rolled_up` adds 4, 2 and 1 for a missing date, country and platform.
+
+    CUBE would shuffle every user's groups eight times over. Here they are brought together once, and each task
+    then tells its own users' subtotals apart.
+    """
+    groups_by_user = launches(events).distinct().repartition("user_id")
+    kept = {name: F.expr(f"IF(rolled_up & {flag} = 0, {name}, NULL)") for name, flag in zip(DAILY_GROUP, (4, 2, 1))}
+    subtotals = groups_by_user.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(kept)
+    return subtotals.groupBy("rolled_up", *DAILY_GROUP).agg(F.count_distinct("user_id").alias("distinct_users"))
 
 
 def revenue_or_zero(purchase_count: Column, revenue: Column) -> Column:

@@ -28,6 +28,7 @@ class PostmatchTable(ParquetTable):
 
     def load(self, sides: DataFrame) -> None:
         """Add the sides that aren't stored yet, looking only at the days that they belong to."""
+        self.recover()
         with cached(sides.withColumn("event_date", event_date())) as rows:
             stored = self.read_partitions(self.partitions_of(rows))
             self.append(rows.join(stored, ["seq", "side"], "left_anti"))

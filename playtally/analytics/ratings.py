@@ -7,7 +7,7 @@ from playtally.functions import utc
 from playtally.functions.events import is_decided_match, loser
 from playtally.operators.graphs import pagerank
 from playtally.operators.lookup import LookupJoin, values_of
-from playtally.sources.folders import Iterate, materialize, no_rows, scratch_folder
+from playtally.sources.folders import Iterate, materialize, no_rows
 
 # Elo constants: the first rating, the lead that gives odds of ten to one, and the most that a match and a
 # week can move a rating.
@@ -24,28 +24,29 @@ def player_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.
         .groupBy(loser().alias("source"), F.col("winner").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    players = materialize(
+    players = (
         defeats.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, wins, losses)")
         .groupBy("node")
         .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     )
-    scores = pagerank(players.withColumnRenamed("losses", "out_weight"), defeats, iterations, damping)
-    return players.join(scores, "node").withColumnRenamed("node", "user_id")
+    ranked = pagerank(players.withColumn("out_weight", F.col("losses")), defeats, iterations, damping)
+    return ranked.select(F.col("node").alias("user_id"), "wins", "losses", "score")
 
 
 def expected_score(rating: Column, opponent_rating: Column) -> Column:
     return 1 / (1 + F.pow(10.0, (opponent_rating - rating) / RATING_SCALE))
 
 
-def _after_week(ratings: DataFrame, pairings: DataFrame, strategy: LookupJoin) -> DataFrame:
+def _after_week(ratings: DataFrame, matches: DataFrame, strategy: LookupJoin) -> DataFrame:
+    """The ratings, kept as what each player has `gained` since the start, after one week's matches."""
     for role in ("winner", "loser"):
-        pairings = strategy.join(pairings, ratings.select("user_id", "gained").toDF(role, f"{role}_gained"), role)
+        matches = strategy.join(matches, ratings.select("user_id", "gained").toDF(role, f"{role}_gained"), role)
     winner, beaten = (F.coalesce(f"{role}_gained", F.lit(0.0)) for role in ("winner", "loser"))
     played = F.sum("played")
     step = F.least(F.lit(MATCH_STEP), F.try_divide(F.lit(WEEK_STEP), played))
     return (
-        pairings.withColumn("surprise", F.col("count") * (1 - expected_score(winner, beaten)))
-        .selectExpr("stack(2, winner, surprise, loser, -surprise) AS (user_id, surprise)", "count AS played")
+        matches.withColumn("surprise", 1 - expected_score(winner, beaten))
+        .selectExpr("stack(2, winner, surprise, loser, -surprise) AS (user_id, surprise)", "1 AS played")
         .unionByName(ratings, allowMissingColumns=True)
         .fillna(0)
         .groupBy("user_id")
@@ -63,20 +64,12 @@ def weekly_elo(events: DataFrame) -> DataFrame:
     Weeks depend on each other, but the matches within one don't. They are stored by week, so the whole loop
     reads each of them once.
     """
-    spark = events.sparkSession
-    counted = (
-        events.where(is_decided_match() & F.col("event_time").isNotNull())
-        .groupBy(utc.week("event_time").alias("week"), "winner", loser().alias("loser"))
-        .count()
-    )
-    folder = scratch_folder(spark, "pairings")
-    counted.write.mode("append").partitionBy("week").parquet(folder.path)
-    pairings = spark.read.schema(counted.schema).parquet(folder.path)
-    players = values_of(pairings, ["winner", "loser"])
+    timed = events.where(is_decided_match() & F.col("event_time").isNotNull())
+    matches = materialize(timed.select("winner", loser().alias("loser"), utc.week("event_time").alias("week")), "week")
+    players = values_of(matches, ["winner", "loser"])
     strategy = LookupJoin.choose(players, players.distinct().withColumn("gained", F.lit(0.0)))
 
-    ratings = Iterate(no_rows(spark, "user_id string, gained double, match_count bigint, weeks bigint"))
-    for (week,) in sorted(pairings.select("week").distinct().collect()):
-        ratings.advance(_after_week(ratings.rows, pairings.where(F.col("week") == week), strategy))
-    folder.remove()
+    ratings = Iterate(no_rows(events.sparkSession, "user_id string, gained double, match_count bigint, weeks bigint"))
+    for (week,) in sorted(matches.select("week").distinct().collect()):
+        ratings.advance(_after_week(ratings.rows, matches.where(F.col("week") == week), strategy))
     return ratings.rows.select("user_id", (START_RATING + F.col("gained")).alias("rating"), "match_count", "weeks")

@@ -104,6 +104,7 @@ SETTINGS = {
     "store": Setting("report table: namespace.table", _report_store),
     "countries": Setting("Parquet lookup of user_id and country", _countries),
     "allowance": Setting("minutes by which an event may arrive late or early", _minutes),
+    "disorder": Setting("minutes by which the partitions of the topic may lag behind each other", _minutes),
     "gap": Setting("longest pause within a session, in minutes", _minutes),
     "memory": Setting("minutes for which a payload is remembered", _minutes),
     "complete_until": Setting("catch up, close all results up to this UTC arrival time, stop", datetime.fromisoformat),
@@ -123,6 +124,7 @@ _STREAM = "source checkpoint"
 _RULES = "rules plugins"
 _CATALOG = "catalog_uri warehouse s3_endpoint"
 _CLOCK = "interval complete_until"
+_EVENT_TIME = f"{_CLOCK} allowance disorder"
 
 COMMANDS = {
     "clean": Command(Cleaner, f"{_STREAM} sink quarantine", f"interval {_RULES} contracts"),
@@ -137,11 +139,11 @@ COMMANDS = {
     "user-countries": Command(UserCountries, f"{_STREAM} output", "interval"),
     "player-state": Command(PlayerState, f"{_STREAM} output", "interval"),
     "live-daily-users": Command(DailyUsers, f"{_STREAM} store", "interval warehouse"),
-    "minute-totals": Command(MinuteTotals, f"{_STREAM} output side_output", f"{_CLOCK} allowance"),
-    "minute-countries": Command(MinuteCountries, f"{_STREAM} output countries", f"{_CLOCK} allowance"),
-    "sliding-revenue": Command(SlidingRevenue, f"{_STREAM} output", f"{_CLOCK} allowance"),
-    "sessions": Command(Sessions, f"{_STREAM} output", f"{_CLOCK} allowance gap"),
-    "purchase-links": Command(PurchaseLinks, f"{_STREAM} output", f"{_CLOCK} allowance"),
+    "minute-totals": Command(MinuteTotals, f"{_STREAM} output side_output", _EVENT_TIME),
+    "minute-countries": Command(MinuteCountries, f"{_STREAM} output countries", _EVENT_TIME),
+    "sliding-revenue": Command(SlidingRevenue, f"{_STREAM} output", _EVENT_TIME),
+    "sessions": Command(Sessions, f"{_STREAM} output", f"{_EVENT_TIME} gap"),
+    "purchase-links": Command(PurchaseLinks, f"{_STREAM} output", _EVENT_TIME),
     "sql": Command(commands.answer_sql, "table statement", f"output {_CATALOG}"),
     "report": Command(commands.report_on_table, "report table", f"since until output {_CATALOG}"),
     "predict": Command(commands.predict, "model table cutoff", f"output {_CATALOG}"),

@@ -15,7 +15,8 @@ _PRIOR_RESULTS = 3.0  # wins and losses that everybody starts with, so that a sh
 
 
 def _strength(wins: Column, losses: Column) -> Column:
-    return F.log((wins + _PRIOR_RESULTS) / (losses + _PRIOR_RESULTS))
+    """The log odds of a record in steps of 0.01, so that any number of pairs gives few different examples."""
+    return F.rint(100 * F.log((wins + _PRIOR_RESULTS) / (losses + _PRIOR_RESULTS))) / 100
 
 
 def predict_outcomes(events: DataFrame, cutoff: date) -> DataFrame:
@@ -45,7 +46,13 @@ def predict_outcomes(events: DataFrame, cutoff: date) -> DataFrame:
         "b_strength": _strength(F.col("b_won") - b_wins, F.col("b_lost") - a_wins),
     }
     rated = pairs.fillna(0).withColumns(strengths)
-    examples = rated.where("is_past").selectExpr(*strengths, "stack(2, true, a_wins, false, b_wins) AS (label, weight)")
-    chance = learn_probability(materialize(examples.where("weight > 0")), list(strengths))
-    match_count = (F.col("a_wins") + F.col("b_wins")).alias("match_count")
-    return rated.where("NOT is_past").select("user_a", "user_b", match_count, "a_wins", chance.alias("a_win_probability"))
+    outcomes = "stack(2, true, a_wins, false, b_wins) AS (label, weight)"
+    past = rated.where("is_past").selectExpr(*strengths, outcomes).where("weight > 0")
+    examples = materialize(past.groupBy(*strengths, "label").agg(F.sum("weight").alias("weight")))
+    return rated.where("NOT is_past").select(
+        "user_a",
+        "user_b",
+        (F.col("a_wins") + F.col("b_wins")).alias("match_count"),
+        "a_wins",
+        learn_probability(examples, list(strengths)).alias("a_win_probability"),
+    )

@@ -42,5 +42,7 @@ def learn_amount(examples: DataFrame, features: Sequence[str]) -> Column:
     examples, size, total = _weighted(examples)
     if size < MIN_EXAMPLES or total == 0:
         return F.lit(total / size if size else 0.0)
-    estimator = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=_PENALTY + 1 / size, tol=1e-3)
+    estimator = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=_PENALTY + 1 / size, tol=1e-3
+    )
     return F.exp(_fit(estimator, examples, features))

@@ -137,7 +137,8 @@ def activity_by_country_asof(events: DataFrame, event_types: Sequence[str] = (MA
     )
     last_stated = F.last("country", ignorenulls=True)
     # Within a second the inits come first, the greatest country being the last of them.
-    week_so_far = Window.partitionBy("user_id", "week").orderBy("time", F.asc_nulls_last("country"))
+    in_week = Window.partitionBy("user_id", "week").orderBy("time", F.asc_nulls_last("country"))
+    week_so_far = in_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stays_so_far = Window.partitionBy("user_id").orderBy("until", "country")
     stays = (
         instants.withColumn("country", last_stated.over(week_so_far))

@@ -9,6 +9,7 @@ from playtally.operators.lookup import LookupJoin, values_of
 from playtally.sources.folders import Iterate, materialize
 
 _STEPS_PER_SAVE = 5
+_POOL = -1  # the id of an extra node in PageRank; real ids are never negative
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -59,45 +60,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
+def _flows(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `share` of each `id`'s score that goes to each `target` in one iteration, the pool included."""
+    # `pooled` is the part of a node's score that is spread over all nodes instead of following its edges.
+    pooled = F.when(F.col("out_weight") == 0, 1.0).otherwise(1 - damping).alias("pooled")
+    sources = nodes.select(F.col("node").alias("source"), "id", "out_weight")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"), pooled)
+    strategy = LookupJoin.choose(values_of(edges, ["source", "target"]), sources)
+    numbered = strategy.join(strategy.join(edges, sources, "source"), targets, "target")
+    share = damping * F.col("weight") / F.col("out_weight")
+    along_edges = numbered.select("id", F.col("target_id").alias("target"), share.alias("share"), "pooled")
+    flows = along_edges.union(nodes.select(F.lit(_POOL), "id", F.lit(1 / size), pooled))
+    # The pool's next value is a weighted sum of the next scores, so it too follows from the present ones.
+    into_pool = flows.groupBy("id").agg(F.lit(_POOL), F.sum(F.col("share") * F.col("pooled")))
+    # Stored by target, an iteration's sums are nearly complete before they are shuffled.
+    return materialize(flows.drop("pooled").union(into_pool).hint("rebalance", "target"))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `score` of each `node` after exactly that many iterations from an even start.
+    """`nodes` with the `score` of each after exactly that many iterations from an even start.
 
-    `nodes` has node (text) and out_weight; `edges` has source, target and weight. What is spread over all
-    nodes, the undamped part and the scores of nodes without edges, is held by one extra node, the pool. That
-    makes an iteration a single join and sum, with no total to fetch in between.
+    `nodes` has node and out_weight; `edges` has source, target and weight. What is spread over all nodes, the
+    undamped part and the scores of nodes without edges, is held by one extra node, the pool. That makes an
+    iteration a single join and sum, with no total to fetch in between.
     """
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     size, sinks = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
     if not size:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    def to_pool(out_weight: str):
-        return F.when(F.col(out_weight) == 0, 1.0).otherwise(1 - damping)
-
-    # The pool's id is the empty text; real ids get a prefix so that none can equal it.
-    pool, node = F.lit(""), F.concat(F.lit("n"), "node")
-    even_pool = 1 - damping + damping * sinks / size
-    weights = nodes.select("node", "out_weight")
-    strategy = LookupJoin.choose(edges.selectExpr("explode(array(source, target))"), weights)
-    weighted = strategy.join(edges, weights.toDF("source", "source_weight"), "source")
-    weighted = strategy.join(weighted, weights.toDF("target", "target_weight"), "target")
-    flows = weighted.select(
-        F.concat(F.lit("n"), "source").alias("node"),
-        F.concat(F.lit("n"), "target").alias("target"),
-        (damping * F.col("weight") / F.col("source_weight")).alias("share"),
-        to_pool("target_weight").alias("pooled"),
-    ).union(nodes.select(pool, node, F.lit(1 / size), to_pool("out_weight")))
-    # The pool's next value is a weighted sum of the next scores, so it too follows from the present ones.
-    into_pool = flows.groupBy("node").agg(pool.alias("target"), F.sum(F.col("share") * F.col("pooled")))
-    flows = materialize(flows.drop("pooled").union(into_pool))
+        return nodes.drop("id").withColumn("score", F.lit(0.0))
+    flows = _flows(nodes, edges, size, damping)
 
-    start = nodes.sparkSession.range(1).select(pool, F.lit(even_pool))
-    scores = nodes.select(node.alias("node"), F.lit(1 / size).alias("score")).union(start)
-    strategy = LookupJoin.choose(flows.select("node"), scores)
+    pool = nodes.sparkSession.range(1).select(F.lit(_POOL), F.lit(1 - damping + damping * sinks / size))
+    scores = nodes.select("id", F.lit(1 / size).alias("score")).union(pool)
+    strategy = LookupJoin.choose(flows.select("id"), scores)
     saved = Iterate(scores)
     for step in range(1, iterations + 1):
-        passed = strategy.join(flows, scores, "node").groupBy(F.col("target").alias("node"))
-        scores = passed.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+        received = strategy.join(flows, scores, "id").groupBy(F.col("target").alias("id"))
+        scores = received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
         if step % _STEPS_PER_SAVE == 0 and step < iterations:
             saved.advance(scores)
             scores = saved.rows
-    return scores.where(F.col("node") != pool).withColumn("node", F.substr("node", F.lit(2)))
+    return nodes.join(scores, "id").drop("id")

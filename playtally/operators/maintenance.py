@@ -64,6 +64,7 @@ def merge_missing(table: ParquetEventTable, events: DataFrame, load_id: str | No
     Events have no id, so rows are equal if all their columns are. With a `load_id` only that write's rows
     count as present, which completes a write that was interrupted.
     """
+    table.recover()
     replayed = materialize(events.select(*EVENT_COLUMNS))
     stored = table.read_partitions(table.partitions_of(with_partition(replayed)))
     if load_id is not None:

@@ -116,17 +116,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
 
 
-def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return folder.read(rows.schema)
+def _store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into shared scratch space.
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute `rows` once, into shared scratch space. A filter on `partition_by` then reads only its part.
 
     The result has no lineage, survives the loss of any executor, and tells the optimizer its true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
 
 
 @contextmanager

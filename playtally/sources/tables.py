@@ -5,6 +5,7 @@ folder under `_versions`, and the catalog is then pointed at it. Readers see the
 Superseded files are never deleted, so queries under way can finish; `superseded_folders` lists them.
 """
 
+import secrets
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.session import temporary_settings
 from playtally.sources.folders import Folder
 
 PartitionValue = str | date | None
@@ -120,10 +122,18 @@ class ParquetTable:
         return self.read().where(" OR ".join(alternatives) or "false")
 
     def append(self, rows: DataFrame) -> None:
-        self._clustered(self._in_table_order(rows)).write.insertInto(self.name)
+        """Add rows. A killed append may leave some of them; `recover` then makes all of those visible."""
+        # Under one attempt number, this write would also commit the finished tasks that a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+        with temporary_settings(rows.sparkSession, attempt):
+            self._clustered(self._in_table_order(rows)).write.insertInto(self.name)
         # Inside a stream the write runs in a copy of the session, and this one would keep its list of files.
         self.spark.catalog.refreshTable(self.name)
 
+    def recover(self) -> None:
+        """Take in the partitions that a killed append wrote without telling the catalog."""
+        self._add_new_partitions(self._home)
+
     def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
         """Replace the partitions that `rows` belong to, or the whole table if it has none.
 
@@ -173,25 +183,29 @@ class ParquetTable:
             found = [f"{parent}/{name}".lstrip("/") for parent in found for name in (folder / parent).names()]
         return found
 
+    def _add_new_partitions(self, folder: Folder) -> list[str]:
+        """Tell the catalog about the partitions in `folder` that it lacks. Returns the paths of the others."""
+        table, root = quoted_name(self.name), folder.qualified_path()
+        found = set(self._partitions_in(folder))
+        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        additions = [f"{_partition_clause(path)} LOCATION {_literal(f'{root}/{path}')}" for path in found - known]
+        if additions:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+        return sorted(found & known)
+
     def _point_at(self, version: Folder) -> None:
         """Make the catalog use the version's files for the whole table, or for each partition that it has."""
-        alter, root = f"ALTER TABLE {quoted_name(self.name)}", version.qualified_path()
+        table, root = quoted_name(self.name), version.qualified_path()
         if not self.partition_by:
-            self.spark.sql(f"{alter} SET LOCATION {_literal(root)}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(root)}")
             return
-        known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {quoted_name(self.name)}").collect()}
-        additions, moves = [], []
-        for path in self._partitions_in(version):
-            partition, location = _partition_clause(path), _literal(f"{root}/{path}")
-            if path in known:
-                moves.append(f"{alter} {partition} SET LOCATION {location}")
-            else:
-                additions.append(f"{partition} LOCATION {location}")
-        if additions:
-            self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+
+        def move(path: str) -> None:
+            self.spark.sql(f"ALTER TABLE {table} {_partition_clause(path)} SET LOCATION {_literal(f'{root}/{path}')}")
+
         # A partition can only be moved by a statement of its own, and each is a round trip to the catalog.
         with ThreadPoolExecutor(_CATALOG_CONNECTIONS) as pool:
-            list(pool.map(self.spark.sql, moves))
+            list(pool.map(move, self._add_new_partitions(version)))
 
 
 def save_table(rows: DataFrame, name: str, location: str | None = None) -> ParquetTable:

@@ -52,7 +52,8 @@ class Deduplicator(StreamJob):
             self.sink.send(messages.join(kept, "seq", "left_semi"), label)
 
             remembered_from = utc.earlier(utc.latest_of(bursts, "arrived_at"), self.memory)
-            self._recent.replace(label, bursts.where(F.col("arrived_at") >= remembered_from).select("digest", "arrived_at"))
+            remembered = bursts.where(F.col("arrived_at") >= remembered_from)
+            self._recent.replace(label, remembered.select("digest", "arrived_at"))
 
     def results(self) -> DataFrame:
         return self.sink.read()

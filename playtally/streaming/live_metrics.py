@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtally.analytics.metrics import revenue_or_zero
 from playtally.functions import utc
 from playtally.functions.events import MATCH, PURCHASE, actor, amount_paid, is_type
-from playtally.operators.attribution import activity, added_activity, country_claim, or_unknown
+from playtally.operators.attribution import added_activity, country_claim, or_unknown
 from playtally.operators.decoding import decode
 from playtally.sources.folders import Folder, cached
 from playtally.sources.outputs import show

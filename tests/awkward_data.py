@@ -52,10 +52,17 @@ def _event(rng: random.Random) -> dict:
     user_a, user_b = user(), user()
     fields = {
         "init": {"user_id": user(), "country": rng.choice(COUNTRIES), "platform": rng.choice(PLATFORMS)},
-        "in-app-purchase": {"user_id": user(), "purchase_value": rng.choice(AMOUNTS), "product_id": rng.choice(PRODUCTS)},
+        "in-app-purchase": {
+            "user_id": user(),
+            "purchase_value": rng.choice(AMOUNTS),
+            "product_id": rng.choice(PRODUCTS),
+        },
         "match": {
-            **{"user_a": user_a, "user_b": user_b, "winner": rng.choice([user_a, user_b] * 4 + [user()])},
-            **{"game_tier": rng.choice([0, 4, 5, 10, 11]), "duration": rng.choice(DURATIONS)},
+            "user_a": user_a,
+            "user_b": user_b,
+            "winner": rng.choice([user_a, user_b] * 4 + [user()]),
+            "game_tier": rng.choice([0, 4, 5, 10, 11]),
+            "duration": rng.choice(DURATIONS),
         },
     }
     kind = rng.choice([*fields, "match"])
@@ -75,6 +82,15 @@ def _stored_events(rng: random.Random, count: int) -> list[dict]:
     return rows
 
 
+def _postmatch_report(rng: random.Random) -> dict:
+    return {
+        "coin-balance-after-match": rng.choice([-5, 0, 10, 250]),
+        "level-after-match": rng.choice(LEVELS),
+        "device": rng.choice(["", "A", "a", "d" * 201]),
+        "platform": rng.choice(PLATFORMS),
+    }
+
+
 def _payload(rng: random.Random, arrival: datetime) -> str:
     event = {WIRE_KEYS[name]: value for name, value in _event(rng).items()}
     on_time = int(arrival.timestamp()) - rng.choice([0, 0, 0, 0, 1, 60, 300, 301, 600, 601, -600, -601, 90_000])
@@ -82,8 +98,7 @@ def _payload(rng: random.Random, arrival: datetime) -> str:
     reports = []
     for side in "ab":
         if "user-a" in event and rng.random() < 0.9:
-            numbers = {"coin-balance-after-match": rng.choice([-5, 0, 10, 250]), "level-after-match": rng.choice(LEVELS)}
-            reports.append({**numbers, "device": rng.choice(["", "A", "a", "d" * 201]), "platform": rng.choice(PLATFORMS)})
+            reports.append(_postmatch_report(rng))
             event[f"user-{side}-postmatch-info"] = reports[-1]
     for holder in (event, *reports):
         if rng.random() < 0.2:

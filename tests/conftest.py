@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playtally.plans.workspace import Workspace
-from playtally.session import temporary_settings
+from playtally.session import STARTUP_SETTINGS, temporary_settings
 from tests.awkward_data import write_awkward_dataset
 
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

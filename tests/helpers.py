@@ -77,6 +77,10 @@ def _sort_key(row: tuple) -> tuple:
     return exact, tuple(value for value in row if isinstance(value, float))
 
 
+def _sorted_rows(rows: DataFrame | pa.Table | list) -> list[tuple]:
+    return sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key)
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
@@ -85,10 +89,10 @@ def _close(left, right) -> bool:
 
 def assert_rows(result: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:
     """The same rows, each as often, in any order."""
-    got, wanted = (sorted(side if isinstance(side, list) else rows_of(side), key=_sort_key) for side in (result, expected))
+    got, wanted = _sorted_rows(result), _sorted_rows(expected)
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_close, left, right)), f"got {left}, expected {right}"
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
 def run_sql(data_dir: Path, statement: str) -> pa.Table:

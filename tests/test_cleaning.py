@@ -1,6 +1,7 @@
 """All payloads here, the broken ones included, are made up."""
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.functions.json_values import JsonValue
-from playtally.operators.cleaning import clean, clean_columns, rule_impact
+from playtally.operators.cleaning import clean, clean_and_decode, clean_columns, rule_impact
+from playtally.operators.decoding import decode
 from playtally.operators.rules import (
     INLINE_MAPPING_LIMIT,
     Rule,
@@ -20,9 +22,10 @@ from playtally.operators.rules import (
     rules_from_tables,
     standard_rules,
 )
-from playtally.plans.cleaning import clean_stream_job, rule_chain_configured
+from playtally.plans.cleaning import clean_stream_job, quarantine_repair, rule_chain_configured
 from playtally.sources.dataset import TABLE_SCHEMAS, Dataset
-from tests.helpers import assert_rows, events, frame, init, messages, rows_of
+from tests.awkward_data import COLUMNS, write_table
+from tests.helpers import START, assert_rows, events, frame, init, messages, rows_of, sql_rows
 from tests.test_decoding import is_one_object
 
 UPPER_PLATFORM = Rule("uppercase", "platform", ["init"])
@@ -166,7 +169,7 @@ def test_an_unknown_rule_type_in_the_tables_is_refused(spark):
 
 def test_a_long_mapping_from_the_tables_stays_on_the_cluster(spark):
     entries = [(1, f"c{n}", f"C{n}") for n in range(INLINE_MAPPING_LIMIT + 1)]
-    listed = frame(spark, [(1, "map_id", "country", None), (2, "map_id", "country", None)], TABLE_SCHEMAS["cleaning_rules"])
+    listed = frame(spark, [(number, "map_id", "country", None) for number in (1, 2)], TABLE_SCHEMAS["cleaning_rules"])
     rules = rules_from_tables(listed, frame(spark, entries, TABLE_SCHEMAS["rule_mappings"]))
     assert not isinstance(rules[0].options["mapping"], dict)
     assert_rows(rule_impact(messages(spark, init("u", "c3"), init("u", "zz")), rules), [(1, 2, 2, 1), (2, 2, 2, 0)])
@@ -217,3 +220,28 @@ def test_the_configured_chain_does_what_its_rules_say(spark, data_dir):
         expected = by_hand(json.loads(sent[seq]), rules)
         assert json.dumps(json.loads(payload)) == json.dumps(expected)
         assert fields == [text_of(expected.get(key)) for key in keys]
+
+
+def test_cleaning_and_decoding_in_one_step_equals_doing_it_in_two(spark, data_dir):
+    data = Dataset(spark, str(data_dir))
+    raw, rules = data["raw_messages"], rules_from_tables(data["cleaning_rules"], data["rule_mappings"])
+    assert_rows(clean_and_decode(raw, rules), decode(clean(raw, rules)))
+
+
+def test_a_repair_recovers_exactly_the_messages_that_the_rules_make_valid(spark, data_dir, tmp_path):
+    data = Dataset(spark, str(data_dir))
+    rules = rules_from_tables(data["cleaning_rules"], data["rule_mappings"])
+    mended = [
+        (seq, START, json.dumps(by_hand(json.loads(payload), rules)) if is_one_object(payload or "") else payload)
+        for seq, payload in raw_payloads(data_dir).items()
+    ]
+    for name in COLUMNS:
+        write_table(tmp_path, name, mended if name == "raw_messages" else [])
+    still_failing = {seq for (seq,) in sql_rows(tmp_path, "SELECT seq FROM failed_checks")}
+
+    failures = sql_rows(data_dir, "SELECT seq, field, check_name FROM failed_checks")
+    quarantined = Counter((field, check) for _, field, check in failures)
+    repaired = Counter((field, check) for seq, field, check in failures if seq not in still_failing)
+    assert repaired
+    expected = [(*check, count, repaired[check]) for check, count in quarantined.items()]
+    assert_rows(quarantine_repair(spark, str(data_dir)), expected)

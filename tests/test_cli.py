@@ -5,7 +5,9 @@ import inspect
 import pytest
 
 from playtally.cli import COMMANDS, build_parser, main, take_session_settings
-from tests.helpers import init, match, messages, purchase
+from playtally.functions.utc import DAY
+from playtally.operators.decoding import decode
+from tests.helpers import events, init, match, messages, purchase, rows_of
 
 
 @pytest.fixture
@@ -27,7 +29,7 @@ def folders(space, *names):
 def test_a_command_offers_only_settings_that_its_job_takes(name):
     command = COMMANDS[name]
     settings = set(f"{command.required} {command.optional}".split())
-    passed_on = settings - {"catalog_uri", "warehouse", "s3_endpoint", "complete_until"}
+    passed_on = settings - {"catalog_uri", "warehouse", "s3_endpoint", "complete_until", "plugins"}
     inspect.signature(command.action).bind(**dict.fromkeys(passed_on))
     assert name in build_parser().format_help()
 
@@ -64,6 +66,55 @@ def test_an_unknown_rule_type_stops_the_cleaner_before_it_reads(raw, tmp_path, c
     assert not any(place.exists() for place in places.values())
 
 
+PLUGIN = """
+from pyspark.sql import functions as F
+from playtally.functions.json_values import JsonValue
+from playtally.operators.rules import rule_type
+
+@rule_type("backwards")
+def backwards(value):
+    return JsonValue.of_text(F.reverse(value.text))
+"""
+
+
+def test_a_plugin_adds_a_rule_type_and_progress_is_logged(space, raw, tmp_path, monkeypatch, caplog):
+    (tmp_path / "house_rules.py").write_text(PLUGIN)
+    (tmp_path / "rules.yaml").write_text("rules: [{type: backwards, field: country}]")
+    monkeypatch.syspath_prepend(tmp_path)
+    places = folders(space, "sink", "quarantine", "checkpoint")
+    run("clean", "--once", source=raw, rules=tmp_path / "rules.yaml", plugins="house_rules", **places)
+    assert rows_of(decode(space.topic("sink").read()).dropna(subset="country"), "country") == [("TP",)]
+    assert "batch 0: 4 messages" in caplog.text
+
+
+def test_reports_and_models_run_on_the_event_table(spark, space):
+    bought = [purchase("u", 1.0), purchase("u", 2.0, DAY), purchase("v", 4.0, 2 * DAY, product="skin")]
+    table = space.event_table(events(spark, *bought)).name
+    run("report", report="totals", table=table, since="2025-03-04", until="2025-03-05", output=space.path("totals"))
+    assert rows_of(spark.read.parquet(space.path("totals"))) == [(1, 2.0, 1)]
+    run("predict", model="churn", table=table, cutoff="2025-03-04", output=space.path("churn"))
+    assert rows_of(spark.read.parquet(space.path("churn")), "user_id", "churned") == [("u", False)]
+
+
+@pytest.mark.parametrize(
+    "command, settings, shown",
+    [
+        ("audit", {"check": "integrity"}, "|user_b_without_init|1      |1"),
+        ("validate", {}, "malformed"),
+        ("postmatch", {"subject": "devices"}, "platform_share"),
+    ],
+)
+def test_checks_of_a_topic_are_shown(raw, capsys, command, settings, shown):
+    run(command, source=raw, **settings)
+    assert shown in capsys.readouterr().out
+
+
+def test_a_dry_run_shows_what_each_rule_would_change(raw, tmp_path, capsys):
+    (tmp_path / "rules.yaml").write_text("rules: [{type: uppercase, field: platform}]")
+    run("try-rules", source=raw, rules=tmp_path / "rules.yaml")
+    assert "|1|3|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_plans_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     run("plans")
     assert "daily_kpis" in capsys.readouterr().out

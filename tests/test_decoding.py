@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import try_clean
 from playtally.operators.decoding import decode, decode_only, match_sides, with_members
 from playtally.schemas import WIRE_FIELDS
-from tests.helpers import assert_rows, final_plan, init, match, messages, purchase, rows_of, wire
+from tests.helpers import assert_rows, final_plan, frame, init, match, messages, purchase, rows_of, wire
 
 NOT_ONE_OBJECT = [
     *(None, "", " ", "null", "42", '"text"', "[]", '[{"time": 1}]', "service down", '\ufeff{"time": 1}'),
@@ -85,7 +85,7 @@ def test_keys_match_exactly(spark):
 
 
 def test_bytes_are_read_as_utf8(spark):
-    batch = spark.createDataFrame([(1, '{"country": "é"}'.encode()), (2, b'{"country": "\xff"}')], "seq int, payload binary")
+    batch = frame(spark, [(1, '{"country": "é"}'.encode()), (2, b'{"country": "\xff"}')], "seq int, payload binary")
     assert_rows(decode(batch, ["readable", "country"]), [(1, True, "é"), (2, False, None)])
 
 
@@ -96,7 +96,8 @@ def test_picking_a_type_finds_it_even_when_escaped(spark):
 
 def test_a_match_has_two_sides_even_without_players_or_reports(spark):
     sides = match_sides(messages(spark, wire(match("a", None)), init("a")))
-    assert_rows(rows_of(sides, "side", "user_id", "opponent_id", "won", "level"), [("a", "a", None, True, None), ("b", None, "a", None, None)])
+    expected = [("a", "a", None, True, None), ("b", None, "a", None, None)]
+    assert_rows(rows_of(sides, "side", "user_id", "opponent_id", "won", "level"), expected)
 
 
 def test_filters_on_decoded_columns_add_no_parsing(spark):

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from playtally.analytics import metrics, table_sql
 from playtally.analytics.daily_users import EXPORT_FILE, DailyUsersStore, report_daily_users
+from playtally.analytics.matches import win_streaks
+from playtally.analytics.quality import arrival_volume
 from playtally.functions import money
-from playtally.functions.utc import DAY, WEEK
+from playtally.functions.utc import DAY, HOUR, WEEK
 from playtally.operators.attribution import country_history, latest_countries, saved_countries
 from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of
 
@@ -49,8 +51,9 @@ def test_money_adds_up_exactly_and_survives_absurd_amounts(spark):
 
 def test_revenue_goes_once_to_the_buyers_country(spark):
     countries = lookup_of(spark, ("u1", "Portugal"), ("u1", "Brazil"), ("u2", "Portugal"), ("u3", "Brazil"))
-    seen = events(spark, purchase("u1", 5.0), purchase("u2", 3.0), purchase("u3", 4.99), purchase("new", 3.5), init("u1"))
-    assert rows_of(metrics.revenue_by_country(seen, countries)) == [("Brazil", 4.99), ("Portugal", 8.0), ("Unknown", 3.5)]
+    bought = [purchase("u1", 5.0), purchase("u2", 3.0), purchase("u3", 4.99), purchase("new", 3.5)]
+    report = metrics.revenue_by_country(events(spark, *bought, init("u1")), countries)
+    assert rows_of(report) == [("Brazil", 4.99), ("Portugal", 8.0), ("Unknown", 3.5)]
 
 
 def test_matches_go_to_the_first_players_country(spark):
@@ -103,3 +106,22 @@ def test_a_refresh_replaces_only_the_days_of_its_inits(spark, space):
         assert_rows(rows_of(store.report(), "date", "distinct_users"), [(MONDAY, 2), (TUESDAY, 1), (None, 2)])
     [untouched] = files & set(store.report().inputFiles())
     assert f"date={TUESDAY}" in untouched
+
+
+def test_a_silent_hour_and_the_burst_after_it_raise_alerts(spark):
+    # Sixty messages an hour for three days, except that hour 60 is held back until hour 61.
+    minute = F.when(F.floor(F.col("id") / 60) == 60, F.col("id") + 60).otherwise(F.col("id"))
+    arrived_at = F.timestamp_seconds(int(at(0).timestamp()) + minute * 60)
+    arrivals = spark.range(72 * 60).select(arrived_at.alias("arrived_at"))
+    alerts = arrival_volume(arrivals).where("alert IS NOT NULL")
+    assert_rows(alerts, [(at(60 * HOUR), 0, 60.0, "drop"), (at(61 * HOUR), 120, 60.0, "surge")])
+
+
+def test_streaks_run_on_across_weeks(spark):
+    winners = {0: "vu", 1: "uu", 2: "uvvuv", 4: "vv"}
+    played = [
+        match("u", "v", week * WEEK + second, winner=winner)
+        for week, results in winners.items()
+        for second, winner in enumerate(results)
+    ]
+    assert_rows(win_streaks(events(spark, *played)), [("u", 5, 6, 4, 3, -3), ("v", 6, 5, 3, 4, 3)])

@@ -33,7 +33,8 @@ def many_tasks(spark):
 @pytest.fixture
 def series(spark):
     rng = random.Random(1)
-    rows = [(rng.choice("aaab c"), step, rng.choice([None, None, 1, 2, 5])) for step in rng.sample(range(-999, 999), 400)]
+    steps = rng.sample(range(-999, 999), 400)
+    rows = [(rng.choice("aaab c"), step, rng.choice([None, None, 1, 2, 5])) for step in steps]
     return frame(spark, rows, "key string, step bigint, value bigint")
 
 
@@ -90,7 +91,8 @@ def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, no_broadcast, many
 
 def test_missing_rows_count_copies_and_spread_them_over_tasks(spark, many_tasks):
     def bag(**copies):
-        return spark.sql(" UNION ALL ".join(f"SELECT nullif('{v}', 'null') AS v FROM range({n})" for v, n in copies.items()))
+        parts = (f"SELECT nullif('{value}', 'null') AS v FROM range({count})" for value, count in copies.items())
+        return spark.sql(" UNION ALL ".join(parts))
 
     many = 30 * COPIES_PER_CHUNK
     result = missing_rows(bag(hot=many + 9, null=3, equal=2, fewer=1), bag(hot=2, null=1, equal=2, fewer=4, other=1))
@@ -100,7 +102,8 @@ def test_missing_rows_count_copies_and_spread_them_over_tasks(spark, many_tasks)
 
 def test_percentiles_are_exact_across_the_whole_range_of_integers(spark):
     histogram = [(None, -(2**63), 10), (None, 0, 9), (None, 2**62, 1), (None, None, 50), (1, 7, 1), (2, None, 1)]
-    result = exact_percentiles(frame(spark, histogram, "k int, v bigint, count bigint"), "k", "v", {"a": 50, "b": 95, "c": 96})
+    counts = frame(spark, histogram, "k int, v bigint, count bigint")
+    result = exact_percentiles(counts, "k", "v", {"a": 50, "b": 95, "c": 96})
     assert_rows(result, [(None, -(2**63), 0, 2**62), (1, 7, 7, 7)])
 
 
@@ -113,7 +116,11 @@ def test_the_asof_join_finds_the_latest_fact_within_its_tolerance(spark):
         frame(spark, [(key, at(second), second) for key, second in facts], "key string, time timestamp, second int"),
         *("key", "time", timedelta(seconds=3), "found"),
     )
-    expected = [(key, at(t), max((s for s in range(t - 3, t + 1) if (key, s) in facts), default=None)) for key, t in asked]
+
+    def latest(key, second):
+        return max((earlier for earlier in range(second - 3, second + 1) if (key, earlier) in facts), default=None)
+
+    expected = [(key, at(second), latest(key, second)) for key, second in asked]
     assert_rows(result.select("key", "time", "found.second"), expected)
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from playtally.session import size_setting, temporary_settings
 from playtally.sources.folders import Folder, Iterate, materialize, scratch_folder
-from playtally.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
+from playtally.sources.topics import FolderTopic, from_kafka_records, open_topic, spread, to_kafka_records
 from tests.helpers import at, frame, rows_of
 
 
@@ -48,10 +49,25 @@ def test_a_folder_topic_may_hold_payloads_as_bytes(spark, tmp_path):
     assert rows_of(FolderTopic(spark, str(tmp_path / "topic")).read()) == [(1, at(0), "é")]
 
 
+def test_only_messages_that_would_leave_most_cores_idle_are_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=count).toDF("seq") for count in (1, cores))
+    assert spread(wide) is wide
+    assert (spread(narrow) is narrow) == (cores <= 2)
+    assert sorted(rows_of(spread(narrow))) == rows_of(narrow)
+
+
+@pytest.mark.parametrize("text, size", [("-1", -1), ("2048b", 2048), ("64k", 2**16), ("10MB", 10 * 2**20)])
+def test_size_settings_are_read_in_bytes(spark, text, size):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert size_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size
+
+
 def test_a_kafka_address_gives_connector_options(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/raw?minPartitions=64&kafka.client.id=me")
     servers = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "kafka.client.id": "me"}
-    assert topic.reader_options() == servers | {"subscribe": "raw", "startingOffsets": "earliest", "minPartitions": "64"}
+    defaults = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+    assert topic.reader_options() == servers | defaults | {"subscribe": "raw", "minPartitions": "64"}
     assert topic.writer_options() == servers | {"topic": "raw", "kafka.acks": "all"}
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic(spark, "kafka://one.example:9092")

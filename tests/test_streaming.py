@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from playtally.analytics.daily_users import DailyUsersStore
 from playtally.functions.utc import DAY, HOUR
 from playtally.operators.attribution import saved_countries
+from playtally.operators.decoding import decode
+from playtally.operators.rules import Rule, standard_rules
 from playtally.operators.validation import read_contracts
 from playtally.plans import live, tables
 from playtally.plans.expected import expected_sql
@@ -22,7 +24,7 @@ from playtally.schemas import MESSAGE_SCHEMA
 from playtally.sources.dataset import Dataset
 from playtally.sources.folders import Folder
 from playtally.sources.topics import FolderTopic
-from playtally.streaming.cleaner import Cleaner
+from playtally.streaming.cleaner import Cleaner, Repairer
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
 from playtally.streaming.job import ClockedJob, wait_for
@@ -117,6 +119,28 @@ def test_a_failed_delivery_fails_the_batch_and_a_restart_completes_it(spark, spa
     assert_rows(reasons, [(1, True, "$", "malformed"), (3, False, "purchase_value", "minimum")])
 
 
+def test_a_repair_adds_mended_messages_to_the_clean_topic_once_and_keeps_the_rest_as_sent(spark, space):
+    sink = space.topic("clean")
+    cleaner = new_job(space, Cleaner, sink=sink, quarantine=space.path("bad"), contracts=read_contracts())
+    mistyped, hopeless = ({**init("v", country), "event_type": "Init"} for country in ("PT", ""))
+    run_with(cleaner, init("u"), mistyped, hopeless)
+
+    retype = Rule("map_id", "event-type", (), {"mapping": {"Init": "init"}})
+    repairer = Repairer(
+        source=FolderTopic(spark, cleaner.quarantine),
+        sink=sink,
+        quarantine=space.path("hopeless"),
+        checkpoint=space.path("repair"),
+        rules=[retype, *standard_rules()],
+    )
+    repairer.catch_up()
+    forget_last_commit(repairer)
+    repairer.catch_up()
+    recovered = [init(user, "Portugal", platform="IOS") for user in "uv"]
+    assert_rows(decode(sink.read().select("payload")), events(spark, *recovered))
+    assert_rows(decode(repairer.quarantined().select("payload")), events(spark, hopeless))
+
+
 def test_a_half_written_load_is_completed_without_touching_equal_history(spark, space, monkeypatch):
     table = space.event_table(events(spark, purchase("u")))
     loader = new_job(space, TableLoader, table=table)
@@ -134,6 +158,39 @@ def test_a_half_written_load_is_completed_without_touching_equal_history(spark,
     assert_rows(table.events(), events(spark, *[init("u"), purchase("u")] * 2))
 
 
+def test_files_that_a_killed_load_left_uncommitted_are_not_stored_with_its_retry(spark, space):
+    table = space.event_table()
+    loader = new_job(space, TableLoader, table=table)
+    run_with(loader, init("u"))
+    # A process killed before the job's commit leaves the output of its finished tasks like this.
+    home = Path(space.path("tables")) / "game_events"
+    [file] = home.rglob("*.parquet")
+    leftover = home / "_temporary/0/task_202501010000_0001_m_000000" / file.relative_to(home)
+    leftover.parent.mkdir(parents=True)
+    file.rename(leftover)
+    spark.catalog.refreshTable(table.name)
+    forget_last_commit(loader)
+
+    replace(loader).catch_up()
+    assert_rows(table.events(), events(spark, init("u")))
+
+
+def test_files_that_a_killed_load_never_told_the_catalog_about_are_not_stored_again(spark, space):
+    table = space.event_table()
+    loader = new_job(space, TableLoader, table=table)
+    run_with(loader, init("u"))
+    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(
+        f"CREATE TABLE {table.name} ({table.schema}) USING parquet "
+        f"PARTITIONED BY (type_partition, event_date) LOCATION '{space.path('tables')}/game_events'"
+    )
+    assert table.events().isEmpty()
+    forget_last_commit(loader)
+
+    replace(loader).catch_up()
+    assert_rows(table.events(), events(spark, init("u")))
+
+
 def test_a_running_route_carries_new_messages_into_the_table(spark, space):
     table = space.event_table()
     route = raw_to_table(
@@ -163,7 +220,8 @@ def test_each_trigger_reports_only_its_own_events_and_remembers_countries(spark,
     run_with(job, purchase("u", 2.0), init("v", "Spain"))
     run_with(job, init("u", "Brazil", 0), purchase("u", 3.0))
     revenue = job.results().where("report = 'revenue'").orderBy("batch_minute", "country")
-    assert rows_of(revenue, "country", "revenue") == [("Portugal", 5.0), ("Unknown", 1.0), ("Portugal", 2.0), ("Brazil", 3.0)]
+    expected = [("Portugal", 5.0), ("Unknown", 1.0), ("Portugal", 2.0), ("Brazil", 3.0)]
+    assert rows_of(revenue, "country", "revenue") == expected
     printed = capsys.readouterr().out
     assert all(f"Trigger {n}: {report}" in printed for n in range(3) for report in ("totals", "revenue", "matches"))
 

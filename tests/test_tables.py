@@ -13,11 +13,24 @@ from playtally.operators.maintenance import compact, merge_missing, reclean
 from playtally.operators.rules import Rule, standard_rules
 from playtally.plans.tables import lakehouse_snapshot_commits, table_compaction
 from playtally.session import temporary_settings
-from playtally.sources.event_table import IcebergEventTable, ParquetEventTable, iceberg_catalog_settings, open_event_table
+from playtally.sources.event_table import (
+    IcebergEventTable,
+    ParquetEventTable,
+    iceberg_catalog_settings,
+    open_event_table,
+)
 from playtally.sources.tables import ParquetTable, list_tables, save_table
 from tests.helpers import assert_rows, at, events, init, match, messages, purchase, rows_of, sql_rows
 
-HISTORY = [init("u"), init("v", "JP", DAY, "IOS"), purchase("u"), purchase("u"), match("u", "v", None), {"event_type": ""}, {}]
+HISTORY = [
+    init("u"),
+    init("v", "JP", DAY, "IOS"),
+    purchase("u"),
+    purchase("u"),
+    match("u", "v", None),
+    {"event_type": ""},
+    {},
+]
 
 
 def files_of(table) -> set[str]:
@@ -118,6 +131,14 @@ def test_a_merge_adds_only_missing_copies_and_only_once(spark, space):
         assert files < files_of(table) and len(files_of(table)) == len(files) + 1
 
 
+def test_a_merge_after_a_rewrite_does_not_bring_superseded_rows_back(spark, space):
+    table = space.event_table(events(spark, init("u"), init("u", seconds=None)))
+    reclean(table, standard_rules())
+    merge_missing(table, events(spark, purchase("u")))
+    cleaned = [init("u", "Portugal", seconds, "IOS") for seconds in (0, None)]
+    assert_rows(table.events(), events(spark, *cleaned, purchase("u")))
+
+
 def test_recleaning_rewrites_only_partitions_with_a_change(spark, space):
     table = space.event_table(events(spark, *HISTORY))
     files = files_of(table)
@@ -171,7 +192,10 @@ def test_an_iceberg_catalog_gets_an_iceberg_table_and_no_credentials(spark):
 
 def test_the_compaction_plan_keeps_every_group_and_leaves_one_file_each(spark, awkward_dir):
     result = rows_of(table_compaction(spark, str(awkward_dir)))
-    expected = "SELECT event_type, timezone('UTC', event_time)::DATE, count(*), sum(purchase_value) FROM stored_events GROUP BY ALL"
+    expected = """
+        SELECT event_type, timezone('UTC', event_time)::DATE, count(*), sum(purchase_value)
+        FROM stored_events GROUP BY ALL
+    """
     assert_rows([row[:4] for row in result], sql_rows(awkward_dir, expected))
     assert max(row[4] for row in result) == 4 and {row[5] for row in result} == {1}
 
