@@ -30,12 +30,12 @@ MODELS = {
 }
 
 
-def _deliver(title: str, result: DataFrame, output: str | None) -> None:
-    """Write all of a result as Parquet to a new folder, or else show its first rows."""
+def _deliver(title: str, result: DataFrame, output: str | None, *, sort: bool = True) -> None:
+    """Write all of a result as Parquet to a new folder, or else show its first rows, by default in column order."""
     if output:
         result.write.parquet(output)
     else:
-        show(title, result)
+        show(title, result.orderBy(*result.columns) if sort else result)
 
 
 def _parquet_table(table: EventTable) -> ParquetEventTable:
@@ -48,7 +48,7 @@ def _parquet_table(table: EventTable) -> ParquetEventTable:
 def answer_sql(table: EventTable, statement: str, output: str | None = None) -> None:
     """Answers SQL text about the event table."""
     table.create()
-    _deliver(statement, table_sql.ask(table.spark, statement, table.name), output)
+    _deliver(statement, table_sql.ask(table.spark, statement, table.name), output, sort=False)
 
 
 def report_on_table(
@@ -108,4 +108,4 @@ def reclean(table: EventTable, rules: Sequence[Rule]) -> None:
 
 def run_plan(plan: Plan, data: str, output: str | None = None) -> None:
     """Runs a plan over a folder of exported tables."""
-    _deliver(plan.__name__, plan(SparkSession.active(), data), output)
+    _deliver(plan.__name__, plan(SparkSession.active(), data), output, sort=False)

@@ -3,7 +3,10 @@
 Reading an object as `map<string,string>` loses the difference between 7 and "7", and a variant writes 7.0
 back as 7, which would turn an invalid field into a valid one. So before Spark parses a payload, `tag` puts
 one space at the start of each JSON string. Every value then comes out as text whose first character tells
-its type, and `JsonValue` hides that detail from everything else.
+its type, and `JsonValue` hides that detail from everything else:
+
+    in the payload     "7"     7      7.0     {"a": "b"}
+    as tagged text     ' 7'    '7'    '7.0'   '{" a":" b"}'
 """
 
 from __future__ import annotations
@@ -23,26 +26,22 @@ MEMBERS_TYPE = MapType(StringType(), StringType())
 JSON_TYPES = ("null", "string", "object", "array", "boolean", "integer", "number")
 
 _TAG = " "
-# How Spark prints numbers beyond the range of a double, and a JSON number that reads the same.
-_OVERFLOWS = {'"Infinity"': "1e999", '"-Infinity"': "-1e999"}
-# The escapes for a backslash and a quote, and the same spelled as code points.
-_HIDE_ESCAPES = {"\\\\": "\\u005c", '\\"': "\\u0022"}
-_SHOW_ESCAPES = {hidden: escape for escape, hidden in reversed(_HIDE_ESCAPES.items())}
-
-
-def _replace(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+_TAGGED_STRING = r'" ((?:[^"\\]++|\\.)*+)"'
+# Spark prints a number beyond the range of a double as a string, which is the only kind without a tag.
+_OVERFLOW = r'(?<!\\)"(?<sign>-?)Infinity"'
 
 
 def tag(json_text: Column) -> Column:
     """Tag every string and key.
 
-    With escapes hidden, each quote opens or closes a string, and after a closing one a space does no harm.
+    Once escaped backslashes and quotes are spelled as code points, each quote opens or closes a string, and
+    after a closing one a space does no harm.
     """
-    plain = F.when(json_text.contains("\\"), _replace(json_text, _HIDE_ESCAPES)).otherwise(json_text)
-    return _replace(plain, {'"': '"' + _TAG})
+    respelled = json_text
+    for escape, code_point in (("\\\\", "\\u005c"), ('\\"', "\\u0022")):
+        respelled = F.replace(respelled, F.lit(escape), F.lit(code_point))
+    plain = F.when(json_text.contains("\\"), respelled).otherwise(json_text)
+    return F.replace(plain, F.lit('"'), F.lit('"' + _TAG))
 
 
 def tagged_key(key: str) -> str:
@@ -164,7 +163,9 @@ class JsonValue:
 
     @cached_property
     def _untagged(self) -> Column:
-        restored = _replace(self.tagged, _HIDE_ESCAPES | _OVERFLOWS | {'"' + _TAG: '"'} | _SHOW_ESCAPES)
+        """The JSON text of anything but a string, without the tags of the strings inside it."""
+        with_numbers = F.regexp_replace(self.tagged, _OVERFLOW, "${sign}1e999")
+        restored = F.regexp_replace(with_numbers, _TAGGED_STRING, '"$1"')
         return F.when(self.tagged.contains('"'), restored).otherwise(self.tagged)
 
     def replace_where(self, condition: Column, other: JsonValue) -> JsonValue:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import clean_columns, stored_column
+from playtally.operators.lookup import lookup
 from playtally.operators.multisets import missing_rows
 from playtally.operators.rules import Rule
 from playtally.schemas import EVENT_COLUMNS, TYPE_KEY
@@ -20,42 +21,44 @@ from playtally.sources.tables import ParquetTable, Partition
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def _files_wanted(table: ParquetTable, rows: DataFrame, target_bytes: int) -> dict[Partition, int]:
-    """For each partition with several small files, the smaller number of files that it should have."""
-    files = rows.where(F.col("_metadata.row_index") == 0)
+def _fragmented(table: ParquetTable, rows: DataFrame, target_bytes: int) -> DataFrame:
+    """The partitions of `rows` that have several small files, each with the smaller number `wanted`."""
+    one_row_per_file = rows.where(F.col("_metadata.row_index") == 0)
     size = F.col("_metadata.file_size")
-    partitions = files.groupBy(*table.partition_by).agg(
+    partitions = one_row_per_file.groupBy(*table.partition_by).agg(
         F.count("*").alias("files"),
         F.count_if(size < target_bytes / 2).alias("small_files"),
         F.ceil(F.sum(size) / target_bytes).alias("wanted"),
     )
-    fragmented = partitions.where("small_files > 1 AND wanted < files").select(*table.partition_by, "wanted")
-    return {tuple(partition): wanted for *partition, wanted in fragmented.collect()}
+    return materialize(partitions.where("small_files > 1 AND wanted < files").select(*table.partition_by, "wanted"))
 
 
-def _rewrite(table: ParquetTable, wanted: dict[Partition, int]) -> None:
-    rows = table.read_partitions(list(wanted))
-    key = F.struct(*table.partition_by)
-    plan_schema = rows.select(key.alias("_partition"), F.lit(0).alias("_files")).schema
-    plan = table.spark.createDataFrame(list(wanted.items()), plan_schema)
+def _rewrite(table: ParquetTable, partitions: Sequence[Partition], fragmented: DataFrame) -> None:
+    """Write each of the partitions anew, in about as many files as `fragmented` wants for it."""
+    partition = F.struct(*table.partition_by).alias("_partition")
     # A row's place in its old file decides its new one: even for identical rows, and again after a retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = rows.withColumns({"_partition": key, "_place": place}).join(F.broadcast(plan), "_partition")
-    extra_files = sum(files for files in wanted.values() if files > 1)
-    tasks = table.spark.sparkContext.defaultParallelism + 4 * extra_files
-    table.replace(placed.repartition(tasks, "_partition", F.pmod("_place", "_files")), cluster=False)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    rows = table.read_partitions(partitions).select("*", partition, place)
+    planned = lookup(rows, fragmented.select(partition, "wanted"), "_partition")
+    # With several tasks per large file, few tasks get two files of one partition and write them as one.
+    [large_files] = fragmented.where("wanted > 1").agg(F.sum("wanted")).first()
+    tasks = table.spark.sparkContext.defaultParallelism + 4 * (large_files or 0)
+    table.replace(planned.repartition(tasks, "_partition", F.pmod("_place", "wanted")), cluster=False)
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge small files toward the target size, keeping every row. Returns the partitions rewritten."""
-    wanted = _files_wanted(table, table.read(), target_bytes)
-    rewritten = len(wanted)
-    while wanted:
-        _rewrite(table, wanted)
+    """Merge small files toward the target size, keeping every row. Returns the number of partitions rewritten."""
+    rewritten: set[Partition] = set()
+    fragmented = _fragmented(table, table.read(), target_bytes)
+    while partitions := table.partitions_of(fragmented):
+        _rewrite(table, partitions, fragmented)
+        rewritten.update(partitions)
         # Merged files compress better, so a partition that was given several may now fit in fewer.
-        several = [partition for partition, files in wanted.items() if files > 1]
-        wanted = _files_wanted(table, table.read_partitions(several), target_bytes) if several else {}
-    return rewritten
+        in_several = table.partitions_of(fragmented.where("wanted > 1"))
+        if not in_several:
+            break
+        fragmented = _fragmented(table, table.read_partitions(in_several), target_bytes)
+    return len(rewritten)
 
 
 def merge_missing(table: ParquetEventTable, events: DataFrame, load_id: str | None = None) -> None:

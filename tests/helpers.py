@@ -1,7 +1,9 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -108,7 +110,13 @@ def sql_rows(data_dir: Path, statement: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, with_subqueries(statement)))
 
 
+def plan_text(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_text(result, "simple").split("== Initial Plan ==")[0]

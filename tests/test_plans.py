@@ -1,19 +1,23 @@
 """Every plan whose result SQL can state gives the same rows as that SQL."""
 
+import re
+
 import pytest
 
 from playtally.plans.catalog import all_plans
 from playtally.plans.expected import expected_sql
 from tests.awkward_data import COLUMNS, write_table
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, plan_text, run_sql
 
 STATED = [pytest.param(plan, id=name) for name, plan in all_plans().items() if expected_sql(plan)]
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|collect_list|collect_set"
 
 
 def check(spark, plan, data_dir):
     result, expected = plan(spark, str(data_dir)), run_sql(data_dir, expected_sql(plan))
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+    assert not re.findall(UNSCALABLE_STEPS, plan_text(result))
 
 
 @pytest.mark.parametrize("plan", STATED)
@@ -26,6 +30,21 @@ def test_on_awkward_data_without_broadcasts(spark, awkward_dir, no_broadcast, pl
     check(spark, plan, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("sql_event_distribution", {"event_type"}),
+        ("global_metrics", {"event_type", "user_id", "user_a", "purchase_value"}),
+        ("user_country_latest", {"event_type", "user_id", "country", "event_time"}),
+        ("matches_by_country_asof", {"event_type", "user_id", "user_a", "country", "event_time"}),
+        ("win_streaks", {"event_type", "user_a", "user_b", "winner", "event_time"}),
+    ],
+)
+def test_the_history_is_scanned_once_and_for_the_needed_columns_only(spark, awkward_dir, name, columns):
+    [scanned] = re.findall("ReadSchema: struct<(.*)>", plan_text(all_plans()[name](spark, str(awkward_dir))))
+    assert set(re.findall(r"(\w+):", scanned)) == columns
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
