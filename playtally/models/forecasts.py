@@ -17,6 +17,7 @@ from playtally.sources.folders import materialize
 
 LOOKBACK_DAYS = 28
 HORIZON_DAYS = 14
+_TYPICAL_PRICE = 5.0  # added to everybody's spending, so that a first purchase can be predicted too
 _LARGEST_AMOUNT = 1e12  # keeps an absurd purchase value from making features infinite
 
 
@@ -25,7 +26,7 @@ def _bounded(amount: Column) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """Aggregates over one player's days before `cutoff`."""
+    """Aggregates over one player's days before `cutoff`. Counts and amounts are given as ln(1 + x)."""
     age = F.col("age")
 
     def recent(days: int, measure: Column) -> Column:
@@ -77,7 +78,14 @@ def predict_churn(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_spend(events: DataFrame, cutoff: date) -> DataFrame:
-    """Per recently active player: what they spent in the horizon, and the learned estimate of it."""
-    past, present = _snapshots(events, cutoff)
-    estimate = learn_amount(past.withColumn("label", _bounded(F.col("actual_spend"))), list(_features()))
+    """Per recently active player: what they spent in the horizon, and the learned estimate of it.
+
+    The estimate is the chance that they buy at all, times their recent spending, times a learned factor.
+    """
+    budget = F.expm1("spend") + _TYPICAL_PRICE
+    shares = {"proven_share": F.expm1("spend") / budget}
+    past, present = (players.withColumns(shares) for players in _snapshots(events, cutoff))
+    spent = _bounded(F.col("actual_spend"))
+    buys = learn_probability(past.withColumn("label", spent > 0), list(_features()))
+    estimate = learn_amount(past.withColumn("label", spent), buys * budget, list(shares))
     return present.select("user_id", "actual_spend", estimate.alias("predicted_spend"))

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_EXAMPLES = 30  # with fewer, a regression would fit noise, and the average is predicted instead
 _PENALTY = 1e-3
-_LINK_LIMIT = 30.0  # keeps probabilities off 0 and 1, and amounts finite
+_LOG_ODDS_LIMIT = 30.0  # keeps probabilities off 0 and 1
 
 
 def _weighted(examples: DataFrame) -> tuple[DataFrame, float, float]:
@@ -22,10 +23,11 @@ def _weighted(examples: DataFrame) -> tuple[DataFrame, float, float]:
     return examples, size or 0.0, label_sum or 0.0
 
 
-def _fit(estimator, examples: DataFrame, features: Sequence[str]) -> Column:
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
+    """Train a linear model, and give its intercept plus its weighted features."""
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
     terms = (F.col(name) * float(coefficient) for name, coefficient in zip(features, model.coefficients.toArray()))
-    return F.least(F.greatest(sum(terms, F.lit(model.intercept)), F.lit(-_LINK_LIMIT)), F.lit(_LINK_LIMIT))
+    return sum(terms, F.lit(model.intercept))
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
@@ -34,15 +36,18 @@ def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     if size < MIN_EXAMPLES or positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     estimator = LogisticRegression(weightCol="weight", regParam=_PENALTY + 1 / size, tol=1e-4, maxIter=40)
-    return 1 / (1 + F.exp(-_fit(estimator, examples, features)))
+    log_odds = _fit(estimator, examples, features)
+    return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_LOG_ODDS_LIMIT)), F.lit(_LOG_ODDS_LIMIT))))
 
 
-def learn_amount(examples: DataFrame, features: Sequence[str]) -> Column:
-    """The expected `label`, which is at least 0, by Poisson regression; it keeps the total right."""
-    examples, size, total = _weighted(examples)
+def learn_amount(examples: DataFrame, scale: Column, features: Sequence[str]) -> Column:
+    """The expected `label`, which is at least 0, as a positive `scale` times a factor learned from the features.
+
+    Weighting the examples by their scale keeps the total right. The fit is solved in one step, so unlike a
+    Poisson regression it can't diverge when one example is a million times the size of the others.
+    """
+    examples, size, total = _weighted(examples.withColumns({"label": F.col("label") / scale, "weight": scale}))
     if size < MIN_EXAMPLES or total == 0:
-        return F.lit(total / size if size else 0.0)
-    estimator = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=_PENALTY + 1 / size, tol=1e-3
-    )
-    return F.exp(_fit(estimator, examples, features))
+        return scale * (total / size if size else 0.0)
+    estimator = LinearRegression(weightCol="weight", regParam=_PENALTY, solver="normal")
+    return scale * F.greatest(_fit(estimator, examples, features), F.lit(0.0))

@@ -8,8 +8,10 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.functions import utc
+from playtally.functions.events import PURCHASE, is_type
 from playtally.models.anomalies import flag_suspicious
 from playtally.models.forecasts import predict_churn, predict_spend
 from playtally.models.match_outcomes import predict_outcomes
@@ -58,6 +60,16 @@ def test_predicted_spend_finds_the_spenders_and_the_total(spark, game_dir):
     assert 1 / 1.3 < sum(predicted) / sum(actual) < 1.3
 
 
+@pytest.mark.parametrize("copies", [10, 300])
+def test_one_account_with_most_of_the_spending_does_not_derail_the_forecast(spark, game_dir, copies):
+    history = Dataset(spark, str(game_dir))["stored_events"]
+    times = F.when((F.col("user_id") == "guest") & is_type(PURCHASE), copies).otherwise(1)
+    result = rows_of(predict_spend(history.withColumn("copy", F.explode(F.sequence(F.lit(1), times))), CUTOFF))
+    for players in (result, [row for row in result if row[0] != "guest"]):
+        _, actual, predicted = zip(*players)
+        assert 1 / 1.3 < sum(predicted) / sum(actual) < 1.3
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_win_probabilities_beat_a_coin(spark, data_root, scale):
     result = rows_of(predictions.match_outcome_model(spark, str(data_root / scale)))
