@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from playtally.functions import utc
 from playtally.functions.json_values import JsonValue, tag, tagged_key, with_values
-from playtally.operators.decoding import payload_text, with_object
+from playtally.operators.decoding import MEMBERS, payload_text, with_object
 from playtally.operators.lookup import lookup
 from playtally.operators.rules import INLINE_MAPPING_LIMIT, Rule
 from playtally.schemas import EVENT_COLUMNS, EVENT_FIELDS, TYPE_KEY, USER_KEY
@@ -41,11 +41,14 @@ class _Chain:
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Add the working columns, and `_sent`: the same fields as they came, null if unreadable."""
-        parsed = with_object(messages, "_sent", tag(payload_text()), _text_struct(map(tagged_key, self.columns)))
-        # Keys may differ only in case, which field names can't, so the fields are renamed by position.
-        renamed = F.col("_sent").cast(_text_struct([*self.columns.values(), "_end"]))
-        working = {name: F.col(f"_sent.{name}") for name in self.columns.values()}
-        return parsed.withColumn("_sent", renamed).withColumns(working)
+        if MEMBERS in messages.columns:
+            values = (JsonValue.member(F.col(MEMBERS), key).tagged.alias(name) for key, name in self.columns.items())
+            rows = messages.withColumn("_sent", F.when(F.isnotnull(MEMBERS), F.struct(*values)))
+        else:
+            rows = with_object(messages, "_sent", tag(payload_text()), _text_struct(map(tagged_key, self.columns)))
+            # Keys may differ only in case, which field names can't, so the fields are renamed by position.
+            rows = rows.withColumn("_sent", F.col("_sent").cast(_text_struct([*self.columns.values(), "_end"])))
+        return rows.withColumns({name: F.col(f"_sent.{name}") for name in self.columns.values()})
 
     def in_scope(self, rule: Rule) -> Column:
         return self.values[TYPE_KEY].string.isin(*rule.event_types) if rule.event_types else F.lit(True)

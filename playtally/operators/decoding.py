@@ -1,5 +1,6 @@
 """From JSON payloads to typed columns. No payload can fail a job, and each is parsed once."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -14,7 +15,8 @@ from playtally.functions.events import MATCH, is_type
 from playtally.functions.json_values import MEMBERS_TYPE, STRICT_JSON, tag
 from playtally.schemas import EVENT_COLUMNS, POSTMATCH_FIELDS, SIDES, WIRE_FIELDS
 
-_END_KEY = "__end_of_payload__"
+MEMBERS = "_members"
+_END_KEY = f"end_{secrets.token_hex(8)}"  # random, so that no payload can imitate it
 _END_FIELD = StructField(_END_KEY, StringType())
 
 
@@ -34,21 +36,20 @@ def _is_one_object(parsed: Column) -> Column:
     return parsed["error"].isNull() & F.get(items, 0).isNotNull() & ends_there
 
 
-def _once(value: Column) -> Column:
-    """`value` as a generator of one row, which the optimizer won't copy into every filter on its result."""
-    return F.explode_outer(F.array(value))
-
-
 def with_object(rows: DataFrame, name: str, text: Column, object_type: StructType | MapType) -> DataFrame:
     """Add `text` parsed as `object_type`; null unless it is exactly one well-formed JSON object."""
     if isinstance(object_type, StructType):
         object_type = StructType([*object_type.fields, _END_FIELD])
-    rows = rows.withColumn(name, _once(_parse_with_end_marker(text, object_type)))
-    parsed = F.col(name)
-    # Spark reports a mistyped field and broken syntax alike. A second look without fields tells them apart.
-    syntax_only = F.array(_parse_with_end_marker(text, StructType([_END_FIELD])))
-    readable = F.when(_is_one_object(parsed), True).otherwise(F.exists(syntax_only, _is_one_object))
-    return rows.withColumn(name, _once(F.when(readable, F.get(parsed["__items__"], 0))))
+
+    def if_readable(parsed: Column) -> Column:
+        # Spark reports a mistyped field and broken syntax alike. A second look without fields tells them apart.
+        syntax_only = F.array(_parse_with_end_marker(text, StructType([_END_FIELD])))
+        readable = F.when(_is_one_object(parsed), True).otherwise(F.exists(syntax_only, _is_one_object))
+        return F.when(readable, F.get(parsed["__items__"], 0))
+
+    # As a generator of one row, the parse isn't copied by the optimizer into every filter on its result.
+    one_row = F.transform(F.array(_parse_with_end_marker(text, object_type)), if_readable)
+    return rows.withColumn(name, F.explode_outer(one_row))
 
 
 def payload_text() -> Column:
@@ -56,9 +57,14 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def with_members(messages: DataFrame, name: str = "members") -> DataFrame:
-    """Add all top-level keys and values of each payload, for use with `JsonValue`; null if unreadable."""
-    return with_object(messages, name, tag(payload_text()), MEMBERS_TYPE)
+def with_members(messages: DataFrame) -> DataFrame:
+    """Add `MEMBERS`: all top-level keys and values of each payload, for use with `JsonValue`; null if unreadable.
+
+    Validation and cleaning use this column if they find it, so a job that does both can parse once.
+    """
+    if MEMBERS in messages.columns:
+        return messages
+    return with_object(messages, MEMBERS, tag(payload_text()), MEMBERS_TYPE)
 
 
 def _wire_schema(columns: Sequence[str]) -> StructType:

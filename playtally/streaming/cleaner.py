@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.operators.cleaning import try_clean
+from playtally.operators.decoding import with_members
 from playtally.operators.rules import Rule, standard_rules
 from playtally.operators.validation import (
     VIOLATIONS_TYPE,
@@ -48,7 +49,7 @@ class Cleaner(StreamJob):
     def _judge(self, messages: DataFrame) -> DataFrame:
         """Add the `cleaned` payload, and the `violations` for which a message is rejected."""
         if self.contracts:
-            return try_clean(validate(messages, self.contracts), self.rules)
+            return try_clean(validate(with_members(messages), self.contracts), self.rules)
         violations = F.when(F.col("readable"), no_violations()).otherwise(malformed())
         return try_clean(messages, self.rules).withColumn("violations", violations)
 

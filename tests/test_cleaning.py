@@ -10,8 +10,9 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playtally.analytics.quality import field_census
 from playtally.functions.json_values import JsonValue
-from playtally.operators.cleaning import clean, clean_and_decode, clean_columns, rule_impact
+from playtally.operators.cleaning import clean, clean_and_decode, clean_columns, rule_impact, try_clean
 from playtally.operators.decoding import decode
 from playtally.operators.rules import (
     INLINE_MAPPING_LIMIT,
@@ -22,6 +23,7 @@ from playtally.operators.rules import (
     rules_from_tables,
     standard_rules,
 )
+from playtally.operators.validation import read_contracts, validate
 from playtally.plans.cleaning import clean_stream_job, quarantine_repair, rule_chain_configured
 from playtally.sources.dataset import TABLE_SCHEMAS, Dataset
 from tests.awkward_data import COLUMNS, write_table
@@ -115,6 +117,20 @@ def test_an_unchanged_payload_keeps_its_bytes_and_a_changed_one_its_numbers(spar
     assert_rows(result.select("payload"), [(untouched,), ('{"user-id":"7",' + numbers,)])
 
 
+def test_long_and_deep_values_are_cleaned_whole(spark):
+    long_text, deep = 'a "b" \\ "Infinity' * 20_000, json.loads("[" * 200 + '"x"' + "]" * 200)
+    event = {"event-type": "init", "platform": long_text, "notes": [long_text], "deep": deep}
+    assert cleaned(spark, standard_rules(), event) == [event | {"platform": long_text.upper()}]
+
+
+def test_payloads_beyond_the_parsers_limits_or_with_repeated_keys_fail_no_job(spark):
+    values = ["[" * 50_000 + "]" * 50_000, "9" * 5000, '"\\ud800"', '1, "user-id": 2', '{"a": 1, "a": 2}']
+    batch = messages(spark, *(f'{{"event-type": "init", "user-id": {value}}}' for value in values))
+    for result in (decode(batch), try_clean(batch, standard_rules()), validate(batch, read_contracts())):
+        assert len(rows_of(result)) == len(values)
+    assert rows_of(field_census(batch))
+
+
 _texts = st.text(' "\\[]{},:u0025cßé\n😀', max_size=6) | st.sampled_from(["PT", "init", "Infinity", "null", "7"])
 _values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from([7.0, -2.5]) | _texts,

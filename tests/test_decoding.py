@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import try_clean
-from playtally.operators.decoding import decode, decode_only, match_sides, with_members
+from playtally.operators.decoding import MEMBERS, decode, decode_only, match_sides, with_members
 from playtally.schemas import WIRE_FIELDS
 from tests.helpers import assert_rows, final_plan, frame, init, match, messages, purchase, rows_of, wire
 
@@ -52,7 +52,7 @@ def test_readability_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     batch = messages(spark, *payloads)
     expected = [(seq, is_one_object(text)) for seq, text in enumerate(payloads)]
     assert_rows(decode(batch, ["readable", *WIRE_FIELDS]).select("seq", "readable"), expected)
-    assert_rows(with_members(batch).select("seq", F.isnotnull("members")), expected)
+    assert_rows(with_members(batch).select("seq", F.isnotnull(MEMBERS)), expected)
     assert_rows(try_clean(batch, []).select("seq", "readable"), expected)
 
 

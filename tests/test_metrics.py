@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from playtally.analytics import metrics, table_sql
 from playtally.analytics.daily_users import EXPORT_FILE, DailyUsersStore, report_daily_users
-from playtally.analytics.matches import win_streaks
+from playtally.analytics.matches import peak_concurrency, tier_stats, win_streaks
 from playtally.analytics.quality import arrival_volume
 from playtally.functions import money
 from playtally.functions.utc import DAY, HOUR, WEEK
 from playtally.operators.attribution import country_history, latest_countries, saved_countries
+from playtally.sources.folders import materialize
 from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -125,3 +126,9 @@ def test_streaks_run_on_across_weeks(spark):
         for second, winner in enumerate(results)
     ]
     assert_rows(win_streaks(events(spark, *played)), [("u", 5, 6, 4, 3, -3), ("v", 6, 5, 3, 4, 3)])
+
+
+def test_extreme_durations_overflow_no_match_report(spark):
+    played = events(spark, *(match("u", "v", 60, duration=length) for length in (60, -(2**63), 2**63 - 1, 2**63 - 1)))
+    assert rows_of(peak_concurrency(materialize(played))) == [(at(0), 1, 1, at(0))]
+    assert rows_of(tier_stats(played), "match_count", "median_duration") == [(4, 2**63 - 1)]
