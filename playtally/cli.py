@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import commands
 from playtally.analytics.catalog import EVENT_REPORTS, POSTMATCH_REPORTS, TOPIC_REPORTS
 from playtally.analytics.daily_users import DailyUsersStore, report_daily_users
+from playtally.analytics.postmatch import PostmatchTable
 from playtally.operators.attribution import saved_countries
 from playtally.operators.rules import read_rules
 from playtally.operators.validation import Contracts, read_contracts
@@ -29,7 +30,7 @@ from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
 from playtally.streaming.job import Route, StreamJob, wait_for
 from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics
-from playtally.streaming.loader import TableLoader
+from playtally.streaming.loader import PostmatchLoader, TableLoader, TopicCopier
 from playtally.streaming.purchase_links import PurchaseLinks
 from playtally.streaming.routes import raw_to_metrics, raw_to_table
 from playtally.streaming.user_tables import DailyUsers, PlayerState, UserCountries
@@ -62,6 +63,10 @@ def _report_store(name: str) -> DailyUsersStore:
     return DailyUsersStore(SparkSession.active(), name)
 
 
+def _postmatch_table(name: str) -> PostmatchTable:
+    return PostmatchTable(SparkSession.active(), name)
+
+
 def _countries(path: str) -> DataFrame:
     return saved_countries(SparkSession.active().read.parquet(path))
 
@@ -102,6 +107,7 @@ SETTINGS = {
     "warehouse": Setting("where the catalog keeps its tables"),
     "s3_endpoint": Setting("address of a self-hosted S3 store under the Iceberg catalog"),
     "store": Setting("report table: namespace.table", _report_store),
+    "sides": Setting("table of post-match reports: namespace.table", _postmatch_table),
     "countries": Setting("Parquet lookup of user_id and country", _countries),
     "allowance": Setting("minutes by which an event may arrive late or early", _minutes),
     "disorder": Setting("minutes by which the partitions of the topic may lag behind each other", _minutes),
@@ -133,6 +139,8 @@ COMMANDS = {
     "metrics": Command(MinuteBatchMetrics, f"{_STREAM} output", _CLOCK),
     "trigger-metrics": Command(TriggerMetrics, f"{_STREAM} output", "interval"),
     "load": Command(TableLoader, f"{_STREAM} table", f"interval {_CATALOG}"),
+    "load-postmatch": Command(PostmatchLoader, f"{_STREAM} sides", "interval warehouse"),
+    "copy": Command(TopicCopier, f"{_STREAM} sink", "interval"),
     "raw-to-table": Command(raw_to_table, f"{_STREAM} clean quarantine table", f"interval {_RULES} {_CATALOG}"),
     "raw-to-metrics": Command(raw_to_metrics, f"{_STREAM} clean quarantine output", f"{_CLOCK} {_RULES}"),
     "dedup": Command(Deduplicator, f"{_STREAM} sink", "interval memory"),

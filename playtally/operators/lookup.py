@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,7 +13,6 @@ from playtally.session import size_setting
 from playtally.sources.folders import materialize
 
 HOT_KEY_LIMIT = 1000  # a key is hot if it has at least one in this many rows, so no more can be hot
-SALTS = 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -28,11 +27,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_key_hashes(keys: DataFrame) -> tuple[int, ...]:
-    """The hashes of the hot rows of `keys`, found in one pass with a frequent-items sketch."""
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("key_hash"))
-    rows, frequent = hashes.agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {HOT_KEY_LIMIT})")).first()
-    return tuple(key_hash for key_hash, count in frequent if count * HOT_KEY_LIMIT >= rows)
+def hot_key_hashes(keys: DataFrame, tasks_per_sketch: int = 500) -> tuple[int, ...]:
+    """The hashes of the hot rows of `keys`, hottest first, found in one pass with frequent-items sketches.
+
+    A sketch covers a limited number of tasks, so that no single task has to merge those of all the others.
+    A key that is hot overall is hot in at least one sketch.
+    """
+    sketch = F.floor(F.spark_partition_id() / tasks_per_sketch)
+    hottest = (
+        keys.select(sketch.alias("sketch"), F.xxhash64(*keys.columns).alias("key_hash"))
+        .groupBy("sketch")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(key_hash, {HOT_KEY_LIMIT})").alias("frequent"))
+        .select("rows", F.inline("frequent").alias("key_hash", "count"))
+        .where(F.col("count") * HOT_KEY_LIMIT >= F.col("rows"))
+        .groupBy("key_hash")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "key_hash")
+    )
+    return tuple(row.key_hash for row in hottest.take(HOT_KEY_LIMIT))
+
+
+def _salt_count(spark: SparkSession) -> int:
+    """Enough salts for one hot key to keep the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -62,7 +79,7 @@ class LookupJoin:
         if not self.hot_hashes:
             return rows.join(table, list(on), "left")
         # Salting by input partition spreads even identical rows, and a retried task salts as it did before.
-        salts = F.when(F.xxhash64(*on).isin(*self.hot_hashes), SALTS).otherwise(1)
+        salts = F.when(F.xxhash64(*on).isin(*self.hot_hashes), _salt_count(rows.sparkSession)).otherwise(1)
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(replicated, [*on, "_salt"], "left").drop("_salt")

@@ -19,18 +19,23 @@ from playtally.sources.topics import FolderTopic, Topic
 _log = logging.getLogger(__name__)
 
 
-def _log_progress(query: StreamingQuery, logged: dict[str, int]) -> None:
-    """Log the query's newest batch, unless `logged` has it as the last one that was."""
-    progress = query.lastProgress if _log.isEnabledFor(logging.INFO) else None
-    if progress and progress.numInputRows and logged.get(query.id) != progress.batchId:
-        logged[query.id] = progress.batchId
-        figures = (query.id, progress.batchId, progress.numInputRows, progress.batchDuration / 1000)
-        _log.info("Query %s, batch %d: %d messages in %.1f s", *figures)
+def _log_progress(query: StreamingQuery, logged: dict[str, str]) -> None:
+    """Log the query's batches that began after the time that `logged` has for it."""
+    logged_until, newest = logged.get(query.id, ""), query.lastProgress
+    if newest is None or newest.timestamp == logged_until:
+        return
+    for progress in query.recentProgress:
+        logged[query.id] = progress.timestamp
+        if progress.timestamp > logged_until and progress.numInputRows:
+            batch = f"Query {query.id}, batch {progress.batchId}"
+            _log.info("%s: %d messages in %.1f s", batch, progress.numInputRows, progress.batchDuration / 1000)
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                _log.warning("%s: some events came after their window had closed; allow more disorder.", batch)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended, logging their progress. If one fails, stop the rest and raise its error."""
-    logged: dict[str, int] = {}
+    logged: dict[str, str] = {}
     running = list(queries)
     try:
         while running:

@@ -1,14 +1,16 @@
-"""From the clean topic to the event table."""
+"""From a topic to the event table, to the table of post-match reports, or to another topic."""
 
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtally.operators.decoding import decode
+from playtally.analytics.postmatch import PostmatchTable
+from playtally.operators.decoding import decode, match_sides
 from playtally.operators.maintenance import merge_missing
 from playtally.sources.event_table import EventTable, IcebergEventTable
 from playtally.sources.folders import OwnFolder
+from playtally.sources.topics import Topic
 from playtally.streaming.job import StreamJob, each_batch
 
 
@@ -43,3 +45,24 @@ class TableLoader(StreamJob):
             self.table.add_events(events, label)
         else:
             merge_missing(self.table, events, label)
+
+
+@dataclass(kw_only=True)
+class PostmatchLoader(StreamJob):
+    """Stores both players' post-match reports, which the event table leaves out, once per match."""
+
+    sides: PostmatchTable
+
+    def _writers(self) -> dict[str, DataStreamWriter]:
+        self.sides.create()
+        return {"load": each_batch(match_sides(self.source.stream()), lambda batch, _: self.sides.load(batch))}
+
+
+@dataclass(kw_only=True)
+class TopicCopier(StreamJob):
+    """Copies messages unchanged, to archive a Kafka topic in a folder or to play a folder into Kafka."""
+
+    sink: Topic
+
+    def _writers(self) -> dict[str, DataStreamWriter]:
+        return {"copy": each_batch(self.source.stream(), self.sink.send)}

@@ -7,7 +7,7 @@ import pytest
 from playtally.cli import COMMANDS, build_parser, main, take_session_settings
 from playtally.functions.utc import DAY
 from playtally.operators.decoding import decode
-from tests.helpers import events, init, match, messages, purchase, rows_of
+from tests.helpers import assert_rows, events, init, match, messages, purchase, rows_of
 
 
 @pytest.fixture
@@ -51,6 +51,14 @@ def test_from_the_raw_topic_to_the_live_report(space, raw, capsys):
     assert "|Portugal|2.5" in capsys.readouterr().out
 
 
+def test_a_topic_is_archived_and_its_postmatch_reports_are_loaded(spark, space, raw):
+    sides = space.table_name("sides")
+    run("copy", "--once", source=raw, **folders(space, "sink", "checkpoint"))
+    run("load-postmatch", "--once", source=space.path("sink"), sides=sides, checkpoint=space.path("loader"))
+    assert_rows(space.topic("sink").read(), space.topic("raw").read())
+    assert_rows(spark.table(sides).select("user_id", "won"), [("u", True), ("v", False)])
+
+
 def test_settings_can_come_from_the_environment(raw, monkeypatch, capsys):
     monkeypatch.setenv("PLAYTALLY_SOURCE", raw)
     run("daily-users")

@@ -12,7 +12,7 @@ from playtally.operators import ordered
 from playtally.operators.asof import latest_within
 from playtally.operators.distributions import exact_percentiles
 from playtally.operators.graphs import connected_components
-from playtally.operators.lookup import LookupJoin, fits_broadcast
+from playtally.operators.lookup import LookupJoin, fits_broadcast, hot_key_hashes
 from playtally.operators.multisets import COPIES_PER_CHUNK, missing_rows
 from playtally.session import temporary_settings
 from tests.helpers import assert_rows, at, events, final_plan, frame, match, rows_of
@@ -89,6 +89,13 @@ def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, no_broadcast, many
     assert largest_task_share(strategy.join(rows, table, "key")) < 0.1
 
 
+@pytest.mark.parametrize("tasks_per_sketch", [1, 5, 500])
+def test_hot_keys_are_found_whether_they_lie_together_or_everywhere(spark, tasks_per_sketch):
+    key = "CASE WHEN id < 30000 THEN -1 WHEN id % 10 = 0 THEN -2 ELSE id END"
+    keys = spark.range(90_000, numPartitions=18).selectExpr(key)
+    assert hot_key_hashes(keys, tasks_per_sketch) == tuple(spark.sql("SELECT xxhash64(-1L), xxhash64(-2L)").first())
+
+
 def test_missing_rows_count_copies_and_spread_them_over_tasks(spark, many_tasks):
     def bag(**copies):
         parts = (f"SELECT nullif('{value}', 'null') AS v FROM range({count})" for value, count in copies.items())

@@ -247,6 +247,14 @@ def test_minutes_are_written_when_final_and_untimely_events_are_set_aside(spark,
     assert sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators) == 1
 
 
+def test_a_topic_in_more_disorder_than_allowed_is_warned_about(spark, space, caplog):
+    job = new_job(space, SlidingRevenue, output=space.path("out"))
+    run_with(job, (DAY, purchase("u", seconds=DAY)))
+    assert "disorder" not in caplog.text
+    run_with(job, (0, purchase("u")))
+    assert "allow more disorder" in caplog.text
+
+
 def test_a_late_event_joins_two_sessions(spark, space):
     job = new_job(space, Sessions, output=space.path("out"))
     run_with(job, (0, init("u")), (2000, match("u", "v", 2000)))
