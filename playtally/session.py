@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy type, this one has statistics by which readers can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A backlog opens all of its windows in one batch, which may be more state than the executors' heaps hold.

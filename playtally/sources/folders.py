@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playtally.session import temporary_settings
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -133,8 +135,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block. Their lineage stays, so lost parts are computed again."""
+    # Lets Spark merge small partitions first, each of which would otherwise become a task and a file.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

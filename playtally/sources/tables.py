@@ -24,6 +24,8 @@ Partition = tuple[PartitionValue, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_CONNECTIONS = 8
+# Each partition gets a file anyway, so Spark gains nothing by having one task write all the small ones in turn.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def quoted_name(name: str) -> str:
@@ -125,7 +127,7 @@ class ParquetTable:
         """Add rows. A killed append may leave some of them; `recover` then makes all of those visible."""
         # Under one attempt number, this write would also commit the finished tasks that a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
-        with temporary_settings(rows.sparkSession, attempt):
+        with temporary_settings(rows.sparkSession, self._write_settings | attempt):
             self._clustered(self._in_table_order(rows)).write.insertInto(self.name)
         # Inside a stream the write runs in a copy of the session, and this one would keep its list of files.
         self.spark.catalog.refreshTable(self.name)
@@ -142,7 +144,9 @@ class ParquetTable:
         rows = self._in_table_order(rows)
         versions = self._home / "_versions"
         version = versions / f"{max(map(int, versions.names()), default=0) + 1:09d}"
-        if not version.publish(self._clustered(rows) if cluster else rows, self.partition_by):
+        with temporary_settings(rows.sparkSession, self._write_settings):
+            published = version.publish(self._clustered(rows) if cluster else rows, self.partition_by)
+        if not published:
             raise OSError(f"Another job is replacing rows of {self.name}.")
         self._point_at(version)
 
@@ -164,6 +168,10 @@ class ParquetTable:
         default = f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{self.name.split('.')[-1]}"
         return Folder(self.spark, self.location or default)
 
+    @property
+    def _write_settings(self) -> dict[str, str]:
+        return _KEEP_SMALL_TASKS if self.partition_by else {}
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few files per partition. Spark splits a large partition among tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows

@@ -20,7 +20,7 @@ from playtally.operators.validation import (
 )
 from playtally.schemas import MESSAGE_SCHEMA
 from playtally.sources.folders import Folder, cached
-from playtally.sources.topics import Topic, spread
+from playtally.sources.topics import FolderTopic, Topic, spread
 from playtally.streaming.job import StreamJob, each_batch
 
 
@@ -54,9 +54,12 @@ class Cleaner(StreamJob):
         return try_clean(messages, self.rules).withColumn("violations", violations)
 
     def _deliver(self, messages: DataFrame, label: str) -> None:
+        # A folder keeps each message's seq. In Kafka only the order of writing tells, so that must not be shuffled.
+        if isinstance(self.sink, FolderTopic):
+            messages = spread(messages)
         accepted = F.size("violations") == 0
         outgoing = F.when(accepted, F.col("cleaned")).otherwise(F.col("payload")).alias("payload")
-        with cached(self._judge(spread(messages)).select("seq", "arrived_at", outgoing, "violations")) as rows:
+        with cached(self._judge(messages).select("seq", "arrived_at", outgoing, "violations")) as rows:
             self.sink.send(rows.where(accepted), label)
             rejected = rows.where(~accepted)
             if not rejected.isEmpty():

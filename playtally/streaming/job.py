@@ -83,8 +83,7 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """Spark settings that suit this job. They apply where the session has no value of its own."""
-        # Lets Spark merge the small partitions of a cached batch, which would otherwise each become a file.
-        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+        return {}
 
     def start(self, until_caught_up: bool = False) -> list[StreamingQuery]:
         """Run a batch every `interval`, or only work off what the topic holds now."""

@@ -57,6 +57,18 @@ def wire(event: dict) -> str:
     return json.dumps({**fields, "time": time and int(time.timestamp())})
 
 
+def is_one_object(text: str) -> bool:
+    """Whether a strict parser reads the text as exactly one JSON object."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
 def messages(spark: SparkSession, *arrivals, first_seq: int = 0) -> DataFrame:
     """Messages from payloads or events, each optionally paired with its arrival as (seconds, event)."""
     rows = []

@@ -27,8 +27,7 @@ from playtally.operators.validation import read_contracts, validate
 from playtally.plans.cleaning import clean_stream_job, quarantine_repair, rule_chain_configured
 from playtally.sources.dataset import TABLE_SCHEMAS, Dataset
 from tests.awkward_data import COLUMNS, write_table
-from tests.helpers import START, assert_rows, events, frame, init, messages, rows_of, sql_rows
-from tests.test_decoding import is_one_object
+from tests.helpers import START, assert_rows, events, frame, init, is_one_object, messages, rows_of, sql_rows
 
 UPPER_PLATFORM = Rule("uppercase", "platform", ["init"])
 

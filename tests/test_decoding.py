@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import try_clean
 from playtally.operators.decoding import MEMBERS, decode, decode_only, match_sides, with_members
 from playtally.schemas import WIRE_FIELDS
-from tests.helpers import assert_rows, final_plan, frame, init, match, messages, purchase, rows_of, wire
+from tests.helpers import assert_rows, final_plan, frame, init, is_one_object, match, messages, purchase, rows_of, wire
 
 NOT_ONE_OBJECT = [
     *(None, "", " ", "null", "42", '"text"', "[]", '[{"time": 1}]', "service down", '\ufeff{"time": 1}'),
@@ -23,16 +23,6 @@ def decoded(spark, payloads, *columns):
     return rows_of(decode(messages(spark, *payloads), columns).orderBy("seq"), *columns)
 
 
-def is_one_object(text: str) -> bool:
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        return isinstance(json.loads(text, parse_constant=refuse), dict)
-    except ValueError:
-        return False
-
-
 def test_anything_but_one_object_decodes_to_nulls(spark):
     rows = decoded(spark, NOT_ONE_OBJECT, "readable", *WIRE_FIELDS)
     assert rows == [(False, *[None] * len(WIRE_FIELDS))] * len(NOT_ONE_OBJECT)
