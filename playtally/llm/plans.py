@@ -2,11 +2,16 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import bpe, quality, sharding, warc
+from playtally.llm.decontamination import find_contamination
+from playtally.llm.line_dedup import dedup_lines
+from playtally.llm.simhash import near_duplicate_groups
+from playtally.llm.suffix_dedup import remove_repeats
 from playtally.llm.token_counts import count_tokens
+from playtally.llm.toxicity import ToxicityModel
 from playtally.sources.folders import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -14,6 +19,7 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 512
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+TOXIC_FROM = 0.7
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +48,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, and which one it matches best."""
+    return find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and which those were."""
+    cleaned = dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shuffled shards of equal row counts, and list what the files hold."""
     path = (scratch_folder(spark, "shards") / "documents").path
@@ -58,19 +75,44 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(coded: DataFrame) -> DataFrame:
-    """Reduce the rows of `bpe.encode_and_decode` to token counts and checksums."""
-    return coded.select(
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of a held-out third of them."""
+    docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = ToxicityModel.fit(docs, table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of what remains."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_digests() -> list[Column]:
+    """The token count and the checksums of a row of `bpe.encode_and_decode`."""
+    return [
         (F.octet_length("token_ids") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of the ids and of the decoded text."""
-    return token_digests(bpe.encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path(ENCODING_TOKENIZER)))
+    coded = bpe.encode_and_decode(table(spark, data_dir, "documents"), tokenizer_path(ENCODING_TOKENIZER))
+    return coded.select("doc_id", *token_digests())
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
