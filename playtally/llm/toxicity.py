@@ -1,7 +1,8 @@
 """Toxicity scores of texts whose disguised words were restored first.
 
-A few insults make a long text toxic, so the classifier is a noisy-or: each character n-gram of a text's words has
-a learned chance of making it toxic by itself. Harmless words neither add to the score nor dilute it.
+The classifier is a sparse logistic regression on cues, which are character n-grams of words. A cue can count by
+its mere presence, as a slur does in a text of any length, or by its density, as a word does that is harmless now
+and then. Weights are never negative, so no word can make up for an insult.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,20 +24,23 @@ from playtally.llm.deobfuscation import CharacterModel, Restorer, character_gram
 from playtally.llm.frames import Columns, map_partitions, map_slices, stored, text_or_empty
 from playtally.llm.words import Words
 
-MAX_EXAMPLES = 40_000
-MAX_CUES = 50_000
-CUES_PER_EXAMPLE = 256  # the strongest ones, which the fit sees
+MAX_EXAMPLES = 30_000
+MAX_CUES = 8_000
+CUES_PER_EXAMPLE = 96  # the most telling ones, which the fit sees
 
-_SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
+_SHORTEST_GRAM, _LONGEST_GRAM = 4, 9
 _EXAMPLE_SLICE_BYTES = 2**19  # each byte becomes about two n-grams
-_CLEAN_PRIOR = 0.25  # imagined clean examples of every cue
-_ITERATIONS = 200
+_MAX_DENSITY = 3.0  # occurrences per hundred words
+_L1_PENALTY, _L2_PENALTY = 0.05, 0.01
+_ROUNDS, _FEATURES_PER_ROUND, _SWEEPS = 30, 10, 4
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | values)
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+class _Occurrences(NamedTuple):
+    """Which texts have which n-grams how densely, ordered by text and n-gram."""
+
+    rows: np.ndarray
+    grams: np.ndarray
+    densities: np.ndarray
 
 
 def _word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -49,51 +54,79 @@ def _word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), owners
 
 
-def _per_text(words: Words, numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From numbers that words have, the distinct pairs of a text and a number that it has, in order."""
-    counts = np.bincount(owners, minlength=len(words.distinct))
-    places = np.flatnonzero(counts[words.indices])
-    rows, used = _distinct_pairs(words.offsets.searchsorted(places, "right") - 1, words.indices[places])
-    by_word = numbers[np.argsort(owners, kind="stable")]
-    return _distinct_pairs(np.repeat(rows, counts[used]), by_word[ranges(offsets_of(counts)[used], counts[used])])
+def _occurrences(words: Words, grams: np.ndarray, owners: np.ndarray) -> _Occurrences:
+    """From the numbered n-grams of the distinct words, those of the texts."""
+    per_word = np.bincount(owners, minlength=len(words.distinct))
+    places = np.flatnonzero(per_word[words.indices])
+    rows, used = words.offsets.searchsorted(places, "right") - 1, words.indices[places]
+    grams = grams[np.argsort(owners, kind="stable")][ranges(offsets_of(per_word)[used], per_word[used])]
+    pairs, counts = np.unique(np.repeat(rows, per_word[used]) << 32 | grams, return_counts=True)
+    # A hundred more words are imagined, so that one word doesn't make a very short text dense.
+    densities = 100 * counts / (np.diff(words.offsets)[pairs >> 32] + 100)
+    return _Occurrences(pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(densities, _MAX_DENSITY))
 
 
-def _cues_in(restored: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def _cues_in(restored: pa.Array, cues: pd.Index) -> _Occurrences:
     words = Words.of(restored)
     hashes, owners = _word_grams(words)
     numbers = cues.get_indexer(hashes)
-    return _per_text(words, numbers[numbers >= 0], owners[numbers >= 0])
+    return _occurrences(words, numbers[numbers >= 0], owners[numbers >= 0])
 
 
-def _count_grams(batch: pa.RecordBatch) -> Columns:
+def _gram_sums(batch: pa.RecordBatch, toxic_share: float) -> Columns:
+    """For each n-gram, the two sums of a score test of whether its density goes with the label."""
     words = Words.of(batch["restored"])
     hashes, owners = _word_grams(words)
-    numbers, grams = pd.factorize(hashes)
-    rows, numbers = _per_text(words, numbers, owners)
-    in_toxic = numbers[batch["toxic"].to_numpy(zero_copy_only=False)[rows]]
-    return grams, np.bincount(numbers, minlength=len(grams)), np.bincount(in_toxic, minlength=len(grams))
+    numbers, distinct = pd.factorize(hashes)
+    rows, grams, densities = _occurrences(words, numbers, owners)
+    terms = densities * (batch["toxic"].to_numpy(zero_copy_only=False)[rows] - toxic_share)
+    return distinct, np.bincount(grams, terms, len(distinct)), np.bincount(grams, terms**2, len(distinct))
+
 
+def _choose_cues(examples: DataFrame) -> pd.Index:
+    """The n-grams that go most clearly with toxic examples, the most telling first."""
+    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    schema = "gram bigint, excess double, variance double"
+    sums = map_slices(examples, lambda batch: _gram_sums(batch, toxic_share), schema, _EXAMPLE_SLICE_BYTES)
+    tested = sums.groupBy("gram").agg(F.round(F.try_divide(F.sum("excess"), F.sqrt(F.sum("variance"))), 6).alias("z"))
+    # A single toxic example gives at most z = 1.
+    chosen = tested.where("z > 1.1").orderBy(F.desc("z"), "gram").limit(MAX_CUES)
+    return pd.Index(chosen.toArrow()["gram"].to_numpy())
 
-def _choose_cues(examples: DataFrame) -> pa.Table:
-    """The n-grams that mostly occur in toxic examples, strongest first, and in how many examples each was `seen`."""
-    counted = map_slices(examples, _count_grams, "gram bigint, seen bigint, toxic bigint", _EXAMPLE_SLICE_BYTES)
-    totals = counted.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    strength = F.col("toxic") / (F.col("seen") + 1)
-    return totals.where(strength >= 0.6).orderBy(strength.desc(), "gram").limit(MAX_CUES).toArrow()
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
 
-def _fit_chances(cues: np.ndarray, offsets: np.ndarray, seen: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
-    """Expectation maximization of the cues' chances and the base chance, from the cues of the toxic examples.
 
-    Cues compete to explain an example, so one that only ever accompanies stronger ones fades away.
+def _fit_weights(found: _Occurrences, labels: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:
+    """The weights of each cue's presence and density, and the bias, by coordinate descent with an elastic net.
+
+    Features are admitted a few at a time, those that promise most first. One that merely accompanies a better
+    one is then no longer needed.
     """
-    rows, chances, base = owners_of(offsets), np.full(len(seen), 0.1), 0.1
-    for _ in range(_ITERATIONS):
-        harmless = np.bincount(rows, np.log1p(-chances)[cues], len(offsets) - 1) + np.log1p(-base)
-        surprise = -1 / np.expm1(harmless)
-        chances = chances * np.bincount(cues, surprise[rows], len(seen)) / (seen + _CLEAN_PRIOR)
-        base = (base * surprise.sum() + 0.5) / (examples + 1)
-    return chances, float(base)
+    features = np.concatenate([2 * found.grams, 2 * found.grams + 1])
+    order = np.argsort(features, kind="stable")
+    rows, values = np.tile(found.rows, 2)[order], np.append(np.ones_like(found.densities), found.densities)[order]
+    features, bounds = features[order], features[order].searchsorted(np.arange(2 * cue_count + 1))
+    weights, bias, margins = np.zeros(2 * cue_count), 0.0, np.zeros(len(labels))
+    for _ in range(_ROUNDS):
+        chances = _sigmoid(margins)
+        slopes = np.bincount(features, values * (labels - chances)[rows], len(weights)) - _L1_PENALTY
+        curvatures = np.bincount(features, values**2 * (chances * (1 - chances))[rows], len(weights)) + 1
+        promising = np.argsort(-slopes / np.sqrt(curvatures) * (weights == 0), kind="stable")[:_FEATURES_PER_ROUND]
+        for _ in range(_SWEEPS):
+            for feature in [*np.flatnonzero(weights), *promising]:
+                some, value = (column[bounds[feature] : bounds[feature + 1]] for column in (rows, values))
+                chance = _sigmoid(margins[some])
+                slope = value @ (labels[some] - chance) - _L1_PENALTY - _L2_PENALTY * weights[feature]
+                curvature = value**2 @ (chance * (1 - chance)) + _L2_PENALTY
+                step = np.clip(slope / curvature, max(-weights[feature], -1), 1)
+                weights[feature] += step
+                margins[some] += step * value
+            chances = _sigmoid(margins)
+            step = np.clip((labels - chances).sum() / (chances @ (1 - chances) + 1), -1, 1)
+            bias, margins = bias + step, margins + step
+    return weights.reshape(-1, 2), float(bias)
 
 
 @dataclass(frozen=True)
@@ -102,16 +135,16 @@ class ToxicityModel:
 
     characters: CharacterModel
     cues: pd.Index
-    chances: np.ndarray
-    base_chance: float
+    weights: np.ndarray
+    bias: float
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Learn spelling from all of `docs`, and toxicity from a sample of at most `max_examples` labelled ones.
 
         `labels` has `doc_id` and `toxic`, 0 or 1. The sample is chosen by a hash of the ids. A label with a null
-        in it, or without a document, is ignored; of several labels of one id the highest counts. Without any
-        example every text scores 0.5.
+        in it, or without a document, is ignored. A repeated id is one example, with its highest label and its
+        last text in sort order. Without any example every text scores 0.5.
         """
         characters = CharacterModel.fit(docs)
         known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -119,31 +152,33 @@ class ToxicityModel:
         sample = F.broadcast(stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
         restored = deobfuscate(docs.select("doc_id", "text").join(sample, "doc_id", "left_semi"), characters)
         examples = stored(restored.groupBy("doc_id").agg(F.max("restored").alias("restored")).join(sample, "doc_id"))
+        cues = _choose_cues(examples)
 
-        chosen = _choose_cues(examples)
-        cues = pd.Index(chosen["gram"].to_numpy())
-
-        def strongest_cues(batch: pa.RecordBatch) -> Columns:
-            rows, numbers = _cues_in(batch["restored"], cues)
-            return [pc.list_slice(lists(numbers, rows.searchsorted(np.arange(len(batch) + 1))), 0, CUES_PER_EXAMPLE)]
+        def to_features(batch: pa.RecordBatch) -> Columns:
+            rows, *columns = _cues_in(batch["restored"], cues)
+            offsets = rows.searchsorted(np.arange(len(batch) + 1))
+            kept = (pc.list_slice(lists(column, offsets), 0, CUES_PER_EXAMPLE) for column in columns)
+            return batch["doc_id"], batch["toxic"], *kept
 
-        toxic = map_slices(examples.where("toxic"), strongest_cues, "cues array<int>").toArrow()["cues"]
-        fitted = _fit_chances(*items_of(toxic.combine_chunks()), chosen["seen"].to_numpy(), examples.count())
-        return cls(characters, cues, *fitted)
+        schema = "doc_id bigint, toxic boolean, cues array<int>, densities array<float>"
+        matrix = map_slices(examples, to_features, schema).toArrow().sort_by("doc_id")
+        (numbers, offsets), (densities, _) = (items_of(matrix[name].combine_chunks()) for name in ("cues", "densities"))
+        found = _Occurrences(owners_of(offsets), numbers, densities)
+        return cls(characters, cues, *_fit_weights(found, matrix["toxic"].to_numpy().astype(float), len(cues)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row of `doc_id` and `score`, the chance of being toxic, for each row of `docs`, without a shuffle.
 
-        A score depends on the text alone, all of it. A null or empty text has the base chance. Null and repeated
+        A score depends on the text alone, all of it. A null or empty text has the lowest score. Null and repeated
         ids pass through; other columns are ignored.
         """
-        characters, cues = self.characters, self.cues
-        weights, base_weight = np.log1p(-self.chances), np.log1p(-self.base_chance)
+        characters, cues, (of_presence, of_density), bias = self.characters, self.cues, self.weights.T, self.bias
 
         def score_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             restorer = Restorer(characters)
             for batch in slices:
-                rows, numbers = _cues_in(restorer(batch["text"]), cues)
-                yield batch["doc_id"], -np.expm1(np.bincount(rows, weights[numbers], len(batch)) + base_weight)
+                rows, numbers, densities = _cues_in(restorer(batch["text"]), cues)
+                evidence = np.bincount(rows, of_presence[numbers] + of_density[numbers] * densities, len(batch))
+                yield batch["doc_id"], _sigmoid(bias + evidence)
 
         return map_partitions(docs.select("doc_id", text_or_empty()), score_slices, "doc_id bigint, score double")

@@ -51,7 +51,7 @@ def test_suffixes_and_common_prefixes_match_a_plain_sort(tmp_path_factory, parts
 
 
 def test_a_shard_larger_than_its_memory_is_sorted_on_disk(tmp_path):
-    half = "".join(random.Random(1).choices("ab", k=150_000)).encode()
+    half = "".join(random.Random(1).choices("ab", k=500_000)).encode()
     text, is_window = padded(half + b"!" + half), np.arange(2 * len(half) + 1) <= 2 * len(half) + 1 - 100
 
     def peak_bytes(storage: Storage) -> int:
