@@ -29,6 +29,9 @@ _TAG = " "
 _TAGGED_STRING = r'" ((?:[^"\\]++|\\.)*+)"'
 # Spark prints a number beyond the range of a double as a string, which is the only kind without a tag.
 _OVERFLOW = r'(?<!\\)"(?<sign>-?)Infinity"'
+# To pass Spark's parser without becoming a double, a number is sealed: put in quotes, with a # for a tag.
+_NEXT_NUMBER = r'\G((?:"[^"]*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_SEALED_OR_TAGGED = r'"#([^"]*+)"|(") ((?:[^"\\]++|\\.)*+")'
 
 
 def tag(json_text: Column) -> Column:
@@ -173,14 +176,27 @@ class JsonValue:
         return JsonValue(F.when(condition, other.tagged).otherwise(self.tagged))
 
 
-def with_values(object_text: Column, values: Mapping[str, JsonValue]) -> Column:
-    """A JSON object with new values for some top-level keys. Absent keys stay absent; key order is kept."""
+def _unsealed(value: JsonValue) -> Column:
+    """The JSON text of a value whose numbers are sealed."""
+    return (
+        F.when(value.is_string, value.quoted)
+        .when(value.tagged.startswith("#"), F.substr(value.tagged, F.lit(2)))
+        .otherwise(F.coalesce(F.regexp_replace(value.tagged, _SEALED_OR_TAGGED, "$1$2$3"), F.lit("null")))
+    )
+
+
+def with_values(object_text: Column, changes: Mapping[str, tuple[Column, JsonValue]]) -> Column:
+    """A JSON object with some top-level keys changed, each to a new value where its condition holds.
+
+    Absent keys stay absent, the keys keep their order, and all other numbers keep every digit.
+    """
 
     def member_text(member: Column) -> Column:
-        key, value_text = JsonValue(member["key"]), JsonValue(member["value"]).json
-        for replaced, value in values.items():
-            value_text = F.when(key.tagged == tagged_key(replaced), value.json).otherwise(value_text)
+        key, value_text = JsonValue(member["key"]), _unsealed(JsonValue(member["value"]))
+        for replaced, (is_changed, value) in changes.items():
+            value_text = F.when((key.tagged == tagged_key(replaced)) & is_changed, value.json).otherwise(value_text)
         return F.concat(key.quoted, F.lit(":"), value_text)
 
-    members = F.map_entries(F.from_json(tag(object_text), MEMBERS_TYPE, STRICT_JSON))
+    protected = F.regexp_replace(tag(object_text), _NEXT_NUMBER, '$1"#$2"')
+    members = F.map_entries(F.from_json(protected, MEMBERS_TYPE, STRICT_JSON))
     return F.concat(F.lit("{"), F.array_join(F.transform(members, member_text), ","), F.lit("}"))

@@ -69,10 +69,11 @@ class _Chain:
 
     def payload(self) -> Column:
         """After `parse` and `run`: the payload with the fields' current values; null if it is unreadable."""
-        touched = {rule.field: self.values[rule.field] for rule in self.rules}
-        changes = (F.expr(f"{name} IS DISTINCT FROM _sent.{name}") for name in map(self.columns.get, touched))
+        touched = {rule.field: self.columns[rule.field] for rule in self.rules}
+        changed = {key: F.expr(f"{name} IS DISTINCT FROM _sent.{name}") for key, name in touched.items()}
         sent = F.col("payload").cast("string")
-        return F.when(reduce(or_, changes), with_values(sent, touched)).when(F.isnotnull("_sent"), sent)
+        rewritten = with_values(sent, {key: (changed[key], self.values[key]) for key in touched})
+        return F.when(reduce(or_, changed.values()), rewritten).when(F.isnotnull("_sent"), sent)
 
 
 def _mapping_table(spark: SparkSession, rule: Rule) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 import secrets
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,10 +13,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from playtally.functions import utc
 from playtally.functions.events import MATCH, is_type
 from playtally.functions.json_values import MEMBERS_TYPE, STRICT_JSON, tag
-from playtally.schemas import EVENT_COLUMNS, POSTMATCH_FIELDS, SIDES, WIRE_FIELDS
+from playtally.schemas import EVENT_COLUMNS, POSTMATCH_FIELDS, SIDES, WIRE_FIELDS, WireField
 
 MEMBERS = "_members"
-_END_KEY = f"end_{secrets.token_hex(8)}"  # random, so that no payload can imitate it
+# Random, so that no payload can imitate them.
+_ITEMS_KEY, _END_KEY = (f"{name}_{secrets.token_hex(8)}" for name in ("items", "end"))
 _END_FIELD = StructField(_END_KEY, StringType())
 
 
@@ -25,13 +26,13 @@ def _parse_with_end_marker(text: Column, object_type: StructType | MapType) -> C
 
     On its own, Spark stops reading after the first JSON value and would accept `{"a": 1} junk`.
     """
-    enclosed = F.concat(F.lit('{"__items__":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}'))
-    schema = StructType().add("__items__", ArrayType(object_type)).add("error", StringType())
+    enclosed = F.concat(F.lit(f'{{"{_ITEMS_KEY}":['), text, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    schema = StructType().add(_ITEMS_KEY, ArrayType(object_type)).add("error", StringType())
     return F.from_json(enclosed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
 
 def _is_one_object(parsed: Column) -> Column:
-    items = parsed["__items__"]
+    items = parsed[_ITEMS_KEY]
     ends_there = (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
     return parsed["error"].isNull() & F.get(items, 0).isNotNull() & ends_there
 
@@ -45,7 +46,7 @@ def with_object(rows: DataFrame, name: str, text: Column, object_type: StructTyp
         # Spark reports a mistyped field and broken syntax alike. A second look without fields tells them apart.
         syntax_only = F.array(_parse_with_end_marker(text, StructType([_END_FIELD])))
         readable = F.when(_is_one_object(parsed), True).otherwise(F.exists(syntax_only, _is_one_object))
-        return F.when(readable, F.get(parsed["__items__"], 0))
+        return F.when(readable, F.get(parsed[_ITEMS_KEY], 0))
 
     # As a generator of one row, the parse isn't copied by the optimizer into every filter on its result.
     one_row = F.transform(F.array(_parse_with_end_marker(text, object_type)), if_readable)
@@ -67,32 +68,35 @@ def with_members(messages: DataFrame) -> DataFrame:
     return with_object(messages, MEMBERS, tag(payload_text()), MEMBERS_TYPE)
 
 
-def _wire_schema(columns: Sequence[str]) -> StructType:
+def _wire_schema(fields: Iterable[WireField]) -> StructType:
     objects: dict[str | None, StructType] = defaultdict(StructType)
-    for field in (WIRE_FIELDS[column] for column in columns if column != "readable"):
+    for field in fields:
         objects[field.parent].add(field.key, field.wire_type)
     top_level = objects.pop(None, StructType())
     return StructType([*top_level.fields, *(StructField(key, nested) for key, nested in objects.items())])
 
 
-def _decoded(event: Column, column: str) -> Column:
+def _decoded(event: Column, column: str, fields: Mapping[str, WireField]) -> Column:
     if column == "readable":
         return event.isNotNull()
-    field = WIRE_FIELDS[column]
+    field = fields[column]
     value = (event[field.parent] if field.parent else event)[field.key]
     return utc.from_seconds(value) if column == "event_time" else value
 
 
-def decode(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Replace `payload` by the named columns: any of `WIRE_FIELDS`, and `readable`.
+def decode(
+    messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, fields: Mapping[str, WireField] = WIRE_FIELDS
+) -> DataFrame:
+    """Replace `payload` by the named columns: any of `fields`, and `readable`.
 
     Only the named fields are built; the rest of a payload is skipped. A text column takes any value as
     its JSON text, a numeric one only a matching number. An absent, null or mistyped field is null and
     leaves its siblings intact. An unreadable payload gives nulls throughout.
     """
     envelope = [column for column in messages.columns if column != "payload"]
-    parsed = with_object(messages, "_event", payload_text(), _wire_schema(columns))
-    return parsed.select(*envelope, *(_decoded(F.col("_event"), column).alias(column) for column in columns))
+    schema = _wire_schema(fields[column] for column in columns if column != "readable")
+    parsed = with_object(messages, "_event", payload_text(), schema)
+    return parsed.select(*envelope, *(_decoded(F.col("_event"), column, fields).alias(column) for column in columns))
 
 
 def may_be_type(*event_types: str) -> Column:

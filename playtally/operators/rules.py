@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from playtally.functions.json_values import JsonValue
 
-MAX_RULES = 1000
 INLINE_MAPPING_LIMIT = 200  # a mapping in the query plan is searched entry by entry; longer ones are joined
 
 RuleFunction = Callable[..., JsonValue]
@@ -139,11 +138,9 @@ def rules_from_tables(rules: DataFrame, mappings: DataFrame) -> list[Rule]:
     """A rule set kept in tables, in the order of rule_no.
 
     `rules` has rule_no, rule_type, field_name and event_types; `mappings` has rule_no, old_text and
-    new_text. Short mappings are fetched; long ones stay on the cluster.
+    new_text. The rules become a query plan, so they are fetched, as are short mappings; long ones stay on the cluster.
     """
-    rows = rules.orderBy("rule_no").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule set can't have more than {MAX_RULES} rules.")
+    rows = rules.orderBy("rule_no").collect()
     numbers = [row.rule_no for row in rows if row.rule_type == "map_id"]
     sizes = mappings.where(F.col("rule_no").isin(numbers)).groupBy("rule_no").count()
     long = [row.rule_no for row in sizes.where(F.col("count") > INLINE_MAPPING_LIMIT).collect()]

@@ -1,5 +1,6 @@
 """The shapes of the data: the message envelope, the wire format and the event table's columns."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
@@ -54,3 +55,18 @@ WIRE_FIELDS = EVENT_FIELDS | {
     for side in SIDES
     for column, field in POSTMATCH_FIELDS.items()
 }
+
+WIRE_TYPES = {wire_type.simpleString(): wire_type for wire_type in (StringType(), LongType(), DoubleType())}
+_COLUMN_DEFINITION = re.compile(rf"([a-z][a-z0-9_]*):({'|'.join(WIRE_TYPES)})=(?:([^/]+)/)?([^/]+)")
+
+
+def parse_columns(definitions: str) -> dict[str, WireField]:
+    """Columns written as `name:type=key` or `name:type=object/key`, with commas between them."""
+    columns = {}
+    for definition in definitions.split(","):
+        found = _COLUMN_DEFINITION.fullmatch(definition.strip())
+        if not found:
+            raise ValueError(f"Expected name:type=key with a type of {', '.join(WIRE_TYPES)}, not {definition!r}.")
+        name, type_name, parent, key = found.groups()
+        columns[name] = WireField(key, WIRE_TYPES[type_name], parent)
+    return columns

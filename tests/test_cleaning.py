@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -130,6 +131,26 @@ def test_payloads_beyond_the_parsers_limits_or_with_repeated_keys_fail_no_job(sp
     assert rows_of(field_census(batch))
 
 
+def test_a_payload_is_unreadable_from_the_parsers_limits_on(spark):
+    nested = ["[" * depth + "]" * depth for depth in (997, 998)]
+    batch = messages(spark, *(f'{{"extra": {value}}}' for value in (*nested, "9" * 1000, "9" * 1001)))
+    for result in (decode(batch, ["readable"]), try_clean(batch, standard_rules())):
+        assert_rows(result.select("seq", "readable"), [(0, True), (1, False), (2, True), (3, False)])
+
+
+_numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,30})(\.[0-9]{1,30})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
+@given(st.lists(_numbers, min_size=40, max_size=60))
+def test_a_rewritten_payload_keeps_every_digit_of_its_other_numbers(spark, numbers):
+    template = '{"event-type":"init","user-id":7,"country":N,"a":[N, {"N":N}],"b":"N","c":["#N","\\"#N","\\\\",N]}'
+    sent = [template.replace("N", number) for number in (*numbers, "0.12345678901234567890123", "1e-400", "2e400")]
+    result = rows_of(clean(messages(spark, *sent), standard_rules()).orderBy("seq"), "payload")
+    expected = [json.loads(payload, parse_float=Decimal) | {"user-id": "7"} for payload in sent]
+    assert [json.loads(payload, parse_float=Decimal) for (payload,) in result] == expected
+
+
 _texts = st.text(' "\\[]{},:u0025cßé\n😀', max_size=6) | st.sampled_from(["PT", "init", "Infinity", "null", "7"])
 _values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from([7.0, -2.5]) | _texts,
@@ -182,6 +203,12 @@ def test_an_unknown_rule_type_in_the_tables_is_refused(spark):
         rules_from_tables(rules, frame(spark, [], TABLE_SCHEMAS["rule_mappings"]))
 
 
+def test_tables_may_hold_as_many_rules_as_a_file(spark):
+    listed = frame(spark, [(n, "uppercase", "a", None) for n in range(1, 1201)], TABLE_SCHEMAS["cleaning_rules"])
+    document = yaml.safe_dump({"rules": [{"type": "uppercase", "field": "a"} for _ in range(1200)]})
+    assert rules_from_tables(listed, frame(spark, [], TABLE_SCHEMAS["rule_mappings"])) == parse_rules(document)
+
+
 def test_a_long_mapping_from_the_tables_stays_on_the_cluster(spark):
     entries = [(1, f"c{n}", f"C{n}") for n in range(INLINE_MAPPING_LIMIT + 1)]
     listed = frame(spark, [(number, "map_id", "country", None) for number in (1, 2)], TABLE_SCHEMAS["cleaning_rules"])

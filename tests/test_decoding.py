@@ -16,6 +16,7 @@ NOT_ONE_OBJECT = [
     *('{"time": 1', '{"time": 1}}', '{"time": 1}]', '{"time": 1} x', '{"time": 1},', '{"time": 1},{"time": 2}'),
     *('{"time": 1}{"time": 2}', "{'time': 1}", '{"time": NaN}', '{"time": 01}', '{"time": 1,}', '{"a": "\t"}'),
     *('{"time": 1, "country": "\\x"}', '{"user-a-postmatch-info": {"device": "d",, "a": 1}, "time": 1}'),
+    *(f'{{}}],"{key}":[{{"event-type":"init","user-id":"evil"}}' for key in ("__items__", "items", "error")),
 ]
 
 
