@@ -9,7 +9,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_EXAMPLES = 30  # with fewer, a regression would fit noise, and the average is predicted instead
 _PENALTY = 1e-3
 _LOG_ODDS_LIMIT = 30.0  # keeps probabilities off 0 and 1
 
@@ -31,9 +30,12 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) ->
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
-    """The probability that the boolean `label` is true, by logistic regression."""
+    """The probability that the boolean `label` is true, by logistic regression.
+
+    The fewer the examples, the stronger the penalty. If all have one label there is nothing to fit.
+    """
     examples, size, positives = _weighted(examples)
-    if size < MIN_EXAMPLES or positives in (0, size):
+    if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     estimator = LogisticRegression(weightCol="weight", regParam=_PENALTY + 1 / size, tol=1e-4, maxIter=40)
     log_odds = _fit(estimator, examples, features)
@@ -47,7 +49,7 @@ def learn_amount(examples: DataFrame, scale: Column, features: Sequence[str]) ->
     Poisson regression it can't diverge when one example is a million times the size of the others.
     """
     examples, size, total = _weighted(examples.withColumns({"label": F.col("label") / scale, "weight": scale}))
-    if size < MIN_EXAMPLES or total == 0:
-        return scale * (total / size if size else 0.0)
+    if total == 0:
+        return F.lit(0.0)
     estimator = LinearRegression(weightCol="weight", regParam=_PENALTY, solver="normal")
     return scale * F.greatest(_fit(estimator, examples, features), F.lit(0.0))

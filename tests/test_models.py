@@ -16,11 +16,12 @@ from playtally.models.anomalies import flag_suspicious
 from playtally.models.forecasts import predict_churn, predict_spend
 from playtally.models.match_outcomes import predict_outcomes
 from playtally.models.recommendations import recommend_products
+from playtally.models.training import learn_amount, learn_probability
 from playtally.operators.decoding import decode, match_sides
 from playtally.plans import predictions
 from playtally.plans.predictions import CUTOFF
 from playtally.sources.dataset import Dataset
-from tests.helpers import assert_rows, match, messages, rows_of, sql_rows, wire
+from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, sql_rows, wire
 
 OUTCOMES = f"""
     SELECT actor, count(*) FILTER (event_date >= '{CUTOFF}') = 0 AS churned,
@@ -180,3 +181,20 @@ def test_planted_cheats_are_flagged_and_ordinary_players_are_not(spark):
 def test_few_real_players_are_flagged_and_the_shared_account_is_one(spark, game_dir):
     flags = dict(rows_of(predictions.suspicious_players(spark, str(game_dir)), "user_id", "flagged"))
     assert flags["guest"] and sum(flags.values()) < 0.03 * len(flags)
+
+
+def test_a_handful_of_examples_is_fitted_too(spark):
+    examples = frame(spark, [(0.0, 0.0), (1.0, 0.0), (2.0, 1.0), (3.0, 1.0)], "x double, label double")
+    for learned in (learn_probability(examples, ["x"]), learn_amount(examples, F.lit(0.01), ["x"])):
+        estimates = rows_of(examples.select(learned.alias("estimate")))
+        assert estimates == sorted(estimates) and estimates[0] < estimates[-1]
+    assert_rows(examples.select(learn_amount(examples.where("x = 3"), F.lit(2.0), ["x"]).alias("y")), [(1.0,)] * 4)
+
+
+def test_an_absurd_purchase_is_learned_from_as_a_trillion_and_reported_as_it_was(spark):
+    def forecast(amount):
+        bought = [purchase("u", amount, day * utc.DAY) for day in (0, 15, 30)]
+        seen = events(spark, *bought, purchase("v", 1.0), init("v", "PT", 15 * utc.DAY))
+        return sorted(rows_of(predict_spend(seen, at(28 * utc.DAY).date())))[0]
+
+    assert forecast(1e300)[1:] == (1e300, pytest.approx(forecast(1e12)[2]))
