@@ -24,12 +24,12 @@ from playtally.llm.arrays import binaries, bytes_of, changes, offsets_of, owners
 from playtally.llm.buckets import KIND_SHIFT, crowded_buckets, in_sample, in_tiles, map_buckets, pairs_ahead, unite
 from playtally.llm.frames import (
     DOCUMENT_KEY,
+    SLICE_BYTES,
     Columns,
     bind,
     document_key,
     map_partitions,
     stored,
-    text_or_empty,
     with_results,
 )
 from playtally.llm.sketches import CountTable
@@ -40,7 +40,6 @@ SIMILARITY_PERCENT = 80
 BLOCK_LINES = 2**12  # of the shortest kind; blocks of longer lines hold fewer
 
 _WIDEST_BITMAP = 128  # in cells of 64 bits
-_CELLS_AT_ONCE = 2**20
 _REMEMBERED_LINES = 2**20
 _PLACE = (*DOCUMENT_KEY, "line_no")
 
@@ -50,6 +49,12 @@ def _kinds(sizes: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
 
 
+def _entry_type(kind: int) -> np.dtype:
+    """What a posting says of its line. `rest` counts the set's words from the posted one on."""
+    cells = min(2**kind, _WIDEST_BITMAP)
+    return np.dtype([("line_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("bitmap", "<u8", (cells,))])
+
+
 def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts)
     return words.hashes(), words.counts()
@@ -91,14 +96,17 @@ class _SetJoin:
         least_partner = -(-sizes * self.percent // 100)
         lowest, highest, prefixes = _kinds(least_partner), _kinds(sizes), sizes - least_partner + 1
         for kind in range(highest.max(initial=-1) + 1):
-            lines, cells = np.flatnonzero((lowest <= kind) & (kind <= highest)), min(2**kind, _WIDEST_BITMAP)
-            bitmaps = _bitmaps(tokens[ranges(offsets[lines], sizes[lines])], sizes[lines], cells)
+            lines, entry_type = np.flatnonzero((lowest <= kind) & (kind <= highest)), _entry_type(kind)
+            of_lines = np.zeros(len(lines), entry_type)
+            of_lines["line_id"], of_lines["size"] = line_ids[lines], sizes[lines]
+            members = tokens[ranges(offsets[lines], sizes[lines])]
+            of_lines["bitmap"] = _bitmaps(members, sizes[lines], *entry_type["bitmap"].shape)
             places, owners = ranges(offsets[lines], prefixes[lines]), owners_of(offsets_of(prefixes[lines]))
-            for part in portions(np.full(len(places), cells), _CELLS_AT_ONCE):
-                place, line = places[part], lines[owners[part]]
-                buckets = kind << KIND_SHIFT | (tokens[place] >> 64 - KIND_SHIFT).view(np.int64)
-                packed = binaries(bitmaps[owners[part]], np.arange(len(place) + 1) * 8 * cells)
-                yield buckets, line_ids[line], sizes[line], offsets[line + 1] - place, packed
+            for part in portions(np.full(len(places), entry_type.itemsize), SLICE_BYTES):
+                entries = of_lines.take(owners[part])
+                entries["rest"] = offsets[lines + 1][owners[part]] - places[part]
+                buckets = kind << KIND_SHIFT | (tokens[places[part]] >> 64 - KIND_SHIFT).view(np.int64)
+                yield buckets, binaries(entries.view(np.uint8), np.arange(len(entries) + 1) * entry_type.itemsize)
 
     def postings(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Post each line of a task, however often it comes there, once under each word of its prefix."""
@@ -112,12 +120,12 @@ class _SetJoin:
             seen.update(new)
 
     def _groups_of_kind(self, batch: pa.RecordBatch, kind: int) -> Columns:
-        buckets, line_ids, sizes, rests = (batch[name].to_numpy() for name in ("bucket", "line_id", "size", "rest"))
-        keys = owners_of(run_offsets(buckets)) << 32 | sizes
-        rows = np.lexsort((line_ids, keys))
-        rows = rows[changes(keys[rows], line_ids[rows])]
-        keys, line_ids, sizes, rests = keys[rows], line_ids[rows], sizes[rows], rests[rows].astype(np.int64)
-        bitmaps = bytes_of(batch["bitmap"])[0].view(np.uint64).reshape(len(batch), -1)[rows]
+        entries = bytes_of(batch["entry"])[0].view(_entry_type(kind))
+        keys = owners_of(run_offsets(batch["bucket"].to_numpy())) << 32 | entries["size"]
+        rows = np.lexsort((entries["line_id"], keys))
+        rows = rows[changes(keys[rows], entries["line_id"][rows])]
+        line_ids, sizes, rests = (entries[name][rows].astype(np.int64) for name in ("line_id", "size", "rest"))
+        keys, bitmaps = keys[rows], entries["bitmap"].take(rows, 0)
 
         # If this is the first word that two sets share, at most the rest of either set can overlap. That bounds
         # the partner's size: at a set's first word it is the length filter, further on the positional filter.
@@ -128,7 +136,7 @@ class _SetJoin:
             fits = np.flatnonzero(sizes[left] <= largest_partner[right])
             left, right = left[fits], right[fits]
             apart = np.bitwise_count(bitmaps.take(left, 0) ^ bitmaps.take(right, 0)).sum(axis=1, dtype=np.int64)
-            close = apart * (100 + self.percent) <= (sizes[left] + sizes[right]).astype(np.int64) * (100 - self.percent)
+            close = apart * (100 + self.percent) <= (sizes[left] + sizes[right]) * (100 - self.percent)
             unite(roots, left[close], right[close])
 
         # A group is named after its members, so that one found under several words is verified once.
@@ -161,6 +169,14 @@ def _later_matches(batch: pa.RecordBatch, percent: int) -> Iterator[Columns]:
     yield batch.select(_PLACE).filter(pa.array(matched)).columns
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """The place, `text` and `line_id` of each line with a word. Its first character nearly always shows one."""
+    lines = docs.select(*document_key(), "text")
+    lines = lines.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    has_word = (F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S")
+    return lines.where(has_word).withColumn("line_id", F.xxhash64("text"))
+
+
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The places of all but the first occurrence of each line."""
     identity, place = ["line_id", "line_check"], F.struct(*_PLACE)
@@ -170,19 +186,18 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     return lookup(occurrences, repeated, *identity).where(place > F.col("first")).select(*_PLACE)
 
 
-def _later_near_copies(lines: DataFrame, join: _SetJoin, block_lines: int) -> DataFrame:
+def _later_near_copies(docs: DataFrame, join: _SetJoin, block_lines: int) -> DataFrame:
     """The places of those first occurrences that are similar to a different, earlier line."""
 
     def postings(some: DataFrame) -> DataFrame:
-        schema = "bucket bigint, line_id bigint, size int, rest int, bitmap binary"
-        return map_partitions(some.select("line_id", "text"), join.postings, schema)
+        return map_partitions(_lines(some).select("line_id", "text"), join.postings, "bucket bigint, entry binary")
 
     size = F.pow(2, F.shiftright("bucket", KIND_SHIFT))
-    crowded = crowded_buckets(postings(lines.where(in_sample("line_id"))).distinct(), block_lines, size)
-    tiled = in_tiles(postings(lines), crowded, "line_id")
+    crowded = crowded_buckets(postings(docs.where(in_sample("text"))).distinct(), block_lines, size)
+    tiled = in_tiles(postings(docs), crowded, "entry")
     members = stored(map_buckets(tiled, join.candidate_groups, "bucket bigint, line_id bigint").distinct())
 
-    firsts = lines.groupBy("line_id").agg(F.min(F.struct(*_PLACE, "text")).alias("first"))
+    firsts = _lines(docs).groupBy("line_id").agg(F.min(F.struct(*_PLACE, "text")).alias("first"))
     candidates, percent = members.join(firsts, "line_id").select("bucket", "first.*"), join.percent
     schema = "doc_order bigint, text_hash bigint, line_no int"
     return stored(map_buckets(candidates, lambda batch: _later_matches(batch, percent), schema))
@@ -201,12 +216,8 @@ def dedup_lines(
     """
     if not 0 < similarity_percent <= 100:
         raise ValueError("The similarity must be a percentage above 0.")
-    lines = docs.select(*document_key(), text_or_empty())
-    lines = lines.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.where(F.btrim("text", F.lit(" \t\v\f\r")) != "").withColumn("line_id", F.xxhash64("text"))
-
     join = _SetJoin(CountTable.over(docs, _word_counts), similarity_percent)
-    later = _later_near_copies(lines, join, block_lines).union(_later_copies(lines))
+    later = _later_near_copies(docs, join, block_lines).union(_later_copies(_lines(docs)))
     removals = stored(later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
     def remaining(all_lines: Column) -> Column:
