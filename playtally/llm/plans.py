@@ -1,6 +1,7 @@
 """Each operator run with its production parameters over a folder of exported tables, as a report per row."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ SHARDS = 40
 RECORD_HEADER_BYTES = 16
 TOXIC_FROM = 0.7
 
+# The results of `quality_rules` and `warc_round_trip` stated a second time, to test them against.
+QUALITY_SQL = (resources.files(__package__) / "quality_verdicts.sql").read_text("utf-8")
+ARCHIVED_PAGES_SQL = (resources.files(__package__) / "archived_pages.sql").read_text("utf-8")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `benchmark`, `labels` and `pages`."""
