@@ -1,7 +1,8 @@
 """Similarity joins by bucket: rows that share a `bucket` are compared inside one task, and no pairs leave it.
 
-A crowded bucket is cut into blocks, and each pair of blocks becomes a bucket of its own, a tile. Every two rows
-still meet, but no task holds more than two blocks of them.
+A crowded bucket is first cut into blocks, each compared within itself. If the crowd is one group of near copies,
+that settles nearly all of it. The rows left open, the probes, then meet all rows of their bucket in tiles of one
+block of probes and one of rows. So no pair that matters is missed, and no task holds more than two blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from playtally.llm.arrays import portions, ranges
 from playtally.llm.frames import Columns, map_partitions, stored
 from playtally.operators.lookup import lookup
 
-KIND_SHIFT = 56  # the top byte of a bucket says what kind it is, and its tiles inherit that
+KIND_SHIFT = 56  # the top byte of a bucket says what kind it is, and its blocks and tiles inherit that
 SAMPLING_STEP = 32
 _PAIRS_AT_ONCE = 2**17
 
@@ -25,21 +26,56 @@ def in_sample(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns, F.lit("sample")), SAMPLING_STEP) == 0
 
 
-def crowded_buckets(sampled: DataFrame, block_size: int, size: Column | None = None) -> DataFrame:
-    """The number of `blocks` for each `bucket` that needs several, from the rows that came of `in_sample`."""
-    estimate = F.sum(F.lit(1) if size is None else size) * SAMPLING_STEP
-    counted = sampled.groupBy("bucket").agg(F.ceil(estimate / block_size).alias("blocks"), F.count("*").alias("seen"))
-    return stored(counted.where("blocks > 1 AND seen > 1").drop("seen"))
+def _block_counts(rows: DataFrame, block_size: float) -> DataFrame:
+    """How many `blocks` each bucket fills. A row counts as one, or as its `weight` if there is such a column."""
+    size = F.sum("weight") if "weight" in rows.columns else F.count("*")
+    return rows.groupBy("bucket").agg(F.ceil(size / block_size).alias("blocks"), F.count("*").alias("rows"))
 
 
-def in_tiles(rows: DataFrame, crowded: DataFrame, member: str) -> DataFrame:
-    """`rows` with each row of a crowded bucket copied to all tiles of its block, which `member` decides."""
-    blocks, other = F.col("blocks"), F.col("other_block")
-    copies = lookup(rows, crowded, "bucket").withColumn("other_block", F.explode_outer(F.sequence(F.lit(1), blocks)))
-    own = F.pmod(F.xxhash64(member), blocks) + 1
-    tile = F.shiftrightunsigned(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), 64 - KIND_SHIFT)
-    bucket = F.when(blocks.isNull(), F.col("bucket")).otherwise(F.col("bucket").bitwiseXOR(tile))
-    return copies.withColumn("bucket", bucket).select(*rows.columns)
+def crowded_buckets(rows: DataFrame, block_size: int, sampled: bool = False) -> DataFrame:
+    """The `blocks` of each `bucket` that needs several, counted, or estimated from rows that came of `in_sample`."""
+    counted = _block_counts(rows, block_size / SAMPLING_STEP if sampled else block_size)
+    return stored(counted.where("blocks > 1 AND rows > 1").drop("rows"))
+
+
+def _block_of(member: str, blocks: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", member), blocks)
+
+
+def _part_of_bucket(*numbers: Column | str) -> Column:
+    return F.col("bucket").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("bucket", *numbers), 64 - KIND_SHIFT))
+
+
+def in_blocks(rows: DataFrame, crowded: DataFrame, member: str) -> DataFrame:
+    """`rows` with each block of a crowded bucket as a bucket of its own. `member` decides a row's block."""
+    bucket = F.nvl2("blocks", _part_of_bucket(_block_of(member, "blocks")), F.col("bucket"))
+    return lookup(rows, crowded, "bucket").withColumn("bucket", bucket).drop("blocks")
+
+
+def in_tiles(rows: DataFrame, probes: DataFrame, block_size: int, member: str) -> DataFrame:
+    """Copies of both, told apart by `is_probe`, such that each probe shares a bucket with each row of its own once."""
+    sides = {"row": rows, "probe": probes}
+    of_rows, of_probes = (
+        _block_counts(side, block_size).select("bucket", F.col("blocks").alias(f"{name}_blocks"))
+        for name, side in sides.items()
+    )
+    shapes = stored(of_rows.join(of_probes, "bucket"))
+
+    def copies(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], shapes, "bucket")
+            .withColumn(f"{own}_block", _block_of(member, f"{own}_blocks"))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .withColumn("bucket", _part_of_bucket("row_block", "probe_block"))
+            .select(*rows.columns, F.lit(own == "probe").alias("is_probe"))
+        )
+
+    return copies("row", "probe").union(copies("probe", "row"))
+
+
+def probes_of(batch: pa.RecordBatch) -> np.ndarray | None:
+    """Which rows of a batch of tiles are probes; None for any other batch."""
+    return batch["is_probe"].to_numpy(zero_copy_only=False) if "is_probe" in batch.column_names else None
 
 
 def _whole_buckets(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +101,24 @@ def map_buckets(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[C
     return map_partitions(rows.repartition("bucket").sortWithinPartitions("bucket"), task, schema)
 
 
-def pairs_ahead(partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair each row with as many following rows as `partners` says, a bounded number of pairs at a time."""
+def _pairs(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for part in portions(counts, _PAIRS_AT_ONCE):
+        yield np.repeat(rows[part], counts[part]), ranges(starts[part], counts[part])
+
+
+def pairs_ahead(partners: np.ndarray, is_probe: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each row with as many following rows as `partners` says, a bounded number of pairs at a time.
+
+    In tiles, only a probe and a row that is none make a pair.
+    """
     rows = np.flatnonzero(partners > 0)
-    for part in portions(partners[rows], _PAIRS_AT_ONCE):
-        some = rows[part]
-        yield np.repeat(some, partners[some]), ranges(some + 1, partners[some])
+    if is_probe is None:
+        yield from _pairs(rows, rows + 1, partners[rows])
+        return
+    for side in (is_probe, ~is_probe):
+        own, others = rows[side[rows]], np.flatnonzero(~side)
+        first, end = (others.searchsorted(place, "right") for place in (own, own + partners[own]))
+        yield from ((left, others[right]) for left, right in _pairs(own, first, end - first))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -8,20 +8,33 @@ Yu, "Efficient similarity joins for near duplicate detection", 2008). The join t
    positional and bitmap filters are gathered into groups of candidates.
 2. Only the candidates' texts are shuffled to their groups, where the Jaccard similarity is verified.
 
+Words with too many postings for one task are left out of that, and their lines are joined in blocks and tiles.
 No filter can reject a similar pair. Words and lines are told apart by hashes of 64 bits or more.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binaries, bytes_of, changes, offsets_of, owners_of, portions, ranges, run_offsets
-from playtally.llm.buckets import KIND_SHIFT, crowded_buckets, in_sample, in_tiles, map_buckets, pairs_ahead, unite
+from playtally.llm.buckets import (
+    KIND_SHIFT,
+    crowded_buckets,
+    in_blocks,
+    in_sample,
+    in_tiles,
+    map_buckets,
+    pairs_ahead,
+    probes_of,
+    unite,
+)
 from playtally.llm.frames import (
     DOCUMENT_KEY,
     SLICE_BYTES,
@@ -32,7 +45,7 @@ from playtally.llm.frames import (
     stored,
     with_results,
 )
-from playtally.llm.sketches import CountTable
+from playtally.llm.sketches import BloomFilter, CountTable, extend_hash
 from playtally.llm.words import Words
 from playtally.operators.lookup import lookup
 
@@ -40,6 +53,7 @@ SIMILARITY_PERCENT = 80
 BLOCK_LINES = 2**12  # of the shortest kind; blocks of longer lines hold fewer
 
 _WIDEST_BITMAP = 128  # in cells of 64 bits
+_WORDS_PER_PARCEL_BUCKET = 2**18  # about a fifth of all words are posted
 _REMEMBERED_LINES = 2**20
 _PLACE = (*DOCUMENT_KEY, "line_no")
 
@@ -50,9 +64,13 @@ def _kinds(sizes: np.ndarray) -> np.ndarray:
 
 
 def _entry_type(kind: int) -> np.dtype:
-    """What a posting says of its line. `rest` counts the set's words from the posted one on."""
-    cells = min(2**kind, _WIDEST_BITMAP)
-    return np.dtype([("line_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("bitmap", "<u8", (cells,))])
+    """A posting. `rest` counts the set's words from the posted one on, and is 0 if the posting is to be left out."""
+    bitmap = ("bitmap", "<u8", (min(2**kind, _WIDEST_BITMAP),))
+    return np.dtype([("word", "<u8"), ("line_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), bitmap])
+
+
+def _packed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binaries(entries.view(np.uint8), offsets * entries.itemsize)
 
 
 def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +107,7 @@ class _SetJoin:
         entries = entries[changes(entries)]
         return hashes[by_rarity][entries & 0xFFFFFFFF], entries.searchsorted(np.arange(len(texts) + 1) << 32)
 
-    def _post(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+    def _post(self, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         """A pair meets in a bucket of its smaller set's kind, where all bitmaps have a width fit for that size."""
         tokens, offsets = self._ordered_sets(batch["text"])
         sizes, line_ids = np.diff(offsets), batch["line_id"].to_numpy()
@@ -104,11 +122,10 @@ class _SetJoin:
             places, owners = ranges(offsets[lines], prefixes[lines]), owners_of(offsets_of(prefixes[lines]))
             for part in portions(np.full(len(places), entry_type.itemsize), SLICE_BYTES):
                 entries = of_lines.take(owners[part])
-                entries["rest"] = offsets[lines + 1][owners[part]] - places[part]
-                buckets = kind << KIND_SHIFT | (tokens[places[part]] >> 64 - KIND_SHIFT).view(np.int64)
-                yield buckets, binaries(entries.view(np.uint8), np.arange(len(entries) + 1) * entry_type.itemsize)
+                entries["word"], entries["rest"] = tokens[places[part]], offsets[lines + 1][owners[part]] - places[part]
+                yield kind, entries
 
-    def postings(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def _entries(self, slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Post each line of a task, however often it comes there, once under each word of its prefix."""
         seen: set[int] = set()
         for batch in slices:
@@ -119,20 +136,45 @@ class _SetJoin:
                 seen.clear()
             seen.update(new)
 
+    def postings(self, slices: Iterator[pa.RecordBatch], only: BloomFilter | None) -> Iterator[Columns]:
+        """A row for each posting, or for those under `only` some words, with one bucket for each kind and word."""
+        for kind, entries in self._entries(slices):
+            entries = entries[only.find(entries["word"])] if only else entries
+            words, size = entries["word"].copy(), len(entries)
+            buckets = kind << KIND_SHIFT | (words >> 64 - KIND_SHIFT).view(np.int64)
+            packed = _packed(entries, np.arange(size + 1))
+            yield buckets, words.view(np.int64), entries["line_id"], np.full(size, 2**kind), packed
+
+    def parcels(self, slices: Iterator[pa.RecordBatch], buckets: int, crowded: BloomFilter) -> Iterator[Columns]:
+        """The postings in few rows, since many words share a bucket. Those of `crowded` words go by their lines."""
+        for kind, entries in self._entries(slices):
+            targets, left_out = (entries["word"] % buckets).view(np.int64), crowded.find(entries["word"])
+            targets[left_out], entries["rest"][left_out] = entries["line_id"][left_out] % buckets, 0
+            order = np.argsort(targets)
+            offsets = run_offsets(targets[order])
+            yield kind << KIND_SHIFT | targets[order[offsets[:-1]]], _packed(entries.take(order), offsets)
+
     def _groups_of_kind(self, batch: pa.RecordBatch, kind: int) -> Columns:
-        entries = bytes_of(batch["entry"])[0].view(_entry_type(kind))
-        keys = owners_of(run_offsets(batch["bucket"].to_numpy())) << 32 | entries["size"]
+        data, offsets = bytes_of(batch["entries"])
+        entries, probes = data.view(_entry_type(kind)), probes_of(batch)
+        owners = owners_of(offsets // entries.itemsize)
+        lists = pd.factorize(extend_hash(entries["word"], batch["bucket"].to_numpy().view(np.uint64)[owners]))[0]
+        keys = lists << 32 | entries["size"]
         rows = np.lexsort((entries["line_id"], keys))
-        rows = rows[changes(keys[rows], entries["line_id"][rows])]
-        line_ids, sizes, rests = (entries[name][rows].astype(np.int64) for name in ("line_id", "size", "rest"))
-        keys, bitmaps = keys[rows], entries["bitmap"].take(rows, 0)
+        if probes is None:
+            rows = rows[changes(keys[rows], entries["line_id"][rows])]
+        else:
+            probes = probes[owners[rows]]
+        entries, keys = entries.take(rows), keys[rows]
+        line_ids, sizes, rests = (entries[name].astype(np.int64) for name in ("line_id", "size", "rest"))
+        bitmaps = entries["bitmap"].copy()
 
         # If this is the first word that two sets share, at most the rest of either set can overlap. That bounds
         # the partner's size: at a set's first word it is the length filter, further on the positional filter.
         largest_partner = (rests * (100 + self.percent) // self.percent - sizes).clip(0, 2**32 - 1)
         partners = keys.searchsorted(keys - sizes + largest_partner, "right") - np.arange(len(keys)) - 1
         roots = np.arange(len(keys))
-        for left, right in pairs_ahead(np.where(sizes <= 64 << kind, partners, 0)):
+        for left, right in pairs_ahead(np.where(sizes <= 64 << kind, partners, 0), probes):
             fits = np.flatnonzero(sizes[left] <= largest_partner[right])
             left, right = left[fits], right[fits]
             apart = np.bitwise_count(bitmaps.take(left, 0) ^ bitmaps.take(right, 0)).sum(axis=1, dtype=np.int64)
@@ -142,31 +184,33 @@ class _SetJoin:
         # A group is named after its members, so that one found under several words is verified once.
         names = np.zeros_like(line_ids)
         np.add.at(names, roots, line_ids)
-        grouped = np.bincount(roots)[roots] > 1
-        return names[roots[grouped]], line_ids[grouped]
+        rows = np.flatnonzero((np.bincount(roots)[roots] > 1) | (rests == 0))
+        is_open = np.ones(len(rows), bool) if probes is None else probes[rows]
+        return pa.array(names[roots[rows]], mask=rests[rows] == 0), line_ids[rows], is_open
 
     def candidate_groups(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The lines of each bucket that are connected by pairs that pass all filters."""
+        """The lines of a word that are connected by pairs that pass all filters; and, in no group, those left out."""
         kinds = batch["bucket"].to_numpy() >> KIND_SHIFT
         for start, stop in pairwise(run_offsets(kinds).tolist()):
             yield self._groups_of_kind(batch[start:stop], int(kinds[start]))
 
 
 def _later_matches(batch: pa.RecordBatch, percent: int) -> Iterator[Columns]:
-    """The places of the lines that are similar to an earlier line of their group. The first match settles it."""
+    """The open lines that are similar to an earlier line of their group. The first match settles it."""
 
     def similar(one: set, other: set) -> bool:
         return len(one & other) * (100 + percent) >= (len(one) + len(other)) * percent
 
     batch = batch.sort_by([(name, "ascending") for name in ("bucket", *_PLACE)])
-    texts, matched = batch["text"].cast(pa.binary()).to_numpy(zero_copy_only=False), []
+    texts = batch["text"].cast(pa.binary()).to_numpy(zero_copy_only=False)
+    matched = batch["is_open"].to_numpy(zero_copy_only=False)
     for start, stop in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist()):
         earlier: list[set] = []
-        for text in texts[start:stop]:
-            words = set(text.split())
-            matched.append(any(similar(words, other) for other in earlier))
+        for row in range(start, stop):
+            words = set(texts[row].split())
+            matched[row] = matched[row] and any(similar(words, other) for other in earlier)
             earlier.append(words)
-    yield batch.select(_PLACE).filter(pa.array(matched)).columns
+    yield batch.select(["line_id", *_PLACE]).filter(matched).columns
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -186,21 +230,49 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     return lookup(occurrences, repeated, *identity).where(place > F.col("first")).select(*_PLACE)
 
 
-def _later_near_copies(docs: DataFrame, join: _SetJoin, block_lines: int) -> DataFrame:
-    """The places of those first occurrences that are similar to a different, earlier line."""
+def _postings(lines: DataFrame, join: _SetJoin, only: BloomFilter | None = None) -> DataFrame:
+    schema = "bucket bigint, word bigint, line_id bigint, weight bigint, entries binary"
+    return map_partitions(lines.select("line_id", "text"), partial(join.postings, only=only), schema)
+
 
-    def postings(some: DataFrame) -> DataFrame:
-        return map_partitions(_lines(some).select("line_id", "text"), join.postings, "bucket bigint, entry binary")
+def _candidates(postings: DataFrame, join: _SetJoin) -> DataFrame:
+    """Each `line_id` with the groups that it is a candidate in, as `bucket`."""
+    members = map_buckets(postings, join.candidate_groups, "bucket bigint, line_id bigint, is_open boolean")
+    return stored(members.groupBy("bucket", "line_id").agg(F.max("is_open").alias("is_open")))
 
-    size = F.pow(2, F.shiftright("bucket", KIND_SHIFT))
-    crowded = crowded_buckets(postings(docs.where(in_sample("text"))).distinct(), block_lines, size)
-    tiled = in_tiles(postings(docs), crowded, "entry")
-    members = stored(map_buckets(tiled, join.candidate_groups, "bucket bigint, line_id bigint").distinct())
+
+def _verified(candidates: DataFrame, join: _SetJoin) -> DataFrame:
+    schema = "line_id bigint, doc_order bigint, text_hash bigint, line_no int"
+    return stored(map_buckets(candidates, partial(_later_matches, percent=join.percent), schema))
+
+
+def _matches_in_crowds(lines: DataFrame, join: _SetJoin, crowded: BloomFilter, block_lines: int) -> Iterator[DataFrame]:
+    """Join distinct lines under their crowded words: in blocks while that halves the open ones, and then in tiles."""
+    postings = still_open = stored(_postings(lines, join, crowded))
+    count, before = postings.count(), None
+    while count and (before is None or 2 * count <= before):
+        blocks = in_blocks(still_open, crowded_buckets(still_open, block_lines), "line_id")
+        yield (matched := _verified(_candidates(blocks, join).join(lines, "line_id"), join))
+        still_open = stored(still_open.join(matched, "line_id", "left_anti"))
+        count, before = still_open.count(), count
+    tiles = in_tiles(postings, still_open, block_lines, "line_id")
+    yield _verified(_candidates(tiles, join).join(lines, "line_id"), join)
+
+
+def _later_near_copies(docs: DataFrame, join: _SetJoin, block_lines: int) -> DataFrame:
+    """The places of those first occurrences that are similar to a different, earlier line."""
+    sample = _postings(_lines(docs.where(in_sample("text"))), join).selectExpr("word AS bucket", "line_id", "weight")
+    crowded = BloomFilter.of(crowded_buckets(sample.distinct(), block_lines, sampled=True), "bucket")
+    post = partial(join.parcels, buckets=join.counts.total // _WORDS_PER_PARCEL_BUCKET + 1, crowded=crowded)
+    parcels = map_partitions(_lines(docs).select("line_id", "text"), post, "bucket bigint, entries binary")
 
     firsts = _lines(docs).groupBy("line_id").agg(F.min(F.struct(*_PLACE, "text")).alias("first"))
-    candidates, percent = members.join(firsts, "line_id").select("bucket", "first.*"), join.percent
-    schema = "doc_order bigint, text_hash bigint, line_no int"
-    return stored(map_buckets(candidates, lambda batch: _later_matches(batch, percent), schema))
+    candidates = stored(_candidates(parcels, join).join(firsts.select("line_id", "first.*"), "line_id"))
+    matches = [_verified(candidates.where("bucket IS NOT NULL"), join)]
+    if crowded.cells.any():
+        left_out = candidates.where("bucket IS NULL").select("line_id", *_PLACE, "text")
+        matches += _matches_in_crowds(left_out, join, crowded, block_lines)
+    return reduce(DataFrame.union, matches).select(*_PLACE)
 
 
 def dedup_lines(

@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from playtally.llm.arrays import owners_of, run_offsets
-from playtally.llm.buckets import KIND_SHIFT, crowded_buckets, in_sample, in_tiles, map_buckets, pairs_ahead, unite
+from playtally.llm.buckets import (
+    KIND_SHIFT,
+    crowded_buckets,
+    in_blocks,
+    in_sample,
+    in_tiles,
+    map_buckets,
+    pairs_ahead,
+    probes_of,
+    unite,
+)
 from playtally.llm.frames import DOCUMENT_KEY, Columns, document_key, map_slices, stored
 from playtally.llm.golay import INDEX_BITS, nearby_codewords
 from playtally.operators.graphs import connected_components
@@ -78,16 +88,27 @@ def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> Iterator[Column
     rows, which = np.nonzero(last_keys >= 0)
     keys = owners_of(run_offsets(buckets))[rows] << INDEX_BITS | last_keys[rows, which]
     order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[rows[order]]
+    keys, nodes, probes = keys[order], nodes[rows[order]], probes_of(batch)
+    partners = keys.searchsorted(keys, "right") - np.arange(len(keys)) - 1
 
     roots, values = np.arange(len(distinct)), distinct[nodes].view(np.uint64)
-    for left, right in pairs_ahead(keys.searchsorted(keys, "right") - np.arange(len(keys)) - 1):
+    for left, right in pairs_ahead(partners, None if probes is None else probes[shared][rows[order]]):
         close = np.bitwise_count(values[left] ^ values[right]) <= max_distance
         unite(roots, nodes[left[close]], nodes[right[close]])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     yield distinct[roots[linked]], distinct[linked]
 
 
+def _outsiders(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows that `links` don't yet connect to their bucket's largest component. Only they can add a connection."""
+    components = connected_components(links).toDF("fingerprint", "component")
+    component = F.coalesce("component", "fingerprint")
+    labelled = stored(crowds.join(components, "fingerprint", "left").withColumn("component", component))
+    sizes = labelled.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    return stored(lookup(labelled, stored(largest), "bucket").where("component <> largest").select(*crowds.columns))
+
+
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Edges (low, high) that connect distinct `fingerprint`s exactly as all pairs within `max_distance` bits do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
@@ -97,12 +118,19 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, blo
         schema = "bucket bigint, fingerprint bigint"
         return map_slices(some.select("fingerprint"), _postings, schema, _FINGERPRINT_SLICE_BYTES)
 
-    crowded = crowded_buckets(postings(distinct.where(in_sample("fingerprint"))), block_rows)
+    def links_in(rows: DataFrame) -> DataFrame:
+        links = map_buckets(rows, lambda batch: _spanning_links(batch, max_distance), "low bigint, high bigint")
+        return stored(links.distinct())
+
+    crowded = crowded_buckets(postings(distinct.where(in_sample("fingerprint"))), block_rows, sampled=True)
     # A file of fingerprints is small for the work that it makes, so its rows are shared out first.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = in_tiles(postings(distinct.repartition(tasks, "fingerprint")), crowded, "fingerprint")
-    links = map_buckets(tiled, lambda batch: _spanning_links(batch, max_distance), "low bigint, high bigint")
-    return stored(links.distinct())
+    posted = postings(distinct.repartition(tasks, "fingerprint"))
+    links = links_in(in_blocks(posted, crowded, "fingerprint"))
+    if crowded.isEmpty():
+        return links
+    crowds = stored(lookup(posted, crowded, "bucket").where("blocks IS NOT NULL").drop("blocks"))
+    return links.union(links_in(in_tiles(crowds, _outsiders(crowds, links), block_rows, "fingerprint")))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -80,7 +80,7 @@ def _open_pieces(texts: DataFrame, window: int, pieces_per_salt: int) -> DataFra
 
     A hot anchor is salted. Each salt then passes on its own first copy, and the suffix array finds the earliest.
     """
-    hot = crowded_buckets(_pieces(texts.where(in_sample(*DOCUMENT_KEY)), window), pieces_per_salt)
+    hot = crowded_buckets(_pieces(texts.where(in_sample(*DOCUMENT_KEY)), window), pieces_per_salt, sampled=True)
     salted = lookup(_pieces(texts, window), hot, "bucket").withColumn("salt", F.pmod(F.xxhash64(*_PLACE), "blocks"))
     anchor = Window.partitionBy("bucket", "salt").orderBy("digest", *_PLACE)
     whole = anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
