@@ -1,40 +1,46 @@
 """The reports that need nothing but an event table or a topic, by the names that the command line uses."""
 
+from datetime import timedelta
+
 from playtally.analytics import engagement, matches, metrics, postmatch, quality, ratings, revenue, sessions, sketches
+from playtally.analytics.ranges import CumulativeReport, DatedReport, EventReport, LocatedReport
 from playtally.operators import attribution
 
-# Functions of decoded events.
+_DAY = timedelta(days=1)
+_LONGEST_WINDOW = max(engagement.ROLLING_DAYS) * _DAY
+
+# Functions of decoded events, each with the history that it needs.
 EVENT_REPORTS = {
-    "totals": metrics.totals,
-    "minute-totals": metrics.minute_totals,
-    "daily-users": metrics.daily_users,
-    "daily-users-cube": metrics.daily_users_cube,
-    "revenue-by-country": metrics.revenue_by_country_asof,
-    "matches-by-country": metrics.matches_by_country_asof,
-    "latest-countries": attribution.latest_countries,
-    "country-history": attribution.country_history,
-    "daily-kpis": engagement.daily_kpis,
-    "rolling-users": engagement.rolling_active_users,
-    "retention": engagement.retention_cohorts,
-    "funnel": engagement.conversion_funnel,
-    "profiles": engagement.player_profiles,
-    "sessions": sessions.play_sessions,
-    "cohort-revenue": revenue.cohort_revenue,
-    "top-spenders": revenue.top_spenders,
-    "products": revenue.product_revenue,
-    "tiers": matches.tier_stats,
-    "streaks": matches.win_streaks,
-    "head-to-head": matches.head_to_head,
-    "country-matchups": matches.country_matchups,
-    "peak-matches": matches.peak_concurrency,
-    "rival-groups": matches.rival_groups,
-    "pagerank": ratings.player_pagerank,
-    "elo": ratings.weekly_elo,
-    "approx-daily-users": sketches.approx_daily_users,
-    "quantiles": sketches.daily_quantiles,
-    "heavy-hitters": sketches.heavy_hitters,
-    "duplicates": quality.duplicate_deliveries,
-    "columns": quality.column_profile,
+    "totals": EventReport(metrics.totals),
+    "minute-totals": EventReport(metrics.minute_totals),
+    "daily-users": EventReport(metrics.daily_users),
+    "daily-users-cube": EventReport(metrics.daily_users_cube),
+    "revenue-by-country": LocatedReport(metrics.revenue_by_country_asof),
+    "matches-by-country": LocatedReport(metrics.matches_by_country_asof),
+    "latest-countries": CumulativeReport(attribution.latest_countries),
+    "country-history": DatedReport(attribution.country_history, "valid_from"),
+    "daily-kpis": DatedReport(engagement.daily_kpis, "event_date", after=_DAY),
+    "rolling-users": DatedReport(engagement.rolling_active_users, "event_date", _LONGEST_WINDOW, _DAY),
+    "retention": DatedReport(engagement.retention_cohorts, "cohort_date"),
+    "funnel": CumulativeReport(engagement.conversion_funnel),
+    "profiles": CumulativeReport(engagement.player_profiles),
+    "sessions": DatedReport(sessions.play_sessions, "session_start", before=sessions.SESSION_GAP),
+    "cohort-revenue": DatedReport(revenue.cohort_revenue, "cohort_week"),
+    "top-spenders": LocatedReport(revenue.top_spenders),
+    "products": EventReport(revenue.product_revenue),
+    "tiers": EventReport(matches.tier_stats),
+    "streaks": CumulativeReport(matches.win_streaks),
+    "head-to-head": EventReport(matches.head_to_head),
+    "country-matchups": LocatedReport(matches.country_matchups),
+    "peak-matches": DatedReport(matches.peak_concurrency, "start_hour", timedelta(0), 2 * _DAY),
+    "rival-groups": EventReport(matches.rival_groups),
+    "pagerank": EventReport(ratings.player_pagerank),
+    "elo": CumulativeReport(ratings.weekly_elo),
+    "approx-daily-users": EventReport(sketches.approx_daily_users),
+    "quantiles": EventReport(sketches.daily_quantiles),
+    "heavy-hitters": EventReport(sketches.heavy_hitters),
+    "duplicates": EventReport(quality.duplicate_deliveries),
+    "columns": EventReport(quality.column_profile),
 }
 
 # Functions of a topic's messages.

@@ -1,4 +1,4 @@
-"""The daily-users report as a job over a whole topic, and as a stored table that is refreshed day by day."""
+"""The daily-users report as a job over a whole topic, and as stored tables that are refreshed day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +56,33 @@ class DailyUsersStore:
         # Counted distinctly, since a killed append and its retry may both have stored a user.
         groups = self.users_table.read_partitions(days).groupBy(*DAILY_GROUP)
         self.report_table.replace(groups.agg(F.count_distinct("user_id").alias("distinct_users")))
+
+
+class LiveDailyUsers(ParquetTable):
+    """The report, partitioned by day, as a stream keeps it that knows by itself which users are new to a group."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        schema = "country string, platform string, distinct_users bigint, counted_by string, date date"
+        super().__init__(spark, name, schema, ["date"])
+
+    def report(self) -> DataFrame:
+        return self.read().select(*DAILY_GROUP, "distinct_users")
+
+    def add(self, gains: DataFrame, label: str) -> None:
+        """Add each group's `new_users` of the batch with that label, once however often the batch is run.
+
+        A stream with a new checkpoint counts from the topic's start, so it starts each group afresh.
+        """
+        stored, new, counted_by = F.max("distinct_users"), F.max("new_users"), F.max("counted_by")
+        count = (
+            F.when(new.isNull() | (counted_by == label), stored)
+            .when(counted_by.startswith(label.rpartition("-")[0]), stored + new)
+            .otherwise(new)
+        )
+        # Versions that the previous batch replaced have had a trigger's time to be read to the end.
+        self.retire_versions()
+        with cached(gains):
+            if days := self.partitions_of(gains):
+                groups = self.read_partitions(days).unionByName(gains, allowMissingColumns=True).groupBy(*DAILY_GROUP)
+                last_batch = F.nvl2(new, F.lit(label), counted_by).alias("counted_by")
+                self.replace(groups.agg(count.alias("distinct_users"), last_batch))

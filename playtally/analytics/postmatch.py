@@ -26,12 +26,26 @@ class PostmatchTable(ParquetTable):
     def sides(self) -> DataFrame:
         return self.read().drop("event_date")
 
-    def load(self, sides: DataFrame) -> None:
-        """Add the sides that aren't stored yet, looking only at the days that they belong to."""
+    def add_sides(self, sides: DataFrame) -> None:
+        self.append(sides.withColumn("event_date", event_date()))
+
+    def load(self, sides: DataFrame) -> bool:
+        """Add the sides that aren't stored yet, and say whether there were any.
+
+        Only their days are looked at, and there only the row groups that reach into their range of seq.
+        """
         self.recover()
         with cached(sides.withColumn("event_date", event_date())) as rows:
-            stored = self.read_partitions(self.partitions_of(rows))
-            self.append(rows.join(stored, ["seq", "side"], "left_anti"))
+            days = rows.groupBy("event_date").agg(F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+            if not days:
+                return False
+            in_range = F.col("seq").between(min(day.low for day in days), max(day.high for day in days))
+            stored = self.read_partitions([(day.event_date,) for day in days]).where(in_range)
+            new = rows.join(stored, ["seq", "side"], "left_anti")
+            if new.isEmpty():
+                return False
+            self.append(new)
+            return True
 
 
 def coin_changes(sides: DataFrame) -> DataFrame:
@@ -43,6 +57,13 @@ def coin_changes(sides: DataFrame) -> DataFrame:
     return compared.where("before IS NOT NULL").withColumn("change", F.col("coin_balance") - F.col("before"))
 
 
+def _coin_total(coins: Column) -> Column:
+    """Aggregate: the exact sum of the positive amounts. One that no bigint holds is an error, never a wrong total."""
+    total = F.sum(F.greatest(coins, F.lit(0)).cast("decimal(38,0)"))
+    complaint = F.concat(F.lit("A day's coins don't fit a bigint; look for absurd balances. They are "), total)
+    return F.coalesce(total.try_cast("bigint"), F.raise_error(complaint))
+
+
 def coin_flow(sides: DataFrame) -> DataFrame:
     """Coins gained and lost between a player's successive matches, by the day and tier of the later one."""
     change = F.col("change")
@@ -51,8 +72,8 @@ def coin_flow(sides: DataFrame) -> DataFrame:
         .groupBy(event_date(), "game_tier")
         .agg(
             F.count("*").alias("changes"),
-            F.try_sum(F.greatest(change, F.lit(0))).alias("coins_gained"),
-            F.try_sum(F.greatest(-change, F.lit(0))).alias("coins_lost"),
+            _coin_total(change).alias("coins_gained"),
+            _coin_total(-change).alias("coins_lost"),
         )
     )
 

@@ -7,7 +7,8 @@ from playtally.functions import utc
 from playtally.functions.events import is_decided_match, loser
 from playtally.operators.graphs import pagerank
 from playtally.operators.lookup import LookupJoin, values_of
-from playtally.sources.folders import Iterate, materialize, no_rows
+from playtally.sources.folders import Folder, materialize, scratch_folder
+from playtally.streaming.state import KeyedTable
 
 # Elo constants: the first rating, the lead that gives odds of ten to one, and the most that a match and a
 # week can move a rating.
@@ -16,6 +17,8 @@ RATING_SCALE = 400.0
 MATCH_STEP = 32.0
 WEEK_STEP = 700.0
 
+_WEEKS_PER_FOLD = 12
+
 
 def player_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank with each lost match as a link to its winner, so that beating the strong counts for more."""
@@ -37,24 +40,27 @@ def expected_score(rating: Column, opponent_rating: Column) -> Column:
     return 1 / (1 + F.pow(10.0, (opponent_rating - rating) / RATING_SCALE))
 
 
-def _after_week(ratings: DataFrame, matches: DataFrame, strategy: LookupJoin) -> DataFrame:
-    """The ratings, kept as what each player has `gained` since the start, after one week's matches."""
+def _standings(folder: Folder) -> KeyedTable:
+    """What each player has `gained` since the start, in how many matches and weeks: the sum of their weeks' changes."""
+
+    def added_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("gained", "match_count", "weeks")))
+
+    schema = "user_id string, gained double, match_count bigint, weeks bigint"
+    return KeyedTable(folder, schema, added_up, rewrite_below_bytes=0, max_changes=_WEEKS_PER_FOLD)
+
+
+def _changes_of_week(ratings: DataFrame, matches: DataFrame, strategy: LookupJoin) -> DataFrame:
+    """What one week's matches add to the standings of those who played them."""
     for role in ("winner", "loser"):
         matches = strategy.join(matches, ratings.select("user_id", "gained").toDF(role, f"{role}_gained"), role)
     winner, beaten = (F.coalesce(f"{role}_gained", F.lit(0.0)) for role in ("winner", "loser"))
-    played = F.sum("played")
-    step = F.least(F.lit(MATCH_STEP), F.try_divide(F.lit(WEEK_STEP), played))
+    step = F.least(F.lit(MATCH_STEP), WEEK_STEP / F.count("*"))
     return (
         matches.withColumn("surprise", 1 - expected_score(winner, beaten))
-        .selectExpr("stack(2, winner, surprise, loser, -surprise) AS (user_id, surprise)", "1 AS played")
-        .unionByName(ratings, allowMissingColumns=True)
-        .fillna(0)
+        .selectExpr("stack(2, winner, surprise, loser, -surprise) AS (user_id, surprise)")
         .groupBy("user_id")
-        .agg(
-            (F.sum("gained") + step * F.sum("surprise")).alias("gained"),
-            (F.sum("match_count") + played).alias("match_count"),
-            (F.sum("weeks") + (played > 0).cast("bigint")).alias("weeks"),
-        )
+        .agg((step * F.sum("surprise")).alias("gained"), F.count("*").alias("match_count"), F.lit(1).alias("weeks"))
     )
 
 
@@ -62,14 +68,17 @@ def weekly_elo(events: DataFrame) -> DataFrame:
     """Elo ratings, updated once per week from all of that week's matches.
 
     Weeks depend on each other, but the matches within one don't. They are stored by week, so the whole loop
-    reads each of them once.
+    reads each of them once. A week writes a row for each of its own players only, so the stray weeks of wrong
+    clocks cost little.
     """
     timed = events.where(is_decided_match() & F.col("event_time").isNotNull())
     matches = materialize(timed.select("winner", loser().alias("loser"), utc.week("event_time").alias("week")), "week")
     players = values_of(matches, ["winner", "loser"])
     strategy = LookupJoin.choose(players, players.distinct().withColumn("gained", F.lit(0.0)))
 
-    ratings = Iterate(no_rows(events.sparkSession, "user_id string, gained double, match_count bigint, weeks bigint"))
+    standings = _standings(scratch_folder(events.sparkSession, "ratings"))
     for (week,) in sorted(matches.select("week").distinct().collect()):
-        ratings.advance(_after_week(ratings.rows, matches.where(F.col("week") == week), strategy))
-    return ratings.rows.select("user_id", (START_RATING + F.col("gained")).alias("rating"), "match_count", "weeks")
+        played = matches.where(F.col("week") == week)
+        wanted = None if strategy.broadcast else values_of(played, ["winner", "loser"]).distinct().toDF("user_id")
+        standings.upsert(f"week-{week}", _changes_of_week(standings.read(only=wanted), played, strategy))
+    return standings.read().select("user_id", (START_RATING + F.col("gained")).alias("rating"), "match_count", "weeks")

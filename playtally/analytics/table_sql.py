@@ -46,6 +46,15 @@ DAILY_BREAKDOWN = f"""
     FROM IDENTIFIER(:events) GROUP BY 1, 2, 3, 4
 """
 
+# Purchases by users who didn't start the app on that day.
+PURCHASES_WITHOUT_LAUNCH = f"""
+    WITH launched AS (
+        SELECT DISTINCT user_id AS launcher, {_EVENT_DATE} AS day FROM IDENTIFIER(:events) WHERE event_type = 'init'
+    )
+    SELECT * FROM IDENTIFIER(:events) LEFT ANTI JOIN launched ON user_id = launcher AND {_EVENT_DATE} = day
+    WHERE event_type = 'in-app-purchase'
+"""
+
 
 def ask(spark: SparkSession, statement: str, table_name: str) -> DataFrame:
     """Run SQL text against the named event table or view."""

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally import commands
 from playtally.analytics.catalog import EVENT_REPORTS, POSTMATCH_REPORTS, TOPIC_REPORTS
-from playtally.analytics.daily_users import DailyUsersStore, report_daily_users
+from playtally.analytics.daily_users import LiveDailyUsers, report_daily_users
 from playtally.analytics.postmatch import PostmatchTable
 from playtally.operators.attribution import saved_countries
+from playtally.operators.removal import ExpiredTotals
 from playtally.operators.rules import read_rules
 from playtally.operators.validation import Contracts, read_contracts
 from playtally.plans.catalog import all_plans
+from playtally.schemas import parse_columns
 from playtally.session import build_session
 from playtally.sources.event_table import EventTable, iceberg_catalog_settings, open_event_table
 from playtally.sources.topics import Topic, open_topic
@@ -59,16 +61,24 @@ def _event_table(name: str) -> EventTable:
     return open_event_table(SparkSession.active(), name)
 
 
-def _report_store(name: str) -> DailyUsersStore:
-    return DailyUsersStore(SparkSession.active(), name)
+def _report_store(name: str) -> LiveDailyUsers:
+    return LiveDailyUsers(SparkSession.active(), name)
 
 
 def _postmatch_table(name: str) -> PostmatchTable:
     return PostmatchTable(SparkSession.active(), name)
 
 
+def _expired_totals(name: str) -> ExpiredTotals:
+    return ExpiredTotals(SparkSession.active(), name)
+
+
+def _parquet(path: str) -> DataFrame:
+    return SparkSession.active().read.parquet(path)
+
+
 def _countries(path: str) -> DataFrame:
-    return saved_countries(SparkSession.active().read.parquet(path))
+    return saved_countries(_parquet(path))
 
 
 def _contracts(folder: str) -> Contracts:
@@ -97,7 +107,10 @@ SETTINGS = {
     "quarantine": Setting("folder for rejected messages"),
     "checkpoint": Setting("folder for the job's progress and state"),
     "output": Setting("folder for the results"),
-    "side_output": Setting("folder for messages that are too late, too early or untimed"),
+    "side_output": Setting("folder for messages that don't count, such as those that come out of order"),
+    "state": Setting("a job's checkpoint, or the output folder of a table of users"),
+    "files_per_trigger": Setting("rate limit of each stage that reads a folder", int),
+    "printing": _one_of({"on": True, "off": False}),
     "interval": Setting("time between triggers, such as '30 seconds'"),
     "rules": Setting("YAML file of cleaning rules, in place of the standard ones", read_rules),
     "plugins": Setting("Python modules that register rule types of your own, separated by commas"),
@@ -108,6 +121,9 @@ SETTINGS = {
     "s3_endpoint": Setting("address of a self-hosted S3 store under the Iceberg catalog"),
     "store": Setting("report table: namespace.table", _report_store),
     "sides": Setting("table of post-match reports: namespace.table", _postmatch_table),
+    "totals": Setting("table for the totals of expired days: namespace.table", _expired_totals),
+    "requests": Setting("Parquet list of each user_id to erase", _parquet),
+    "columns": Setting("new columns as name:type=key or name:type=object/key, separated by commas", parse_columns),
     "countries": Setting("Parquet lookup of user_id and country", _countries),
     "allowance": Setting("minutes by which an event may arrive late or early", _minutes),
     "disorder": Setting("minutes by which the partitions of the topic may lag behind each other", _minutes),
@@ -116,7 +132,7 @@ SETTINGS = {
     "complete_until": Setting("catch up, close all results up to this UTC arrival time, stop", datetime.fromisoformat),
     "since": Setting("first UTC event time to include", datetime.fromisoformat),
     "until": Setting("first UTC event time to leave out", datetime.fromisoformat),
-    "cutoff": Setting("first UTC day that the model must not learn from", date.fromisoformat),
+    "cutoff": Setting("first UTC day that stays in the table, or that a model must not learn from", date.fromisoformat),
     "statement": Setting("SQL text"),
     "data": Setting("folder of exported tables"),
     "report": _one_of(EVENT_REPORTS),
@@ -129,25 +145,29 @@ SETTINGS = {
 _STREAM = "source checkpoint"
 _RULES = "rules plugins"
 _CATALOG = "catalog_uri warehouse s3_endpoint"
-_CLOCK = "interval complete_until"
-_EVENT_TIME = f"{_CLOCK} allowance disorder"
+_ORDER = "interval disorder side_output"
+_CLOCK = f"{_ORDER} complete_until"
+_EVENT_TIME = f"{_CLOCK} allowance"
+_ROUTE = f"interval files_per_trigger {_RULES}"
 
 COMMANDS = {
     "clean": Command(Cleaner, f"{_STREAM} sink quarantine", f"interval {_RULES} contracts"),
     "repair": Command(Repairer, f"{_STREAM} sink quarantine rules", "interval plugins contracts"),
     "daily-users": Command(report_daily_users, "source", "output"),
-    "metrics": Command(MinuteBatchMetrics, f"{_STREAM} output", _CLOCK),
-    "trigger-metrics": Command(TriggerMetrics, f"{_STREAM} output", "interval"),
+    "metrics": Command(MinuteBatchMetrics, f"{_STREAM} output", f"{_CLOCK} printing"),
+    "trigger-metrics": Command(TriggerMetrics, f"{_STREAM} output", "interval printing"),
     "load": Command(TableLoader, f"{_STREAM} table", f"interval {_CATALOG}"),
     "load-postmatch": Command(PostmatchLoader, f"{_STREAM} sides", "interval warehouse"),
     "copy": Command(TopicCopier, f"{_STREAM} sink", "interval"),
-    "raw-to-table": Command(raw_to_table, f"{_STREAM} clean quarantine table", f"interval {_RULES} {_CATALOG}"),
-    "raw-to-metrics": Command(raw_to_metrics, f"{_STREAM} clean quarantine output", f"{_CLOCK} {_RULES}"),
-    "dedup": Command(Deduplicator, f"{_STREAM} sink", "interval memory"),
+    "raw-to-table": Command(raw_to_table, f"{_STREAM} clean quarantine table", f"{_ROUTE} {_CATALOG}"),
+    "raw-to-metrics": Command(
+        raw_to_metrics, f"{_STREAM} clean quarantine output", f"{_ROUTE} complete_until printing"
+    ),
+    "dedup": Command(Deduplicator, f"{_STREAM} sink", f"{_ORDER} memory"),
     "user-countries": Command(UserCountries, f"{_STREAM} output", "interval"),
     "player-state": Command(PlayerState, f"{_STREAM} output", "interval"),
     "live-daily-users": Command(DailyUsers, f"{_STREAM} store", "interval warehouse"),
-    "minute-totals": Command(MinuteTotals, f"{_STREAM} output side_output", _EVENT_TIME),
+    "minute-totals": Command(MinuteTotals, f"{_STREAM} output", _EVENT_TIME),
     "minute-countries": Command(MinuteCountries, f"{_STREAM} output countries", _EVENT_TIME),
     "sliding-revenue": Command(SlidingRevenue, f"{_STREAM} output", _EVENT_TIME),
     "sessions": Command(Sessions, f"{_STREAM} output", f"{_EVENT_TIME} gap"),
@@ -162,6 +182,10 @@ COMMANDS = {
     "compact": Command(commands.compact, "table", "warehouse"),
     "merge": Command(commands.merge, "source table", "warehouse"),
     "reclean": Command(commands.reclean, "table rules", "plugins warehouse"),
+    "erase": Command(commands.erase, "table requests", "warehouse"),
+    "expire": Command(commands.expire, "table totals cutoff", "warehouse"),
+    "add-columns": Command(commands.add_columns, "table columns", "warehouse"),
+    "superseded": Command(commands.list_superseded, "state"),
     "run": Command(commands.run_plan, "plan data", "output"),
 }
 

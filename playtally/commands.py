@@ -1,23 +1,27 @@
 """What the command line's batch commands do. Their parameters are the settings of `playtally.cli`."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics import quality, table_sql
+from playtally.analytics.ranges import EventReport
 from playtally.models.forecasts import predict_churn, predict_spend
 from playtally.models.match_outcomes import predict_outcomes
 from playtally.models.recommendations import recommend_products
-from playtally.operators import maintenance
+from playtally.operators import maintenance, removal
 from playtally.operators.cleaning import rule_impact
 from playtally.operators.decoding import decode, match_sides
 from playtally.operators.rules import Rule
 from playtally.operators.validation import Contracts, read_contracts
 from playtally.plans.catalog import Plan
+from playtally.schemas import WireField
 from playtally.sources.event_table import EventTable, ParquetEventTable
+from playtally.sources.folders import Folder
 from playtally.sources.outputs import show
 from playtally.sources.topics import Topic
+from playtally.streaming.state import superseded_versions
 
 Report = Callable[[DataFrame], DataFrame]
 Model = Callable[[DataFrame, date], DataFrame]
@@ -52,7 +56,7 @@ def answer_sql(table: EventTable, statement: str, output: str | None = None) ->
 
 
 def report_on_table(
-    report: Report,
+    report: EventReport,
     table: EventTable,
     since: datetime | None = None,
     until: datetime | None = None,
@@ -60,7 +64,11 @@ def report_on_table(
 ) -> None:
     """Computes a report over the event table, or over a range of its event times."""
     table.create()
-    _deliver(report.__name__, report(table.events_between(start=since, end=until)), output)
+    try:
+        result = report.over(table, since, until)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    _deliver(report.compute.__name__, result, output)
 
 
 def audit_topic(check: Report, source: Topic, output: str | None = None) -> None:
@@ -98,7 +106,8 @@ def compact(table: EventTable) -> None:
 
 def merge(source: Topic, table: EventTable) -> None:
     """Replays a topic and adds only the rows that the event table lacks."""
-    maintenance.merge_missing(_parquet_table(table), decode(source.read()))
+    fields = _parquet_table(table).wire_fields()
+    maintenance.merge_missing(table, decode(source.read(), list(fields), fields))
 
 
 def reclean(table: EventTable, rules: Sequence[Rule]) -> None:
@@ -106,6 +115,33 @@ def reclean(table: EventTable, rules: Sequence[Rule]) -> None:
     show("Changed values", maintenance.reclean(_parquet_table(table), rules))
 
 
+def erase(table: EventTable, requests: DataFrame) -> None:
+    """Removes listed users from the event table, and lists the old folders that still hold their rows."""
+    table = _parquet_table(table)
+    print(f"Rewrote {removal.erase_players(table, requests)} partitions. The erasure is complete once you delete:")
+    print(*table.superseded_folders(), sep="\n")
+
+
+def expire(table: EventTable, totals: removal.ExpiredTotals, cutoff: date) -> None:
+    """Removes the days before a cutoff from the event table, keeps their totals, and lists their folders."""
+    table = _parquet_table(table)
+    print(f"Emptied {removal.expire_days(table, totals, cutoff)} partitions. No longer in use:")
+    print(*table.superseded_folders(), sep="\n")
+
+
+def add_columns(table: EventTable, columns: Mapping[str, WireField]) -> None:
+    """Adds wire fields to the event table as columns, which the loader fills from its next start."""
+    _parquet_table(table).add_columns(columns)
+
+
+def list_superseded(state: str) -> None:
+    """Lists the versions of a stream's state that earlier runs left behind and that may be deleted."""
+    root = Folder(SparkSession.active(), state)
+    for folder in (root, *(root / name for name in root.names())):
+        for path in superseded_versions(folder):
+            print(path)
+
+
 def run_plan(plan: Plan, data: str, output: str | None = None) -> None:
     """Runs a plan over a folder of exported tables."""
     _deliver(plan.__name__, plan(SparkSession.active(), data), output, sort=False)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -20,10 +20,15 @@ def from_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(0, LAST_SECOND), seconds))
 
 
+def from_micros(micros: int | None) -> Column:
+    """A timestamp literal from microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A datetime without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - EPOCH) // timedelta(microseconds=1)))
+    return from_micros((aware - EPOCH) // timedelta(microseconds=1))
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
@@ -49,15 +54,16 @@ def week(time: Column | str) -> Column:
     return F.date_from_unix_date(days - F.pmod(days + _EPOCH_WEEKDAY, F.lit(7)))
 
 
+def as_text(time: Column | str) -> Column:
+    """The time in whole seconds, as in 2025-04-07 09:30:00."""
+    second = F.pmod(F.unix_seconds(time), DAY)
+    clock = (F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE)
+    return F.format_string("%s %02d:%02d:%02d", day(time).cast("string"), *clock)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
 def earlier(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - by // timedelta(microseconds=1))
-
-
-def latest_of(rows: DataFrame, time: str) -> Column:
-    """Run a query for the greatest `time` among `rows`, and give it as a literal; null if there is none."""
-    [micros] = rows.agg(F.max(F.unix_micros(time))).first()
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -64,15 +64,16 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
 def merge_missing(table: ParquetEventTable, events: DataFrame, load_id: str | None = None) -> None:
     """Add only those of `events` that the table lacks. True repeats survive, and nothing is deleted.
 
-    Events have no id, so rows are equal if all their columns are. With a `load_id` only that write's rows
-    count as present, which completes a write that was interrupted.
+    Events have no id, so rows are equal if all their columns are, but for added ones, which older rows lack.
+    With a `load_id` only that write's rows count as present, which completes a write that was interrupted.
     """
     table.recover()
-    replayed = materialize(events.select(*EVENT_COLUMNS))
+    replayed = materialize(table.conformed(events))
     stored = table.read_partitions(table.partitions_of(with_partition(replayed)))
     if load_id is not None:
         stored = stored.where(F.col("load_id") == load_id)
-    table.add_events(missing_rows(replayed, stored.select(*EVENT_COLUMNS)), load_id)
+    added = replayed.columns[len(EVENT_COLUMNS) :]
+    table.add_events(missing_rows(replayed, stored.select(*replayed.columns), added), load_id)
 
 
 def reclean(table: ParquetEventTable, rules: Sequence[Rule]) -> DataFrame:

@@ -1,19 +1,27 @@
 """The difference between two bags of rows, where equal rows count as often as they occur."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
 
 
-def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
+def missing_rows(wanted: DataFrame, present: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """The rows to add to `present` so that each occurs at least as often as in `wanted`.
 
     This is EXCEPT ALL, except that the copies of one row are written out by many tasks instead of one.
+    A row of `present` that equals no wanted one may still stand for one that differs only in `optional` columns.
     """
     columns = wanted.columns
     signed = wanted.withColumn("_copies", F.lit(1)).unionByName(present.withColumn("_copies", F.lit(-1)))
-    lacking = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") > 0)
+    lacking = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
+    if optional:
+        # Surplus rows sort first, and their count is used up by the variants that follow.
+        variants = Window.partitionBy(*(name for name in columns if name not in optional)).orderBy("_copies", *optional)
+        lacking = lacking.withColumn("_copies", F.least("_copies", F.sum("_copies").over(variants)))
+    lacking = lacking.where(F.col("_copies") > 0)
     remaining = F.explode(F.sequence(F.col("_copies"), F.lit(1), F.lit(-COPIES_PER_CHUNK)))
     # With a fixed number of partitions, Spark won't merge the chunks again for being small.
     tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,24 +1,22 @@
 """The streaming reports, run over a recorded topic with a stop and a restart in the middle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtally.analytics.daily_users import DailyUsersStore
+from playtally.analytics.daily_users import LiveDailyUsers
 from playtally.functions import utc
 from playtally.operators.attribution import added_activity, saved_countries
-from playtally.plans.workspace import Workspace, replay, run_first_trigger
+from playtally.plans.workspace import Workspace, replay, replay_live, stretches_of
 from playtally.sources.dataset import Dataset
 from playtally.sources.folders import materialize
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
-from playtally.streaming.job import StreamJob
-from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics
+from playtally.streaming.job import Route, StreamJob
+from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics, as_pages
 from playtally.streaming.purchase_links import PurchaseLinks
 from playtally.streaming.routes import raw_to_metrics
 from playtally.streaming.user_tables import DailyUsers, PlayerState, UserCountries
 
-_SHOWN_ROWS = 20  # a replayed trigger holds days of batches; all are stored, and the first are shown
-
 
 def _replayed(space: Workspace, data_dir: str, job_type: type[StreamJob], **settings) -> DataFrame:
     job = job_type(source=space.topic("clean"), checkpoint=space.path("checkpoint"), **settings)
@@ -26,33 +24,56 @@ def _replayed(space: Workspace, data_dir: str, job_type: type[StreamJob], **sett
     return job.results()
 
 
+def _numbered(reports: DataFrame, name: str) -> DataFrame:
+    """Add each batch's number in time order, from 1. Only the batches' times meet in one task."""
+    number = F.row_number().over(Window.orderBy("batch_minute")).cast("bigint")
+    return reports.select("batch_minute").distinct().withColumn(name, number).join(reports, "batch_minute")
+
+
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals, revenue by country and matches by country of each arrival minute."""
     space = Workspace(spark)
-    reports = _replayed(space, data_dir, MinuteBatchMetrics, output=space.path("reports"), shown_rows=_SHOWN_ROWS)
+    reports = _replayed(space, data_dir, MinuteBatchMetrics, output=space.path("reports"))
     return reports.orderBy("batch_minute", "report", "country")
 
 
-def wall_clock_trigger_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live report on its one-minute trigger. The first trigger, which is returned, holds the backlog."""
+def wall_clock_trigger_report(
+    spark: SparkSession, data_dir: str, interval: str = TriggerMetrics.interval, triggers: int = 2
+) -> DataFrame:
+    """Run the live report on its wall-clock trigger while the topic arrives; the first trigger holds the backlog."""
+    space = Workspace(spark)
+    folders = {name: space.path(name) for name in ("checkpoint", "output")}
+    job = TriggerMetrics(source=space.topic("clean"), interval=interval, **folders)
+    replay_live(Dataset(spark, data_dir)["clean_messages"], job, triggers)
+    numbered = _numbered(job.results(), "trigger_no").drop("batch_minute")
+    return numbered.orderBy("trigger_no", F.desc("report"), "country")
+
+
+def _metrics_route(space: Workspace, **settings) -> Route:
+    folders = {name: space.path(name) for name in ("quarantine", "checkpoint", "output")}
+    return raw_to_metrics(source=space.topic("raw"), clean=space.topic("clean"), **folders, **settings)
+
+
+def backlog_report_job(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
+    """Work off the queued raw topic under a rate limit, and print every minute's report, whole and in order.
+
+    The limit is chosen so that the backlog takes at least that many triggers.
+    """
     space = Workspace(spark)
-    source = Dataset(spark, data_dir).topic("clean_messages")
-    job = TriggerMetrics(source=source, checkpoint=space.path("checkpoint"), output=space.path("reports"))
-    run_first_trigger(job)
-    return job.results().drop("batch_minute").orderBy(F.desc("report"), "country")
+    raw, (stretches, end) = space.topic("raw"), stretches_of(Dataset(spark, data_dir)["raw_messages"], triggers)
+    for number, stretch in enumerate(stretches):
+        raw.send(stretch, f"stretch-{number}")
+    route = _metrics_route(space, files_per_trigger=len(raw.read().inputFiles()) // triggers)
+    route.catch_up()
+    route.mark_complete(end)
+    metrics = route.stages[-1]
+    metrics.catch_up()
+    return _numbered(materialize(as_pages(metrics.figures())), "position")
 
 
 def raw_to_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw topic, report each minute of it, and add the reports up by day and country."""
-    space = Workspace(spark)
-    route = raw_to_metrics(
-        source=space.topic("raw"),
-        clean=space.topic("clean"),
-        quarantine=space.path("quarantine"),
-        checkpoint=space.path("checkpoint"),
-        output=space.path("reports"),
-        shown_rows=0,
-    )
+    route = _metrics_route(Workspace(spark), printing=False)
     replay(Dataset(spark, data_dir)["raw_messages"], route)
     figures = route.stages[-1].figures().where("country IS NOT NULL")
     return figures.groupBy(utc.day("batch_minute").alias("arrival_date"), "country").agg(*added_activity())
@@ -73,7 +94,7 @@ def stream_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily-users report, as the clean stream keeps it."""
     space = Workspace(spark)
-    return _replayed(space, data_dir, DailyUsers, store=DailyUsersStore(spark, space.table_name("daily_users")))
+    return _replayed(space, data_dir, DailyUsers, store=LiveDailyUsers(spark, space.table_name("daily_users")))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading, querying and maintaining the partitioned tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from playtally.analytics import table_sql
 from playtally.analytics.postmatch import PostmatchTable
 from playtally.functions import money, utc
-from playtally.functions.events import PURCHASE
+from playtally.functions.events import PURCHASE, event_date
 from playtally.operators.decoding import decode, match_sides
 from playtally.operators.distributions import side_by_side
 from playtally.operators.maintenance import compact, merge_missing, reclean
+from playtally.operators.removal import ExpiredTotals, erase_players, expire_days
 from playtally.operators.rules import rules_from_tables
-from playtally.plans.workspace import Workspace, replay, run_first_trigger
-from playtally.schemas import EVENT_COLUMNS
+from playtally.plans.workspace import Workspace, replay, replay_live
+from playtally.schemas import EVENT_COLUMNS, parse_columns
 from playtally.sources.dataset import Dataset
 from playtally.sources.event_table import ParquetEventTable, open_event_table
 from playtally.sources.folders import materialize
@@ -26,6 +27,10 @@ from playtally.streaming.routes import raw_to_table
 SALE_START = datetime(2025, 3, 8, 18, tzinfo=UTC)
 SALE_END = datetime(2025, 3, 11, 6, tzinfo=UTC)
 CHECKPOINT_LOST_AT = datetime(2025, 4, 3, tzinfo=UTC)
+# The cutoffs of two weekly retention runs; and when the table gains which columns.
+RETENTION_CUTOFFS = (date(2025, 3, 1), date(2025, 3, 8))
+WIDENED_AT = datetime(2025, 4, 6, tzinfo=UTC)
+NEW_COLUMNS = "campaign:string=campaign, a_level:bigint=user-a-postmatch-info/level-after-match"
 
 _TYPE_AND_DAY = ("event_type", "event_date")
 
@@ -55,6 +60,14 @@ def sql_matches_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ask_stored(spark, data_dir, table_sql.MATCHES_BY_COUNTRY)
 
 
+def sql_statement_job(
+    spark: SparkSession, data_dir: str, statement: str = table_sql.PURCHASES_WITHOUT_LAUNCH
+) -> DataFrame:
+    """Load the event table and answer SQL text about it; by default, list purchases on days without a launch."""
+    table = Workspace(spark).event_table(Dataset(spark, data_dir)["stored_events"])
+    return table_sql.ask(spark, statement, table.name)
+
+
 def sql_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the event table, create it once more, and count the rows of what the catalog lists."""
     space = Workspace(spark)
@@ -95,16 +108,18 @@ def raw_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sql.ask(spark, table_sql.DAILY_BREAKDOWN, table.name)
 
 
-def lakehouse_snapshot_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the loader on its 30-second trigger until the backlog is in, and list the table's commits.
+def lakehouse_snapshot_commits(
+    spark: SparkSession, data_dir: str, interval: str = TableLoader.interval, triggers: int = 3
+) -> DataFrame:
+    """Run the loader on its 30-second trigger while the topic arrives, and list the table's commits.
 
     The table is made in the session's current catalog. If that is an Iceberg catalog the commits are its
     snapshots; otherwise they are the loads of a Parquet table.
     """
     space = Workspace(spark)
     table = open_event_table(spark, space.table_name("game_events"))
-    source = Dataset(spark, data_dir).topic("clean_messages")
-    run_first_trigger(TableLoader(source=source, table=table, checkpoint=space.path("checkpoint")))
+    loader = TableLoader(source=space.topic("clean"), table=table, checkpoint=space.path("loader"), interval=interval)
+    replay_live(Dataset(spark, data_dir)["clean_messages"], loader, triggers)
     return table.commits()
 
 
@@ -171,3 +186,50 @@ def table_reclean_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     relevant = data["cleaning_rules"].where(F.col("field_name").isin("country", "platform", "product-id"))
     rules = rules_from_tables(relevant, data["rule_mappings"])
     return reclean(Workspace(spark).event_table(data["stored_events"]), rules)
+
+
+def player_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the players who asked for it from a stored copy of the history, and count the rows before and after."""
+    data = Dataset(spark, data_dir)
+    table = Workspace(spark).event_table(data["stored_events"])
+    before = materialize(table.read().groupBy(*_TYPE_AND_DAY).agg(F.count("*").alias("rows_before")))
+    erase_players(table, data["erasure_requests"])
+    table.free_superseded()
+
+    days = spark.table(table.name).groupBy("event_type", event_date())
+    after = days.agg(F.count("*").alias("rows_after"), money.total("purchase_value").alias("revenue_after"))
+    report = side_by_side(_TYPE_AND_DAY, before, after).fillna(0, ["rows_after"])
+    erased = (F.col("rows_before") - F.col("rows_after")).alias("erased")
+    return report.select(*_TYPE_AND_DAY, "rows_before", erased, "rows_after", "revenue_after")
+
+
+def table_retention_job(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[date, date] = RETENTION_CUTOFFS
+) -> DataFrame:
+    """Expire old days before and after loading the clean topic, and give the saved and the remaining totals."""
+    data, space = Dataset(spark, data_dir), Workspace(spark)
+    table, totals = space.event_table(data["stored_events"]), ExpiredTotals(spark, space.table_name("expired_totals"))
+    expire_days(table, totals, cutoffs[0])
+    table.add_events(decode(data.messages("clean_messages")))
+    expire_days(table, totals, cutoffs[1])
+    table.free_superseded()
+    remaining = table_sql.ask(spark, table_sql.DAILY_VOLUME, table.name)
+    return totals.daily().unionByName(remaining, allowMissingColumns=True)
+
+
+def table_schema_evolution(spark: SparkSession, data_dir: str, widened_at: datetime = WIDENED_AT) -> DataFrame:
+    """Stop the loader, add two columns to the filled table, resume, and summarise old and new rows together."""
+    data, space = Dataset(spark, data_dir), Workspace(spark)
+    table = space.event_table(data["stored_events"])
+    loader = TableLoader(source=space.topic("clean"), table=table, checkpoint=space.path("checkpoint"))
+    is_early = F.col("arrived_at") < utc.instant(widened_at)
+    loader.source.send(data["clean_messages"].where(is_early), "early")
+    loader.catch_up()
+    table.add_columns(parse_columns(NEW_COLUMNS))
+    loader.source.send(data["clean_messages"].where(~is_early), "late")
+    loader.catch_up()
+
+    groups = spark.table(table.name).groupBy("event_type", event_date(), "campaign")
+    return groups.agg(
+        F.count("*").alias("events"), F.count("a_level").alias("with_level"), F.max("a_level").alias("max_level")
+    )

@@ -1,8 +1,9 @@
 """Scratch topics, folders and tables in which a plan can run the same jobs as production does."""
 
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,31 +47,43 @@ class Workspace:
         return table
 
 
+def stretches_of(messages: DataFrame, count: int) -> tuple[list[DataFrame], datetime]:
+    """Recorded messages cut into equally long stretches of arrival time, and a time that closes all results."""
+    arrival = F.unix_micros("arrived_at")
+    first, last = (micros or 0 for micros in messages.agg(F.min(arrival), F.max(arrival)).first())
+    bounds = [utc.from_micros(first + (last + 1 - first) * number // count) for number in range(count + 1)]
+    arrived = F.col("arrived_at")
+    stretches = [messages.where((arrived >= start) & (arrived < end)) for start, end in pairwise(bounds)]
+    return stretches, utc.EPOCH + timedelta(microseconds=last) + _LONGER_THAN_ANY_WAIT
+
+
 def replay(messages: DataFrame, job: StreamJob | Route, runs: int = 2) -> None:
     """Feed recorded messages to a job in arrival order, stopping and restarting it between stretches of time.
 
-    The job's source must be a topic of its own. After the last stretch the topic is marked complete.
+    The job's source must be a topic of its own, without a rate limit. After the last stretch it is marked complete.
     """
-    arrival = F.unix_micros("arrived_at")
-    first, last = (micros or 0 for micros in messages.agg(F.min(arrival), F.max(arrival)).first())
-    bounds = [utc.EPOCH + timedelta(microseconds=first + (last + 1 - first) * run // runs) for run in range(runs + 1)]
-    for run, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
-        stretch = (F.col("arrived_at") >= utc.instant(start)) & (F.col("arrived_at") < utc.instant(end))
-        job.source.send(messages.where(stretch), f"stretch-{run}")
+    stretches, end = stretches_of(messages, runs)
+    for run, stretch in enumerate(stretches, start=1):
+        job.source.send(stretch, f"stretch-{run}")
         if run == runs and isinstance(job, ClockedJob | Route):
-            job.mark_complete(end + _LONGER_THAN_ANY_WAIT)
+            job.mark_complete(end)
         job.catch_up()
 
 
-def run_first_trigger(job: StreamJob) -> None:
-    """Start a job on its wall-clock trigger, and stop it once it has worked off the backlog."""
-    queries = job.start()
+def replay_live(messages: DataFrame, job: StreamJob, triggers: int) -> None:
+    """Feed recorded messages to a job that keeps running on its wall-clock trigger, one stretch for each trigger.
+
+    The first stretch is the backlog that the job finds at its start. Each further one costs the wait for a trigger.
+    """
+    stretches = [stretch for stretch in stretches_of(messages, triggers)[0] if not stretch.isEmpty()]
+    query = None
     try:
-        while any(query.isActive and query.lastProgress is None for query in queries):
-            time.sleep(0.05)
-        for query in queries:
-            if error := query.exception():
-                raise error
+        for batch_id, stretch in enumerate(stretches or [messages]):
+            job.source.send(stretch, f"stretch-{batch_id}")
+            query = query or job.start()[-1]
+            while not any(done.batchId == batch_id and "addBatch" in done.durationMs for done in query.recentProgress):
+                if query.awaitTermination(0.2):
+                    raise InterruptedError("The job was stopped before it had read all messages.")
     finally:
-        for query in queries:
+        if query:
             query.stop()

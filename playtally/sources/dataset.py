@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "clean_messages": MESSAGE_SCHEMA,
     "known_users": "user_id string, country string",
     "account_names": "user_id string, account_name string",
+    "erasure_requests": "user_id string, requested_at timestamp",
     "cleaning_rules": "rule_no bigint, rule_type string, field_name string, event_types array<string>",
     "rule_mappings": "rule_no bigint, old_text string, new_text string",
 }

@@ -1,5 +1,6 @@
 """The event table: one row per message, partitioned by event type and UTC day, as Parquet or Iceberg."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,10 +9,16 @@ from pyspark.sql import functions as F
 
 from playtally.functions import utc
 from playtally.functions.events import EVENT_TYPES, event_date
-from playtally.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from playtally.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_COLUMNS, WIRE_TYPES, WireField
 from playtally.sources.tables import ParquetTable, create_namespace, quoted_name
 
 ICEBERG_CATALOG_CLASS = "org.apache.iceberg.spark.SparkCatalog"
+ICEBERG_EXTENSIONS_CLASS = "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions"
+ICEBERG_S3_CLASS = "org.apache.iceberg.aws.s3.S3FileIO"
+
+_OTHER_TYPES = "other"
+_STORAGE_COLUMNS = ("load_id", "type_partition", "event_date")
+_ADDED_COLUMN_SCHEMA = "position int, name string, type string, key string, parent string"
 
 
 def type_partition(event_type: Column) -> Column:
@@ -20,7 +27,7 @@ def type_partition(event_type: Column) -> Column:
     Folder names can't hold every text: an empty type would come back as null, and a long one would fail the
     write. So `event_type` itself stays in the files, and a faulty client can't flood the catalog.
     """
-    return F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise("other")
+    return F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise(_OTHER_TYPES)
 
 
 def with_partition(events: DataFrame) -> DataFrame:
@@ -45,15 +52,83 @@ def _in_partitions_of(event_type: str | None, start: datetime | None, end: datet
     return wanted
 
 
+def _overlap(one: WireField, other: WireField) -> bool:
+    """Whether two fields can't be decoded side by side: Spark takes keys that differ only in case for the same."""
+    first, second = ([key for key in (field.parent, field.key) if key is not None] for field in (one, other))
+    if first[0].lower() != second[0].lower():
+        return False
+    return first[0] != second[0] or all(a.lower() == b.lower() for a, b in zip(first, second))
+
+
 class ParquetEventTable(ParquetTable):
-    """Beside the event columns it has the two partition columns and `load_id`, the write a row came with."""
+    """Under its name, SQL sees just the event columns, and a condition on event_type skips the other known types.
+
+    That name is a view. The table behind it, in the namespace `<namespace>_storage`, also has the two partition
+    columns and `load_id`, the write that a row came with.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         schema = f"{EVENT_SCHEMA}, load_id string, type_partition string, event_date date"
         super().__init__(spark, name, schema, ("type_partition", "event_date"), location)
 
+    @property
+    def stored_as(self) -> str:
+        return f"{self.namespace}_storage.{self.name.rpartition('.')[2]}"
+
+    def create(self) -> None:
+        """Create what is missing of the namespaces, the table, its added columns and its view."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "VIEW":
+            raise ValueError(f"{self.name} is a plain table. If it is external, drop it and its files are taken in.")
+        create_namespace(self.spark, self.namespace)
+        location = f"{catalog.getDatabase(self.namespace).locationUri}/_storage"
+        create_namespace(self.spark, self.stored_as.rpartition(".")[0], location)
+        super().create()
+
+        table, present = quoted_name(self.stored_as), self._event_columns()
+        for name, field in self.wire_fields().items():
+            if name not in present:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMN {quoted_name(name)} {field.wire_type.simpleString()}")
+        if not catalog.tableExists(self.name) or self.spark.table(self.name).columns != self._event_columns():
+            others = ", ".join(map(quoted_name, self._event_columns()[1:]))
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted_name(self.name)} AS "
+                f"SELECT type_partition AS event_type, {others} FROM {table} WHERE type_partition <> '{_OTHER_TYPES}' "
+                f"UNION ALL SELECT event_type, {others} FROM {table} WHERE type_partition = '{_OTHER_TYPES}'"
+            )
+
+    def wire_fields(self) -> dict[str, WireField]:
+        """Each event column's field on the wire. Those of added columns are kept beside the table's files."""
+        folder = self._home / "_columns"
+        added = sorted(folder.read(_ADDED_COLUMN_SCHEMA).collect()) if folder.exists() else []
+        return EVENT_FIELDS | {row.name: WireField(row.key, WIRE_TYPES[row.type], row.parent) for row in added}
+
+    def add_columns(self, columns: Mapping[str, WireField]) -> None:
+        """Have loaders that start from now on store more wire fields. No file is rewritten; older rows read as null.
+
+        A column that the table already has, from the same field, is left as it is.
+        """
+        fields, new = self.wire_fields(), []
+        for name, field in columns.items():
+            if fields.get(name) == field:
+                continue
+            if name.lower() in (*fields, *_STORAGE_COLUMNS, *MESSAGE_COLUMNS, "readable"):
+                raise ValueError(f"The name {name} is taken.")
+            if any(_overlap(field, known) for known in fields.values()):
+                raise ValueError(f"The field of {name} clashes with that of another column.")
+            definition = (len(fields), name, field.wire_type.simpleString(), field.key, field.parent)
+            new.append(F.struct(*map(F.lit, definition)).cast(f"struct<{_ADDED_COLUMN_SCHEMA}>"))
+            fields[name] = field
+        if new:
+            rows = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*new)))
+            (self._home / "_columns" / f"{len(fields):04d}").publish(rows)
+        self.create()
+
+    def _event_columns(self) -> list[str]:
+        return [column for column in self.read().columns if column not in _STORAGE_COLUMNS]
+
     def events(self) -> DataFrame:
-        return self.read().select(*EVENT_COLUMNS)
+        return self.read().drop(*_STORAGE_COLUMNS)
 
     def events_between(
         self, event_type: str | None = None, start: datetime | None = None, end: datetime | None = None
@@ -63,10 +138,16 @@ class ParquetEventTable(ParquetTable):
         Each of the three conditions may be left out.
         """
         partitions = self.read().where(_in_partitions_of(event_type, start, end))
-        return partitions.where(_in_range(event_type, start, end)).select(*EVENT_COLUMNS)
+        return partitions.where(_in_range(event_type, start, end)).drop(*_STORAGE_COLUMNS)
+
+    def conformed(self, events: DataFrame) -> DataFrame:
+        """`events` with exactly the table's event columns. Added ones that they lack are null."""
+        added = self.events().schema.fields[len(EVENT_COLUMNS) :]
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in events.columns}
+        return events.withColumns(absent).select(*self._event_columns())
 
     def add_events(self, events: DataFrame, load_id: str | None = None) -> None:
-        self.append(with_partition(events.select(*EVENT_COLUMNS, F.lit(load_id).alias("load_id"))))
+        self.append(with_partition(self.conformed(events).withColumn("load_id", F.lit(load_id))))
 
     def commits(self) -> DataFrame:
         """One row per streamed write: commit_id, added_rows and changed_partitions."""
@@ -102,6 +183,9 @@ class IcebergEventTable:
         create_namespace(self.spark, self.name.rpartition(".")[0])
         self.spark.sql(self.definition())
 
+    def wire_fields(self) -> dict[str, WireField]:
+        return EVENT_FIELDS
+
     def events(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -138,7 +222,10 @@ def iceberg_catalog_settings(
     `s3_endpoint` is for a self-hosted store that speaks the S3 protocol.
     """
     options = {"type": "rest", "uri": uri, "warehouse": warehouse}
+    if s3_endpoint or warehouse.startswith(("s3://", "s3a://")):
+        options["io-impl"] = ICEBERG_S3_CLASS
     if s3_endpoint:
         options |= {"s3.endpoint": s3_endpoint, "s3.path-style-access": "true"}
     prefix = f"spark.sql.catalog.{catalog}"
-    return {prefix: ICEBERG_CATALOG_CLASS} | {f"{prefix}.{key}": value for key, value in options.items()}
+    classes = {"spark.sql.extensions": ICEBERG_EXTENSIONS_CLASS, prefix: ICEBERG_CATALOG_CLASS}
+    return classes | {f"{prefix}.{key}": value for key, value in options.items()}

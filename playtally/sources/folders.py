@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,10 @@ class Folder:
         """A subfolder with a name that nobody has used."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder | None:
-        """Make this folder appear, with all of `rows` as Parquet, in one rename.
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), finish: Callable[[OwnFolder], None] | None = None
+    ) -> OwnFolder | None:
+        """Make this folder appear, with all of `rows` as Parquet, in one rename. `finish` gets it just before.
 
         If the folder exists, an earlier attempt succeeded: nothing is written and None is returned.
         """
@@ -66,6 +69,8 @@ class Folder:
         draft = Folder(self.spark, self._hadoop_path.getParent().toString()).new_subfolder("_draft")
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
+            if finish:
+                finish(draft)
             if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
                 raise OSError(f"Could not publish {self.path}; is another job writing there?")
         finally:
@@ -79,9 +84,23 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
+    def part(self, qualified_path: str) -> OwnFolder | None:
+        """The folder at that path, if it lies inside this one."""
+        return OwnFolder(self.spark, qualified_path) if qualified_path.startswith(f"{self.qualified_path()}/") else None
+
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
 
+    def line_up(self, names: Sequence[str], prefix: str) -> None:
+        """Number these Parquet files under a new name, and give them modification times that rise in that order."""
+        start = time.time_ns() // 10**6
+        for number, name in enumerate(names):
+            file = (self / f"{prefix}{number:06d}.parquet")._hadoop_path
+            self._fs.rename((self / name)._hadoop_path, file)
+            self._fs.setTimes(file, start + number, -1)
+        # No time may lie ahead, or a file written next could come before it.
+        time.sleep(max(0.0, (start + len(names)) / 1000 - time.time()))
+
     def move_file(self, name: str, destination: Folder, new_name: str) -> None:
         """Move one of this folder's files out, taking the place of an earlier file of that name."""
         jvm, context = self.spark._jvm, self.spark.sparkContext

@@ -2,14 +2,15 @@
 
 INSERT OVERWRITE deletes a partition before its new files are in place. Here new contents go to a fresh
 folder under `_versions`, and the catalog is then pointed at it. Readers see the old rows or the new ones.
-Superseded files are never deleted, so queries under way can finish; `superseded_folders` lists them.
+Superseded files stay, so that queries under way can finish. A run can free those that it wrote itself; the others
+are only listed.
 """
 
 import secrets
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
@@ -17,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.session import temporary_settings
-from playtally.sources.folders import Folder
+from playtally.sources.folders import Folder, OwnFolder
 
 PartitionValue = str | date | None
 Partition = tuple[PartitionValue, ...]
@@ -65,9 +66,8 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    """The names of a namespace's permanent tables."""
-    listed = spark.catalog.listTables(namespace)
-    return sorted(table.name for table in listed if table.tableType not in ("TEMPORARY", "VIEW"))
+    """The names of a namespace's permanent tables and views."""
+    return sorted(table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary)
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,14 @@ class ParquetTable:
     schema: str
     partition_by: Sequence[str] = ()
     location: str | None = None
+    # The folders that this object made, and for its versions the partitions that no later one of them replaced.
+    _made: list[OwnFolder] = field(default_factory=list, init=False, compare=False)
+    _in_use: dict[OwnFolder, set[str]] = field(default_factory=dict, init=False, compare=False)
+
+    @property
+    def stored_as(self) -> str:
+        """The name of the catalog table that holds the files."""
+        return self.name
 
     @property
     def namespace(self) -> str:
@@ -89,23 +97,25 @@ class ParquetTable:
 
     def create(self) -> None:
         """Create the namespace and the table if they are missing. Files already there are taken in."""
-        if self.spark.catalog.tableExists(self.name):
+        if self.spark.catalog.tableExists(self.stored_as):
             return
         create_namespace(self.spark, self.namespace)
-        had_files = self._home.exists()
+        new_home = self._home.claim()
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted_name(self.name)} ({self.schema}) USING parquet "
-            f"{partitioning} LOCATION {_literal(self._home.create().qualified_path())}"
+            f"CREATE TABLE IF NOT EXISTS {quoted_name(self.stored_as)} ({self.schema}) USING parquet "
+            f"{partitioning} LOCATION {_literal(self._home.qualified_path())}"
         )
-        if had_files:
+        if new_home:
+            self._made.append(new_home)
+        else:
             if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
+                self.spark.catalog.recoverPartitions(self.stored_as)
             for version in self._versions():
                 self._point_at(version)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.table(self.stored_as)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to; as much data as the catalog keeps about them."""
@@ -128,41 +138,70 @@ class ParquetTable:
         # Under one attempt number, this write would also commit the finished tasks that a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
         with temporary_settings(rows.sparkSession, self._write_settings | attempt):
-            self._clustered(self._in_table_order(rows)).write.insertInto(self.name)
+            self._clustered(self._in_table_order(rows)).write.insertInto(self.stored_as)
         # Inside a stream the write runs in a copy of the session, and this one would keep its list of files.
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self.stored_as)
 
     def recover(self) -> None:
         """Take in the partitions that a killed append wrote without telling the catalog."""
         self._add_new_partitions(self._home)
 
-    def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
-        """Replace the partitions that `rows` belong to, or the whole table if it has none.
+    def replace(self, rows: DataFrame, *, cluster: bool = True, even_if_empty: Sequence[Partition] = ()) -> None:
+        """Replace the partitions that `rows` belong to and those in `even_if_empty`, or the whole table if it has none.
 
         `rows` may be read from this table. With `cluster` off, each task writes the rows that it has.
         """
+
+        def add_empty(draft: OwnFolder) -> None:
+            for partition in even_if_empty:
+                (draft / self._path_of(partition)).create()
+
         rows = self._in_table_order(rows)
         versions = self._home / "_versions"
         version = versions / f"{max(map(int, versions.names()), default=0) + 1:09d}"
         with temporary_settings(rows.sparkSession, self._write_settings):
-            published = version.publish(self._clustered(rows) if cluster else rows, self.partition_by)
+            published = version.publish(self._clustered(rows) if cluster else rows, self.partition_by, add_empty)
         if not published:
             raise OSError(f"Another job is replacing rows of {self.name}.")
         self._point_at(version)
+        replaced = set(self._partitions_in(version))
+        for partitions in self._in_use.values():
+            partitions -= replaced
+        self._in_use[published] = replaced
+
+    def retire_versions(self) -> None:
+        """Remove the versions that this object wrote and has wholly replaced since. Nothing is listed for that."""
+        for version in [version for version, partitions in self._in_use.items() if not partitions]:
+            version.remove()
+            del self._in_use[version]
 
     def superseded_folders(self) -> list[str]:
-        """Folders with none of the table's current files. They may be deleted once no query reads them."""
+        """Folders that the table no longer needs. They may be deleted once no query reads them and no job writes."""
         parents = {unquote(file).rsplit("/", 1)[0] for file in self.read().inputFiles()}
         current = {Folder(self.spark, path).qualified_path() for path in parents}
         roots = [self._home, *self._versions()] if self.partition_by else self._versions()
-        folders = ((root / path).qualified_path() for root in roots for path in self._partitions_in(root))
-        return [path for path in folders if path not in current]
+        folders = [(path, (root / path).qualified_path()) for root in roots for path in self._partitions_in(root)]
+        # A partition's last folder is needed even without files: it says that the partition is empty.
+        needed = current | set(dict(folders).values())
+        of_killed_appends = self._home / "_temporary"
+        leftovers = [of_killed_appends.qualified_path()] if of_killed_appends.exists() else []
+        return [folder for _, folder in folders if folder not in needed] + leftovers
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this object made, and return the others for their owner to delete."""
+        others = []
+        for path in self.superseded_folders():
+            if own := next(filter(None, (folder.part(path) for folder in [*self._made, *self._in_use])), None):
+                own.remove()
+            else:
+                others.append(path)
+        return others
 
     @cached_property
     def _home(self) -> Folder:
         """The folder in which the table was created."""
-        if self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql(f"DESCRIBE EXTENDED {quoted_name(self.name)}").collect()
+        if self.spark.catalog.tableExists(self.stored_as):
+            details = self.spark.sql(f"DESCRIBE EXTENDED {quoted_name(self.stored_as)}").collect()
             location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
             return Folder(self.spark, location.split("/_versions/")[0])
         default = f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{self.name.split('.')[-1]}"
@@ -184,6 +223,10 @@ class ParquetTable:
         versions = self._home / "_versions"
         return [versions / name for name in versions.names()]
 
+    def _path_of(self, partition: Partition) -> str:
+        level = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        return "/".join(level(column, str(value or "")) for column, value in zip(self.partition_by, partition))
+
     def _partitions_in(self, folder: Folder) -> list[str]:
         """The partition folders below `folder`, as paths like `a=1/b=2`."""
         found = [""]
@@ -193,7 +236,7 @@ class ParquetTable:
 
     def _add_new_partitions(self, folder: Folder) -> list[str]:
         """Tell the catalog about the partitions in `folder` that it lacks. Returns the paths of the others."""
-        table, root = quoted_name(self.name), folder.qualified_path()
+        table, root = quoted_name(self.stored_as), folder.qualified_path()
         found = set(self._partitions_in(folder))
         known = {path for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         additions = [f"{_partition_clause(path)} LOCATION {_literal(f'{root}/{path}')}" for path in found - known]
@@ -203,7 +246,7 @@ class ParquetTable:
 
     def _point_at(self, version: Folder) -> None:
         """Make the catalog use the version's files for the whole table, or for each partition that it has."""
-        table, root = quoted_name(self.name), version.qualified_path()
+        table, root = quoted_name(self.stored_as), version.qualified_path()
         if not self.partition_by:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(root)}")
             return

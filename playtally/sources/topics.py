@@ -2,19 +2,24 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from playtally.sources.folders import Folder
+from playtally.sources.folders import Folder, OwnFolder
 
 KAFKA_PARTITION_BITS = 16
 # Read from the start, and cut a long backlog or a busy Kafka partition into many tasks.
 KAFKA_READER_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+# The only options of a folder. Spark's others would reorder, skip or delete its files.
+FOLDER_RATE_LIMITS = ("maxFilesPerTrigger", "maxBytesPerTrigger")
+
+_ORDERED_FILE = "arrivals-"
+_RISES_PER_PARTITION = "rises_per_partition"
 
 
 def spread(messages: DataFrame) -> DataFrame:
@@ -46,29 +51,72 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder of Parquet files, or a single file. Payloads may be stored as text or as bytes.
 
-    Each delivery appears as one whole subfolder, exactly once.
+    Each delivery appears as one whole subfolder, exactly once. Spark takes files by their modification times, so
+    each file of a delivery holds one stretch of arrivals and is dated after the one before it. Wherever a rate
+    limit among the `options` cuts the topic, the messages then come in arrival order.
     """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if refused := [option for option in self.options if option.lower() not in map(str.lower, FOLDER_RATE_LIMITS)]:
+            raise ValueError(f"A folder takes {' or '.join(FOLDER_RATE_LIMITS)}, not {', '.join(refused)}.")
+
+    def _has_unordered_files(self) -> bool:
+        """Whether files of other writers, in an order in which Spark may take them, go back in arrival time."""
+        folder = Folder(self.spark, self.path)
+        if not folder.exists():
+            return False
+        files = (
+            folder.read(MESSAGE_SCHEMA)
+            .where(~F.col("_metadata.file_name").startswith(_ORDERED_FILE))
+            .groupBy("_metadata.file_path", "_metadata.file_modification_time")
+            .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        )
+        earlier = Window.orderBy("file_modification_time", F.desc("first"), F.desc("last"))
+        return not files.withColumn("before", F.lag("last").over(earlier)).where("before > first").isEmpty()
+
     def read(self) -> DataFrame:
         return spread(Folder(self.spark, self.path).read(MESSAGE_SCHEMA))
 
     def stream(self) -> DataFrame:
+        if self.options and self._has_unordered_files():
+            raise ValueError(
+                f"A rate limit would take the messages in {self.path} out of arrival order. "
+                "Read the folder without one, or first put it in order with the copy command."
+            )
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **self.options)
         # Written as a pattern, the path may be a single file, or a folder whose first delivery is yet to come.
         return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", self.path))
 
     def send(self, messages: DataFrame, delivery_id: str) -> None:
-        (Folder(self.spark, self.path) / delivery_id).publish(messages.select(*MESSAGE_COLUMNS))
+        def line_up(draft: OwnFolder) -> None:
+            draft.line_up(sorted(draft.names(), key=lambda name: int(name.split("-")[1])), _ORDERED_FILE)
+
+        order = ("arrived_at", "seq")
+        stretches = messages.select(*MESSAGE_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+        (Folder(self.spark, self.path) / delivery_id).publish(stretches, finish=line_up)
+
+
+def with_file_limit(topic: Topic, files_per_trigger: int | None) -> Topic:
+    """The topic under a rate limit, if it is a folder. Kafka's limit, maxOffsetsPerTrigger, goes in its address."""
+    if files_per_trigger is None or not isinstance(topic, FolderTopic):
+        return topic
+    return replace(topic, options={"maxFilesPerTrigger": str(files_per_trigger)})
+
+
+def place_in_topic(messages: DataFrame) -> Column:
+    """What puts these messages in order: `seq`, or else, if that holds only within a partition, arrival first."""
+    return F.struct("arrived_at", "seq") if messages.schema["seq"].metadata.get(_RISES_PER_PARTITION) else F.col("seq")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` is unique in the topic and rises within each partition."""
+    """Kafka records as messages. `seq` is unique in the topic but rises only within each partition."""
+    seq = F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
+        seq.alias("seq", metadata={_RISES_PER_PARTITION: True}),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )

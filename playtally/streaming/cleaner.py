@@ -31,13 +31,19 @@ class Cleaner(StreamJob):
     Each message goes either, cleaned, to `sink`, or, unchanged and with its violations, to the `quarantine`
     folder. Unreadable messages are always quarantined; with `contracts`, so are those that break theirs before
     cleaning. Progress is recorded only once both outputs are written.
+
+    Unless an `interval` is given, Kafka is written every second. A folder is written every minute, since each
+    delivery is a subfolder that all its readers list.
     """
 
     sink: Topic
     quarantine: str
     rules: Sequence[Rule] = field(default_factory=standard_rules)
     contracts: Contracts | None = None
-    interval: str = "1 second"
+    interval: str | None = None
+
+    def __post_init__(self) -> None:
+        self.interval = self.interval or ("1 minute" if isinstance(self.sink, FolderTopic) else "1 second")
 
     def quarantined(self) -> DataFrame:
         return Folder(self.spark, self.quarantine).read(f"{MESSAGE_SCHEMA}, violations {VIOLATIONS_TYPE}")

@@ -4,19 +4,19 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.functions import utc
 from playtally.sources.folders import cached
 from playtally.sources.topics import Topic
-from playtally.streaming.job import StreamJob, each_batch
+from playtally.streaming.job import OrderedJob
 from playtally.streaming.state import CarriedRows
 
 
 @dataclass(kw_only=True)
-class Deduplicator(StreamJob):
+class Deduplicator(OrderedJob):
     """Forwards a message to `sink` at once, unless the same payload arrived at most `memory` before it.
 
     Every copy renews the memory, kept or not, which `dropDuplicatesWithinWatermark` doesn't do. Payloads are
@@ -31,7 +31,7 @@ class Deduplicator(StreamJob):
         return CarriedRows(self._own_folder("recent"), "digest binary, arrived_at timestamp")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"dedup": each_batch(self.source.stream(), self._process)}
+        return {"dedup": self._in_order()}
 
     def _bursts(self, messages: DataFrame, recent: DataFrame) -> DataFrame:
         """The first and last copy of each payload per span of `memory`; only the first can be kept."""
@@ -44,15 +44,14 @@ class Deduplicator(StreamJob):
             .agg(F.min(F.struct("arrived_at", "seq")).alias("first"), F.max("arrived_at").alias("arrived_at"))
         )
 
-    def _process(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as messages, cached(self._bursts(messages, self._recent.read(label))) as bursts:
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        with cached(self._bursts(messages, self._recent.read(label))) as bursts:
             seen_before = F.lag("arrived_at").over(Window.partitionBy("digest").orderBy("span"))
             repeats = seen_before >= utc.earlier("first.arrived_at", self.memory)
             kept = bursts.select("first.seq", repeats.alias("repeats")).where("repeats IS NOT TRUE")
             self.sink.send(messages.join(kept, "seq", "left_semi"), label)
 
-            remembered_from = utc.earlier(utc.latest_of(bursts, "arrived_at"), self.memory)
-            remembered = bursts.where(F.col("arrived_at") >= remembered_from)
+            remembered = bursts.where(F.col("arrived_at") >= utc.earlier(complete_before, self.memory))
             self._recent.replace(label, remembered.select("digest", "arrived_at"))
 
     def results(self) -> DataFrame:

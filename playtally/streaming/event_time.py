@@ -5,13 +5,13 @@ message, so results don't depend on triggers, and a client with a wrong clock ca
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.analytics.metrics import revenue_or_zero
 from playtally.analytics.sessions import SESSION_GAP, session_figures
@@ -20,7 +20,9 @@ from playtally.functions.events import EVENT_TYPES, MATCH, PURCHASE, actor, is_t
 from playtally.operators.attribution import activity, added_activity, or_unknown
 from playtally.operators.decoding import decode, may_be_type
 from playtally.schemas import MESSAGE_SCHEMA
-from playtally.streaming.job import ClockedJob
+from playtally.session import temporary_settings, unless_set
+from playtally.sources.folders import OwnFolder, cached, no_rows
+from playtally.streaming.job import ClockedJob, state_settings
 
 
 def _interval(length: timedelta) -> str:
@@ -29,14 +31,13 @@ def _interval(length: timedelta) -> str:
 
 @dataclass(kw_only=True)
 class EventTimeJob(ClockedJob):
-    """A job over the events that arrive within `allowance` of their own time, writing to the `output` folder.
-
-    `disorder` is how far the partitions of the topic may lag behind each other.
-    """
+    """A job over the events that arrive within `allowance` of their own time, writing to the `output` folder."""
 
     output: str
     allowance: timedelta = timedelta(minutes=10)
-    disorder: timedelta = timedelta(minutes=1)
+
+    _event_types: ClassVar[tuple[str, ...]] = EVENT_TYPES
+    _columns: ClassVar[tuple[str, ...]] = ("user_id", "user_a", "purchase_value")
 
     def _untimeliness(self) -> Column:
         """Why an event doesn't count: 'untimed', 'late' or 'early'. Null if it does."""
@@ -44,33 +45,67 @@ class EventTimeJob(ClockedJob):
         limit = self.allowance // timedelta(microseconds=1)
         return F.when(lag.isNull(), "untimed").when(lag > limit, "late").when(lag < -limit, "early")
 
-    def _counted(self, event_types: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """The timely events of these types, and the clock's ticks as events without a type."""
-        tick = F.col("seq").isNull()
-        candidates = self._messages_and_ticks().where(tick | may_be_type(*event_types))
-        events = decode(candidates, ["event_type", "event_time", *columns])
-        counted = events.where(tick | (is_type(*event_types) & self._untimeliness().isNull()))
-        return counted.withColumn("event_time", F.coalesce("event_time", "arrived_at"))
+    def _decoded(self, messages: DataFrame) -> DataFrame:
+        return decode(messages, ["event_type", "event_time", *self._columns]).withColumn("reason", self._untimeliness())
+
+    def _timely(self, decoded: DataFrame) -> DataFrame:
+        counted = decoded.where(F.isnull("seq") | (is_type(*self._event_types) & F.isnull("reason")))
+        time = F.coalesce("event_time", "arrived_at").alias("event_time")
+        return counted.select("seq", "event_type", time, *self._columns)
+
+    def _counted(self, messages: DataFrame) -> DataFrame:
+        """The timely events of the job's types, and the clock's ticks as events without a type."""
+        return self._timely(self._decoded(messages.where(F.isnull("seq") | may_be_type(*self._event_types))))
 
 
 @dataclass(kw_only=True)
 class _WindowJob(EventTimeJob):
-    """Writes each window once, when the watermark closes it; Spark then drops the window's state."""
+    """Writes each window once, when the watermark closes it; Spark then drops the window's state.
+
+    A watermark discards what comes too late and can't say what that was. So the aggregation is a query of its own,
+    which is handed only the events that are sure to count, one batch at a time, through a folder.
+    """
+
+    _aggregation: StreamingQuery | None = field(default=None, init=False)
+    _last_handed: OwnFolder | None = field(default=None, init=False)
 
     @abstractmethod
     def _windows(self) -> DataFrame: ...
 
-    def _watermarked(self, event_types: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _watermarked(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self._counted(no_rows(self.spark, MESSAGE_SCHEMA)).schema)
+        # A batch that has been aggregated may be removed just while the folder is being listed.
+        reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         # The newest event may have come early and the next may come late, each by the full allowance.
         delay = 2 * self.allowance + self.disorder + timedelta(seconds=1)
-        return self._counted(event_types, columns).withWatermark("event_time", _interval(delay))
+        return reader.parquet(self._own_folder("counted").create().path).withWatermark("event_time", _interval(delay))
 
     def _settings(self) -> dict[str, str]:
-        # State partitions are fixed at the first start and never merged; unless set, there is one per core.
-        return {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return state_settings(self.spark) | {"spark.sql.streaming.pollingDelay": "200ms"}
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"windows": self._windows().writeStream.format("parquet").option("path", self.output)}
+        return {"intake": self._in_order()}
+
+    def start(self, until_caught_up: bool = False) -> list[StreamingQuery]:
+        writer = self._windows().writeStream.option("checkpointLocation", self._own_folder("windows").path)
+        with temporary_settings(self.spark, unless_set(self.spark, self._settings())):
+            self._aggregation = writer.start(self.output, "parquet")
+        try:
+            return [self._aggregation, *super().start(until_caught_up)]
+        except Exception:
+            self._aggregation.stop()
+            raise
+
+    def _aggregate(self, events: DataFrame, label: str) -> None:
+        if self._last_handed and not self._last_handed.path.endswith(label):
+            self._last_handed.remove()
+        self._last_handed = (self._own_folder("counted") / label).publish(events)
+        self._aggregation.processAllAvailable()
+        if not self._aggregation.isActive:
+            raise InterruptedError("The aggregation was stopped before it had taken in the batch.")
+
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        self._aggregate(self._counted(messages), label)
 
     def results(self) -> DataFrame:
         return self.spark.read.schema(self._windows().schema).parquet(self.output)
@@ -78,14 +113,12 @@ class _WindowJob(EventTimeJob):
 
 @dataclass(kw_only=True)
 class MinuteTotals(_WindowJob):
-    """Purchases, revenue and exact active users per minute. Untimely messages go to the `side_output` folder."""
-
-    side_output: str
+    """Purchases, revenue and exact active users per minute. Untimely messages go to the side output too."""
 
     def _windows(self) -> DataFrame:
         # Counting per user first spreads a busy minute over all tasks and makes the distinct count a count.
         return (
-            self._watermarked(EVENT_TYPES, ["user_id", "user_a", "purchase_value"])
+            self._watermarked()
             .groupBy(F.window("event_time", "1 minute"), actor().alias("user_id"))
             .agg(F.count("event_type").alias("events"), *activity())
             .where("events > 0")
@@ -99,14 +132,11 @@ class MinuteTotals(_WindowJob):
             )
         )
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        timed = decode(self.source.stream().withColumn("text", F.col("payload")), ["event_time"])
-        judged = timed.select("seq", "arrived_at", F.col("text").alias("payload"), self._untimeliness().alias("reason"))
-        set_aside = judged.where("reason IS NOT NULL").writeStream.format("parquet").option("path", self.side_output)
-        return {**super()._writers(), "set_aside": set_aside}
-
-    def set_aside(self) -> DataFrame:
-        return self.spark.read.schema(f"{MESSAGE_SCHEMA}, reason string").parquet(self.side_output)
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        decoded = self._decoded(messages.withColumn("text", F.col("payload")))
+        with cached(decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("text"))).drop("text")) as events:
+            self._set_aside(events.where("seq IS NOT NULL AND reason IS NOT NULL"), f"{label}-untimely")
+            self._aggregate(self._timely(events), label)
 
 
 @dataclass(kw_only=True)
@@ -115,10 +145,12 @@ class MinuteCountries(_WindowJob):
 
     countries: DataFrame
 
+    _event_types = (MATCH, PURCHASE)
+
     def _windows(self) -> DataFrame:
         # The join comes after a first aggregation, so it sees even the busiest account once per minute.
         return (
-            self._watermarked([MATCH, PURCHASE], ["user_id", "user_a", "purchase_value"])
+            self._watermarked()
             .groupBy(F.window("event_time", "1 minute"), actor().alias("user_id"))
             .agg(*activity())
             .where("purchase_count + match_count > 0")
@@ -136,9 +168,12 @@ class SlidingRevenue(_WindowJob):
     length: timedelta = timedelta(hours=1)
     step: timedelta = timedelta(minutes=15)
 
+    _event_types = (PURCHASE,)
+    _columns = ("product_id", "purchase_value")
+
     def _windows(self) -> DataFrame:
         return (
-            self._watermarked([PURCHASE], ["product_id", "purchase_value"])
+            self._watermarked()
             .groupBy(F.window("event_time", _interval(self.length), _interval(self.step)), "product_id")
             .agg(F.count("event_type").alias("purchase_count"), money.total("purchase_value").alias("revenue"))
             .where("purchase_count > 0")
@@ -158,7 +193,7 @@ class Sessions(_WindowJob):
 
     def _windows(self) -> DataFrame:
         return (
-            self._watermarked(EVENT_TYPES, ["user_id", "user_a", "purchase_value"])
+            self._watermarked()
             .groupBy(actor().alias("user_id"), F.session_window("event_time", _interval(self.gap)))
             .agg(*session_figures())
             # Ticks have no actor. Tested through an aggregate, they still reach the watermark first.

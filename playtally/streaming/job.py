@@ -1,20 +1,23 @@
-"""What all streaming jobs share: starting, catching up, naming batches, and closing the last results."""
+"""What all streaming jobs share: starting, catching up, naming batches, arrival order, and closing the last results."""
 
 import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.functions import utc
+from playtally.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from playtally.session import temporary_settings, unless_set
-from playtally.sources.folders import Folder
+from playtally.sources.folders import Folder, cached
 from playtally.sources.topics import FolderTopic, Topic
+from playtally.streaming.state import CarriedRows
 
 _log = logging.getLogger(__name__)
 
@@ -29,21 +32,19 @@ def _log_progress(query: StreamingQuery, logged: dict[str, str]) -> None:
         if progress.timestamp > logged_until and progress.numInputRows:
             batch = f"Query {query.id}, batch {progress.batchId}"
             _log.info("%s: %d messages in %.1f s", batch, progress.numInputRows, progress.batchDuration / 1000)
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                _log.warning("%s: some events came after their window had closed; allow more disorder.", batch)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, logging their progress. If one fails, stop the rest and raise its error."""
+    """Log the queries' progress until one of them ends, then stop the rest. If it failed, raise its error."""
     logged: dict[str, str] = {}
-    running = list(queries)
+    ended = False
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while not ended:
+            ended = any(query.awaitTermination(0.5) for query in reversed(queries))
             for query in queries:
                 _log_progress(query, logged)
     finally:
-        for query in queries:
+        for query in reversed(queries):
             query.stop()
 
 
@@ -61,6 +62,11 @@ def each_batch(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> Da
     return rows.writeStream.foreachBatch(labelled)
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """For a query with state in Spark's store, whose partitions are fixed at its first start: one per core."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @dataclass(kw_only=True)
 class StreamJob(ABC):
     """A job that reads a topic from its earliest message and records its progress under `checkpoint`."""
@@ -103,27 +109,77 @@ class StreamJob(ABC):
 
 
 @dataclass(kw_only=True)
-class ClockedJob(StreamJob):
+class OrderedJob(StreamJob):
+    """A job that needs its messages in arrival order, give or take `disorder` between the topic's partitions.
+
+    A message further behind would miss results that are already final. It is neither counted nor lost, but goes
+    to the folder `side_output`, by default one inside the checkpoint.
+    """
+
+    disorder: timedelta = timedelta(minutes=1)
+    side_output: str | None = None
+
+    @cached_property
+    def _frontier(self) -> CarriedRows:
+        return CarriedRows(self._own_folder("frontier"), "complete_before timestamp")
+
+    def _side_folder(self) -> Folder:
+        return Folder(self.spark, self.side_output) if self.side_output else self._own_folder("side_output")
+
+    def set_aside(self) -> DataFrame:
+        """The messages that don't count, each with the `reason`."""
+        return self._side_folder().create().read(f"{MESSAGE_SCHEMA}, reason string")
+
+    def _set_aside(self, messages: DataFrame, name: str) -> None:
+        (self._side_folder() / name).publish(messages.select(*MESSAGE_COLUMNS, "reason"))
+
+    def _stream(self) -> DataFrame:
+        return self.source.stream()
+
+    @abstractmethod
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        """Take in a batch. No message of a later one arrived before `complete_before`, which is null at first."""
+
+    def _in_order(self) -> DataStreamWriter:
+        """A writer that hands each batch, without its stragglers, to `_process`."""
+        return each_batch(self._stream(), self._admit)
+
+    def _admit(self, batch: DataFrame, label: str) -> None:
+        arrived, is_message = F.col("arrived_at"), F.isnotnull("seq")
+        promised = F.when(is_message, utc.earlier(arrived, self.disorder)).otherwise(arrived)
+        before = F.max("complete_before")
+        times = (F.min(F.when(is_message, arrived)), before, F.greatest(before, F.max(promised)))
+        with cached(batch) as messages:
+            known = messages.unionByName(self._frontier.read(before=label), allowMissingColumns=True)
+            oldest, *frontiers = known.agg(*map(F.unix_micros, times)).first()
+            previous, frontier = map(utc.from_micros, frontiers)
+            if None not in (oldest, frontiers[0]) and oldest < frontiers[0]:
+                stragglers = messages.where(is_message & (arrived < previous))
+                self._set_aside(stragglers.withColumn("reason", F.lit("out_of_order")), f"{label}-out-of-order")
+                _log.warning("Batch %s: messages came out of order and were set aside; allow more disorder.", label)
+                messages = messages.where(arrived >= previous)
+            self._process(messages, label, frontier)
+        self._frontier.replace(label, self.spark.range(1, numPartitions=1).select(frontier.alias("complete_before")))
+
+
+@dataclass(kw_only=True)
+class ClockedJob(OrderedJob):
     """A job that holds results back until later arrivals show them to be final.
 
     When a topic ends or falls silent there are no later arrivals; `mark_complete` takes their place.
     """
 
-    def _clock(self) -> FolderTopic:
-        return FolderTopic(self.spark, self._own_folder("clock").create().path)
-
     def mark_complete(self, until: datetime) -> None:
-        """Promise that, beyond what the next batch reads, nothing arrived before `until`."""
-        tick = self.spark.range(1, numPartitions=1).select(
-            F.lit(None).cast("bigint").alias("seq"),
-            utc.instant(until).alias("arrived_at"),
-            F.lit(None).cast("string").alias("payload"),
-        )
-        self._clock().send(tick, uuid.uuid4().hex)
-
-    def _messages_and_ticks(self) -> DataFrame:
-        """The topic's messages, and the promises as rows that have nothing but arrived_at."""
-        return self.source.stream().union(self._clock().stream())
+        """Promise that, beyond what the next batch reads, nothing arrived before `until`.
+
+        Under a rate limit, catch up first.
+        """
+        tick = self.spark.range(1, numPartitions=1).select(utc.instant(until).alias("arrived_at"))
+        (self._own_folder("clock") / uuid.uuid4().hex).publish(tick)
+
+    def _stream(self) -> DataFrame:
+        """The topic's messages, and the promises as ticks: rows that have nothing but arrived_at."""
+        return self.source.stream().union(FolderTopic(self.spark, self._own_folder("clock").create().path).stream())
 
 
 @dataclass

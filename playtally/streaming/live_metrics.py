@@ -17,7 +17,6 @@ from playtally.functions.events import MATCH, PURCHASE, actor, amount_paid, is_t
 from playtally.operators.attribution import added_activity, country_claim, or_unknown
 from playtally.operators.decoding import decode
 from playtally.sources.folders import Folder, cached
-from playtally.sources.outputs import show
 from playtally.streaming.job import ClockedJob, StreamJob, each_batch
 from playtally.streaming.state import CarriedRows, KeyedTable
 from playtally.streaming.user_tables import country_table
@@ -103,6 +102,39 @@ def as_reports(figures: DataFrame) -> DataFrame:
     return figures.select("batch_minute", F.inline(rows)).where("report IS NOT NULL")
 
 
+def as_pages(figures: DataFrame) -> DataFrame:
+    """One row per batch: its totals, how many lines each country report has, and the whole text as `printed`."""
+    overall, purchases = F.col("country").isNull(), F.col("purchase_count")
+    country = F.replace(F.replace("country", F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
+
+    def total(value: Column) -> Column:
+        return F.max(F.when(overall, value))
+
+    def lines(count: Column, value: str) -> Column:
+        line = F.struct("country", F.format_string("  %s: %s", country, F.col(value).cast("string")).alias("text"))
+        return F.sort_array(F.collect_list(F.when(~overall & (count > 0), line)))["text"]
+
+    batches = figures.groupBy("batch_minute").agg(
+        total(purchases).alias("purchase_count"),
+        total(revenue_or_zero(purchases, F.col("revenue"))).alias("total_revenue"),
+        total(F.col("distinct_users")).alias("distinct_users"),
+        lines(purchases, "revenue").alias("revenue_lines"),
+        lines(F.col("match_count"), "match_count").alias("match_lines"),
+    )
+    totals = (F.col(name).cast("string") for name in ("purchase_count", "total_revenue", "distinct_users"))
+    page = F.concat_ws(
+        "\n",
+        F.format_string("===== Batch of %s UTC =====", utc.as_text("batch_minute")),
+        F.format_string("Purchases: %s, revenue: %s, active users: %s", *totals),
+        F.lit("Revenue by country:"),
+        "revenue_lines",
+        F.lit("Matches by country:"),
+        "match_lines",
+    )
+    counts = {name: F.size(name).cast("bigint") for name in ("revenue_lines", "match_lines")}
+    return batches.withColumns({"printed": page, **counts})
+
+
 def restate_unknown(messages: DataFrame) -> DataFrame:
     """What the live report put under Unknown, per arrival day and the country that its user claimed next."""
     first_claim = F.min(F.when(F.col("claim").isNotNull(), F.struct("batch_minute", "claim.country")))
@@ -117,10 +149,10 @@ def restate_unknown(messages: DataFrame) -> DataFrame:
 
 @dataclass(kw_only=True)
 class _MetricsJob(StreamJob):
-    """Stores each batch's reports once in the `output` folder and prints their first `shown_rows` rows."""
+    """Stores each batch's reports once in the `output` folder and, while `printing`, prints every line of them."""
 
     output: str
-    shown_rows: int = 300
+    printing: bool = True
 
     @cached_property
     def _countries(self) -> KeyedTable:
@@ -131,11 +163,11 @@ class _MetricsJob(StreamJob):
         self._countries.upsert(label, claims)
         earlier = self._countries.read(before=label, only=tallies.select("user_id"))
         folder = Folder(self.spark, self.output) / label
-        if folder.publish(batch_figures(tallies, earlier)) and self.shown_rows:
-            reports = as_reports(folder.read(FIGURES_SCHEMA)).orderBy("batch_minute", "country")
-            for name, columns in REPORTS.items():
-                rows = reports.where(F.col("report") == name).select("batch_minute", *columns)
-                show(f"Trigger {int(label.rpartition('-')[2])}: {name}", rows, self.shown_rows)
+        if folder.publish(batch_figures(tallies, earlier)) and self.printing:
+            # A backlog may hold any number of batches, so they come to this process a partition at a time.
+            pages = as_pages(folder.read(FIGURES_SCHEMA).repartitionByRange("batch_minute"))
+            for (page,) in pages.sortWithinPartitions("batch_minute").select("printed").toLocalIterator():
+                print(page, end="\n\n")
 
     def figures(self) -> DataFrame:
         return Folder(self.spark, self.output).create().read(FIGURES_SCHEMA)
@@ -148,8 +180,7 @@ class _MetricsJob(StreamJob):
 class MinuteBatchMetrics(_MetricsJob, ClockedJob):
     """Reports the messages of each arrival minute as one batch, wherever the triggers happen to fall.
 
-    The newest minute stays open until a later one begins. A straggler from a slower partition of the topic
-    counts in the minute that is open, so that no minute is reported twice.
+    A minute stays open until the arrivals are more than `disorder` past its end.
     """
 
     @cached_property
@@ -157,13 +188,11 @@ class MinuteBatchMetrics(_MetricsJob, ClockedJob):
         return CarriedRows(self._own_folder("open_minute"), _TALLY_SCHEMA)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"report": each_batch(self._messages_and_ticks(), self._process)}
+        return {"report": self._in_order()}
 
-    def _process(self, messages: DataFrame, label: str) -> None:
-        carried = self._open_minute.read(before=label)
-        batch_minute = F.greatest(utc.minute("arrived_at"), utc.latest_of(carried, "batch_minute"))
-        with cached(tally(messages, batch_minute, carried)) as tallies:
-            is_open = F.col("batch_minute") == utc.latest_of(tallies, "batch_minute")
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        with cached(tally(messages, utc.minute("arrived_at"), self._open_minute.read(before=label))) as tallies:
+            is_open = F.col("batch_minute") >= utc.minute(complete_before)
             self._report(tallies.where(~is_open & (F.col("messages") > 0)), label)
             self._open_minute.replace(label, tallies.where(is_open))
 

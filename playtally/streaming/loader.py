@@ -29,7 +29,8 @@ class TableLoader(StreamJob):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         self.table.create()
-        events = decode(self.source.stream().select("payload"))
+        fields = self.table.wire_fields()
+        events = decode(self.source.stream().select("payload"), list(fields), fields)
         if isinstance(self.table, IcebergEventTable):
             return {"load": events.writeStream.format("iceberg").option("fanout-enabled", True)}
         return {"load": each_batch(events, self._append)}
@@ -49,13 +50,25 @@ class TableLoader(StreamJob):
 
 @dataclass(kw_only=True)
 class PostmatchLoader(StreamJob):
-    """Stores both players' post-match reports, which the event table leaves out, once per match."""
+    """Stores both players' post-match reports, which the event table leaves out, once per match.
+
+    Only the beginning of a run can repeat stored messages, after a crash or under a new checkpoint. So batches are
+    compared with the table until one brings something new, and from then on they are just appended.
+    """
 
     sides: PostmatchTable
+    _is_past_stored: bool = field(default=False, init=False)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         self.sides.create()
-        return {"load": each_batch(match_sides(self.source.stream()), lambda batch, _: self.sides.load(batch))}
+        self._is_past_stored = False
+        return {"load": each_batch(match_sides(self.source.stream()), self._append)}
+
+    def _append(self, sides: DataFrame, label: str) -> None:
+        if self._is_past_stored:
+            self.sides.add_sides(sides)
+        else:
+            self._is_past_stored = self.sides.load(sides)
 
 
 @dataclass(kw_only=True)

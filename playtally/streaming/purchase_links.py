@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,7 +18,6 @@ from playtally.functions.events import MATCH, PURCHASE, is_type
 from playtally.operators.asof import latest_within
 from playtally.sources.folders import Folder, cached
 from playtally.streaming.event_time import EventTimeJob
-from playtally.streaming.job import each_batch
 from playtally.streaming.state import CarriedRows
 
 LINK_SCHEMA = "seq bigint, user_id string, purchase_value double, match_seq bigint, seconds_after bigint, won boolean"
@@ -56,21 +55,23 @@ class PurchaseLinks(EventTimeJob):
 
     within: timedelta = timedelta(minutes=5)
 
+    _event_types = (MATCH, PURCHASE)
+    _columns = ("user_id", "user_a", "user_b", "winner", "purchase_value")
+
     @cached_property
     def _waiting(self) -> CarriedRows:
         return CarriedRows(self._own_folder("waiting"), _TIMELINE_SCHEMA)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        events = self._counted([MATCH, PURCHASE], ["user_id", "user_a", "user_b", "winner", "purchase_value"])
-        return {"link": each_batch(events, self._process)}
-
-    def _process(self, batch: DataFrame, label: str) -> None:
-        time = F.col("event_time")
-        with cached(batch) as events, cached(timeline(events).unionByName(self._waiting.read(label))) as entries:
-            complete_before = utc.earlier(utc.latest_of(events, "arrived_at"), self.allowance + self.disorder)
-            settled = entries.where(time < complete_before)
+        return {"link": self._in_order()}
+
+    def _process(self, messages: DataFrame, label: str, complete_before: Column) -> None:
+        time, settled_before = F.col("event_time"), utc.earlier(complete_before, self.allowance)
+        waiting = self._waiting.read(label)
+        with cached(self._counted(messages)) as events, cached(timeline(events).unionByName(waiting)) as entries:
+            settled = entries.where(time < settled_before)
             (Folder(self.spark, self.output) / label).publish(link_purchases(settled, self.within))
-            needed_from = F.nvl2("match", utc.earlier(complete_before, self.within), complete_before)
+            needed_from = F.nvl2("match", utc.earlier(settled_before, self.within), settled_before)
             self._waiting.replace(label, entries.where(needed_from.isNull() | (time >= needed_from)))
 
     def results(self) -> DataFrame:

@@ -4,16 +4,26 @@ from collections.abc import Sequence
 
 from playtally.operators.rules import Rule, standard_rules
 from playtally.sources.event_table import EventTable
-from playtally.sources.topics import Topic
+from playtally.sources.topics import FolderTopic, Topic, with_file_limit
 from playtally.streaming.cleaner import Cleaner
-from playtally.streaming.job import Route
+from playtally.streaming.job import Route, StreamJob
 from playtally.streaming.live_metrics import MinuteBatchMetrics
 from playtally.streaming.loader import TableLoader
 
 
-def _cleaner(source: Topic, sink: Topic, quarantine: str, checkpoint: str, rules: Sequence[Rule] | None) -> Cleaner:
-    rules = standard_rules() if rules is None else rules
-    return Cleaner(source=source, sink=sink, quarantine=quarantine, rules=rules, checkpoint=f"{checkpoint}/cleaner")
+def _after_cleaning(
+    reader: StreamJob, source: Topic, quarantine: str, checkpoint: str, rules: Sequence[Rule] | None
+) -> Route:
+    """A cleaner followed by a job that reads its output. A folder gets deliveries no faster than it is read."""
+    cleaner = Cleaner(
+        source=source,
+        sink=reader.source,
+        quarantine=quarantine,
+        rules=standard_rules() if rules is None else rules,
+        interval=reader.interval if isinstance(reader.source, FolderTopic) else None,
+        checkpoint=f"{checkpoint}/cleaner",
+    )
+    return Route([cleaner, reader])
 
 
 def raw_to_table(
@@ -25,10 +35,12 @@ def raw_to_table(
     table: EventTable,
     rules: Sequence[Rule] | None = None,
     interval: str = TableLoader.interval,
+    files_per_trigger: int | None = None,
 ) -> Route:
     """Cleans the raw topic into the clean one, and loads that into the event table."""
+    source, clean = (with_file_limit(topic, files_per_trigger) for topic in (source, clean))
     loader = TableLoader(source=clean, table=table, interval=interval, checkpoint=f"{checkpoint}/loader")
-    return Route([_cleaner(source, clean, quarantine, checkpoint, rules), loader])
+    return _after_cleaning(loader, source, quarantine, checkpoint, rules)
 
 
 def raw_to_metrics(
@@ -40,10 +52,12 @@ def raw_to_metrics(
     output: str,
     rules: Sequence[Rule] | None = None,
     interval: str = MinuteBatchMetrics.interval,
-    shown_rows: int = MinuteBatchMetrics.shown_rows,
+    files_per_trigger: int | None = None,
+    printing: bool = True,
 ) -> Route:
     """Cleans the raw topic into the clean one, and reports each minute of that."""
+    source, clean = (with_file_limit(topic, files_per_trigger) for topic in (source, clean))
     metrics = MinuteBatchMetrics(
-        source=clean, output=output, interval=interval, shown_rows=shown_rows, checkpoint=f"{checkpoint}/metrics"
+        source=clean, output=output, interval=interval, printing=printing, checkpoint=f"{checkpoint}/metrics"
     )
-    return Route([_cleaner(source, clean, quarantine, checkpoint, rules), metrics])
+    return _after_cleaning(metrics, source, quarantine, checkpoint, rules)

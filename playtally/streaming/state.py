@@ -2,8 +2,12 @@
 
 A version is published whole and named after the batch that wrote it. A batch that is run again therefore
 finds the state as it was the first time, and its second commit changes nothing.
+
+A run removes the versions that it wrote itself once they are superseded, and no others. Those that earlier runs
+left behind are kept small, and `superseded_versions` lists them.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import takewhile
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from playtally.sources.folders import Folder, OwnFolder, no_rows
 
+_VERSION_NAME = re.compile(r"\d+_(snapshot|changes)_")
+
 
 class _Version(NamedTuple):
     number: str
@@ -24,6 +30,21 @@ class _Version(NamedTuple):
         return "_".join(self)
 
 
+def _all_versions(folder: Folder) -> list[_Version]:
+    return [_Version(*name.split("_", 2)) for name in folder.names() if _VERSION_NAME.match(name)]
+
+
+def _from_last_snapshot(versions: list[_Version]) -> list[_Version]:
+    snapshots = [position for position, version in enumerate(versions) if version.kind == "snapshot"]
+    return versions[max(snapshots, default=0) :]
+
+
+def superseded_versions(folder: Folder) -> list[str]:
+    """The versions in a folder of state that no batch will read again, not even the last one if it is repeated."""
+    earlier = _all_versions(folder)[:-1]
+    return [(folder / version.name).path for version in earlier[: len(earlier) - len(_from_last_snapshot(earlier))]]
+
+
 @dataclass
 class CarriedRows:
     """Rows that each batch replaces, such as those still waiting for later events."""
@@ -34,10 +55,7 @@ class CarriedRows:
 
     def _versions(self, before: str | None = None) -> list[_Version]:
         """The newest snapshot and the changes after it, as they were before the batch with that label."""
-        versions = (_Version(*name.split("_", 2)) for name in self.folder.names())
-        earlier = list(takewhile(lambda version: version.label != before, versions))
-        snapshots = [position for position, version in enumerate(earlier) if version.kind == "snapshot"]
-        return earlier[max(snapshots, default=0) :]
+        return _from_last_snapshot(list(takewhile(lambda version: version.label != before, _all_versions(self.folder))))
 
     def _rows(self, versions: list[_Version]) -> DataFrame:
         paths = [f"{self.folder.path}/{version.name}" for version in versions]
@@ -66,7 +84,8 @@ class KeyedTable(CarriedRows):
     """A table with one row per key. `merge` reduces any rows of `schema` to one per key, in any order.
 
     A small table is rewritten by each batch. A large one only gains the batch's changes, which are merged on
-    reading and folded into a new snapshot now and then, so a batch writes in proportion to its own size.
+    reading and folded into a new snapshot now and then, so a batch writes in proportion to its own size. So does
+    a table whose snapshot an earlier run wrote, or else every restart would leave a whole copy behind.
     """
 
     merge: Callable[[DataFrame], DataFrame]
@@ -81,12 +100,14 @@ class KeyedTable(CarriedRows):
             rows = rows.join(only, only.columns, "left_semi")
         return self.merge(rows) if len(versions) > 1 else rows
 
+    def _is_cheap_to_replace(self, snapshot: _Version) -> bool:
+        return snapshot in self._written and self._written[snapshot].size_in_bytes() < self.rewrite_below_bytes
+
     def upsert(self, label: str, changes: DataFrame) -> None:
         versions = self._versions()
         if any(version.label == label for version in versions):
             return
-        is_large = versions and (self.folder / versions[0].name).size_in_bytes() >= self.rewrite_below_bytes
-        if is_large and len(versions) <= self.max_changes:
+        if 0 < len(versions) <= self.max_changes and not self._is_cheap_to_replace(versions[0]):
             self._publish(label, "changes", self.merge(changes))
         else:
             self.replace(label, self.merge(changes.unionByName(self._rows(versions))))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playtally.analytics.daily_users import DailyUsersStore
-from playtally.analytics.metrics import INIT_COLUMNS
+from playtally.analytics.daily_users import LiveDailyUsers
+from playtally.analytics.metrics import DAILY_GROUP, INIT_COLUMNS, launches
 from playtally.functions import utc
 from playtally.functions.events import INIT
 from playtally.operators.attribution import locates_user
 from playtally.operators.decoding import decode_only, match_sides
 from playtally.sources.folders import Folder
-from playtally.streaming.job import StreamJob, each_batch
+from playtally.streaming.job import StreamJob, each_batch, state_settings
 from playtally.streaming.state import KeyedTable
 
 
@@ -97,14 +97,26 @@ class PlayerState(_UpsertJob):
 
 @dataclass(kw_only=True)
 class DailyUsers(StreamJob):
-    """Keeps the stored daily-users report current, correcting past days when late inits arrive."""
+    """Keeps the stored daily-users report current, correcting past days when late inits arrive.
 
-    store: DailyUsersStore
+    The users seen so far are in Spark's state store, where a trigger looks up only its own.
+    """
+
+    store: LiveDailyUsers
+
+    def _settings(self) -> dict[str, str]:
+        return state_settings(self.spark)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         self.store.create()
-        inits = decode_only(self.source.stream(), [INIT], INIT_COLUMNS)
-        return {"refresh": each_batch(inits, lambda batch, _: self.store.refresh(batch))}
+        # In a stream this time is recorded with the batch, and is the same if the batch is run again.
+        seen = launches(decode_only(self.source.stream(), [INIT], INIT_COLUMNS)).withColumn("at", F.current_timestamp())
+        users = seen.groupBy(*DAILY_GROUP, "user_id").agg((F.min("at") == F.max("at")).alias("is_new"))
+        return {"count": each_batch(users, self._add).outputMode("update")}
+
+    def _add(self, users: DataFrame, label: str) -> None:
+        new_users = F.count_if(F.col("is_new") & F.isnotnull("user_id")).alias("new_users")
+        self.store.add(users.groupBy(*DAILY_GROUP).agg(new_users), label)
 
     def results(self) -> DataFrame:
         return self.store.report()

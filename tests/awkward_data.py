@@ -23,6 +23,7 @@ COLUMNS = {
     "clean_messages": MESSAGE_COLUMNS,
     "known_users": {"user_id": TEXT, "country": TEXT},
     "account_names": {"user_id": TEXT, "account_name": TEXT},
+    "erasure_requests": {"user_id": TEXT, "requested_at": TIME},
     "cleaning_rules": {"rule_no": INTEGER, "rule_type": TEXT, "field_name": TEXT, "event_types": pa.list_(TEXT)},
     "rule_mappings": {"rule_no": INTEGER, "old_text": TEXT, "new_text": TEXT},
 }
@@ -141,6 +142,7 @@ def write_awkward_dataset(folder: Path, seed: int, size: int = 1500) -> None:
             *[(3, "620", "pt"), (3, "pt", "PT"), (3, "", None), (3, "NO", "NO")],
             *[(8, "Gems", "gems"), (8, "gems", ""), (99, "skin", "unused")],
         ],
+        "erasure_requests": [(user, datetime(2025, 3, 1, tzinfo=UTC)) for user in ("", "Ann", "Ann", "p1 ", "😀", None)],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)

@@ -1,12 +1,19 @@
 """The addresses and the broken payload here are made up."""
 
 import inspect
+from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from playtally.analytics.catalog import EVENT_REPORTS
+from playtally.analytics.ranges import DatedReport, LocatedReport
 from playtally.cli import COMMANDS, build_parser, main, take_session_settings
-from playtally.functions.utc import DAY
+from playtally.functions.utc import DAY, instant
 from playtally.operators.decoding import decode
+from playtally.plans.workspace import Workspace
+from playtally.schemas import EVENT_COLUMNS
+from playtally.sources.dataset import Dataset
 from tests.helpers import assert_rows, events, init, match, messages, purchase, rows_of
 
 
@@ -47,8 +54,8 @@ def test_from_the_raw_topic_to_an_answer_in_sql(space, raw, tmp_path, capsys):
 
 def test_from_the_raw_topic_to_the_live_report(space, raw, capsys):
     places = folders(space, "clean", "quarantine", "checkpoint", "output")
-    run("raw-to-metrics", source=raw, complete_until="2025-03-04", **places)
-    assert "|Portugal|2.5" in capsys.readouterr().out
+    run("raw-to-metrics", source=raw, complete_until="2025-03-04", files_per_trigger=1, **places)
+    assert "  Portugal: 2.5\n" in capsys.readouterr().out
 
 
 def test_a_topic_is_archived_and_its_postmatch_reports_are_loaded(spark, space, raw):
@@ -104,6 +111,58 @@ def test_reports_and_models_run_on_the_event_table(spark, space):
     assert rows_of(spark.read.parquet(space.path("churn")), "user_id", "churned") == [("u", False)]
 
 
+@pytest.fixture(scope="module")
+def history(spark, awkward_dir):
+    return Workspace(spark).event_table(Dataset(spark, str(awkward_dir))["stored_events"])
+
+
+LOOKING_BACK = [name for name, report in EVENT_REPORTS.items() if isinstance(report, DatedReport | LocatedReport)]
+
+
+@pytest.mark.parametrize("name", LOOKING_BACK)
+def test_a_report_that_looks_back_gives_the_answer_of_the_whole_history(spark, space, history, name):
+    report, since, until = EVENT_REPORTS[name], datetime(2025, 2, 8, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC)
+    run("report", report=name, table=history.name, since=since, until=until, output=space.path("range"))
+    if isinstance(report, DatedReport):
+        whole = report.compute(history.events())
+        dated = whole.columns.index(report.column)
+        expected = [row for row in rows_of(whole) if str(since.date()) <= str(row[dated]) < str(until.date())]
+    else:
+        in_range = (F.col("event_time") >= instant(since)) & (F.col("event_time") < instant(until))
+        expected = rows_of(report.compute(history.events().where(in_range | (F.col("event_type") == "init"))))
+    assert expected
+    assert_rows(spark.read.parquet(space.path("range")), expected)
+
+
+def test_a_cumulative_report_refuses_a_start(history):
+    with pytest.raises(SystemExit, match="takes no start"):
+        run("report", report="funnel", table=history.name, since="2025-03-04")
+
+
+def test_columns_are_added_players_erased_and_days_expired(spark, space, raw, capsys):
+    table = space.event_table(events(spark, purchase("old", 4.0, -DAY))).name
+    spark.sql("SELECT 'v' AS user_id").write.parquet(space.path("requests"))
+    run("sql", table=table, statement=f"SELECT * FROM {table}", output=space.path("all"))
+    assert tuple(spark.read.parquet(space.path("all")).columns) == EVENT_COLUMNS
+
+    run("add-columns", table=table, columns="a_level:bigint=user-a-postmatch-info/level-after-match")
+    run("load", "--once", source=raw, table=table, checkpoint=space.path("checkpoint"))
+    run("erase", table=table, requests=space.path("requests"))
+    assert "type_partition=match/event_date=2025-03-03" in capsys.readouterr().out
+    run("expire", table=table, totals=space.table_name("expired"), cutoff="2025-03-03")
+    assert_rows(spark.table(table).select("user_id", "a_level"), [("u", None), ("u", None), (None, None)])
+    assert rows_of(spark.table(space.table_name("expired")), "revenue") == [(4.0,)]
+
+
+def test_state_that_earlier_runs_left_is_listed(spark, space, capsys):
+    for number in range(3):
+        space.topic("in").send(messages(spark, (number, "a"), first_seq=number), f"delivery-{number}")
+        run("dedup", "--once", source=space.path("in"), **folders(space, "sink", "checkpoint"))
+    run("superseded", state=space.path("checkpoint"))
+    listed = [path.removeprefix(space.path("checkpoint")).split("_")[0] for path in capsys.readouterr().out.split()]
+    assert listed == ["/frontier/0000000000", "/recent/0000000000"]
+
+
 @pytest.mark.parametrize(
     "command, settings, shown",
     [

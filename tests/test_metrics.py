@@ -1,15 +1,19 @@
 import csv
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from playtally.analytics import metrics, table_sql
 from playtally.analytics.daily_users import EXPORT_FILE, DailyUsersStore, report_daily_users
 from playtally.analytics.matches import peak_concurrency, tier_stats, win_streaks
+from playtally.analytics.postmatch import coin_flow
 from playtally.analytics.quality import arrival_volume
+from playtally.analytics.ratings import weekly_elo
 from playtally.functions import money
 from playtally.functions.utc import DAY, HOUR, WEEK
 from playtally.operators.attribution import country_history, latest_countries, saved_countries
+from playtally.operators.decoding import match_sides
 from playtally.sources.folders import materialize
 from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of
 
@@ -132,3 +136,22 @@ def test_extreme_durations_overflow_no_match_report(spark):
     played = events(spark, *(match("u", "v", 60, duration=length) for length in (60, -(2**63), 2**63 - 1, 2**63 - 1)))
     assert rows_of(peak_concurrency(materialize(played))) == [(at(0), 1, 1, at(0))]
     assert rows_of(tier_stats(played), "match_count", "median_duration") == [(4, 2**63 - 1)]
+
+
+def test_coins_add_up_to_the_limit_of_a_bigint_and_fail_loudly_beyond(spark):
+    def flow(*balances):
+        reports = [{"user_a_postmatch_info": {"coin-balance-after-match": balance}} for balance in balances]
+        return coin_flow(match_sides(messages(spark, *(match("u", "v", **report) for report in reports))))
+
+    most = 2**63 - 1
+    assert rows_of(flow(0, most, 0), "coins_gained", "coins_lost") == [(most, most)]
+    with pytest.raises(Exception, match="coins don't fit a bigint"):
+        flow(0, most, 0, 1).collect()
+
+
+def test_a_week_with_one_match_writes_two_ratings(spark):
+    crowd = [match(f"a{n}", f"b{n}") for n in range(50)]
+    ratings = weekly_elo(events(spark, *crowd, match("b0", "a0", 500 * WEEK)))
+    stray_week = [file for file in ratings.inputFiles() if str(at(500 * WEEK).date()) in file]
+    assert spark.read.parquet(*stray_week).count() == 2 and ratings.count() == 100
+    assert_rows(ratings.where("user_id = 'b0'"), [("b0", 1484 + 32 * (1 - 1 / (1 + 10**0.08)), 2, 2)])

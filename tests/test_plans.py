@@ -1,11 +1,13 @@
 """Every plan whose result SQL can state gives the same rows as that SQL."""
 
+import inspect
 import re
 
 import pytest
 
 from playtally.plans.catalog import all_plans
 from playtally.plans.expected import expected_sql
+from playtally.sources import folders
 from tests.awkward_data import COLUMNS, write_table
 from tests.helpers import assert_rows, plan_text, run_sql
 
@@ -13,11 +15,25 @@ STATED = [pytest.param(plan, id=name) for name, plan in all_plans().items() if e
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|collect_list|collect_set"
 
 
+def run(spark, plan, data_dir):
+    """Run a plan; one that waits for a wall-clock trigger gets a short one."""
+    hurry = {"interval": "1 second"} if "interval" in inspect.signature(plan).parameters else {}
+    return plan(spark, str(data_dir), **hurry)
+
+
 def check(spark, plan, data_dir):
-    result, expected = plan(spark, str(data_dir)), run_sql(data_dir, expected_sql(plan))
+    steps, store = [], folders._store
+
+    def note_and_store(rows, *arguments):
+        steps.append(plan_text(rows))
+        return store(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "_store", note_and_store)
+        result, expected = run(spark, plan, data_dir), run_sql(data_dir, expected_sql(plan))
     assert result.columns == expected.column_names
     assert_rows(result, expected)
-    assert not re.findall(UNSCALABLE_STEPS, plan_text(result))
+    assert not re.findall(UNSCALABLE_STEPS, "".join([*steps, plan_text(result)]))
 
 
 @pytest.mark.parametrize("plan", STATED)
@@ -58,4 +74,4 @@ def test_on_empty_tables(spark, empty_dir, plan):
     if expected_sql(plan):
         check(spark, plan, empty_dir)
     else:
-        assert plan(spark, str(empty_dir)).isEmpty()
+        assert run(spark, plan, empty_dir).isEmpty()

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from playtally.analytics.quality import integrity_audit
 from playtally.session import size_setting, temporary_settings
 from playtally.sources.folders import Folder, Iterate, materialize, scratch_folder
 from playtally.sources.topics import FolderTopic, from_kafka_records, open_topic, spread, to_kafka_records
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, init, purchase, rows_of, wire
 
 
 def test_a_folder_is_published_whole_and_once(spark, tmp_path):
@@ -80,3 +81,12 @@ def test_kafka_records_become_messages_and_go_back_without_a_key(spark):
     assert arrived.select("seq").distinct().count() == 3
     assert rows_of(arrived, "arrived_at", "payload") == [(at(0), "a"), (at(1), "b"), (at(2), "c")]
     assert to_kafka_records(arrived).columns == ["value"]
+
+
+def test_kafka_partitions_with_unequal_offsets_show_no_false_breach(spark):
+    sent = [(init("u"), 0, 900, 0), (purchase("u"), 1, 5, 60), (purchase("v"), 0, 901, 70), (init("v"), 1, 6, 80)]
+    rows = [(wire(event).encode(), partition, offset, at(seconds)) for event, partition, offset, seconds in sent]
+    for count, breaches in ((2, 0), (4, 1)):
+        records = frame(spark, rows[:count], "value binary, partition int, offset bigint, timestamp timestamp")
+        audit = integrity_audit(from_kafka_records(records))
+        assert rows_of(audit.where("check_name = 'buyer_without_init'"), "breaches") == [(breaches,)]

@@ -3,16 +3,20 @@
 All payloads, the broken ones included, are made up.
 """
 
+import os
+import re
 import time
 from dataclasses import replace
 from datetime import timedelta
+from importlib import resources
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from playtally.analytics.daily_users import DailyUsersStore
+from playtally.analytics.daily_users import LiveDailyUsers
+from playtally.analytics.postmatch import PostmatchTable
 from playtally.functions.utc import DAY, HOUR
 from playtally.operators.attribution import saved_countries
 from playtally.operators.decoding import decode
@@ -20,20 +24,23 @@ from playtally.operators.rules import Rule, standard_rules
 from playtally.operators.validation import read_contracts
 from playtally.plans import live, tables
 from playtally.plans.expected import expected_sql
+from playtally.plans.workspace import Workspace, stretches_of
 from playtally.schemas import MESSAGE_SCHEMA
+from playtally.session import temporary_settings
 from playtally.sources.dataset import Dataset
 from playtally.sources.folders import Folder
-from playtally.sources.topics import FolderTopic
+from playtally.sources.topics import FolderTopic, open_topic, with_file_limit
 from playtally.streaming.cleaner import Cleaner, Repairer
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
-from playtally.streaming.job import ClockedJob, wait_for
+from playtally.streaming.job import ClockedJob, OrderedJob, wait_for
 from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics
-from playtally.streaming.loader import TableLoader
+from playtally.streaming.loader import PostmatchLoader, TableLoader
 from playtally.streaming.purchase_links import PurchaseLinks
 from playtally.streaming.routes import raw_to_table
+from playtally.streaming.state import superseded_versions
 from playtally.streaming.user_tables import DailyUsers, PlayerState, UserCountries, country_table
-from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, run_sql
+from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, run_sql, sql_rows
 
 
 def new_job(space, job_type, **settings):
@@ -67,7 +74,7 @@ JOBS = {
     live.stream_metrics_job: (MinuteBatchMetrics, with_output),
     live.stream_user_country_state: (UserCountries, with_output),
     live.stream_player_state: (PlayerState, with_output),
-    live.stream_daily_users: (DailyUsers, lambda s, _: {"store": DailyUsersStore(s.spark, s.table_name("daily"))}),
+    live.stream_daily_users: (DailyUsers, lambda s, _: {"store": LiveDailyUsers(s.spark, s.table_name("daily"))}),
     live.stream_dedup: (Deduplicator, lambda s, _: {"sink": s.topic("out")}),
     live.stream_minute_metrics: (MinuteTotals, lambda s, _: {"output": s.path("out"), "side_output": s.path("aside")}),
     live.stream_minute_country_metrics: (
@@ -99,6 +106,103 @@ def test_results_survive_cuts_within_a_second_and_a_crash_after_every_run(spark,
     assert_rows(result, run_sql(awkward_dir, expected_sql(plan)))
 
 
+ORDERED_JOBS = [plan for plan, (job_type, _) in JOBS.items() if issubclass(job_type, OrderedJob)]
+
+
+@pytest.fixture(scope="module")
+def cleaner_output(spark, awkward_dir) -> FolderTopic:
+    """What a cleaner writes in two deliveries of two files each."""
+    space = Workspace(spark)
+    cleaner = new_job(space, Cleaner, sink=space.topic("clean"), quarantine=space.path("bad"))
+    two_files = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, two_files):
+        for number, stretch in enumerate(stretches_of(Dataset(spark, str(awkward_dir))["raw_messages"], 2)[0]):
+            cleaner.source.send(stretch, f"stretch-{number}")
+            cleaner.catch_up()
+    assert len(cleaner.sink.read().inputFiles()) == 4
+    return cleaner.sink
+
+
+@pytest.mark.parametrize("plan", ORDERED_JOBS, ids=lambda plan: plan.__name__)
+def test_the_tightest_rate_limit_changes_no_result(spark, awkward_dir, cleaner_output, plan):
+    def run(files_per_trigger):
+        space, (job_type, settings) = Workspace(spark), JOBS[plan]
+        job = new_job(space, job_type, **settings(space, Dataset(spark, str(awkward_dir))))
+        job = replace(job, source=with_file_limit(cleaner_output, files_per_trigger))
+        job.catch_up()
+        if isinstance(job, ClockedJob):
+            job.mark_complete(at(400 * DAY))
+            job.catch_up()
+        return job
+
+    limited = run(1)
+    assert list(Path(limited.checkpoint).glob("*/commits/3"))
+    assert limited.set_aside().where("reason = 'out_of_order'").isEmpty()
+    assert_rows(limited.results(), run(None).results())
+
+
+def test_options_that_would_disorder_a_folder_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="not latestFirst"):
+        open_topic(spark, f"{tmp_path}?latestFirst=true")
+    for name, seconds in (("early", 0), ("late", HOUR)):
+        messages(spark, (seconds, "a"), (seconds + 1, "b")).coalesce(1).write.parquet(str(tmp_path / name))
+    limited = open_topic(spark, f"{tmp_path}?maxBytesPerTrigger=1")
+    assert limited.stream().isStreaming
+    os.utime(next(tmp_path.glob("late/*.parquet")), (1, 1))
+    with pytest.raises(ValueError, match="out of arrival order"):
+        limited.stream()
+    assert FolderTopic(spark, str(tmp_path)).stream().isStreaming
+
+
+@pytest.mark.parametrize("plan", ORDERED_JOBS, ids=lambda plan: plan.__name__)
+def test_a_message_in_more_disorder_than_allowed_is_set_aside(spark, space, awkward_dir, caplog, plan):
+    job_type, settings = JOBS[plan]
+    job = new_job(space, job_type, **settings(space, Dataset(spark, str(awkward_dir))))
+    run_with(job, (DAY, purchase("u", seconds=DAY)))
+    assert "disorder" not in caplog.text
+    run_with(job, *((DAY - lag, purchase("u", seconds=DAY - lag)) for lag in (60, 61)))
+    assert "allow more disorder" in caplog.text
+    assert_rows(job.set_aside().select("seq", "reason"), [(1001, "out_of_order")])
+
+
+def printed_pages(capsys) -> list[str]:
+    return capsys.readouterr().out.split("\n\n")[:-1]
+
+
+def test_every_stored_row_of_hundreds_of_minutes_in_one_trigger_is_printed(spark, space, awkward_dir, capsys):
+    job = new_job(space, MinuteBatchMetrics, output=space.path("out"))
+    job.source.send(Dataset(spark, str(awkward_dir))["clean_messages"], "all")
+    job.mark_complete(at(400 * DAY))
+    job.catch_up()
+
+    def shown(value) -> str:
+        return "null" if value is None else str(value)
+
+    expected = {}
+    for minute, report, country, purchases, revenue, users, matches in rows_of(job.results().sort("country")):
+        page = expected.setdefault(minute, {"revenue": ["Revenue by country:"], "matches": ["Matches by country:"]})
+        if report == "totals":
+            totals = f"Purchases: {purchases}, revenue: {shown(revenue)}, active users: {users}"
+            page[report] = [f"===== Batch of {minute:%Y-%m-%d %H:%M:%S} UTC =====", totals]
+        else:
+            page[report].append(f"  {country}: {shown(revenue if report == 'revenue' else matches)}")
+    pages = ["\n".join(page["totals"] + page["revenue"] + page["matches"]) for _, page in sorted(expected.items())]
+    assert len(pages) > 200 and printed_pages(capsys) == pages
+
+
+def test_a_backlog_is_printed_as_if_nothing_had_queued(spark, awkward_dir, capsys):
+    result = rows_of(live.backlog_report_job(spark, str(awkward_dir)).orderBy("position"))
+    statement = (resources.files(live) / "printed_batch_figures.sql").read_text()
+    assert_rows([row[:-1] for row in result], sql_rows(awkward_dir, statement))
+    assert printed_pages(capsys) == [row[-1] for row in result]
+
+
+def test_a_cleaner_writes_a_folder_less_often_than_kafka(spark, space):
+    sinks = (space.topic("clean"), open_topic(spark, "kafka://broker.example:9092/clean"))
+    intervals = [new_job(space, Cleaner, sink=sink, quarantine=space.path("bad")).interval for sink in sinks]
+    assert intervals == ["1 minute", "1 second"]
+
+
 class UnreachableTopic(FolderTopic):
     def send(self, messages, delivery_id):
         raise ConnectionError("broker down")
@@ -179,9 +283,9 @@ def test_files_that_a_killed_load_never_told_the_catalog_about_are_not_stored_ag
     table = space.event_table()
     loader = new_job(space, TableLoader, table=table)
     run_with(loader, init("u"))
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP TABLE {table.stored_as}")
     spark.sql(
-        f"CREATE TABLE {table.name} ({table.schema}) USING parquet "
+        f"CREATE TABLE {table.stored_as} ({table.schema}) USING parquet "
         f"PARTITIONED BY (type_partition, event_date) LOCATION '{space.path('tables')}/game_events'"
     )
     assert table.events().isEmpty()
@@ -222,16 +326,16 @@ def test_each_trigger_reports_only_its_own_events_and_remembers_countries(spark,
     revenue = job.results().where("report = 'revenue'").orderBy("batch_minute", "country")
     expected = [("Portugal", 5.0), ("Unknown", 1.0), ("Portugal", 2.0), ("Brazil", 3.0)]
     assert rows_of(revenue, "country", "revenue") == expected
-    printed = capsys.readouterr().out
-    assert all(f"Trigger {n}: {report}" in printed for n in range(3) for report in ("totals", "revenue", "matches"))
+    assert re.findall(r"^  (\w+): (.+)", capsys.readouterr().out, re.MULTILINE) == [(c, str(r)) for c, r in expected]
 
 
-def test_a_minute_is_reported_once_and_a_straggler_counts_in_the_open_one(spark, space):
-    job = new_job(space, MinuteBatchMetrics, output=space.path("out"), shown_rows=0)
+def test_a_minute_waits_for_a_slower_partition_and_is_reported_once(spark, space, capsys):
+    job = new_job(space, MinuteBatchMetrics, output=space.path("out"), printing=False)
     run_with(job, (10, purchase("u")), (70, purchase("u")))
-    run_with(job, (50, purchase("u")), (80, "junk"), (130, "junk"), (190, "junk"))
+    run_with(job, (50, purchase("u")), (80, "junk"), (130, "junk"), (250, "junk"))
     totals = job.results().where("report = 'totals'").select("batch_minute", "purchase_count")
-    assert_rows(totals, [(at(0), 1), (at(60), 2), (at(120), 0)])
+    assert_rows(totals, [(at(0), 2), (at(60), 1), (at(120), 0)])
+    assert not capsys.readouterr().out
 
 
 def test_minutes_are_written_when_final_and_untimely_events_are_set_aside(spark, space):
@@ -247,14 +351,6 @@ def test_minutes_are_written_when_final_and_untimely_events_are_set_aside(spark,
     assert sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators) == 1
 
 
-def test_a_topic_in_more_disorder_than_allowed_is_warned_about(spark, space, caplog):
-    job = new_job(space, SlidingRevenue, output=space.path("out"))
-    run_with(job, (DAY, purchase("u", seconds=DAY)))
-    assert "disorder" not in caplog.text
-    run_with(job, (0, purchase("u")))
-    assert "allow more disorder" in caplog.text
-
-
 def test_a_late_event_joins_two_sessions(spark, space):
     job = new_job(space, Sessions, output=space.path("out"))
     run_with(job, (0, init("u")), (2000, match("u", "v", 2000)))
@@ -278,7 +374,8 @@ def test_every_copy_renews_the_memory_of_a_payload_until_it_is_forgotten(spark,
     run_with(job, (0, "a"), (0, "a"), (1, "A"), (2, None), (2, None))
     run_with(job, (600, "a"), (1200, "a"), (1800.5, "a"))
     assert_rows(job.results().select("seq"), [(0,), (2,), (3,), (4,), (1002,)])
-    assert job._recent.read().count() == 1
+    run_with(job, (1861, "b"))
+    assert_rows(job._recent.read().select("arrived_at"), [(at(1800.5),), (at(1861),)])
 
 
 def test_a_new_checkpoint_continues_on_an_existing_table(spark, space):
@@ -299,3 +396,46 @@ def test_a_large_keyed_table_gains_changes_and_folds_them_now_and_then(spark, sp
     assert [name.split("_")[1] for name in table.folder.names()] == ["snapshot", "changes", "changes"]
     earlier = table.read(before="batch-5", only=frame(spark, [("u",)], "user_id string"))
     assert rows_of(earlier, "country") == [("c4",)]
+
+
+def test_restarts_leave_changes_behind_and_no_whole_copies(spark, space):
+    folder = Folder(spark, space.path("table"))
+    for run in range(12):
+        table = replace(country_table(folder), max_changes=8)
+        table.upsert(f"batch-{run}", frame(spark, [(f"u{run}", at(0), None, run, "PT")], table.schema))
+    assert [name.split("_")[1] for name in folder.names()].count("snapshot") == 2
+    assert folder.read(table.schema).count() == 12 + 9 and table.read().count() == 12
+    assert superseded_versions(folder) == [(folder / name).path for name in folder.names()[:9]]
+
+
+def test_a_running_job_keeps_a_bounded_number_of_versions(spark, space):
+    job = new_job(space, SlidingRevenue, output=space.path("out"))
+    for minute in range(5):
+        send(job, (60 * minute, purchase("u", seconds=60 * minute)))
+    replace(job, source=with_file_limit(job.source, 1)).catch_up()
+    assert [len((Folder(spark, job.checkpoint) / name).names()) for name in ("frontier", "counted")] == [2, 1]
+
+
+def test_the_live_daily_report_retires_its_versions_and_survives_a_new_checkpoint(spark, space):
+    job = new_job(space, DailyUsers, store=LiveDailyUsers(spark, space.table_name("daily")))
+    for number in range(5):
+        send(job, init(f"u{number}"), init("regular"))
+    replace(job, source=with_file_limit(job.source, 1)).catch_up()
+    assert rows_of(job.results(), "distinct_users") == [(6,)]
+    assert len(Folder(spark, space.path("tables/daily/_versions")).names()) == 2
+    run_with(replace(job, checkpoint=space.path("another")), init("new"))
+    assert rows_of(job.results(), "distinct_users") == [(7,)]
+
+
+def test_postmatch_batches_read_stored_rows_only_until_one_is_new(spark, space, monkeypatch):
+    job = new_job(space, PostmatchLoader, sides=PostmatchTable(spark, space.table_name("sides")))
+    run_with(job, match("a", "b"))
+    for event in (init("a"), match("a", "c"), match("a", "d"), match("a", "e")):
+        send(job, event)
+    forget_last_commit(job)
+
+    reads, read_partitions = [], job.sides.read_partitions
+    monkeypatch.setattr(job.sides, "read_partitions", lambda days: reads.append(days) or read_partitions(days))
+    replace(job, source=with_file_limit(job.source, 1)).catch_up()
+    assert len(reads) == 2
+    assert_rows(job.sides.sides().where("side = 'b'").select("user_id"), [(user,) for user in "bcde"])

@@ -1,17 +1,23 @@
 from collections import Counter
+from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from playtally.analytics import table_sql
 from playtally.analytics.postmatch import PostmatchTable
 from playtally.functions.utc import DAY
 from playtally.operators.attribution import CountryLookupTable
 from playtally.operators.decoding import decode, match_sides
 from playtally.operators.maintenance import compact, merge_missing, reclean
+from playtally.operators.removal import ExpiredTotals, erase_players, expire_days
 from playtally.operators.rules import Rule, standard_rules
 from playtally.plans.tables import lakehouse_snapshot_commits, table_compaction
+from playtally.schemas import EVENT_COLUMNS, parse_columns
 from playtally.session import temporary_settings
 from playtally.sources.event_table import (
     IcebergEventTable,
@@ -20,7 +26,7 @@ from playtally.sources.event_table import (
     open_event_table,
 )
 from playtally.sources.tables import ParquetTable, list_tables, save_table
-from tests.helpers import assert_rows, at, events, init, match, messages, purchase, rows_of, sql_rows
+from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, sql_rows
 
 HISTORY = [
     init("u"),
@@ -41,6 +47,36 @@ def files_per_partition(table) -> set[int]:
     return set(Counter(Path(file).parent for file in files_of(table)).values())
 
 
+def data_files(space) -> set[Path]:
+    return set(Path(space.path("tables/game_events")).rglob("event_date=*/*.parquet"))
+
+
+def in_new_catalog(table) -> ParquetEventTable:
+    """The table as a later process finds it, whose catalog has never heard of it."""
+    table.spark.sql(f"DROP VIEW {table.name}")
+    table.spark.sql(f"DROP TABLE {table.stored_as}")
+    again = ParquetEventTable(table.spark, table.name)
+    again.create()
+    return again
+
+
+@contextmanager
+def catalog_lost(spark, after_switches: int):
+    """Expect the block to fail because the catalog goes away while partitions are switched to their new folders."""
+    run_sql, switched = spark.sql, []
+
+    def failing(statement, *arguments, **named):
+        if "SET LOCATION" in statement:
+            switched.append(statement)
+            if len(switched) > after_switches:
+                raise ConnectionError("catalog lost")
+        return run_sql(statement, *arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", failing)
+        yield
+
+
 @pytest.fixture
 def fragmented(spark, space):
     table = space.event_table()
@@ -91,18 +127,9 @@ def test_compaction_splits_a_large_partition_toward_the_target_size(spark, space
     assert compact(table, target_bytes=150_000) == 0
 
 
-def test_an_interrupted_compaction_loses_and_repeats_no_row(spark, fragmented, monkeypatch):
-    rows, run_sql, switched = rows_of(fragmented.read()), spark.sql, []
-
-    def failing(statement, *arguments, **named):
-        if "SET LOCATION" in statement:
-            switched.append(statement)
-            if len(switched) > 2:
-                raise ConnectionError("catalog lost")
-        return run_sql(statement, *arguments, **named)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(spark, "sql", failing)
+def test_an_interrupted_compaction_loses_and_repeats_no_row(spark, fragmented):
+    rows = rows_of(fragmented.read())
+    with catalog_lost(spark, after_switches=2):
         compact(fragmented)
     assert_rows(fragmented.read(), rows)
     assert files_per_partition(fragmented) == {1, 3}
@@ -116,10 +143,7 @@ def test_a_table_is_rebuilt_from_its_files_after_the_catalog_forgets_it(spark, f
     reclean(fragmented, standard_rules())
     rows = rows_of(fragmented.read())
     assert len(rows) == 4 * len(HISTORY) + 1
-    spark.sql(f"DROP TABLE {fragmented.name}")
-    again = ParquetEventTable(spark, fragmented.name)
-    again.create()
-    assert_rows(again.read(), rows)
+    assert_rows(in_new_catalog(fragmented).read(), rows)
 
 
 def test_a_merge_adds_only_missing_copies_and_only_once(spark, space):
@@ -182,6 +206,9 @@ def test_an_iceberg_catalog_gets_an_iceberg_table_and_no_credentials(spark):
     # The addresses are made up.
     settings = iceberg_catalog_settings("lake", "https://catalog.example", "s3://games", "https://store.example")
     assert not any("key" in name or "secret" in name for name in settings)
+    assert settings["spark.sql.catalog.lake.io-impl"].endswith("S3FileIO")
+    # Extensions can only be given to a session that is yet to start.
+    assert settings.pop("spark.sql.extensions").endswith("IcebergSparkSessionExtensions")
     with temporary_settings(spark, settings):
         table = open_event_table(spark, "lake.games.events")
     assert isinstance(table, IcebergEventTable)
@@ -200,6 +227,101 @@ def test_the_compaction_plan_keeps_every_group_and_leaves_one_file_each(spark, a
     assert max(row[4] for row in result) == 4 and {row[5] for row in result} == {1}
 
 
-def test_the_first_commit_holds_the_backlog(spark, awkward_dir):
-    commits = lakehouse_snapshot_commits(spark, str(awkward_dir))
-    assert rows_of(commits, "added_rows") == sql_rows(awkward_dir, "SELECT count(*) FROM clean_messages")
+def test_a_running_loader_commits_each_stretch_of_arrivals_by_itself(spark, awkward_dir):
+    commits = lakehouse_snapshot_commits(spark, str(awkward_dir), interval="1 second").orderBy("commit_id")
+    thirds = """
+        WITH timed AS (SELECT epoch_us(arrived_at) - min(epoch_us(arrived_at)) OVER () AS since FROM clean_messages),
+        cut AS (SELECT 3 * since // (max(since) OVER () + 1) AS third FROM timed)
+        SELECT count(*) FROM cut GROUP BY third ORDER BY third
+    """
+    assert rows_of(commits, "added_rows") == sql_rows(awkward_dir, thirds)
+
+
+def test_sql_sees_the_twelve_columns_and_skips_the_types_that_it_filters_out(spark, space):
+    table = space.event_table(events(spark, *HISTORY, {"event_type": "other"}, purchase("w")))
+    everything = spark.sql(f"SELECT * FROM {table.name}")
+    assert tuple(everything.columns) == EVENT_COLUMNS
+    assert_rows(everything, table.events())
+
+    def answer(statement, *needed):
+        folders = {f"type_partition={event_type}" for event_type in needed}
+        others = {file: file.read_bytes() for file in data_files(space) if file.parts[-3] not in folders}
+        for file in others:
+            file.write_text("deliberately unreadable")
+        rows = rows_of(table_sql.ask(spark, statement, table.name))
+        for file, content in others.items():
+            file.write_bytes(content)
+        return rows
+
+    assert answer(table_sql.REVENUE_BY_COUNTRY, "in-app-purchase", "other") == [(None, 3.0)]
+    assert answer(table_sql.MATCHES_BY_COUNTRY, "match", "other") == [(None, 1)]
+    unlaunched = answer(table_sql.PURCHASES_WITHOUT_LAUNCH, "init", "in-app-purchase", "other")
+    assert_rows(unlaunched, events(spark, purchase("w")))
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_erased_row_in_any_file(spark, space):
+    staying = [init("V"), purchase("u"), purchase("u"), purchase("v ", seconds=DAY), {}]
+    table = space.event_table(events(spark, *staying, init("v"), match("u", "v", None), match("a", "b", winner="v")))
+    requests, files = frame(spark, [("v",), ("v",), (None,), ("nobody",)], "user_id string"), files_of(table)
+    with catalog_lost(spark, after_switches=1):
+        erase_players(table, requests)
+    assert events(spark, *staying).exceptAll(table.events()).isEmpty() and table.events().count() == len(staying) + 2
+
+    assert erase_players(table, requests) == 2 and erase_players(table, requests) == 0
+    assert len(files & files_of(table)) == 3 and table.free_superseded() == []
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(space)) == len(staying)
+    assert_rows(in_new_catalog(table).events(), events(spark, *staying))
+
+
+def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, space):
+    table = in_new_catalog(space.event_table(events(spark, init("u"), purchase("v"))))
+    files = data_files(space)
+    erase_players(table, frame(spark, [("v",)], "user_id string"))
+    [left] = table.free_superseded()
+    assert "in-app-purchase" in left and data_files(space) == files
+    assert_rows(in_new_catalog(table).events(), events(spark, init("u")))
+
+
+def test_an_interrupted_expiry_counts_each_row_once_and_late_rows_expire_later(spark, space):
+    table, totals = space.event_table(events(spark, *HISTORY)), ExpiredTotals(spark, space.table_name("expired"))
+    monday, cutoff = date(2025, 3, 3), date(2025, 3, 4)
+    untouched = {file for file in data_files(space) if str(monday) not in str(file)}
+    with catalog_lost(spark, after_switches=1):
+        expire_days(table, totals, cutoff)
+    assert expire_days(table, totals, cutoff) == 1
+    table.add_events(events(spark, purchase("late", 0.5)))
+    assert expire_days(table, totals, cutoff) == 1 and expire_days(table, totals, cutoff) == 0
+
+    assert_rows(totals.daily(), [("init", monday, cutoff, 1, None), ("in-app-purchase", monday, cutoff, 3, 2.5)])
+    assert table.free_superseded() == [] and data_files(space) == untouched
+    assert_rows(in_new_catalog(table).events(), events(spark, HISTORY[1], *HISTORY[4:]))
+
+
+def test_added_columns_keep_the_files_outlast_the_catalog_and_mislead_no_merge(spark, space):
+    table, columns = space.event_table(events(spark, init("u"))), parse_columns("campaign:string=campaign")
+    files = data_files(space)
+    for _ in range(2):
+        table.add_columns(columns)
+    table = in_new_catalog(table)
+    fields = table.wire_fields()
+    assert spark.table(table.name).columns == list(fields) == [*EVENT_COLUMNS, "campaign"]
+    assert data_files(space) == files
+
+    for _ in range(2):
+        merge_missing(table, decode(messages(spark, *[init("u") | {"campaign": "spring"}] * 2), list(fields), fields))
+        assert_rows(spark.table(table.name).select("user_id", "campaign"), [("u", None), ("u", "spring")])
+
+
+@pytest.mark.parametrize(
+    "definition, complaint",
+    [
+        ("country:bigint=land", "is taken"),
+        ("load_id:string=load", "is taken"),
+        ("land:string=Country", "clashes"),
+        ("part:string=country/part", "clashes"),
+        ("day:date=day", "Expected name:type=key"),
+    ],
+)
+def test_a_column_that_does_not_fit_is_refused(space, definition, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        space.event_table().add_columns(parse_columns(definition))
