@@ -1,9 +1,12 @@
 """From raw documents to training tokens: clean, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of exported tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever further ones they have. Every stage takes texts of
+any length whole, and gives no rows for no rows. A repeated row stays repeated until near duplicates are removed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from playtally.llm import bpe, plans, simhash
 from playtally.llm.decontamination import decontaminate
 from playtally.llm.frames import with_results
 from playtally.llm.line_dedup import dedup_lines
-from playtally.llm.quality import WORD, keep_quality
+from playtally.llm.quality import keep_quality
+from playtally.session import build_session
 from playtally.sources.folders import Iterate
 
 
@@ -26,14 +30,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one. A document goes only if that takes its last word."""
+    """Remove lines that nearly repeat an earlier one. Every row stays, even if nothing is left of its text."""
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    left = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
-    return _recounted(with_results(left, text=F.col("text")))
+    return _recounted(with_results(cleaned, text=F.col("text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the least id. Null and wordless texts are one group."""
+    """Keep one row of each SimHash group, that with the least id. Null, empty and emptied texts are one group."""
     return simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         corpus.advance(stage(spark, corpus.rows, sf_dir))
     return corpus.rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
