@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.frames import bind, stored, with_results
+from playtally.operators.lookup import lookup
 
 BUCKET_BYTES = 8 * 2**20
 _BYTES_BESIDE_TEXT = 256  # what a record is assumed to take in memory for its other columns
 _BUCKETS_PER_BLOCK = 4096
+_COPIES_PER_DRAW = 16  # more rows than this with one id and text are numbered, so that they scatter too
+_COPIES_PER_TASK = 4096
 
 
 def fisher_yates(size: Column, seed: Column) -> Column:
@@ -53,6 +56,22 @@ def _by_draw(one: Column, other: Column) -> Column:
     return F.when(one["draw"] < other["draw"], -1).when(one["draw"] > other["draw"], 1).otherwise(0)
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `draw`, a seeded hash that hardly any other row shares."""
+    drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), F.struct("*").alias("row"))
+    shared = stored(drawn.groupBy("draw").count().where(F.col("count") > _COPIES_PER_DRAW))
+    if shared.isEmpty():
+        return drawn
+    marked, first, count = lookup(drawn, shared, "draw"), F.col("first"), F.col("count")
+    equal_rows = marked.where(count.isNotNull()).groupBy("row").count()
+    runs = equal_rows.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_TASK))))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.explode(F.sequence(first, F.least(count, first + _COPIES_PER_TASK - 1)))
+    copies = runs.repartition(tasks, "row", "first").withColumn("number", number)
+    redrawn = copies.select(F.xxhash64(F.lit(seed), F.to_json("row"), "number"), "row")
+    return marked.where(count.isNull()).drop("count").union(redrawn)
+
+
 def _first_positions(scattered: DataFrame) -> DataFrame:
     """For each bucket, the number of records in the buckets before it. Only totals of blocks meet in one task."""
     sizes = scattered.groupBy("bucket").agg(F.count("*").alias("size"))
@@ -67,16 +86,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """`docs` with each row's `shard` and its `slot` there, which replace any columns of those names.
 
     The shards' row counts are at most one apart, and slots run from 0 without gaps. The order follows from the
-    rows and the parameters, not from how the input is partitioned. A row's bucket is a hash of its id and text,
-    so copies of a text scatter like any others. Rows with nulls and repeated rows each get a slot of their own,
-    a text longer than a bucket enlarges its bucket, and an empty table has no shards.
+    rows and the parameters, not from how the input is partitioned. Rows with nulls and repeated rows each get a
+    slot of their own, and any number of copies of a text or of a row scatter like other rows. A text longer than a
+    bucket enlarges its bucket, and an empty table has no shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     total, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = ((text_bytes or 0) + total * _BYTES_BESIDE_TEXT) // bucket_bytes + 1
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    scattered = docs.select(F.pmod(draw, buckets).alias("bucket"), draw.alias("draw"), F.struct("*").alias("row"))
+    scattered = _with_draws(docs, seed).withColumn("bucket", F.pmod("draw", buckets))
 
     # Records reach their bucket in any order; sorting them first makes the shuffle repeatable.
     records = F.array_sort(F.collect_list(F.struct("draw", "row")), _by_draw)

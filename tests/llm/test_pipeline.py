@@ -31,6 +31,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
         5: third,
         6: third.replace("\n", " "),
         7: f"{prose(rng, 60)} {ITEM}",
+        8: second,
     }
     docs = documents(spark, list(texts.items())).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -41,8 +42,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
         assert kept.dtypes == docs.dtypes
         dropped.append(set(rows_of(docs, "doc_id")) - set(rows_of(kept, "doc_id")))
         docs = kept
-    survivors = {1: first, 4: second, 5: third}
-    assert dropped == [{(2,)}, {(3,)}, {(6,)}, {(7,)}]
+    survivors = {1: first, 3: "", 4: second, 5: third}
+    assert dropped == [{(2,)}, set(), {(6,), (8,)}, {(7,)}]
     assert_rows(docs, [(doc_id, text, len(text)) for doc_id, text in survivors.items()])
 
     tokenizer = Tokenizer.from_file(plans.tokenizer_path(plans.ENCODING_TOKENIZER))
@@ -53,8 +54,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
 @pytest.mark.parametrize(
     "name, staying",
     [
-        ("quality_rules", [9006, 9007, None, None, -1, -1, -1]),
-        ("line_dedup", [*range(9000, 9008), None, None, -1, -1, -1]),
+        ("quality_rules", [9006, None, None, -1, -1, -1]),
+        ("line_dedup", [doc_id for doc_id, _ in odd_rows()]),
         ("simhash_near_dedup", [9000, 9003, 9005, 9006, 9007, None, -1, -1]),
         ("benchmark_decontamination", [doc_id for doc_id, _ in odd_rows()]),
         ("bpe_encoding", [doc_id for doc_id, _ in odd_rows()]),

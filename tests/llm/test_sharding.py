@@ -45,6 +45,14 @@ def test_shards_are_even_and_gapless_and_hold_every_row(spark, tmp_path):
         assert in_file == sorted(in_file)
 
 
+def test_a_row_that_is_a_third_of_the_table_scatters_evenly(spark, no_broadcast):
+    docs = documents(spark, [(n, f"text {n}") if n % 3 else (None, None) for n in range(30_000)])
+    placed = shuffle_into_shards(docs, 10, bucket_bytes=250_000)
+    assert_rows(placed.drop("shard", "slot"), docs)
+    per_shard = Counter(rows_of(placed.where("doc_id IS NULL"), "shard"))
+    assert len(per_shard) == 10 and all(880 < count < 1120 for count in per_shard.values())
+
+
 def test_the_order_follows_from_the_seed_alone(spark):
     docs = documents(spark, [f"text {n}" for n in range(300)])
     placed = shuffle_into_shards(docs, 4, seed=1, bucket_bytes=9000)
