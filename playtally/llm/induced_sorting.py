@@ -7,8 +7,9 @@ each seed to the next (Nong, Zhang and Chan, 2009).
 
 As in Bingmann, Fischer and Osipov's "Inducing suffix and LCP arrays in external memory" (2013), the array itself is
 never held: a sweep pops tuples of a suffix and its common-prefix length from a disk-backed priority queue, and
-pushes the tuples of the preceding suffixes. Unlike there, tuples move in blocks, symbols are looked up in the text,
-which is a mapped file if large, and the seeds' common prefixes are compared directly, since only a few bytes matter.
+pushes the tuples of the preceding suffixes. The lengths are induced along with the order, and each level of the
+recursion hands them up to the next. Unlike there, tuples move in blocks, symbols are looked up in the text, which is
+a mapped file if large, and lengths count only up to a depth, so that the few that can't be induced are just measured.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import numpy as np
 from playtally.llm.arrays import changes, offsets_of, portions, ranges, sums_of
 from playtally.llm.external import BucketQueue, Storage
 
-PADDING = 8  # bytes that must follow the text, so that it can be read eight at a time
+PADDING = 8  # symbols that must follow a text, so that it can be read eight bytes at a time
 # A tuple is one integer: a position, and below it the length of the prefix shared with the tuple before it.
 _PREFIX_BITS = 16
 _UNKNOWN = 2**_PREFIX_BITS - 1
@@ -34,33 +35,49 @@ def _tuples(positions: np.ndarray, prefixes: np.ndarray | int = _UNKNOWN) -> np.
     return positions.astype(np.int64) << _PREFIX_BITS | prefixes
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of one block. Keys too wide for a radix sort are sorted together with their rows."""
+    if keys.itemsize <= 2:
+        return np.argsort(keys, kind="stable")
+    row_bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << row_bits | np.arange(len(keys))) & 2**row_bits - 1
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least value in each of some non-empty ranges, from a table of the minima of 1, 2, 4, ... values."""
+    levels = np.frexp(stops - starts)[1] - 1
+    table = np.tile(values, (levels.max(initial=0) + 1, 1))
+    for level in range(len(table) - 1):
+        np.minimum(table[level, : -(2**level)], table[level, 2**level :], out=table[level + 1, : -(2**level)])
+    return np.minimum(table[levels, starts], table[levels, stops - (1 << levels)])
+
+
 class _PrefixMeter:
     """Measures common prefixes of suffixes by comparing them, up to a depth."""
 
-    def __init__(self, padded: np.ndarray, depth: int):
-        self.depth, self._size = depth, len(padded) - PADDING
-        self._eights = np.ndarray(self._size + 1, "<u8", padded, strides=1)
-
-    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        lengths = np.minimum(self._size - np.maximum(left, right), self.depth)
-        open_rows = np.arange(len(left))
-        for done in range(0, self.depth, 8):
-            difference = self._eights[left[open_rows] + done] ^ self._eights[right[open_rows] + done]
-            differs = difference != 0
-            ended, difference = open_rows[differs], difference[differs]
-            equal_bytes = np.bitwise_count(~difference & (difference - 1)).astype(np.int64) // 8
-            lengths[ended] = np.minimum(lengths[ended], done + equal_bytes)
-            open_rows = open_rows[~differs & (lengths[open_rows] > done + 8)]
-            if not len(open_rows):
-                break
-        return lengths
+    def __init__(self, padded: np.ndarray, size: int, depth: int):
+        self.depth, self._size, self._symbol_bytes = depth, size, padded.itemsize
+        self._eights = np.ndarray(size + 1, "<u8", padded, strides=padded.itemsize)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray, known: np.ndarray | int = 0) -> np.ndarray:
+        """The lengths, of which `known` symbols need no comparing."""
+        limits = np.minimum(self._size - np.maximum(left, right), self.depth).astype(np.int64)
+        lengths = np.minimum(known, limits)
+        rows = np.flatnonzero(lengths < limits)
+        while len(rows):
+            done = lengths[rows]
+            difference = self._eights[left[rows] + done] ^ self._eights[right[rows] + done]
+            lengths[rows] = done = done + np.bitwise_count(~difference & (difference - 1)) // (8 * self._symbol_bytes)
+            rows = rows[(difference == 0) & (done < limits[rows])]
+        return np.minimum(lengths, limits)
 
 
 class _Level:
     """One text of the recursion. `bounds` cuts its alphabet into buckets: single symbols, or ranges under a block."""
 
-    def __init__(self, text: np.ndarray, bounds: np.ndarray, storage: Storage):
-        self.text, self.bounds, self.storage = text, bounds, storage
+    def __init__(self, padded: np.ndarray, bounds: np.ndarray, depth: int, storage: Storage):
+        text = padded[:-PADDING]
+        self.text, self.bounds, self.storage, self.meter = text, bounds, storage, _PrefixMeter(padded, len(text), depth)
         self.index_type = np.int32 if len(text) < 2**31 else np.int64
         self.is_s = storage.zeros(len(text), bool)
         for block in reversed(storage.blocks(len(text) - 1)):
@@ -70,8 +87,7 @@ class _Level:
             types = np.append(symbols < following, self.is_s[block.stop])[deciding]
             self.is_s[block] = np.repeat(types, np.diff(deciding, prepend=-1))[:-1]
 
-    def _buckets(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self.text[positions]
+    def _buckets(self, symbols: np.ndarray) -> np.ndarray:
         if symbols.dtype == np.uint8:
             return symbols
         return (self.bounds.searchsorted(symbols, "right") - 1).astype(np.min_scalar_type(len(self.bounds)))
@@ -105,15 +121,24 @@ class _Level:
                 new_keys.append(self.text.item(position) * 3 * sign + _INDUCED_IN_BUCKET)
                 new_positions.append(position)
                 heappush(heap, (new_keys[-1], len(new_keys), position))
-        order = np.argsort(np.append(keys, np.array(new_keys, np.int64)), kind="stable")
-        return np.append(tuples, _tuples(np.array(new_positions)))[order]
-
-    def _sweep(self, given: BucketQueue, descending: bool, meter: _PrefixMeter | None) -> Sweep:
+        keys = np.append(keys, np.array(new_keys, np.int64))
+        order = _stable_order(keys)
+        tuples = np.append(tuples, _tuples(np.array(new_positions)))[order]
+        tuples[changes(keys[order])] |= _UNKNOWN  # these have a new neighbour
+        return tuples
+
+    def _induced_prefixes(self, prefixes: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Neighbours with equal first symbols share one more than the suffixes, in these rows, that induced them."""
+        induced, later = np.full(len(rows), _UNKNOWN), np.flatnonzero(~changes(symbols))
+        induced[later] = np.minimum(_range_minima(prefixes, rows[later - 1] + 1, rows[later] + 1) + 1, self.meter.depth)
+        return induced
+
+    def _sweep(self, given: BucketQueue, descending: bool, with_prefixes: bool) -> Sweep:
         """Merge the `given` suffixes with those that they induce, and yield all in order, block by block."""
         queue, previous = BucketQueue(self.storage), len(self.text)
         if not descending:
             last = np.array([len(self.text) - 1])  # induced by the empty suffix
-            queue.push(self._buckets(last), _tuples(last))
+            queue.push(self._buckets(self.text[last]), _tuples(last))
         for bucket in range(len(self.bounds) - 1)[:: -1 if descending else 1]:
             while bucket in queue or bucket in given:
                 tuples = queue.pop(bucket)
@@ -122,34 +147,34 @@ class _Level:
                     tuples = self._complete(bucket, tuples, given.pop(bucket), descending)
                 positions, prefixes = tuples >> _PREFIX_BITS, tuples.astype(np.uint16)
                 rows = self._inducing(positions, descending)
-                targets = self._buckets(positions[rows] - 1)
-                order = np.argsort(targets, kind="stable")
+                symbols = self.text[positions[rows] - 1]
+                targets, induced = self._buckets(symbols), _UNKNOWN
+                order = _stable_order(symbols if with_prefixes else targets)
                 order = order[targets[order] != bucket] if completed else order
-                rows, targets, induced = rows[order], targets[order], _UNKNOWN
-                if meter:
+                if with_prefixes:
                     unknown = np.flatnonzero(prefixes == _UNKNOWN)
-                    prefixes[unknown] = meter(positions[unknown], np.append(previous, positions)[unknown])
-                    previous = positions[-1]
-                    # Neighbours in a bucket share one symbol more than the suffixes that induced them.
-                    between = np.minimum.reduceat(np.append(prefixes, np.uint16(0)), rows + 1)
-                    induced = np.where(changes(targets), _UNKNOWN, np.minimum(np.roll(between, 1) + 1, meter.depth))
-                queue.push(targets, _tuples(positions[rows] - 1, induced))
+                    prefixes[unknown] = self.meter(positions[unknown], np.append(previous, positions)[unknown])
+                    previous, induced = positions[-1], self._induced_prefixes(prefixes, rows[order], symbols[order])
+                queue.push(targets[order], _tuples(positions[rows[order]] - 1, induced))
                 yield positions, prefixes
         queue.close()
         given.close()
 
-    def _induce(self, descending_seeds: Iterator[np.ndarray], meter: _PrefixMeter | None = None) -> Sweep:
+    def _give_reversed(self, given: BucketQueue, positions: np.ndarray, prefixes: np.ndarray) -> None:
+        """Keep a block for a sweep in the other direction, where each length belongs to the other neighbour."""
+        buckets = self._buckets(self.text[positions[::-1]])
+        tuples, order = _tuples(positions[::-1], np.append(_UNKNOWN, prefixes[::-1])[:-1]), _stable_order(buckets)
+        given.push(buckets[order], tuples[order], in_front=True)
+
+    def _induce(self, descending_seeds: Sweep, with_prefixes: bool) -> Sweep:
         """All suffixes in descending order, as far as the order of the seeds decides it."""
         seeds, l_suffixes = BucketQueue(self.storage), BucketQueue(self.storage)
-        for positions in descending_seeds:
-            buckets = self._buckets(positions[::-1])
-            order = np.argsort(buckets, kind="stable")
-            seeds.push(buckets[order], _tuples(positions[::-1][order]), in_front=True)
-        for positions, prefixes in self._sweep(seeds, False, meter):
-            rows = np.flatnonzero(~self.is_s[positions])[::-1]
-            turned = np.append(_UNKNOWN, prefixes[rows])[:-1]
-            l_suffixes.push(np.repeat(self._buckets(positions[:1]), len(rows)), _tuples(positions[rows], turned), True)
-        yield from self._sweep(l_suffixes, True, meter)
+        for positions, prefixes in descending_seeds:
+            self._give_reversed(seeds, positions, prefixes)
+        for positions, prefixes in self._sweep(seeds, False, with_prefixes):
+            rows = np.flatnonzero(~self.is_s[positions])
+            self._give_reversed(l_suffixes, positions[rows], prefixes[rows])
+        yield from self._sweep(l_suffixes, True, with_prefixes)
 
     def _number_seeds(self) -> tuple[np.ndarray, np.ndarray]:
         """The seeds' positions followed by the text's end; and by half its position, each seed's number."""
@@ -174,15 +199,16 @@ class _Level:
             equal[some] = sums_of(left != right, offsets_of(lengths[some])) == 0
         return equal
 
-    def _sorted_seeds(self) -> Iterator[np.ndarray]:
+    def _sorted_seeds(self) -> Sweep:
         """The seeds in descending order: name their substrings by a first induction, and sort the text of names."""
         seeds, numbers = self._number_seeds()
         count = len(seeds) - 1
         if not count:
             return
-        names, samples = self.storage.zeros(count, self.index_type), []
+        names, samples = self.storage.zeros(count + PADDING, self.index_type), []
         name, previous, named = count, count - 1, 0
-        for positions, _ in self._induce(seeds[block] for block in self.storage.blocks(count)):
+        unordered = ((seeds[block], np.zeros_like(seeds[block])) for block in self.storage.blocks(count))
+        for positions, _ in self._induce(unordered, with_prefixes=False):
             found = numbers[self._seeds_among(positions) // 2]
             if len(found):
                 given = name - np.cumsum(~self._equal_substrings(seeds, found, np.append(previous, found[:-1])))
@@ -193,11 +219,16 @@ class _Level:
         sampled = np.concatenate(samples)
         bounds = np.unique(np.concatenate([[0, count], sampled, sampled + 1])).astype(self.index_type)
         del numbers
-        for positions, _ in _Level(names, bounds, self.storage).suffixes():
-            yield seeds[positions]
+        previous = len(self.text)
+        # A name stands for two symbols or more. Equal names needn't be compared; only the substring behind them is.
+        for places, equal_names in _Level(names, bounds, (self.meter.depth + 1) // 2, self.storage).suffixes():
+            positions = seeds[places]
+            known = seeds[places + equal_names] - positions
+            yield positions, self.meter(positions, np.append(previous, positions[:-1]), known)
+            previous = positions[-1]
 
-    def suffixes(self, meter: _PrefixMeter | None = None) -> Sweep:
-        return self._induce(self._sorted_seeds(), meter)
+    def suffixes(self) -> Sweep:
+        return self._induce(self._sorted_seeds(), with_prefixes=True)
 
 
 def descending_suffixes(padded: np.ndarray, depth: int, storage: Storage) -> Sweep:
@@ -207,4 +238,4 @@ def descending_suffixes(padded: np.ndarray, depth: int, storage: Storage) -> Swe
     came before, or `depth` if it is longer.
     """
     if len(padded) > PADDING:
-        yield from _Level(padded[:-PADDING], np.arange(257), storage).suffixes(_PrefixMeter(padded, depth))
+        yield from _Level(padded, np.arange(257), depth, storage).suffixes()

@@ -22,7 +22,7 @@ def fisher_yates(size: Column, seed: Column) -> Column:
 
     Arrays can't be changed in SQL, and a copy for each swap would take quadratic time. So the swaps are traced
     instead. A step finds in its drawn place the number of the previous step that drew it; if there was none, it
-    finds what that place's own step moved there. Pointer jumping resolves such chains in log(size) rounds.
+    finds what that place's own step moved there. Pointer jumping resolves such chains in log(size) passes.
     """
 
     def visit(step: Column) -> Column:

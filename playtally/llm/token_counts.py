@@ -1,6 +1,6 @@
 """Token counts by rank-synchronous merging.
 
-All pre-tokens of a slice of texts lie in one ragged array. In each round every sequence merges its own
+All pre-tokens of a slice of texts lie in one ragged array. In each step every sequence merges its own
 lowest-ranked pair, all of them in the same few array operations. What survives are the tokens.
 """
 

@@ -32,7 +32,7 @@ _SHORTEST_GRAM, _LONGEST_GRAM = 4, 9
 _EXAMPLE_SLICE_BYTES = 2**19  # each byte becomes about two n-grams
 _MAX_DENSITY = 3.0  # occurrences per hundred words
 _L1_PENALTY, _L2_PENALTY = 0.05, 0.01
-_ROUNDS, _FEATURES_PER_ROUND, _SWEEPS = 30, 10, 4
+_ADMISSIONS, _ADMITTED_AT_ONCE, _SWEEPS = 30, 10, 4
 
 
 class _Occurrences(NamedTuple):
@@ -109,11 +109,11 @@ def _fit_weights(found: _Occurrences, labels: np.ndarray, cue_count: int) -> tup
     rows, values = np.tile(found.rows, 2)[order], np.append(np.ones_like(found.densities), found.densities)[order]
     features, bounds = features[order], features[order].searchsorted(np.arange(2 * cue_count + 1))
     weights, bias, margins = np.zeros(2 * cue_count), 0.0, np.zeros(len(labels))
-    for _ in range(_ROUNDS):
+    for _ in range(_ADMISSIONS):
         chances = _sigmoid(margins)
         slopes = np.bincount(features, values * (labels - chances)[rows], len(weights)) - _L1_PENALTY
         curvatures = np.bincount(features, values**2 * (chances * (1 - chances))[rows], len(weights)) + 1
-        promising = np.argsort(-slopes / np.sqrt(curvatures) * (weights == 0), kind="stable")[:_FEATURES_PER_ROUND]
+        promising = np.argsort(-slopes / np.sqrt(curvatures) * (weights == 0), kind="stable")[:_ADMITTED_AT_ONCE]
         for _ in range(_SWEEPS):
             for feature in [*np.flatnonzero(weights), *promising]:
                 some, value = (column[bounds[feature] : bounds[feature + 1]] for column in (rows, values))

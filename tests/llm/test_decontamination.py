@@ -62,7 +62,7 @@ def test_exactly_the_stored_documents_that_quote_an_item_are_flagged(spark, data
 
     folder = data_root / "sf0.01"
     items = [plain(text) for (text,) in rows_of(plans.table(spark, folder, "benchmark"), "text")]
-    docs = [(doc_id, plain(text)) for doc_id, text in rows_of(plans.table(spark, folder, "documents"), "doc_id", "text")]
-    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
+    docs = [(n, plain(text)) for n, text in rows_of(plans.table(spark, folder, "documents"), "doc_id", "text")]
+    expected = [(n, any(item in text for item in items)) for n, text in docs]
     assert any(quotes for _, quotes in expected)
     assert_rows(plans.benchmark_contamination(spark, folder).select("doc_id", "contaminated"), expected)

@@ -16,6 +16,9 @@ from playtally.llm.suffix_dedup import mark_repeats, remove_repeats
 from tests.helpers import assert_rows, rows_of
 from tests.llm.helpers import documents, edited, in_corpus_order, odd_rows, prose, with_clashes
 
+TEXT_PARTS = st.sampled_from([b"a", b"b", b"aaaa", b"abab", b"\0", b"\xff"]) | st.binary(max_size=5)
+TIGHT_LIMITS = {"shard_bytes": 3000, "memory_bytes": 2000, "pieces_per_salt": 20}
+
 
 def padded(text: bytes) -> np.ndarray:
     return np.frombuffer(text + bytes(PADDING), np.uint8)
@@ -37,7 +40,7 @@ def remember_all_windows(rows: list[tuple], window: int) -> list[tuple]:
 
 @settings(max_examples=150, deadline=None)
 @given(
-    parts=st.lists(st.sampled_from([b"a", b"b", b"aaaa", b"abab", b"\0", b"\xff"]) | st.binary(max_size=5), max_size=25),
+    parts=st.lists(TEXT_PARTS, max_size=25),
     copies=st.integers(1, 4),
     depth=st.sampled_from([3, 16, 100]),
     block=st.sampled_from([3, 16, 2**15]),
@@ -66,10 +69,7 @@ def test_a_shard_larger_than_its_memory_is_sorted_on_disk(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(
-    "window, limits",
-    [(100, {}), (100, {"shard_bytes": 3000, "memory_bytes": 2000, "pieces_per_salt": 20}), (11, {"shard_bytes": 10**5})],
-)
+@pytest.mark.parametrize("window, limits", [(100, {}), (100, TIGHT_LIMITS), (11, {"shard_bytes": 10**5})])
 def test_removals_match_a_set_of_all_windows(spark, no_broadcast, window, limits):
     rng = random.Random(window)
     common = prose(rng, 25)

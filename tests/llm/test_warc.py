@@ -42,8 +42,8 @@ def test_pages_come_back_whole_from_segments_in_many_archives(spark, tmp_path, n
 
     originals = {7: 3, None: 3} | dict.fromkeys(range(101, 160), 100)
     expected = [
-        (page_id, "revisit" if page_id in originals else "response", originals.get(page_id), (html or "").encode(), None)
-        for page_id, _, html in pages
+        (n, "revisit" if n in originals else "response", originals.get(n), (html or "").encode(), None)
+        for n, _, html in pages
     ]
     assert_rows(captures.select("page_id", "record_type", "refers_to", "payload", "problem"), expected)
     assert warc.read_records(spark, path).where("record_type = 'continuation'").count() > 40
@@ -94,7 +94,8 @@ def test_segments_of_other_writers_are_ordered_and_verified(spark, tmp_path):
     (tmp_path / "one.warc").write_bytes(b"".join(records[::2]))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
     captures = warc.resolve_revisits(warc.read_captures(spark, str(tmp_path)), "payload")
-    assert {name: payload or problem for name, payload, problem in rows_of(captures, "record_id", "payload", "problem")} == {
+    found = rows_of(captures, "record_id", "payload", "problem")
+    assert {name: payload or problem for name, payload, problem in found} == {
         "sound": b"hello world",
         "unchunked": b"plain",
         **dict.fromkeys(["gap", "endless", "headless"], "missing or conflicting segments"),
