@@ -8,7 +8,6 @@ path, so encoding follows transitions and never merges anything.
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from playtally.llm.arrays import binaries, bytes_of, lists
 from playtally.llm.frames import Columns, map_partitions, map_slices, text_or_empty
 from playtally.llm.vocabulary import BYTE_OF_CHARACTER, Vocabulary, chunks_of
+from playtally.llm.words import remembering
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 2**17
 
 
 def _number_arcs(vocabulary: Vocabulary) -> tuple[list[int], list[int]]:
@@ -133,13 +132,12 @@ class _Encoder:
         self._automaton, self._split = TokenAutomaton(vocabulary), vocabulary.splitter
 
     def __call__(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        @lru_cache(_REMEMBERED_WORDS)
-        def of_piece(piece: bytes | int) -> bytes:
-            return array("I", self._automaton.path(piece) if isinstance(piece, bytes) else [piece]).tobytes()
+        of_word = remembering(lambda word: array("I", self._automaton.path(word)))
 
-        @lru_cache(_REMEMBERED_WORDS)
+        @remembering
         def of_chunk(chunk: str) -> bytes:
-            return b"".join(map(of_piece, self._split(chunk)))
+            pieces = self._split(chunk)
+            return b"".join([of_word(piece) if isinstance(piece, bytes) else array("I", [piece]) for piece in pieces])
 
         for batch in slices:
             chunks, indices, offsets = chunks_of(batch["text"])
@@ -175,8 +173,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row of `doc_id` and `token_ids` for each row of `docs`, without a shuffle.
 
     The ids are packed as little-endian unsigned 32-bit integers, the form in which trainers map them. Texts of any
-    length are encoded whole; a null text has no tokens. No special token is added, and a special string inside a
-    text becomes its token. Null and repeated ids pass through; other columns are ignored.
+    length are encoded whole; a null text has no tokens. No special token is added, and a special string inside a text
+    becomes its token. Null and repeated ids pass through; other columns are ignored. An empty table gives no rows.
     """
     encoder = _Encoder(Vocabulary.load(tokenizer_path))
     return map_partitions(docs.select("doc_id", text_or_empty()), encoder, "doc_id bigint, token_ids binary")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import changes, items_of, lists, offsets_of, owners_of, ranges
+from playtally.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
 from playtally.llm.frames import DOCUMENT_KEY, Columns, document_key, map_slices, stored, text_or_empty
 from playtally.llm.sketches import BloomFilter, CountTable, extend_hash
 from playtally.llm.words import Words
@@ -126,7 +126,10 @@ def _seeds(items: DataFrame, counts: CountTable, rules: LeakRules) -> DataFrame:
 
 
 def _passages(docs: DataFrame, seeds: BloomFilter, width: int, margin: int) -> DataFrame:
-    """The stretches of documents within `margin` words of possible seeds, with their words and those seeds."""
+    """For each stretch of `margin` words that holds possible seeds: those, and the words within `margin` of them.
+
+    So a passage is short even in a document that holds the whole benchmark.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         words, offsets = _word_hashes(batch["text"])
@@ -134,7 +137,7 @@ def _passages(docs: DataFrame, seeds: BloomFilter, width: int, margin: int) -> D
         hits = seeds.find(grams)
         hits = hits[hits + width <= offsets[offsets.searchsorted(hits, "right")]]
         rows = offsets.searchsorted(hits, "right") - 1
-        bounds = np.append(np.flatnonzero(changes(rows) | (np.diff(hits, prepend=0) > 2 * margin)), len(hits))
+        bounds = run_offsets(rows, (hits - offsets[rows]) // max(margin, 1))
         rows = rows[bounds[:-1]]
         starts = np.maximum(hits[bounds[:-1]] - margin, offsets[rows])
         lengths = np.minimum(hits[bounds[1:] - 1] + margin, offsets[rows + 1]) - starts
@@ -179,10 +182,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     """For each row of `docs`: `doc_id`, whether it is `contaminated`, and its best alignment, or else nulls.
 
     That is the `item_id`, the `score`, its share of the item's perfect score as `similarity`, and the words from
-    `first_word` up to `end_word`, counted from 0. A tie goes to the least item id, which also names items with
-    equal words. `benchmark` has `item_id` and `text`. Case and punctuation are ignored, and texts of any length
-    count whole. A document or item that is null, or shorter than a seed, matches nothing. Repeated rows get equal
-    results, null ids pass through, and other columns are ignored.
+    `first_word` up to `end_word`, counted from 0. A tie goes to the least item id, which also names items with equal
+    words. `benchmark` has `item_id` and `text`. Case and punctuation are ignored, and texts of any length count
+    whole. A document or item that is null, or shorter than a seed, matches nothing. Repeated rows get equal results,
+    null ids pass through, and other columns are ignored. An empty table gives no rows, and an empty benchmark flags
+    none.
     """
     alignment = F.struct(
         "item_id",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from playtally.llm.arrays import offsets_of, owners_of
 from playtally.llm.frames import Columns, map_partitions, text_or_empty
 from playtally.llm.sketches import CountTable, extend_hash
-from playtally.llm.words import Words
+from playtally.llm.words import Words, remembering
 
 MODEL_ORDER = 4
 
@@ -53,11 +53,11 @@ _SEPARATOR_COST = 0.7
 _REPEAT_COST = 1.0
 _SIGN_COST = 7.0  # a sign inside a word that is meant as itself
 _SMOOTHING = 4.0
-_REMEMBERED = 2**17
+_REMEMBERED_COSTS = 2**17
 
 _SIGNS = "".join(LEET) + _SEPARATORS.replace("-", "") + "-"
 _SUSPICIOUS = rf"\pL[{_SIGNS}]+\pL|[0-9@$!|+]\pL|\pL[0-9@$+]|{_JOINER}"
-_SPACED_LETTERS = r"(?:[\p{L}0-9@$!] {1,2}){2,}[\p{L}0-9@$]"
+_SPACED_LETTERS = r"(?:[\p{L}0-9@$!] {1,2}){2,}[\p{L}0-9@$!]"
 _SPACED_WORD = regex.compile(rf"(?<![\p{{L}}\p{{N}}@$!']){_SPACED_LETTERS}(?![\p{{L}}\p{{N}}@$])")
 _SURROUNDED = regex.compile(r"([^\p{L}\p{N}@$!|+]*)(.*?)((?<=[\p{L}\p{N}@$+])[^\p{L}\p{N}@$+]*|)", regex.DOTALL)
 
@@ -160,12 +160,13 @@ class Restorer:
     """Restores slices of texts inside one task, decoding each suspicious spelling once."""
 
     def __init__(self, model: CharacterModel):
-        self._cost = lru_cache(_REMEMBERED)(model.cost)
-        self._restored = lru_cache(_REMEMBERED)(self._restore_word)
+        self._cost = lru_cache(_REMEMBERED_COSTS)(model.cost)
+        self._restored = remembering(self._restore_word)
 
     def _restore_word(self, word: str) -> str:
         before, core, after = _SURROUNDED.fullmatch(word).groups()
-        return before + viterbi(core, self._cost) + after
+        core = viterbi(core, self._cost) if any(map(str.isalpha, core)) else core
+        return (before + core + after).replace(_JOINER, " ")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         def join_letters(text: str) -> str:
@@ -184,8 +185,8 @@ class Restorer:
 def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """One row of `doc_id` and the `restored` text, in lower case and with single spaces, for each row of `docs`.
 
-    Texts and words of any length are restored whole, and a null text becomes an empty one. Null and repeated ids
-    pass through; other columns are ignored.
+    Texts and words of any length are restored whole, and a null text becomes an empty one. Null and repeated ids pass
+    through; other columns are ignored. An empty table gives no rows.
     """
 
     def restore(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

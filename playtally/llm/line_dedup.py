@@ -281,10 +281,10 @@ def dedup_lines(
     """`docs` with repeated lines cut from `text`, and with `n_lines` and the `removed_lines`' numbers from 0.
 
     A line goes if the Jaccard similarity between its words and those of any earlier line of the input reaches the
-    threshold, whether or not that line stays. Earlier means in a document with a smaller id, null last, or further
-    up in the same one. Lines without words stay. Texts and lines of any length count whole, and a null text stays
-    null and has no lines. Rows with equal ids and texts are one document and get the same result. Other columns
-    are kept, unless they have the name of a result.
+    threshold, whether or not that line stays. Earlier means in a document with a smaller id, null last, or further up
+    in the same one. Lines without words stay. Texts and lines of any length count whole, and a null text stays null
+    and has no lines. Rows with equal ids and texts are one document and get the same result. Other columns are kept,
+    unless they have the name of a result. An empty table gives no rows.
     """
     if not 0 < similarity_percent <= 100:
         raise ValueError("The similarity must be a percentage above 0.")

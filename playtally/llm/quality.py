@@ -133,8 +133,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
       they hold `lost_chars` of the `line_chars`. `clean_text` is what remains.
     - `kept` is true unless the base failed or too much was lost.
 
-    Texts of any length are judged whole. A null text counts as empty and isn't kept. Every row is judged alone,
-    so null ids and repeated rows make no difference.
+    Texts of any length are judged whole. A null text counts as empty and isn't kept. Every row is judged alone, so
+    null ids and repeated rows make no difference. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     judged = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))

@@ -156,9 +156,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row of `doc_id`, `fingerprint` and `component_id` for each row of `docs`.
 
-    The component's id is the least doc_id that a chain of fingerprints within `max_distance` bits reaches; it is
-    null only if all of them are. Texts of any length count whole. A text shorter than a shingle is one shingle;
-    a null or wordless text has the fingerprint 0. Repeated rows get equal results, and other columns are ignored.
+    The component's id is the least doc_id that a chain of fingerprints within `max_distance` bits reaches; it is null
+    only if all of them are. Texts of any length count whole. A text shorter than a shingle is one shingle; a null or
+    wordless text has the fingerprint 0. Repeated rows get equal results, and other columns are ignored. An empty
+    table gives no rows.
     """
     printed, leaders = _with_leaders(docs, shingle_words, max_distance)
     ids = stored(leaders.select("fingerprint", F.col("leader.doc_id").alias("component_id")))

@@ -214,7 +214,7 @@ def remove_repeats(
     A byte goes if it lies in a string of `window_bytes` that also starts earlier in the input: in a document with a
     smaller id, null last, or further up in the same one. Texts of any length count whole, as UTF-8, and a null text
     as an empty one. Cuts may fall inside a character, so `kept` is binary. Rows with equal ids and texts are one
-    document and get the same result; other columns are ignored.
+    document and get the same result; other columns are ignored. An empty table gives no rows.
 
     The last three parameters shape the work and never the result. Each array and queue of a shard that outgrows
     `memory_bytes` moves to `spark.checkpoint.dir`, if that is a mounted folder. Otherwise it stays in memory, of

@@ -10,12 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from playtally.llm.arrays import bytes_of, changes, offsets_of, sums_of
+from playtally.llm.arrays import bytes_of, changes, offsets_of, portions, sums_of
 from playtally.llm.frames import Columns, map_slices, text_or_empty
 from playtally.llm.vocabulary import Vocabulary, chunks_of
 
 # Larger than usual, because the share of distinct chunks falls with the size of a slice.
 _SLICE_BYTES = 6 * 2**20
+_CHARACTERS_AT_ONCE = 2**19
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
@@ -72,21 +73,27 @@ class PairMerger:
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row of `doc_id`, `n_bytes` and `n_tokens` for each row of `docs`, without a shuffle.
 
-    Texts of any length are counted whole, and a null text like an empty one. No special token is added, and
-    a special string inside a text counts as one. Null and repeated ids pass through; other columns are ignored.
+    Texts of any length are counted whole, and a null text like an empty one. No special token is added, and a special
+    string inside a text counts as one. Null and repeated ids pass through; other columns are ignored. An empty table
+    gives no rows.
     """
     vocabulary = Vocabulary.load(tokenizer_path)
     merger, split = PairMerger(vocabulary), vocabulary.splitter
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        chunks, indices, offsets = chunks_of(batch["text"])
+    def count_chunks(chunks: list[str]) -> np.ndarray:
         pieces, ends = [], [0]
         for chunk in chunks:
             pieces += split(chunk)
             ends.append(len(pieces))
         # A special string counts like any single byte.
         tokens = merger.surviving_symbols([piece if isinstance(piece, bytes) else b"." for piece in pieces])
-        per_chunk = sums_of(tokens, np.array(ends))
+        return sums_of(tokens, np.array(ends))
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        chunks, indices, offsets = chunks_of(batch["text"])
+        per_chunk = np.zeros(len(chunks), np.int64)
+        for part in portions(np.fromiter(map(len, chunks), np.int64), _CHARACTERS_AT_ONCE):
+            per_chunk[part] = count_chunks(chunks[part])
         return batch["doc_id"], pc.binary_length(batch["text"]), sums_of(per_chunk[indices], offsets)
 
     schema = "doc_id bigint, n_bytes bigint, n_tokens bigint"

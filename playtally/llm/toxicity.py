@@ -169,8 +169,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row of `doc_id` and `score`, the chance of being toxic, for each row of `docs`, without a shuffle.
 
-        A score depends on the text alone, all of it. A null or empty text has the lowest score. Null and repeated
-        ids pass through; other columns are ignored.
+        A score depends on the text alone, all of it. A null or empty text has the lowest score. Null and repeated ids
+        pass through; other columns are ignored. An empty table gives no rows.
         """
         characters, cues, (of_presence, of_density), bias = self.characters, self.cues, self.weights.T, self.bias
 

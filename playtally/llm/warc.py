@@ -142,10 +142,11 @@ def write_archives(
 ) -> None:
     """Store each row of `page_id`, `url` and `html` as a record in .warc.gz files in the new folder `path`.
 
-    Of pages with equal payloads of at least `min_revisit_bytes`, the one with the least id (null last) is a
-    response and the others revisit it. A response of over `segment_bytes` goes on in continuation records, so no
-    archive holds more than `archive_bytes` of blocks however long a page is. Null html is an empty payload, a null
-    or empty url is about:blank, and a repeated row is the same record again. Other columns are ignored.
+    Of pages with equal payloads of at least `min_revisit_bytes`, the one with the least id (null last) is a response
+    and the others revisit it. A response of over `segment_bytes` goes on in continuation records, so no archive holds
+    more than `archive_bytes` of blocks however long a page is. Null html is an empty payload, a null or empty url is
+    about:blank, and a repeated row is the same record again. Other columns are ignored. An empty table gives no
+    records.
     """
     if not 0 < segment_bytes <= min(archive_bytes, _MAX_SEGMENT_BYTES):
         raise ValueError(f"A segment must fit in an archive and hold 1 to {_MAX_SEGMENT_BYTES} bytes.")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import AnyStr, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,17 @@ from xxhash import xxh3_64_intdigest
 
 from playtally.llm.arrays import lists
 
+_REMEMBERED_WORDS = 2**17
+_LONGEST_REMEMBERED = 64
+
+Result = TypeVar("Result")
+
+
+def remembering(function: Callable[[AnyStr], Result]) -> Callable[[AnyStr], Result]:
+    """A function of a word, with a bounded memory of its results. Long words seldom recur and aren't kept."""
+    remembered = lru_cache(_REMEMBERED_WORDS)(function)
+    return lambda word: remembered(word) if len(word) <= _LONGEST_REMEMBERED else function(word)
+
 
 @dataclass(frozen=True)
 class Words:

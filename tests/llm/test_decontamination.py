@@ -36,7 +36,7 @@ def test_copies_and_edited_copies_are_found_and_others_left_alone(spark, no_broa
     leaks.append(" ".join(items[4].split()[10:23]))
     leaking = [(n, around(leak), n) for n, leak in enumerate(leaks)] + [(5, around(items[20]), 20)]
     leaking += [(None, items[7], 7), *[(6, items[6], 6)] * 2, (7, f"{items[9]} {prose(rng, 900)} {items[8]}", 8)]
-    leaking += [(n, around(items[5]), 5) for n in range(100, 200)]
+    leaking += [(n, around(items[5]), 5) for n in range(100, 200)] + [(8, " ".join(items[::-1] * 30), 0)]
     clean = [(n, around(template + " ".join(items[n % 20].split()[14:19]))) for n in range(200, 300)] + odd_rows()
 
     docs = with_clashes(documents(spark, [row[:2] for row in leaking] + clean), "item_id")

@@ -19,6 +19,7 @@ DISGUISES = {
     "(10$3R!)": "(loser!)",
     "$tup!d,": "stupid,",
     "i d i o t.": "idiot.",
+    "l o s e r !": "loser !",
     "s.t.u.p.i.d": "stupid",
     "id​iot": "idiot",
     "stuuuuupiiid": "stupid",
@@ -39,7 +40,7 @@ def model(spark) -> ToxicityModel:
 
 
 def test_disguised_words_are_restored_and_others_stay(spark, model):
-    staying = ["in 2024, 1000 cost $5.", "bake!! rase?", "", "漢字 😀"]
+    staying = ["in 2024, 1000 cost $5.", "bake!! rase?", "1 2 3 4", "! " * 50_000 + "?", "", "漢字 😀"]
     restored = deobfuscate(documents(spark, [*DISGUISES, *staying, None]), model.characters)
     assert [text for _, text in sorted(rows_of(restored))] == [*DISGUISES.values(), *staying, ""]
 
