@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.arrays import binaries, bytes_of, run_offsets
 from playtally.llm.frames import Columns, map_partitions, text_or_empty
 
 COUNT_CELLS = 2**21  # 8 MiB
 FILTER_CELLS = 2**20  # 8 MiB
 _SPREAD = 0x9E3779B97F4A7C15  # 2**64 over the golden ratio
+_CELLS_PER_STRIPE = 2**11
+_COUNTED_CELL = np.dtype([("cell", "<i4"), ("count", "<i8")])
 
 
 def extend_hash(hashes: np.ndarray | int, values: np.ndarray | int) -> np.ndarray | int:
@@ -23,6 +26,22 @@ def extend_hash(hashes: np.ndarray | int, values: np.ndarray | int) -> np.ndarra
     return mixed ^ mixed >> 32
 
 
+def _summed_stripes(additions: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
+    """Add up counts by cell, and yield the cells in use with one row for each stripe of the table."""
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    for cells, occurrences in additions:
+        np.add.at(counts, (cells % COUNT_CELLS).astype(np.intp), occurrences)
+    used = np.flatnonzero(counts)
+    packed = np.rec.fromarrays([used, counts[used]], dtype=_COUNTED_CELL).view(np.uint8, np.ndarray)
+    offsets = run_offsets(used // _CELLS_PER_STRIPE)
+    yield used[offsets[:-1]] // _CELLS_PER_STRIPE, binaries(packed, offsets * _COUNTED_CELL.itemsize)
+
+
+def _unpacked(stripes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    counted = bytes_of(stripes)[0].view(_COUNTED_CELL)
+    return counted["cell"].copy(), counted["count"].copy()
+
+
 @dataclass(frozen=True)
 class CountTable:
     """How often things occur in a corpus, by hash. Things that share a cell are counted together."""
@@ -33,19 +52,12 @@ class CountTable:
     @classmethod
     def over(cls, docs: DataFrame, things: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> CountTable:
         """Count over all of `docs`. `things` gives the hashes in a slice of texts, and how often each occurs."""
-
-        def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            counts = np.zeros(COUNT_CELLS, np.int64)
-            for batch in slices:
-                hashes, occurrences = things(batch["text"])
-                np.add.at(counts, (hashes % COUNT_CELLS).astype(np.intp), occurrences)
-            used = np.flatnonzero(counts)
-            yield used, counts[used]
-
-        partial = map_partitions(docs.select(text_or_empty()), count, "cell int, count bigint")
-        sums = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        cells, counts = np.zeros(COUNT_CELLS, np.float32), sums["count"].to_numpy()
-        cells[sums["cell"].to_numpy()] = counts
+        texts, schema = docs.select(text_or_empty()), "stripe int, cells binary"
+        of_tasks = map_partitions(texts, lambda slices: _summed_stripes(things(s["text"]) for s in slices), schema)
+        gathered = of_tasks.repartition("stripe")
+        sums = map_partitions(gathered, lambda slices: _summed_stripes(_unpacked(s["cells"]) for s in slices), schema)
+        cells, (used, counts) = np.zeros(COUNT_CELLS, np.float32), _unpacked(sums.toArrow()["cells"].combine_chunks())
+        cells[used] = counts
         return cls(cells, int(counts.sum()))
 
     def __getitem__(self, hashes: np.ndarray | int) -> np.ndarray:
