@@ -30,7 +30,7 @@ from playtally.sources.topics import Topic, open_topic
 from playtally.streaming.cleaner import Cleaner, Repairer
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
-from playtally.streaming.job import Route, StreamJob, wait_for
+from playtally.streaming.job import Route, StreamJob, finish, wait_for
 from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics
 from playtally.streaming.loader import PostmatchLoader, TableLoader, TopicCopier
 from playtally.streaming.purchase_links import PurchaseLinks
@@ -235,10 +235,8 @@ def _prepare(command: str, given: dict[str, str]) -> dict[str, Any]:
 
 def _run_stream(job: StreamJob | Route, once: bool, complete_until: datetime | None) -> None:
     if complete_until:
-        # The promise must come after the backlog, which a rate limit may spread over many batches.
-        job.catch_up()
-        job.mark_complete(complete_until)
-    if once or complete_until:
+        finish(job, complete_until)
+    elif once:
         job.catch_up()
     else:
         wait_for(job.start())

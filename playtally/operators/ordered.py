@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import utc
-from playtally.sources.folders import materialize
+from playtally.sources.folders import cached, materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -107,5 +107,6 @@ def scan_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outp
     Blocks are Spark's range partitions, which are even whatever the data. Their bounds come from a
     sample, so the assignment is stored before it is used.
     """
-    ranged = materialize(rows).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return scan(materialize(ranged), keys, order, F.col("_range"), **outputs).drop("_range")
+    with cached(rows):
+        ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return scan(ranged, keys, order, F.col("_range"), **outputs).drop("_range")

@@ -11,7 +11,7 @@ from playtally.sources.dataset import Dataset
 from playtally.sources.folders import materialize
 from playtally.streaming.dedup import Deduplicator
 from playtally.streaming.event_time import MinuteCountries, MinuteTotals, Sessions, SlidingRevenue
-from playtally.streaming.job import Route, StreamJob
+from playtally.streaming.job import Route, StreamJob, finish
 from playtally.streaming.live_metrics import MinuteBatchMetrics, TriggerMetrics, as_pages
 from playtally.streaming.purchase_links import PurchaseLinks
 from playtally.streaming.routes import raw_to_metrics
@@ -64,11 +64,8 @@ def backlog_report_job(spark: SparkSession, data_dir: str, triggers: int = 3) ->
     for number, stretch in enumerate(stretches):
         raw.send(stretch, f"stretch-{number}")
     route = _metrics_route(space, files_per_trigger=len(raw.read().inputFiles()) // triggers)
-    route.catch_up()
-    route.mark_complete(end)
-    metrics = route.stages[-1]
-    metrics.catch_up()
-    return _numbered(materialize(as_pages(metrics.figures())), "position")
+    finish(route, end)
+    return _numbered(materialize(as_pages(route.stages[-1].figures())), "position")
 
 
 def raw_to_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

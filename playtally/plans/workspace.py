@@ -1,6 +1,5 @@
 """Scratch topics, folders and tables in which a plan can run the same jobs as production does."""
 
-import time
 from datetime import datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
@@ -60,12 +59,14 @@ def stretches_of(messages: DataFrame, count: int) -> tuple[list[DataFrame], date
 def replay(messages: DataFrame, job: StreamJob | Route, runs: int = 2) -> None:
     """Feed recorded messages to a job in arrival order, stopping and restarting it between stretches of time.
 
-    The job's source must be a topic of its own, without a rate limit. After the last stretch it is marked complete.
+    The job's source must be a topic of its own. After the last stretch it is marked complete.
     """
     stretches, end = stretches_of(messages, runs)
     for run, stretch in enumerate(stretches, start=1):
         job.source.send(stretch, f"stretch-{run}")
         if run == runs and isinstance(job, ClockedJob | Route):
+            if job.source.options:
+                job.catch_up()  # under a rate limit, the promise would overtake the backlog
             job.mark_complete(end)
         job.catch_up()
 

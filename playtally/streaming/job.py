@@ -172,7 +172,7 @@ class ClockedJob(OrderedJob):
     def mark_complete(self, until: datetime) -> None:
         """Promise that, beyond what the next batch reads, nothing arrived before `until`.
 
-        Under a rate limit, catch up first.
+        Under a rate limit the next batch isn't the whole backlog; see `finish`.
         """
         tick = self.spark.range(1, numPartitions=1).select(utc.instant(until).alias("arrived_at"))
         (self._own_folder("clock") / uuid.uuid4().hex).publish(tick)
@@ -203,3 +203,10 @@ class Route:
         for stage in self.stages:
             if isinstance(stage, ClockedJob):
                 stage.mark_complete(until)
+
+
+def finish(job: ClockedJob | Route, until: datetime) -> None:
+    """Work off the whole backlog, however many batches a rate limit makes of it, then close results up to a time."""
+    job.catch_up()
+    job.mark_complete(until)
+    job.catch_up()
