@@ -97,8 +97,9 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _seeds(items: DataFrame, counts: CountTable, rules: LeakRules) -> DataFrame:
     """Pairs of `seed` and `item`.
 
-    Besides the rare n-grams, the rarest of every stretch that is long enough to count alone is a seed, so such
-    a stretch is found even if all its words are common. Only an item that has nothing else uses a template's.
+    Besides the rare n-grams, the rarest of each item and of every stretch that is long enough to count alone is a
+    seed, so a verbatim copy is found even if all its words are common. A stretch that lies wholly in a template
+    leads to one of its items, which finds the same documents as all of them would.
     """
 
     def to_grams(batch: pa.RecordBatch) -> Columns:
@@ -115,14 +116,22 @@ def _seeds(items: DataFrame, counts: CountTable, rules: LeakRules) -> DataFrame:
 
     rarest, item = F.min(F.struct("sharing", "chance", "seed")), Window.partitionBy("item").orderBy("place")
     ahead = rules.enough_words - rules.seed_words
-    of_stretch = rarest.over(item.rowsBetween(0, ahead))
-    choices = F.array(
-        F.when(F.col("sharing").isNull() & (F.col("chance") <= rules.max_seed_chance), F.col("seed")),
-        F.when(of_stretch["sharing"].isNull() & F.lead("place", ahead).over(item).isNotNull(), of_stretch["seed"]),
-        rarest.over(item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))["seed"],
+    stretch, whole = item.rowsBetween(0, ahead), item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = stored(
+        lookup(grams, templates, "seed")
+        .withColumn("of_item", rarest.over(whole))
+        .withColumn("of_stretch", F.when(F.count("*").over(stretch) > ahead, rarest.over(stretch)))
+        .withColumn("stretch", F.xxhash64(F.collect_list("seed").over(stretch)))
+    )
+    in_templates = ranked.where("of_stretch.sharing IS NOT NULL").groupBy("stretch", "of_stretch.seed")
+    return (
+        ranked.where(F.isnull("sharing") & (F.col("chance") <= rules.max_seed_chance))
+        .select("seed", "item")
+        .union(ranked.select("of_item.seed", "item"))
+        .union(ranked.where("of_stretch IS NOT NULL AND of_stretch.sharing IS NULL").select("of_stretch.seed", "item"))
+        .union(in_templates.agg(F.min("item")).drop("stretch"))
+        .distinct()
     )
-    chosen = lookup(grams, templates, "seed").select("item", F.array_compact(choices).alias("seeds"))
-    return stored(chosen.select(F.explode("seeds").alias("seed"), "item").distinct())
 
 
 def _passages(docs: DataFrame, seeds: BloomFilter, width: int, margin: int) -> DataFrame:
@@ -164,7 +173,7 @@ def _align_pairs(batch: pa.RecordBatch) -> Columns:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The alignments that are good enough, at most one for each passage and item."""
     items = _items(benchmark)
-    seeds = _seeds(items, CountTable.over(docs, _word_counts), rules)
+    seeds = stored(_seeds(items, CountTable.over(docs, _word_counts), rules))
     # An alignment with a positive score can't skip more of a passage than its matches pay for.
     margin = (items.agg(F.max(F.size("item_words"))).first()[0] or 0) * (1 + MATCH // -GAP)
     passages, place = _passages(docs, BloomFilter.of(seeds, "seed"), rules.seed_words, margin), [*DOCUMENT_KEY, "start"]

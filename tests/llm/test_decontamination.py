@@ -50,6 +50,14 @@ def test_copies_and_edited_copies_are_found_and_others_left_alone(spark, no_broa
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_passage_that_many_items_share_is_found_too(spark):
+    rng = random.Random(2)
+    shared = prose(rng, 30)
+    benchmark = frame(spark, [(n, f"{shared} question number{n}") for n in range(50)], ITEM_SCHEMA)
+    docs = documents(spark, [f"{prose(rng, 80)} {shared}", f"{shared} question number7", prose(rng, 80)])
+    assert_rows(find_contamination(docs, benchmark).select("doc_id", "score"), [(0, 60), (1, 64), (2, None)])
+
+
 def test_empty_tables(spark):
     no_items = find_contamination(documents(spark, ["a b c d"]), frame(spark, [], ITEM_SCHEMA))
     assert rows_of(no_items, "contaminated") == [(False,)]
