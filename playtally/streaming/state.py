@@ -14,9 +14,11 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.sources.folders import Folder, OwnFolder, no_rows
 
+PUSHED_KEY_LIMIT = 2000  # with more keys than this, a lookup touches most pages anyway
 _VERSION_NAME = re.compile(r"\d+_(snapshot|changes)_")
 
 
@@ -81,11 +83,12 @@ class CarriedRows:
 
 @dataclass
 class KeyedTable(CarriedRows):
-    """A table with one row per key. `merge` reduces any rows of `schema` to one per key, in any order.
+    """A table with one row per key, its first column. `merge` reduces any rows to one per key, in any order.
 
     A small table is rewritten by each batch. A large one only gains the batch's changes, which are merged on
     reading and folded into a new snapshot now and then, so a batch writes in proportion to its own size. So does
     a table whose snapshot an earlier run wrote, or else every restart would leave a whole copy behind.
+    A large snapshot is sorted by key, so that looking up a few keys skips most of it.
     """
 
     merge: Callable[[DataFrame], DataFrame]
@@ -97,17 +100,21 @@ class KeyedTable(CarriedRows):
         versions = self._versions(before)
         rows = self._rows(versions)
         if only is not None:
+            if self._is_large(versions) and len(keys := only.distinct().take(PUSHED_KEY_LIMIT + 1)) <= PUSHED_KEY_LIMIT:
+                rows = rows.where(F.col(only.columns[0]).isin([key[0] for key in keys if key[0] is not None]))
             rows = rows.join(only, only.columns, "left_semi")
         return self.merge(rows) if len(versions) > 1 else rows
 
-    def _is_cheap_to_replace(self, snapshot: _Version) -> bool:
-        return snapshot in self._written and self._written[snapshot].size_in_bytes() < self.rewrite_below_bytes
+    def _is_large(self, versions: list[_Version]) -> bool:
+        return bool(versions) and (self.folder / versions[0].name).size_in_bytes() >= self.rewrite_below_bytes
 
     def upsert(self, label: str, changes: DataFrame) -> None:
         versions = self._versions()
         if any(version.label == label for version in versions):
             return
-        if 0 < len(versions) <= self.max_changes and not self._is_cheap_to_replace(versions[0]):
+        is_large = self._is_large(versions)
+        if 0 < len(versions) <= self.max_changes and (is_large or versions[0] not in self._written):
             self._publish(label, "changes", self.merge(changes))
         else:
-            self.replace(label, self.merge(changes.unionByName(self._rows(versions))))
+            merged = self.merge(changes.unionByName(self._rows(versions)))
+            self.replace(label, merged.orderBy(merged.columns[0]) if is_large else merged)

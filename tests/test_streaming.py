@@ -40,7 +40,20 @@ from playtally.streaming.purchase_links import PurchaseLinks
 from playtally.streaming.routes import raw_to_table
 from playtally.streaming.state import superseded_versions
 from playtally.streaming.user_tables import DailyUsers, PlayerState, UserCountries, country_table
-from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, run_sql, sql_rows
+from tests.helpers import (
+    assert_rows,
+    at,
+    events,
+    frame,
+    init,
+    match,
+    messages,
+    plan_text,
+    purchase,
+    rows_of,
+    run_sql,
+    sql_rows,
+)
 
 
 def new_job(space, job_type, **settings):
@@ -396,6 +409,9 @@ def test_a_large_keyed_table_gains_changes_and_folds_them_now_and_then(spark, sp
     assert [name.split("_")[1] for name in table.folder.names()] == ["snapshot", "changes", "changes"]
     earlier = table.read(before="batch-5", only=frame(spark, [("u",)], "user_id string"))
     assert rows_of(earlier, "country") == [("c4",)]
+    assert re.search(r"PushedFilters: .*EqualTo\(user_id,u\)", plan_text(earlier))
+    snapshot = rows_of((table.folder / table.folder.names()[0]).read(table.schema), "user_id")
+    assert snapshot == sorted(snapshot)
 
 
 def test_restarts_leave_changes_behind_and_no_whole_copies(spark, space):
