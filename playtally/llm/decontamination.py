@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import items_of, lists, offsets_of, owners_of, ranges, run_offsets
 from playtally.llm.frames import DOCUMENT_KEY, Columns, document_key, map_slices, stored, text_or_empty
-from playtally.llm.sketches import BloomFilter, CountTable, extend_hash
+from playtally.llm.sketches import BloomFilter, Counts, CountTable, extend_hash
 from playtally.llm.words import Words
 from playtally.operators.lookup import LookupJoin, lookup
 
@@ -59,9 +59,9 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.replace_with_mask(lower, marked, unmarked))
 
 
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_counts(texts: pa.Array) -> Counts:
     words = _plain_words(texts)
-    return words.hashes(), words.counts()
+    yield words.hashes(), words.counts()
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from playtally.llm.arrays import offsets_of, owners_of
+from playtally.llm.arrays import changes, offsets_of, owners_of
 from playtally.llm.frames import Columns, map_partitions, text_or_empty
-from playtally.llm.sketches import CountTable, extend_hash
+from playtally.llm.sketches import Counts, CountTable, extend_hash
 from playtally.llm.words import Words, remembering
 
 MODEL_ORDER = 4
+WORDS_AT_ONCE = 2**12  # whose n-grams are held together
 
 # The letters that digits and signs commonly stand for.
 LEET = {
@@ -78,6 +79,21 @@ def character_grams(codes: np.ndarray, owners: np.ndarray, longest: int) -> Iter
         yield hashes[inside], owners[last:][inside]
 
 
+def _spelling_counts(texts: pa.Array) -> Counts:
+    words = Words.of(texts)
+    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?\"'()")
+    is_plain = pc.utf8_is_alpha(bare).to_numpy(zero_copy_only=False)
+    plain, counts = bare.filter(is_plain), words.counts()[is_plain]
+    for start in range(0, len(plain), WORDS_AT_ONCE):
+        codes, owners = padded_characters(plain[start : start + WORDS_AT_ONCE])
+        (singles, _), *longer = character_grams(codes, start + owners, MODEL_ORDER)
+        # A word's first space is context only. The empty context precedes all other characters.
+        predicted = np.where(changes(owners), 0, counts[start + owners])
+        yield np.zeros(1, np.uint64), predicted.sum(keepdims=True)
+        yield singles, predicted
+        yield from ((hashes, counts[rows]) for hashes, rows in longer)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """An interpolated n-gram model of the spelling of lower-case words. A space begins and ends each word."""
@@ -87,19 +103,7 @@ class CharacterModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count over all words of all documents that consist of letters, punctuation around them aside."""
-
-        def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = Words.of(texts)
-            bare = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?\"'()")
-            plain = pc.utf8_is_alpha(bare).to_numpy(zero_copy_only=False)
-            (codes, owners), counts = padded_characters(bare.filter(plain)), words.counts()[plain]
-            (singles, _), *longer = character_grams(codes, owners, MODEL_ORDER)
-            # A word's first space is context only. The empty context precedes all other characters.
-            predicted = np.where(np.diff(owners, prepend=-1) == 0, counts[owners], 0)
-            hashes = np.concatenate([np.zeros(1, np.uint64), singles, *(of_length for of_length, _ in longer)])
-            return hashes, np.concatenate([[predicted.sum()], predicted, *(counts[rows] for _, rows in longer)])
-
-        return cls(CountTable.over(docs, grams))
+        return cls(CountTable.over(docs, _spelling_counts))
 
     def _count(self, characters: str) -> float:
         return float(self.counts[reduce(extend_hash, map(ord, characters), 0)])

@@ -45,7 +45,7 @@ from playtally.llm.frames import (
     stored,
     with_results,
 )
-from playtally.llm.sketches import BloomFilter, CountTable, extend_hash
+from playtally.llm.sketches import BloomFilter, Counts, CountTable, extend_hash
 from playtally.llm.words import Words
 from playtally.operators.lookup import lookup
 
@@ -73,9 +73,9 @@ def _packed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binaries(entries.view(np.uint8), offsets * entries.itemsize)
 
 
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_counts(texts: pa.Array) -> Counts:
     words = Words.of(texts)
-    return words.hashes(), words.counts()
+    yield words.hashes(), words.counts()
 
 
 def _bitmaps(tokens: np.ndarray, sizes: np.ndarray, cells: int) -> np.ndarray:

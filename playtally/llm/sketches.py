@@ -19,6 +19,8 @@ _SPREAD = 0x9E3779B97F4A7C15  # 2**64 over the golden ratio
 _CELLS_PER_STRIPE = 2**11
 _COUNTED_CELL = np.dtype([("cell", "<i4"), ("count", "<i8")])
 
+Counts = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def extend_hash(hashes: np.ndarray | int, values: np.ndarray | int) -> np.ndarray | int:
     """The hash of a sequence from that of its beginning and its last value. The empty sequence has the hash 0."""
@@ -26,7 +28,7 @@ def extend_hash(hashes: np.ndarray | int, values: np.ndarray | int) -> np.ndarra
     return mixed ^ mixed >> 32
 
 
-def _summed_stripes(additions: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
+def _summed_stripes(additions: Counts) -> Iterator[Columns]:
     """Add up counts by cell, and yield the cells in use with one row for each stripe of the table."""
     counts = np.zeros(COUNT_CELLS, np.int64)
     for cells, occurrences in additions:
@@ -50,12 +52,18 @@ class CountTable:
     total: int
 
     @classmethod
-    def over(cls, docs: DataFrame, things: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> CountTable:
-        """Count over all of `docs`. `things` gives the hashes in a slice of texts, and how often each occurs."""
-        texts, schema = docs.select(text_or_empty()), "stripe int, cells binary"
-        of_tasks = map_partitions(texts, lambda slices: _summed_stripes(things(s["text"]) for s in slices), schema)
-        gathered = of_tasks.repartition("stripe")
-        sums = map_partitions(gathered, lambda slices: _summed_stripes(_unpacked(s["cells"]) for s in slices), schema)
+    def over(cls, docs: DataFrame, things: Callable[[pa.Array], Counts]) -> CountTable:
+        """Count over all of `docs`. `things` yields the hashes in a slice of texts, and how often each occurs."""
+
+        def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return _summed_stripes(some for batch in slices for some in things(batch["text"]))
+
+        def add_up(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return _summed_stripes(_unpacked(batch["cells"]) for batch in slices)
+
+        schema = "stripe int, cells binary"
+        of_tasks = map_partitions(docs.select(text_or_empty()), count, schema)
+        sums = map_partitions(of_tasks.repartition("stripe"), add_up, schema)
         cells, (used, counts) = np.zeros(COUNT_CELLS, np.float32), _unpacked(sums.toArrow()["cells"].combine_chunks())
         cells[used] = counts
         return cls(cells, int(counts.sum()))

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import changes, items_of, lists, offsets_of, owners_of, ranges
-from playtally.llm.deobfuscation import CharacterModel, Restorer, character_grams, deobfuscate, padded_characters
+from playtally.llm.deobfuscation import (
+    WORDS_AT_ONCE,
+    CharacterModel,
+    Restorer,
+    character_grams,
+    deobfuscate,
+    padded_characters,
+)
 from playtally.llm.frames import Columns, map_partitions, map_slices, stored, text_or_empty
 from playtally.llm.words import Words
 
@@ -43,11 +50,11 @@ class _Occurrences(NamedTuple):
     densities: np.ndarray
 
 
-def _word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of the distinct words, and the word of each. Signs count as spaces, and doubling is ignored."""
-    marked = pc.invert(pc.utf8_is_alpha(words.distinct))
-    unmarked = pc.replace_substring_regex(words.distinct.filter(marked), r"\PL+", " ")
-    codes, owners = padded_characters(pc.replace_with_mask(words.distinct, marked, unmarked))
+def _word_grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of some words, and the word of each. Signs count as spaces, and doubling is ignored."""
+    marked = pc.invert(pc.utf8_is_alpha(spellings))
+    unmarked = pc.replace_substring_regex(spellings.filter(marked), r"\PL+", " ")
+    codes, owners = padded_characters(pc.replace_with_mask(spellings, marked, unmarked))
     single = changes(codes, owners)
     grams = islice(character_grams(codes[single], owners[single], _LONGEST_GRAM), _SHORTEST_GRAM - 1, None)
     hashes, owners = map(np.concatenate, zip(*grams))
@@ -67,16 +74,18 @@ def _occurrences(words: Words, grams: np.ndarray, owners: np.ndarray) -> _Occurr
 
 
 def _cues_in(restored: pa.Array, cues: pd.Index) -> _Occurrences:
-    words = Words.of(restored)
-    hashes, owners = _word_grams(words)
-    numbers = cues.get_indexer(hashes)
-    return _occurrences(words, numbers[numbers >= 0], owners[numbers >= 0])
+    words, found = Words.of(restored), []
+    for start in range(0, len(words.distinct) + 1, WORDS_AT_ONCE):
+        hashes, owners = _word_grams(words.distinct[start : start + WORDS_AT_ONCE])
+        numbers = cues.get_indexer(hashes)
+        found.append((numbers[numbers >= 0], start + owners[numbers >= 0]))
+    return _occurrences(words, *map(np.concatenate, zip(*found)))
 
 
 def _gram_sums(batch: pa.RecordBatch, toxic_share: float) -> Columns:
     """For each n-gram, the two sums of a score test of whether its density goes with the label."""
     words = Words.of(batch["restored"])
-    hashes, owners = _word_grams(words)
+    hashes, owners = _word_grams(words.distinct)
     numbers, distinct = pd.factorize(hashes)
     rows, grams, densities = _occurrences(words, numbers, owners)
     terms = densities * (batch["toxic"].to_numpy(zero_copy_only=False)[rows] - toxic_share)
@@ -164,7 +173,9 @@ class ToxicityModel:
         matrix = map_slices(examples, to_features, schema).toArrow().sort_by("doc_id")
         (numbers, offsets), (densities, _) = (items_of(matrix[name].combine_chunks()) for name in ("cues", "densities"))
         found = _Occurrences(owners_of(offsets), numbers, densities)
-        return cls(characters, cues, *_fit_weights(found, matrix["toxic"].to_numpy().astype(float), len(cues)))
+        weights, bias = _fit_weights(found, matrix["toxic"].to_numpy().astype(float), len(cues))
+        used = weights.any(axis=1)
+        return cls(characters, cues[used], weights[used], bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row of `doc_id` and `score`, the chance of being toxic, for each row of `docs`, without a shuffle.
