@@ -19,6 +19,8 @@ DOCUMENT_KEY = ("doc_order", "text_hash")
 
 # A stored step has no lineage, so the shuffles that led to it are of no further use.
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is held several times over outside the heap, by the JVM and by Python. Spark's own limit is much higher.
+_BATCH_SETTING, _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -75,7 +77,10 @@ def map_partitions(
     """Run `task` on each partition, which it gets in slices of at most `slice_bytes` or of one row.
 
     It yields lists of columns in the order of `schema`. Slices bound a task's memory whatever the texts' lengths.
+    To the same end, this gives the session a small limit on Arrow batches if it has none.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_LIMIT)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +88,7 @@ def map_partitions(
         for columns in task(slices):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     return rows.mapInArrow(run, schema)
 
