@@ -21,6 +21,7 @@ from playtally.llm.vocabulary import BYTE_OF_CHARACTER, Vocabulary, chunks_of
 from playtally.llm.words import remembering
 
 ID_TYPE = np.dtype("<u4")
+_SLICE_BYTES = 2**19  # smaller than usual, because ids and labels take many times the room of their text
 
 
 def _number_arcs(vocabulary: Vocabulary) -> tuple[list[int], list[int]]:
@@ -132,7 +133,7 @@ class _Encoder:
         self._automaton, self._split = TokenAutomaton(vocabulary), vocabulary.splitter
 
     def __call__(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        of_word = remembering(lambda word: array("I", self._automaton.path(word)))
+        of_word = remembering(lambda word: array("I", self._automaton.path(word)).tobytes())
 
         @remembering
         def of_chunk(chunk: str) -> bytes:
@@ -177,7 +178,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     becomes its token. Null and repeated ids pass through; other columns are ignored. An empty table gives no rows.
     """
     encoder = _Encoder(Vocabulary.load(tokenizer_path))
-    return map_partitions(docs.select("doc_id", text_or_empty()), encoder, "doc_id bigint, token_ids binary")
+    schema = "doc_id bigint, token_ids binary"
+    return map_partitions(docs.select("doc_id", text_or_empty()), encoder, schema, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -200,4 +202,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return ((doc_ids, packed, decoder(packed)) for doc_ids, packed in encoder(slices))
 
     schema = "doc_id bigint, token_ids binary, decoded binary"
-    return _as_text(map_partitions(docs.select("doc_id", text_or_empty()), both, schema))
+    return _as_text(map_partitions(docs.select("doc_id", text_or_empty()), both, schema, _SLICE_BYTES))
