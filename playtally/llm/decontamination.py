@@ -22,6 +22,8 @@ from playtally.operators.lookup import LookupJoin, lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+_PLACE = (*DOCUMENT_KEY, "start")
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -29,7 +31,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8  # per place in the corpus
-    max_seed_items: int = 8  # an n-gram of more items than this belongs to a template
     item_share: float = 0.5  # of its words that an item must score,
     least_words: int = 8  # but at least this many, or all if it has fewer,
     enough_words: int = 13  # and this many always suffice
@@ -95,11 +96,10 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _seeds(items: DataFrame, counts: CountTable, rules: LeakRules) -> DataFrame:
-    """Pairs of `seed` and `item`.
+    """Each `seed` with all the `items` whose seed it is, however many, and a key `owners` for that set of items.
 
     Besides the rare n-grams, the rarest of each item and of every stretch that is long enough to count alone is a
-    seed, so a verbatim copy is found even if all its words are common. A stretch that lies wholly in a template
-    leads to one of its items, which finds the same documents as all of them would.
+    seed, so a verbatim copy is found even if all its words are common. An item's seeds don't depend on other items.
     """
 
     def to_grams(batch: pa.RecordBatch) -> Columns:
@@ -110,27 +110,21 @@ def _seeds(items: DataFrame, counts: CountTable, rules: LeakRules) -> DataFrame:
         hashes = _gram_hashes(words, rules.seed_words).view(np.int64)
         return hashes[inside], batch["item"].take(owners[0][inside]), np.flatnonzero(inside), chances[inside]
 
-    grams = stored(map_slices(items, to_grams, "seed bigint, item bigint, place bigint, chance double"))
-    sharing = grams.groupBy("seed").agg(F.count_distinct("item").alias("sharing"))
-    templates = stored(sharing.where(F.col("sharing") > rules.max_seed_items))
-
-    rarest, item = F.min(F.struct("sharing", "chance", "seed")), Window.partitionBy("item").orderBy("place")
+    grams = map_slices(items, to_grams, "seed bigint, item bigint, place bigint, chance double")
+    rarest, item = F.min(F.struct("chance", "seed")), Window.partitionBy("item").orderBy("place")
     ahead = rules.enough_words - rules.seed_words
     stretch, whole = item.rowsBetween(0, ahead), item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = stored(
-        lookup(grams, templates, "seed")
-        .withColumn("of_item", rarest.over(whole))
-        .withColumn("of_stretch", F.when(F.count("*").over(stretch) > ahead, rarest.over(stretch)))
-        .withColumn("stretch", F.xxhash64(F.collect_list("seed").over(stretch)))
+    chosen = F.array(
+        F.when(F.col("chance") <= rules.max_seed_chance, F.col("seed")),
+        rarest.over(whole)["seed"],
+        F.when(F.count("*").over(stretch) > ahead, rarest.over(stretch)["seed"]),
     )
-    in_templates = ranked.where("of_stretch.sharing IS NOT NULL").groupBy("stretch", "of_stretch.seed")
     return (
-        ranked.where(F.isnull("sharing") & (F.col("chance") <= rules.max_seed_chance))
-        .select("seed", "item")
-        .union(ranked.select("of_item.seed", "item"))
-        .union(ranked.where("of_stretch IS NOT NULL AND of_stretch.sharing IS NULL").select("of_stretch.seed", "item"))
-        .union(in_templates.agg(F.min("item")).drop("stretch"))
-        .distinct()
+        grams.withColumn("chosen", chosen)
+        .select("item", F.explode(F.array_compact("chosen")).alias("seed"))
+        .groupBy("seed")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .withColumn("owners", F.xxhash64("items"))
     )
 
 
@@ -158,13 +152,31 @@ def _passages(docs: DataFrame, seeds: BloomFilter, width: int, margin: int) -> D
     return stored(map_slices(docs.select(*document_key(), text_or_empty()), cut, schema))
 
 
+def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage's place with every `item` that has a seed in it. Both joins spread their hot keys.
+
+    The seeds of a shared text have the same owners, so a passage is paired with those once, not once per seed.
+    """
+    hits = passages.select(*_PLACE, F.explode(F.array_distinct("seeds")).alias("seed"))
+    owned = lookup(hits, seeds.select("seed", "owners"), "seed").where("owners IS NOT NULL")
+    met = stored(owned.select(*_PLACE, "owners").distinct())
+    members = seeds.select("owners", "items").distinct().select("owners", F.explode("items").alias("item"))
+    return stored(lookup(met, members, "owners").select(*_PLACE, "item").distinct())
+
+
 def _align_pairs(batch: pa.RecordBatch) -> Columns:
-    scores, starts, stops = [], [], []
+    """Items that differ only in words that a passage lacks align with it alike, so one alignment serves them all."""
+    scores, starts, stops, known = [], [], [], {}
     for item, passage, start in zip(batch["item_words"], batch["words"], batch["start"].to_pylist()):
         item, passage = item.values.to_numpy(), passage.values.to_numpy()
-        score, end = align(item, passage)
+        present = np.flatnonzero(np.isin(item, passage))
+        key = passage.tobytes(), item[present].tobytes(), np.diff(present).tobytes()
+        if key not in known:
+            score, end = align(item, passage)
+            known[key] = score, end - align(item[::-1], passage[:end][::-1])[1], end
+        score, first, end = known[key]
         scores.append(score)
-        starts.append(start + end - align(item[::-1], passage[:end][::-1])[1])
+        starts.append(start + first)
         stops.append(start + end)
     ids = (batch[name] for name in (*DOCUMENT_KEY, "item_id"))
     return *ids, pc.list_value_length(batch["item_words"]), scores, starts, stops
@@ -176,11 +188,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     seeds = stored(_seeds(items, CountTable.over(docs, _word_counts), rules))
     # An alignment with a positive score can't skip more of a passage than its matches pay for.
     margin = (items.agg(F.max(F.size("item_words"))).first()[0] or 0) * (1 + MATCH // -GAP)
-    passages, place = _passages(docs, BloomFilter.of(seeds, "seed"), rules.seed_words, margin), [*DOCUMENT_KEY, "start"]
+    passages = _passages(docs, BloomFilter.of(seeds, "seed"), rules.seed_words, margin)
 
-    hits = passages.select(*place, F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = stored(lookup(hits, seeds, "seed").where("item IS NOT NULL").select(*place, "item").distinct())
-    sequences = LookupJoin.salted_for(pairs.select("item")).join(pairs.join(passages, place), items, "item")
+    pairs = _pairs(passages, seeds)
+    with_items = LookupJoin.salted_for(pairs.select("item")).join(pairs, items, "item")
+    # Joined last and by sorting, a passage is shuffled once and its items follow one another.
+    sequences = with_items.join(passages.hint("merge"), list(_PLACE))
     schema = "doc_order bigint, text_hash bigint, item_id bigint, n_words int, score int, start bigint, stop bigint"
     aligned = map_slices(sequences.drop("seeds"), _align_pairs, schema)
     wanted = F.greatest(F.col("n_words") * rules.item_share, F.lit(rules.least_words))

@@ -58,6 +58,25 @@ def test_a_passage_that_many_items_share_is_found_too(spark):
     assert_rows(find_contamination(docs, benchmark).select("doc_id", "score"), [(0, 60), (1, 64), (2, None)])
 
 
+def test_edited_copies_of_a_passage_that_fifty_items_share_get_their_best_item(spark, no_broadcast):
+    # The passage and its damaged copies are made up for the test. Each copy keeps a single trigram whole.
+    rng, shared = random.Random(3), [f"word{n}" for n in range(40)]
+    items = [[*shared, "question", f"number{n}"] for n in range(50)]
+    copies = [
+        ["other" if n % 3 == (kept - (n < kept)) % 3 and n != kept else word for n, word in enumerate(shared)]
+        for kept in range(38)
+    ]
+    copies += [[*copy, "other", f"number{n + 5}"] for n, copy in enumerate(copies)]
+    expected = [(len(copies), None, None), (len(copies) + 1, None, None)]
+    for doc_id, copy in enumerate(copies):
+        scores = [align(np.array(item), np.array(copy))[0] for item in items]
+        expected.append((doc_id, scores.index(max(scores)), max(scores)))
+
+    docs = documents(spark, [*map(" ".join, copies), " ".join(shared[:5]), prose(rng, 100_000)])
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEM_SCHEMA)
+    assert_rows(find_contamination(docs, benchmark).select("doc_id", "item_id", "score"), expected)
+
+
 def test_empty_tables(spark):
     no_items = find_contamination(documents(spark, ["a b c d"]), frame(spark, [], ITEM_SCHEMA))
     assert rows_of(no_items, "contaminated") == [(False,)]
