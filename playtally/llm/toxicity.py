@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import changes, items_of, lists, offsets_of, owners_of, ranges
+from playtally.llm.arrays import changes, items_of, lists, offsets_of, owners_of, ranges, run_offsets
 from playtally.llm.deobfuscation import (
     WORDS_AT_ONCE,
     CharacterModel,
@@ -33,7 +33,6 @@ from playtally.llm.words import Words
 
 MAX_EXAMPLES = 30_000
 MAX_CUES = 8_000
-CUES_PER_EXAMPLE = 96  # the most telling ones, which the fit sees
 
 _SHORTEST_GRAM, _LONGEST_GRAM = 4, 9
 _EXAMPLE_SLICE_BYTES = 2**19  # each byte becomes about two n-grams
@@ -107,25 +106,67 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _fit_weights(found: _Occurrences, labels: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:
+def _cue_columns(examples: DataFrame, ids: np.ndarray, cues: pd.Index) -> DataFrame:
+    """For each `cue`, all examples that have it, as ascending `rows` of the sorted `ids`, and its `densities` there."""
+
+    def by_cue(batch: pa.RecordBatch) -> Columns:
+        found = _cues_in(batch["restored"], cues)
+        order = np.argsort(found.grams)
+        rows, numbers, densities = (column[order] for column in found)
+        rows, offsets = ids.searchsorted(batch["doc_id"].to_numpy())[rows], run_offsets(numbers)
+        return numbers[offsets[:-1]], lists(rows, offsets), lists(densities, offsets)
+
+    def in_order(batch: pa.RecordBatch) -> Columns:
+        (rows, offsets), (densities, _) = items_of(batch["rows"]), items_of(batch["densities"])
+        order = np.argsort(owners_of(offsets) << 32 | rows)
+        return batch["cue"], lists(rows[order], offsets), lists(densities[order], offsets)
+
+    schema, names = "cue int, rows array<int>, densities array<float>", ("rows", "densities")
+    parts = map_slices(examples, by_cue, schema).groupBy("cue").agg(F.collect_list(F.struct(*names)).alias("parts"))
+    whole = parts.select("cue", *(F.flatten(f"parts.{name}").alias(name) for name in names))
+    return stored(map_slices(whole, in_order, schema))
+
+
+def _most_promising(
+    columns: DataFrame, labels: np.ndarray, chances: np.ndarray, unused: np.ndarray
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The features to admit next, the best first, with their rows and values. Tasks rate them, and return no others.
+
+    Feature `2 * cue` is a cue's presence, and the one after it is its density.
+    """
+
+    def best_of(batch: pa.RecordBatch) -> Columns:
+        (rows, offsets), (densities, _) = items_of(batch["rows"]), items_of(batch["densities"])
+        errors, variances = (labels - chances)[rows], (chances * (1 - chances))[rows]
+        slopes = np.add.reduceat([errors, densities * errors], offsets[:-1], axis=1) - _L1_PENALTY
+        curvatures = np.add.reduceat([variances, densities**2 * variances], offsets[:-1], axis=1) + 1
+        features = np.add.outer([0, 1], 2 * batch["cue"].to_numpy()).ravel()
+        promises = (slopes / np.sqrt(curvatures)).ravel() * unused[features]
+        best = np.lexsort((features, -promises))[:_ADMITTED_AT_ONCE]
+        chosen = batch.take(best % len(batch))
+        return features[best], promises[best], chosen["rows"], chosen["densities"]
+
+    rated = map_slices(columns, best_of, "feature int, promise double, rows array<int>, densities array<float>")
+    admitted, found = rated.orderBy(F.desc("promise"), "feature").limit(_ADMITTED_AT_ONCE).toArrow(), {}
+    for feature, rows, densities in zip(admitted["feature"].to_pylist(), admitted["rows"], admitted["densities"]):
+        densities = densities.values.to_numpy()
+        found[feature] = rows.values.to_numpy(), densities if feature % 2 else np.ones_like(densities)
+    return found
+
+
+def _fit_weights(columns: DataFrame, labels: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:
     """The weights of each cue's presence and density, and the bias, by coordinate descent with an elastic net.
 
     Features are admitted a few at a time, those that promise most first. One that merely accompanies a better
-    one is then no longer needed.
+    one is then no longer needed. Only the admitted ones are collected from `columns`.
     """
-    features = np.concatenate([2 * found.grams, 2 * found.grams + 1])
-    order = np.argsort(features, kind="stable")
-    rows, values = np.tile(found.rows, 2)[order], np.append(np.ones_like(found.densities), found.densities)[order]
-    features, bounds = features[order], features[order].searchsorted(np.arange(2 * cue_count + 1))
-    weights, bias, margins = np.zeros(2 * cue_count), 0.0, np.zeros(len(labels))
+    weights, bias, margins, admitted = np.zeros(2 * cue_count), 0.0, np.zeros(len(labels)), {}
     for _ in range(_ADMISSIONS):
-        chances = _sigmoid(margins)
-        slopes = np.bincount(features, values * (labels - chances)[rows], len(weights)) - _L1_PENALTY
-        curvatures = np.bincount(features, values**2 * (chances * (1 - chances))[rows], len(weights)) + 1
-        promising = np.argsort(-slopes / np.sqrt(curvatures) * (weights == 0), kind="stable")[:_ADMITTED_AT_ONCE]
+        promising = _most_promising(columns, labels, _sigmoid(margins), weights == 0)
+        admitted |= promising
         for _ in range(_SWEEPS):
             for feature in [*np.flatnonzero(weights), *promising]:
-                some, value = (column[bounds[feature] : bounds[feature + 1]] for column in (rows, values))
+                some, value = admitted[feature]
                 chance = _sigmoid(margins[some])
                 slope = value @ (labels[some] - chance) - _L1_PENALTY - _L2_PENALTY * weights[feature]
                 curvature = value**2 @ (chance * (1 - chance)) + _L2_PENALTY
@@ -163,17 +204,9 @@ class ToxicityModel:
         examples = stored(restored.groupBy("doc_id").agg(F.max("restored").alias("restored")).join(sample, "doc_id"))
         cues = _choose_cues(examples)
 
-        def to_features(batch: pa.RecordBatch) -> Columns:
-            rows, *columns = _cues_in(batch["restored"], cues)
-            offsets = rows.searchsorted(np.arange(len(batch) + 1))
-            kept = (pc.list_slice(lists(column, offsets), 0, CUES_PER_EXAMPLE) for column in columns)
-            return batch["doc_id"], batch["toxic"], *kept
-
-        schema = "doc_id bigint, toxic boolean, cues array<int>, densities array<float>"
-        matrix = map_slices(examples, to_features, schema).toArrow().sort_by("doc_id")
-        (numbers, offsets), (densities, _) = (items_of(matrix[name].combine_chunks()) for name in ("cues", "densities"))
-        found = _Occurrences(owners_of(offsets), numbers, densities)
-        weights, bias = _fit_weights(found, matrix["toxic"].to_numpy().astype(float), len(cues))
+        labelled = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
+        columns = _cue_columns(examples, labelled["doc_id"].to_numpy(), cues)
+        weights, bias = _fit_weights(columns, labelled["toxic"].to_numpy().astype(float), len(cues))
         used = weights.any(axis=1)
         return cls(characters, cues[used], weights[used], bias)
 

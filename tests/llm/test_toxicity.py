@@ -51,6 +51,17 @@ def test_a_disguised_insult_counts_anywhere_in_a_long_text(spark, model):
     assert scores.pop(0) < 0.1 and min(scores.values()) > 0.9
 
 
+def test_the_fit_sees_a_weak_cue_among_hundreds_of_stronger_ones(spark):
+    rng = random.Random(3)
+    topic = " ".join("".join(rng.choices("bcdghjkmnpqrvwxz", k=12)) for _ in range(20))
+    # The topic's cues rank first, but only the insults tell its toxic texts from its harmless ones.
+    kinds = [(f"{topic} idiot", 1, 60), (f"{topic} loser", 1, 10), (f"{topic} table", 0, 10), ("plain text", 0, 300)]
+    texts, toxic = zip(*((text, label) for text, label, count in kinds for _ in range(count)))
+    model = ToxicityModel.fit(documents(spark, texts), frame(spark, list(enumerate(toxic)), LABEL_SCHEMA))
+    scores = dict(rows_of(model.score(documents(spark, [text for text, *_ in kinds]))))
+    assert min(scores[0], scores[1]) > 0.9 and max(scores[2], scores[3]) < 0.1
+
+
 def test_odd_rows_get_low_scores(spark, model):
     scores = model.score(with_clashes(documents(spark, odd_rows())))
     assert_rows(scores.select("doc_id", F.col("score").between(0, 0.1)), [(doc_id, True) for doc_id, _ in odd_rows()])
