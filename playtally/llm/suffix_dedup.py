@@ -2,7 +2,8 @@
 
 Shards are made so that equal windows always meet. A window's anchor is a hash of its least substring of a fixed
 length, and consecutive windows with one anchor form a piece. Pieces go to shards by anchor, where induced sorting
-brings equal windows together and all but the earliest are marked.
+brings equal windows together and all but the earliest are marked. The pieces of an anchor that is too crowded for one
+shard are cut into single windows, which go to shards by their content.
 
 Two kinds of piece are settled before their bytes are shuffled: copies of an earlier piece, which are repeats as a
 whole, and pieces that are alone under their anchor, which can't match anything.
@@ -23,7 +24,7 @@ from playtally.llm.external import Storage, Tape
 from playtally.llm.frames import DOCUMENT_KEY, Columns, bind, document_key, map_partitions, stored
 from playtally.llm.induced_sorting import MAX_DEPTH, PADDING, descending_suffixes
 from playtally.llm.sketches import extend_hash
-from playtally.operators.lookup import LookupJoin, lookup
+from playtally.operators.lookup import lookup
 from playtally.sources.folders import scratch_folder
 
 WINDOW_BYTES = 100
@@ -150,16 +151,35 @@ def _sort_shard(slices: Iterator[pa.RecordBatch], window: int, storage: Storage)
         yield *keys, piece_starts + starts - offsets[pieces], stops - starts
 
 
-def _repeats_by_window(pieces: DataFrame, window: int) -> DataFrame:
-    """The repeats under anchors too crowded for one task: their single windows are spread by content instead."""
+def _total_bytes(window: int) -> Column:
+    return F.sum(F.col("windows") + window - 1)
+
+
+def _sort_in_shards(pieces: DataFrame, window: int, shard_bytes: int, storage: Storage) -> DataFrame:
+    """The runs of windows that repeat an earlier one, from pieces in which equal windows share a `bucket`."""
+    count = (pieces.agg(_total_bytes(window)).first()[0] or 0) // shard_bytes + 1
+    shards = pieces.repartition(count, "bucket").sortWithinPartitions(*_PLACE)
+    schema = "doc_order bigint, text_hash bigint, start int, windows int"
+    return map_partitions(shards.select(*_PLACE, "content"), lambda some: _sort_shard(some, window, storage), schema)
+
+
+def _single_windows(pieces: DataFrame, window: int, pieces_per_salt: int) -> DataFrame:
+    """Each window as a piece of its own, whose `bucket` is a hash of its `content`.
+
+    A hot window is salted like a hot anchor: each salt passes on its first copy, and any later one `is_copy`.
+    """
     offset = F.col("offset")
+    content = F.substring("content", offset + 1, F.lit(window))
     windows = pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
-        F.struct(*DOCUMENT_KEY, (F.col("start") + offset).alias("start")).alias("place"),
-        F.substring("content", offset + 1, F.lit(window)).alias("content"),
+        *DOCUMENT_KEY,
+        (F.col("start") + offset).alias("start"),
+        F.lit(1).alias("windows"),
+        content.alias("content"),
+        F.xxhash64(content).alias("bucket"),
     )
-    firsts = windows.groupBy("content").agg(F.min("place").alias("first"))
-    marked = LookupJoin.salted_for(windows.select("content")).join(windows, firsts, "content")
-    return marked.where("place > first").select("place.*", F.lit(1).alias("windows"))
+    salted = lookup(windows, crowded_buckets(windows, pieces_per_salt), "bucket")
+    copies = Window.partitionBy("content", F.pmod(F.xxhash64(*_PLACE), "blocks")).orderBy(*_PLACE)
+    return stored(salted.withColumn("is_copy", F.isnotnull("blocks") & (F.row_number().over(copies) > 1)))
 
 
 def _repeated_runs(
@@ -167,16 +187,15 @@ def _repeated_runs(
 ) -> DataFrame:
     """Disjoint runs of `windows` from a `start` that hold exactly the windows that also start earlier."""
     pieces = _open_pieces(texts, window, pieces_per_salt)
-    distinct, size = pieces.where("NOT is_copy").drop("is_copy"), F.sum(F.col("windows") + window - 1)
+    distinct, size = pieces.where("NOT is_copy").drop("is_copy"), _total_bytes(window)
     crowded = stored(distinct.groupBy("bucket").agg(size.alias("crowd")).where(F.col("crowd") > 4 * shard_bytes))
     filled = _with_bytes(lookup(distinct, crowded, "bucket"), texts, window)
 
-    count = (distinct.agg(size).first()[0] or 0) // shard_bytes + 1
-    shards = filled.where("crowd IS NULL").repartition(count, "bucket").sortWithinPartitions(*_PLACE)
-    schema = "doc_order bigint, text_hash bigint, start int, windows int"
-    runs = map_partitions(shards.select(*_PLACE, "content"), lambda some: _sort_shard(some, window, storage), schema)
+    runs = _sort_in_shards(filled.where("crowd IS NULL"), window, shard_bytes, storage)
     if not crowded.isEmpty():
-        runs = runs.union(_repeats_by_window(filled.where("crowd IS NOT NULL"), window))
+        singles = _single_windows(filled.where("crowd IS NOT NULL"), window, pieces_per_salt)
+        runs = runs.union(_sort_in_shards(singles.where("NOT is_copy"), window, shard_bytes, storage))
+        runs = runs.union(singles.where("is_copy").select(*_RUN))
     return runs.union(pieces.where("is_copy").select(*_RUN))
 
 

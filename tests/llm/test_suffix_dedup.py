@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtally.llm import plans
+from playtally.llm import plans, suffix_dedup
 from playtally.llm.external import Storage
 from playtally.llm.induced_sorting import PADDING, descending_suffixes
 from playtally.llm.suffix_dedup import mark_repeats, remove_repeats
@@ -82,6 +82,20 @@ def test_removals_match_a_set_of_all_windows(spark, no_broadcast, window, limits
     assert_rows(result, remember_all_windows(rows, window))
 
 
+def test_the_repeats_under_a_crowded_anchor_are_found_by_the_suffix_sort(spark, monkeypatch):
+    found, sort_shard = spark.sparkContext.accumulator(0), suffix_dedup._sort_shard
+
+    def counting(slices, window, storage):
+        for columns in sort_shard(slices, window, storage):
+            found.add(int(columns[-1].sum()))
+            yield columns
+
+    monkeypatch.setattr(suffix_dedup, "_sort_shard", counting)
+    rows = [(0, "abc" * 170)]  # 500 windows under one anchor, three of them distinct
+    assert_rows(remove_repeats(documents(spark, rows), 11, shard_bytes=120), remember_all_windows(rows, 11))
+    assert found.value == 497
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"]])
 def test_no_windows(spark, texts):
     assert_rows(remove_repeats(documents(spark, texts)), remember_all_windows(list(enumerate(texts)), 100))
