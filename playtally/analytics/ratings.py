@@ -8,7 +8,6 @@ from playtally.functions.events import is_decided_match, loser
 from playtally.operators.graphs import pagerank
 from playtally.operators.lookup import LookupJoin, values_of
 from playtally.sources.folders import Folder, materialize, scratch_folder
-from playtally.streaming.state import KeyedTable
 
 # Elo constants: the first rating, the lead that gives odds of ten to one, and the most that a match and a
 # week can move a rating.
@@ -17,7 +16,7 @@ RATING_SCALE = 400.0
 MATCH_STEP = 32.0
 WEEK_STEP = 700.0
 
-_WEEKS_PER_FOLD = 12
+_CHANGES_SCHEMA = "user_id string, gained double, match_count bigint, weeks bigint"
 
 
 def player_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -40,14 +39,12 @@ def expected_score(rating: Column, opponent_rating: Column) -> Column:
     return 1 / (1 + F.pow(10.0, (opponent_rating - rating) / RATING_SCALE))
 
 
-def _standings(folder: Folder) -> KeyedTable:
-    """What each player has `gained` since the start, in how many matches and weeks: the sum of their weeks' changes."""
-
-    def added_up(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("gained", "match_count", "weeks")))
-
-    schema = "user_id string, gained double, match_count bigint, weeks bigint"
-    return KeyedTable(folder, schema, added_up, rewrite_below_bytes=0, max_changes=_WEEKS_PER_FOLD)
+def _standings(folder: Folder, only: DataFrame | None = None) -> DataFrame:
+    """What each player, or each in `only`, has `gained`, in how many matches and weeks: the sum of their changes."""
+    changes = folder.read(_CHANGES_SCHEMA)
+    if only is not None:
+        changes = changes.join(only, "user_id", "left_semi")
+    return changes.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in ("gained", "match_count", "weeks")))
 
 
 def _changes_of_week(ratings: DataFrame, matches: DataFrame, strategy: LookupJoin) -> DataFrame:
@@ -76,9 +73,10 @@ def weekly_elo(events: DataFrame) -> DataFrame:
     players = values_of(matches, ["winner", "loser"])
     strategy = LookupJoin.choose(players, players.distinct().withColumn("gained", F.lit(0.0)))
 
-    standings = _standings(scratch_folder(events.sparkSession, "ratings"))
+    changes = scratch_folder(events.sparkSession, "ratings")
     for (week,) in sorted(matches.select("week").distinct().collect()):
         played = matches.where(F.col("week") == week)
         wanted = None if strategy.broadcast else values_of(played, ["winner", "loser"]).distinct().toDF("user_id")
-        standings.upsert(f"week-{week}", _changes_of_week(standings.read(only=wanted), played, strategy))
-    return standings.read().select("user_id", (START_RATING + F.col("gained")).alias("rating"), "match_count", "weeks")
+        (changes / f"week-{week}").publish(_changes_of_week(_standings(changes, wanted), played, strategy))
+    rating = START_RATING + F.col("gained")
+    return _standings(changes).select("user_id", rating.alias("rating"), "match_count", "weeks")

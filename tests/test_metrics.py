@@ -155,3 +155,11 @@ def test_a_week_with_one_match_writes_two_ratings(spark):
     stray_week = [file for file in ratings.inputFiles() if str(at(500 * WEEK).date()) in file]
     assert spark.read.parquet(*stray_week).count() == 2 and ratings.count() == 100
     assert_rows(ratings.where("user_id = 'b0'"), [("b0", 1484 + 32 * (1 - 1 / (1 + 10**0.08)), 2, 2)])
+
+
+def test_ratings_are_the_sum_of_weekly_changes_that_are_never_rewritten(spark):
+    ratings, gained = weekly_elo(events(spark, *(match("a", "b", n * WEEK) for n in range(14)))), 0.0
+    for _ in range(14):
+        gained += 32 / (1 + 10 ** (2 * gained / 400))
+    assert_rows(ratings, [("a", 1500 + gained, 14, 14), ("b", 1500 - gained, 14, 14)])
+    assert spark.read.parquet(*ratings.inputFiles()).count() == 2 * 14
