@@ -6,7 +6,7 @@ table's loader first: a table has one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import clean_columns, stored_column
@@ -14,11 +14,13 @@ from playtally.operators.lookup import lookup
 from playtally.operators.multisets import missing_rows
 from playtally.operators.rules import Rule
 from playtally.schemas import EVENT_COLUMNS, TYPE_KEY
+from playtally.session import size_setting, temporary_settings
 from playtally.sources.event_table import ParquetEventTable, with_partition
 from playtally.sources.folders import materialize, no_rows
 from playtally.sources.tables import ParquetTable, Partition
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_MAX_SPLIT_BYTES = 32 * 1024 * 1024
 
 
 def _fragmented(table: ParquetTable, rows: DataFrame, target_bytes: int) -> DataFrame:
@@ -33,17 +35,30 @@ def _fragmented(table: ParquetTable, rows: DataFrame, target_bytes: int) -> Data
     return materialize(partitions.where("small_files > 1 AND wanted < files").select(*table.partition_by, "wanted"))
 
 
+def _rewrite_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task holds few rows at a time, however large the table is."""
+    split = "spark.sql.files.maxPartitionBytes"
+    return {
+        # A reading task buffers its rows for the shuffle, and they are many times larger than in their files.
+        split: str(min(size_setting(spark, split), _MAX_SPLIT_BYTES)),
+        # With a writer to spare, a writing task streams its rows into their file instead of first sorting them.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+
+
 def _rewrite(table: ParquetTable, partitions: Sequence[Partition], fragmented: DataFrame) -> None:
-    """Write each of the partitions anew, in about as many files as `fragmented` wants for it."""
+    """Write each of the partitions anew, in as many files as `fragmented` wants for it, with one task per file."""
     partition = F.struct(*table.partition_by).alias("_partition")
     # A row's place in its old file decides its new one: even for identical rows, and again after a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
     rows = table.read_partitions(partitions).select("*", partition, place)
-    planned = lookup(rows, fragmented.select(partition, "wanted"), "_partition")
-    # With several tasks per large file, few tasks get two files of one partition and write them as one.
-    [large_files] = fragmented.where("wanted > 1").agg(F.sum("wanted")).first()
-    tasks = table.spark.sparkContext.defaultParallelism + 4 * (large_files or 0)
-    table.replace(planned.repartition(tasks, "_partition", F.pmod("_place", "wanted")), cluster=False)
+    # The new files are numbered throughout. This window sees one row per partition, not the table's rows.
+    first_file = F.sum("wanted").over(Window.orderBy(*table.partition_by)) - F.col("wanted")
+    planned = lookup(rows, fragmented.select(partition, "wanted", first_file.alias("_first_file")), "_partition")
+    numbered = planned.withColumn("_file", (F.col("_first_file") + F.pmod("_place", "wanted")).cast("int"))
+    [files] = fragmented.agg(F.sum("wanted")).first()
+    with temporary_settings(table.spark, _rewrite_settings(table.spark)):
+        table.replace(numbered.repartitionById(files, "_file"), cluster=False)
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> int:

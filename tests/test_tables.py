@@ -18,13 +18,14 @@ from playtally.operators.removal import ExpiredTotals, erase_players, expire_day
 from playtally.operators.rules import Rule, standard_rules
 from playtally.plans.tables import lakehouse_snapshot_commits, table_compaction
 from playtally.schemas import EVENT_COLUMNS, parse_columns
-from playtally.session import temporary_settings
+from playtally.session import size_setting, temporary_settings
 from playtally.sources.event_table import (
     IcebergEventTable,
     ParquetEventTable,
     iceberg_catalog_settings,
     open_event_table,
 )
+from playtally.sources.folders import Folder
 from playtally.sources.tables import ParquetTable, list_tables, save_table
 from tests.helpers import assert_rows, at, events, frame, init, match, messages, purchase, rows_of, sql_rows
 
@@ -127,6 +128,36 @@ def test_compaction_splits_a_large_partition_toward_the_target_size(spark, space
     assert compact(table, target_bytes=150_000) == 0
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, space, broadcast_limit):
+    times = [None, *range(0, spark.sparkContext.defaultParallelism * DAY, DAY)]
+    commit = events(spark, *(init("u", seconds=seconds) for seconds in times))
+    table = space.event_table(commit)
+    table.add_events(commit)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert compact(table) == len(times)
+    task_numbers = [int(Path(file).name.split("-")[1]) for file in files_of(table)]
+    assert sorted(task_numbers) == list(range(len(times)))
+    assert_rows(table.events(), commit.union(commit))
+
+
+def test_compaction_reads_small_splits_and_writes_without_sorting(spark, fragmented, monkeypatch):
+    split, publish, writes = "spark.sql.files.maxPartitionBytes", Folder.publish, []
+
+    def note_and_publish(folder, rows, *arguments):
+        [plan] = spark.sql(f"EXPLAIN INSERT INTO {fragmented.stored_as} SELECT * FROM {{rows}}", rows=rows).first()
+        writes.append((plan.split("Exchange")[0], size_setting(spark, split)))
+        return publish(folder, rows, *arguments)
+
+    monkeypatch.setattr(Folder, "publish", note_and_publish)
+    with temporary_settings(spark, {split: "1g"}):
+        compact(fragmented)
+        assert spark.conf.get(split) == "1g"
+    [(writing_stage, split_bytes)] = writes
+    assert "WriteFiles" in writing_stage and "Sort" not in writing_stage
+    assert split_bytes <= 32 * 2**20
+
+
 def test_an_interrupted_compaction_loses_and_repeats_no_row(spark, fragmented):
     rows = rows_of(fragmented.read())
     with catalog_lost(spark, after_switches=2):
